@@ -1,0 +1,53 @@
+"""Solving for one side's factors while the other side's stay fixed.
+
+The best factor of an id depends on its ratings only through two sums: of f f' and of rating * f,
+over the factors f of the partners it was rated with. Sums are taken before the shuffle and can be
+added to later, so neither a heavy rater nor a long history has to be gathered anywhere.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.arrays import to_matrix, to_vectors
+from tallymill.operators.ratings import ID_COLUMNS
+from tallymill.operators.recommendation.als import STANDARD
+from tallymill.operators.recommendation.model import FactorModel
+
+
+def rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
+    """(kind, id, n_ratings, sums) for each user or movie, from ratings with a `partner` factor.
+
+    `sums` holds the upper triangle of the sum of f f', and then the sum of rating * f.
+    """
+    products = [f"partner[{i}] * partner[{j}]" for i, j in np.transpose(np.triu_indices(dimensions))]
+    products += [f"rating * partner[{i}]" for i in range(dimensions)]
+    sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
+    return rated.groupBy(F.lit(kind).alias("kind"), F.col(ID_COLUMNS[kind]).alias("id")).agg(
+        F.count("*").alias("n_ratings"), sums.alias("sums")
+    )
+
+
+def solve_factors(sums: DataFrame, dimensions: int, penalty: float) -> DataFrame:
+    """Add to `rating_sums` the `factor` with the least penalised squared error."""
+    rows, columns = np.triu_indices(dimensions)
+
+    @F.arrow_udf("array<double>")
+    def solve(n_ratings: pa.Array, packed: pa.Array) -> pa.Array:
+        values = to_matrix(packed, len(rows) + dimensions)
+        left = np.empty((len(values), dimensions, dimensions))
+        left[:, rows, columns] = left[:, columns, rows] = values[:, :-dimensions]
+        left += penalty * n_ratings.to_numpy()[:, None, None] * np.eye(dimensions)
+        return to_vectors(np.linalg.solve(left, values[:, -dimensions:, None])[..., 0])
+
+    return sums.withColumn("factor", solve("n_ratings", "sums"))
+
+
+def fold_in_users(
+    model: FactorModel, ratings: DataFrame, penalty: float = STANDARD.penalty
+) -> DataFrame:
+    """Factors (id, n_ratings, factor) for users the model lacks, from the movies it knows."""
+    sums = rating_sums(model.attach(ratings, "movie", "partner"), "user", model.dimensions)
+    unknown = sums.join(model.side("user"), "id", "left_anti")
+    return solve_factors(unknown, model.dimensions, penalty).select("id", "n_ratings", "factor")
