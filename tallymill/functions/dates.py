@@ -9,7 +9,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def period_number(instant: Column | str, micros: int) -> Column:
-    """Number of the period, `micros` long and counted from 1970-01-01 UTC, that holds an instant."""
+    """Which period of `micros` microseconds, counted from 1970-01-01 UTC, holds the instant."""
     elapsed = F.unix_micros(instant)
     return F.call_function("div", elapsed - F.pmod(elapsed, F.lit(micros)), F.lit(micros))
 

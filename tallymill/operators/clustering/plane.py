@@ -45,6 +45,14 @@ def centroid_sets(table: DataFrame, names: Sequence[str] | None = None) -> dict[
     return {name: Centroids.at(places[name]) for name in sorted(places)}
 
 
+def centroid_set(table: DataFrame, name: str) -> Centroids:
+    """Read one set, which has to exist."""
+    sets = centroid_sets(table, [name])
+    if name not in sets:
+        raise LookupError(f"there is no set of centroids named {name!r}")
+    return sets[name]
+
+
 def with_nearest(points: DataFrame, k: int) -> DataFrame:
     """Add the index `nearest` of the first nearest centre, and the squared distance `gap` to it.
 
@@ -138,8 +146,3 @@ def silhouettes(points: DataFrame, centroids: Centroids) -> DataFrame:
     return gaps.groupBy("cluster_id").agg(
         F.count("*").alias("n"), F.avg(silhouette).alias("silhouette")
     )
-
-
-def _located(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    paired = points.withColumn("centres", doubles_literal(centres.ravel()))
-    return with_nearest(paired, squared_distances(len(centres)))

@@ -94,7 +94,8 @@ def fit_from_first_rows(
 def fit_from_spread_start(df: DataFrame, k: int, length: int, seed: int = 0) -> Centroids:
     """Fit exactly `k` centroids of the given length with MLlib, from a k-means|| start."""
     features = df.select(array_to_vector(df.vector).alias("features"))
-    kmeans = KMeans(k=k, maxIter=STANDARD_STOP.max_rounds, seed=seed)
+    # MLlib's block solver fails when there are fewer distinct vectors than clusters.
+    kmeans = KMeans(k=k, maxIter=STANDARD_STOP.max_rounds, seed=seed, solver="row")
     found = [np.zeros(length)] if df.isEmpty() else kmeans.fit(features).clusterCenters()
     # Too few distinct vectors give fewer centres. Repeats fill the gap and get no vector.
     return Centroids.at({i: found[i % len(found)] for i in range(k)})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import total
@@ -27,12 +27,10 @@ def latest_per_pair(ratings: DataFrame, order: Sequence[str]) -> DataFrame:
     return pairs.select("user_id", "movie_id", "latest.*")
 
 
-def both_sides(ratings: DataFrame) -> DataFrame:
-    """Each rating twice, as (kind, id, rating): once for its movie and once for its user."""
-    sides = [
-        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
-        for kind, column in ID_COLUMNS.items()
-    ]
+def both_sides(ratings: DataFrame, **more_ids: Column) -> DataFrame:
+    """Each rating as (kind, id, rating): for its movie, for its user, and for any further kind."""
+    ids = {kind: F.col(column) for kind, column in ID_COLUMNS.items()} | more_ids
+    sides = [F.struct(F.lit(kind).alias("kind"), ids[kind].alias("id")) for kind in ids]
     return ratings.select(F.inline(F.array(*sides)), "rating")
 
 
@@ -53,8 +51,7 @@ def leave_one_out_errors(ratings: DataFrame) -> DataFrame:
     Ratings of one group with the same stars have the same error, so the five star counts of each
     group are enough and the ratings are never joined back to their means.
     """
-    everything = ratings.select(F.lit("overall").alias("kind"), F.lit(0).alias("id"), "rating")
-    groups = _count_stars(both_sides(ratings).unionByName(everything))
+    groups = _count_stars(both_sides(ratings, overall=F.lit(0)))
     n = F.col("n")
     star_sum = total(F.col(f"n_{stars}") * stars for stars in STARS)
     error_sum = total(

@@ -60,7 +60,7 @@ def _open_places_in_head(ratings: DataFrame, chart: DataFrame, k: int) -> DataFr
         .agg(F.bit_or(F.zeroifnull("bit")).alias("rated"))
     )
     head_places = F.sequence(F.lit(1).cast("bigint"), F.lit(_HEAD))
-    still_open = F.filter(head_places, lambda place: F.getbit("rated", (place - 1).cast("int")) == 0)
+    still_open = F.filter(head_places, lambda p: F.getbit("rated", (p - 1).cast("int")) == 0)
     return masks.select("user_id", F.slice(still_open, 1, k).alias("places"))
 
 

@@ -21,7 +21,8 @@ def rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
 
     `sums` holds the upper triangle of the sum of f f', and then the sum of rating * f.
     """
-    products = [f"partner[{i}] * partner[{j}]" for i, j in np.transpose(np.triu_indices(dimensions))]
+    upper = np.transpose(np.triu_indices(dimensions))
+    products = [f"partner[{i}] * partner[{j}]" for i, j in upper]
     products += [f"rating * partner[{i}]" for i in range(dimensions)]
     sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
     return rated.groupBy(F.lit(kind).alias("kind"), F.col(ID_COLUMNS[kind]).alias("id")).agg(

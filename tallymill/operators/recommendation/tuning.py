@@ -102,7 +102,7 @@ def search_split(
     model_path: str | None = None,
     grid: Sequence[AlsSettings] = GRID,
 ) -> DataFrame:
-    """`grid_search` on a split's training rows: a row per candidate, and the winner's `test_mae`."""
+    """`grid_search` on one split: a row per candidate, and for the winner its `test_mae`."""
     train, test = split_ratings(ratings, train_percent)
     with training_set(train) as training:
         search = grid_search(training, grid, model_path)

@@ -16,7 +16,7 @@ def train_test_split(
 
 
 def with_split_names(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Both parts as one table with a column `split`. What only one part has is null in the other."""
+    """Both parts as one table with a column `split`; columns that a part lacks are null there."""
     named_train = train.withColumn("split", F.lit("train"))
     named_test = test.withColumn("split", F.lit("test"))
     return named_test.unionByName(named_train, allowMissingColumns=True)

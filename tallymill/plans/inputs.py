@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.clustering.lloyd import Centroids
-from tallymill.operators.clustering.plane import centroid_sets, usable_points
+from tallymill.operators.clustering.plane import centroid_set, usable_points
 from tallymill.operators.ratings import usable_ratings
 from tallymill.sources.schemas import CONNECTION_FIELDS, TRAFFIC_FEATURES
 from tallymill.sources.scratch import temporary_path
@@ -30,10 +30,7 @@ def load_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_start(spark: SparkSession, sf_dir: str, name: str) -> Centroids:
     """One stored set of starting centroids."""
-    sets = centroid_sets(load_table(spark, sf_dir, "start_centroids"), [name])
-    if name not in sets:
-        raise LookupError(f"start_centroids has no set named {name!r}")
-    return sets[name]
+    return centroid_set(load_table(spark, sf_dir, "start_centroids"), name)
 
 
 USABLE_RATINGS_SQL = """

@@ -1,6 +1,5 @@
 """The Spark session of the command line. Library functions use the session they are given."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,9 +13,5 @@ SETTINGS = {
 
 
 def open_session(app_name: str) -> SparkSession:
-    """Return the running session, or start one with the settings above."""
-    running = SparkSession.getActiveSession()
-    if running is not None:
-        return running
-    conf = SparkConf().setAppName(app_name).setAll(list(SETTINGS.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with the settings above; all others are left to the cluster."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

@@ -32,7 +32,7 @@ _DECIMAL = rf"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?"
 
 @dataclass(frozen=True)
 class LineFormat:
-    """How to judge and parse the column `line`. Other columns are carried along."""
+    """How to check and parse the column `line`. Other columns are carried along."""
 
     name: str
     status: Callable[[Column], Column]
@@ -146,7 +146,7 @@ def rating_format(header: str = RATING_HEADER) -> LineFormat:
 
 
 def detect_rating_format(lines: DataFrame) -> LineFormat:
-    """The rating format that the header of these lines announces; the usual order is tried first."""
+    """The rating format that these lines' header announces; the usual order is tried first."""
     reordered = [",".join(names) for names in permutations(RATING_COLUMNS)]
     for candidates in ([RATING_HEADER], reordered):
         header = lines.select("line").where(F.col("line").isin(candidates)).first()

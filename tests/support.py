@@ -1,19 +1,31 @@
 """Helpers shared by the tests."""
 
+import gzip
+import io
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pytest
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import limits
 from tallymill.sources import schemas
-from tallymill.sources.tables import small_table
+from tallymill.sources.tables import small_table, table_path
+
+SCHEMAS = {
+    **schemas.TABLES,
+    "documents": "doc_id bigint, text string, lang string",
+    "embeddings": "vec_id bigint, embedding array<float>",
+}
 
 DUCKDB_TYPES = {
     "BIGINT": "bigint",
@@ -62,14 +74,74 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def line_table(spark: SparkSession, *files: Iterable[str]) -> DataFrame:
-    """A line table of the given files; file n has the id n and arrives on the n-th of March."""
+@contextmanager
+def stopped_at(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Let a function fail after so many calls, and expect the block to fail with it."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def failing(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise RuntimeError("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
+def line_rows(*files: Iterable[str]) -> list[tuple]:
+    """The rows of a line table; file n has the id n and arrives on the n-th of March."""
     numbered = [
         (file_id, line_no, line, utc(file_id))
         for file_id, lines in enumerate(files, 1)
         for line_no, line in enumerate(lines, 1)
     ]
-    return small_table(spark, [(i, *row) for i, row in enumerate(numbered, 1)], schemas.LINES)
+    return [(line_id, *row) for line_id, row in enumerate(numbered, 1)]
+
+
+def line_table(spark: SparkSession, *files: Iterable[str]) -> DataFrame:
+    return small_table(spark, line_rows(*files), schemas.LINES)
+
+
+def connection(conn_id: int, **changes) -> tuple:
+    """A row of the connections table: a made-up, harmless web request, but for the `changes`."""
+    values = {"conn_id": conn_id, "sensor_id": 1, "logged_at": utc(1), "arrived_at": utc(1)}
+    values |= dict.fromkeys(schemas.CONNECTION_FIELDS, 0)
+    values |= {"protocol_type": "tcp", "service": "http", "flag": "SF", "label": "normal."}
+    return tuple((values | {"src_bytes": 200, "dst_bytes": 1500} | changes).values())
+
+
+def connection_line(**changes) -> str:
+    """The same connection as a line of the logs."""
+    return ",".join(map(str, connection(0, **changes)[4:]))
+
+
+def write_tables(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    """Write rows as a folder of tables that the named queries can read."""
+    for name, content in tables.items():
+        table = small_table(spark, content, SCHEMAS[name]).toArrow()
+        parquet.write_table(table, table_path(folder, name), row_group_size=50)
+    return str(folder)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files byte for byte, compressing those whose name ends in .gz."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        content = text.encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    return str(folder)
+
+
+def folder_lines(folder: Path) -> list[str]:
+    """The sorted lines of a folder that Spark has written as text."""
+    return sorted(line for path in folder.glob("part-*") for line in path.read_text().splitlines())
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
@@ -78,6 +150,10 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def frame(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB, with every table of the folder as a view."""
     return _database(folder).sql(sql)
