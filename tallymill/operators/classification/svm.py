@@ -3,9 +3,11 @@
 Byte counts have heavy tails, and MLlib's LinearSVC stalls on them: it makes hundreds of passes,
 and a single transfer of some gigabytes leaves it at the accuracy of a coin. Newton's method does
 not depend on the scale of the features. It needs a second derivative, so the hinge max(u, 0) is
-rounded off to (u + sqrt(u^2 + s^2)) / 2, which lies at most s / 2 above it, and s is lowered as
-the fit settles (Chapelle, "Training a support vector machine in the primal", 2007).
+rounded off with a logarithmic barrier (Boyd and Vandenberghe, "Convex Optimization", chapter 11):
 
+    (u + r) / 2 - s / 2 * ln(1 + r / s),  where r = sqrt(u^2 + s^2)
+
+The minimum of that lies within s of the least mean hinge loss, and s is lowered as a fit settles.
 An iteration is one aggregation over the rows, and a fit usually takes about fifteen.
 """
 
@@ -110,9 +112,10 @@ def fit_svms(
 
 
 class _Loss(NamedTuple):
-    """The value of an objective at some weights, and its first and second derivatives."""
+    """The objective at some weights: as it is, smoothed, and the derivatives of the latter."""
 
-    value: float
+    exact: float
+    smoothed: float
     gradient: np.ndarray
     hessian: np.ndarray
 
@@ -138,25 +141,27 @@ class _Descent:
     def advance(self, losses: Sequence[_Loss]) -> None:
         """Move to the best of the trials and lay out the next ones along the Newton step."""
         penalised = [self._penalised(*pair) for pair in zip(losses, self.trials, strict=True)]
-        best = int(np.nanargmin([loss.value for loss in penalised]))
+        best = int(np.nanargmin([loss.smoothed for loss in penalised]))
         stood_still = best == 0 and len(self.trials) > 1
         self._reach = self._reach * _STEPS[1] / _STEPS[-1] if stood_still else 1.0
         self.weights = self.trials[best]
 
-        _, gradient, hessian = penalised[best]
+        exact, _, gradient, hessian = penalised[best]
         unit = np.sqrt(np.diag(hessian))
         unit[unit == 0] = 1.0
         step = -np.linalg.lstsq(hessian / np.outer(unit, unit), gradient / unit)[0] / unit
+        negligible = 0.1 * self.smoothing
         # A far outlier makes the promised gain look small while the weights are still growing.
-        small_gain = -gradient @ step < 0.1 * self.smoothing
         short_step = np.linalg.norm(step) <= 0.2 * max(np.linalg.norm(self.weights), 1.0)
-        if small_gain and (short_step or penalised[best].value < 0.1 * self.smoothing):
+        if exact < negligible or (-gradient @ step < negligible and short_step):
             self._stage += 1
         self.trials = [self.weights + self._reach * length * step for length in _STEPS]
 
     def _penalised(self, loss: _Loss, weights: np.ndarray) -> _Loss:
+        penalty = self._penalties @ weights**2 / 2
         return _Loss(
-            loss.value + self._penalties @ weights**2 / 2,
+            loss.exact + penalty,
+            loss.smoothed + penalty,
             loss.gradient + self._penalties * weights,
             loss.hessian + np.diag(self._penalties),
         )
@@ -174,7 +179,7 @@ def _medians_and_scales(df: DataFrame, features: Sequence[str]) -> tuple[list[fl
 def _evaluator(
     rows: DataFrame, size: int
 ) -> Callable[[Sequence[tuple[float, np.ndarray]]], list[_Loss]]:
-    """The function that gives the mean smoothed loss of many (smoothing, weights) in one pass.
+    """The function that gives the mean loss for many (smoothing, weights) in one pass.
 
     `rows` holds a count `n` and the columns z0, z1, ..., whose dot product with the weights is
     the score times the sign of the class.
@@ -183,7 +188,8 @@ def _evaluator(
     shortfall = " - ".join(["1", *(f"z{i} * trial[{i + 1}]" for i in range(size))])
     terms = [
         "n",
-        "n * (u + root) / 2",
+        "n * greatest(u, 0)",
+        "n * (u + r - s * ln(1 + r / s)) / 2",
         *(f"slope * z{i}" for i in range(size)),
         *(f"bend * z{i} * z{j}" for i, j in zip(*upper, strict=True)),
     ]
@@ -193,10 +199,10 @@ def _evaluator(
         constants = doubles_literal([smoothing, *weights] for smoothing, weights in trials)
         per_trial = (
             rows.select("*", F.posexplode(constants).alias("trial_no", "trial"))
-            .selectExpr("*", f"{shortfall} AS u", "trial[0] * trial[0] AS s2")
-            .selectExpr("*", "sqrt(u * u + s2) AS root")
+            .selectExpr("*", f"{shortfall} AS u", "trial[0] AS s")
+            .selectExpr("*", "sqrt(u * u + s * s) AS r")
             .selectExpr(
-                "*", "-n * (1 + u / root) / 2 AS slope", "n * s2 / (2 * root * root * root) AS bend"
+                "*", "-n * (1 + u / (r + s)) / 2 AS slope", "n * s / (2 * r * (r + s)) AS bend"
             )
             .groupBy("trial_no")
             .agg(*sums)
@@ -205,7 +211,7 @@ def _evaluator(
         for trial_no, n, *values in per_trial.collect():
             means[trial_no] = np.array(values) / n
         hessians = np.zeros((len(trials), size, size))
-        hessians[:, upper[0], upper[1]] = hessians[:, upper[1], upper[0]] = means[:, size + 1 :]
-        return list(map(_Loss, means[:, 0], means[:, 1 : size + 1], hessians))
+        hessians[:, upper[0], upper[1]] = hessians[:, upper[1], upper[0]] = means[:, size + 2 :]
+        return list(map(_Loss, means[:, 0], means[:, 1], means[:, 2 : size + 2], hessians))
 
     return evaluate

@@ -68,14 +68,14 @@ def usable_vectors(df: DataFrame, column: str) -> DataFrame:
 
 def standardised(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """The columns as one `vector`, each with mean 0 and variance 1; a constant one becomes 0."""
-    means, deviations = df.agg(
-        F.array(*(F.avg(name) for name in columns)),
-        F.array(*(F.stddev_pop(name) for name in columns)),
-    ).first()
-    scaled = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, mean, deviation in zip(columns, means, deviations, strict=True)
-    ]
+    values = df.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+    moments = values.groupBy("place").agg(
+        F.avg("value"), F.stddev_pop("value"), F.min("value") < F.max("value")
+    )
+    scaled = [F.lit(0.0)] * len(columns)
+    for place, mean, deviation, varies in moments.collect():
+        if varies and deviation:
+            scaled[place] = (F.col(columns[place]) - mean) * (1 / deviation)
     return df.select(*keep, F.array(*scaled).alias("vector"))
 
 

@@ -59,8 +59,8 @@ def _open_places_in_head(ratings: DataFrame, chart: DataFrame, k: int) -> DataFr
         .groupBy("user_id")
         .agg(F.bit_or(F.zeroifnull("bit")).alias("rated"))
     )
-    head_places = F.sequence(F.lit(1).cast("bigint"), F.lit(_HEAD))
-    still_open = F.filter(head_places, lambda p: F.getbit("rated", (p - 1).cast("int")) == 0)
+    in_reach = F.sequence(F.lit(1), F.least(F.bit_count("rated") + k, F.lit(_HEAD)))
+    still_open = F.filter(in_reach, lambda place: F.getbit("rated", place - 1) == 0)
     return masks.select("user_id", F.slice(still_open, 1, k).alias("places"))
 
 

@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.vectors import doubles_literal
 from tallymill.operators.arrays import to_matrix, to_vectors
 from tallymill.operators.ratings import ID_COLUMNS
 from tallymill.operators.recommendation.als import STANDARD
 from tallymill.operators.recommendation.model import FactorModel
+from tallymill.sources.scratch import stage
 
 
 def rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
@@ -52,3 +54,34 @@ def fold_in_users(
     sums = rating_sums(model.attach(ratings, "movie", "partner"), "user", model.dimensions)
     unknown = sums.join(model.side("user"), "id", "left_anti")
     return solve_factors(unknown, model.dimensions, penalty).select("id", "n_ratings", "factor")
+
+
+def absorb_ratings(
+    ratings: DataFrame, model: FactorModel, earlier_sums: DataFrame, penalty: float
+) -> DataFrame:
+    """All factors and their sums, once new ratings have been added to the `earlier_sums`.
+
+    Users are solved against the movies of `model`, then movies against those users. A movie that
+    is new stands in as the average movie until its own turn comes.
+    """
+    dimensions = model.dimensions
+
+    def solve(rated: DataFrame, kind: str) -> DataFrame:
+        earlier = earlier_sums.where(F.col("kind") == kind).selectExpr(
+            "kind", "id", "n_ratings AS n_earlier", "sums AS earlier"
+        )
+        both = rating_sums(rated, kind, dimensions).join(earlier, ["kind", "id"], "full")
+        added = F.zip_with("sums", "earlier", lambda new, old: new + old)
+        sums = both.select(
+            "kind",
+            "id",
+            (F.zeroifnull("n_ratings") + F.zeroifnull("n_earlier")).alias("n_ratings"),
+            F.coalesce(added, "sums", "earlier").alias("sums"),
+        )
+        return solve_factors(sums, dimensions, penalty)
+
+    average = model.side("movie").agg(*(F.avg(F.col("factor")[i]) for i in range(dimensions)))
+    stand_in = F.coalesce("partner", doubles_literal(average.first()))
+    with_movies = model.attach(ratings, "movie", "partner", "left").withColumn("partner", stand_in)
+    users = FactorModel(stage(solve(with_movies, "user")), dimensions)
+    return users.factors.unionByName(solve(users.attach(ratings, "user", "partner"), "movie"))

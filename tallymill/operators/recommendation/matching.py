@@ -74,8 +74,10 @@ def best_matches(
 
 def block_count(seekers: Vectors) -> int:
     """Into how many blocks to cut the seekers. Each carries a list, so blocks are kept small."""
-    block_size = max(group_rows(seekers.rows.sparkSession) // 10, 1)
-    return max(math.ceil(seekers.size / block_size), 1)
+    spark = seekers.rows.sparkSession
+    for_memory = math.ceil(10 * seekers.size / group_rows(spark))
+    for_speed = min(seekers.size // _SEEKERS_AT_ONCE, spark.sparkContext.defaultParallelism)
+    return max(for_memory, for_speed, 1)
 
 
 def each_of(count: Column | int) -> Column:

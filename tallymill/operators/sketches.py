@@ -55,8 +55,11 @@ def quantiles(
     df: DataFrame, by: str, features: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:
     """Per group and feature, the count `n` of non-null values and a column for each level."""
-    values = df.unpivot(by, list(features), "feature", "value").dropna(subset="value")
-    estimates = F.percentile_approx("value", list(levels.values()), QUANTILE_ACCURACY)
-    return values.groupBy(by, "feature").agg(
-        F.count("*").alias("n"), *(estimates[i].alias(name) for i, name in enumerate(levels))
-    )
+
+    def summary(feature: str) -> Column:
+        estimates = F.percentile_approx(feature, list(levels.values()), QUANTILE_ACCURACY)
+        named = (estimates[i].alias(name) for i, name in enumerate(levels))
+        return F.struct(F.lit(feature).alias("feature"), F.count(feature).alias("n"), *named)
+
+    groups = df.groupBy(by).agg(F.array(*map(summary, features)).alias("summaries"))
+    return groups.select(by, F.inline("summaries")).where(F.col("n") > 0)

@@ -8,6 +8,11 @@ from tallymill.limits import broadcast_bytes
 MAX_SALTS = 2048
 
 
+def fits_broadcast(df: DataFrame, row_bytes: int = 64, rows: int | None = None) -> bool:
+    """Whether `df` is within the broadcast limit. It is counted, unless `rows` bounds its size."""
+    return (df.count() if rows is None else rows) * row_bytes <= broadcast_bytes(df.sparkSession)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -18,11 +23,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts`, in which one key may dominate, to a `lookup` with one row per key.
 
-    The lookup is counted, unless the caller knows an upper bound `lookup_rows`, and broadcast
-    if it fits the limit at `row_bytes` a row. A larger one is joined by a salted shuffle.
+    The lookup is broadcast if it `fits_broadcast`. A larger one is joined by a salted shuffle.
     """
-    rows = lookup.count() if lookup_rows is None else lookup_rows
-    if rows * row_bytes <= broadcast_bytes(facts.sparkSession):
+    if fits_broadcast(lookup, row_bytes, lookup_rows):
         return facts.join(F.broadcast(lookup), key, how)
     return salted_join(facts, lookup, key, how)
 

@@ -60,15 +60,16 @@ class MergeTable:
         """The names of the merged deliveries, oldest first."""
         return [commit.delivery for commit in self._log if commit.delivery]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with the given `keys`, picked out before combining."""
         parts = [
             self._spark.read.schema(self._schema).parquet(folder) for folder in self._live_folders()
-        ]
-        if len(parts) <= 1:
-            return parts[0] if parts else small_table(self._spark, [], self._schema)
+        ] or [small_table(self._spark, [], self._schema)]
         numbered = (part.withColumn(COMMIT_NO, F.lit(i)) for i, part in enumerate(parts))
-        return self._combine(reduce(DataFrame.unionByName, numbered)).select(parts[0].columns)
+        rows = reduce(DataFrame.unionByName, numbered)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._combine(rows) if len(parts) > 1 else rows).select(parts[0].columns)
 
     def merge(self, changes: DataFrame, delivery: str) -> None:
         """Merge `changes` (one row per key), unless that delivery has been merged before."""

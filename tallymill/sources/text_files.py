@@ -20,37 +20,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_id(file: Column | str) -> Column:
-    """The number that a file is named after, as in `7.txt.gz` or `file_id=7/part-0.txt`."""
-    tail = F.substring_index(file, "/", -3)
-    in_folder = F.regexp_extract(tail, r"(?:\A|/)file_id=(-?[0-9]+)/", 1)
-    in_name = F.substring_index(F.substring_index(tail, "/", -1), ".", 1)
-    return F.coalesce(in_folder.try_cast("bigint"), in_name.try_cast("bigint"))
+    """The number that a file is named after, as in `7.txt.gz` or a piece `file=7.0/part-0.txt`."""
+    last_two_names = F.substring_index(file, "/", -2)
+    return F.regexp_extract(last_two_names, r"(?:\Afile=|/)(-?[0-9]+)(?:\.|\z)", 1).try_cast("long")
 
 
-def write_lines(
-    lines: DataFrame, path: str, compression: str = "none", line_ending: str = "\n"
-) -> None:
+def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
     """Write the column `line` to a new folder of text files, one per task and without a shuffle."""
     # The lower 33 bits of this id count the rows of a task.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
     text = lines.withColumn("opens_file", opens_file).select(_protected_line())
-    text.write.text(path, compression=compression, lineSep=line_ending)
+    text.write.text(path, compression=compression)
 
 
 def restore_files(lines: DataFrame, path: str, compression: str = "none") -> None:
-    """Add the files that a line table holds to a folder, each under `file_id=<id>`.
+    """Add the files that a line table holds to a folder, as `file=<file_id>.<piece>`.
 
     Lines keep their order. A long file is cut into numbered pieces that are written in parallel
     and can be read in parallel, even when they are compressed.
     """
     piece = F.floor(F.col("line_no") / group_rows(lines.sparkSession))
-    in_order = Window.partitionBy("file_id", "piece").orderBy("line_no")
+    in_order = Window.partitionBy("file").orderBy("line_no")
     (
-        lines.withColumn("piece", piece)
+        lines.withColumn("file", F.concat_ws(".", "file_id", piece))
         .withColumn("opens_file", F.row_number().over(in_order) == 1)
-        .select("file_id", "piece", _protected_line())
+        .select("file", _protected_line())
         .write.mode("append")
-        .partitionBy("file_id", "piece")
+        .partitionBy("file")
         .text(path, compression=compression)
     )
 

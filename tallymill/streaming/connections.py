@@ -7,6 +7,7 @@ from tallymill.functions.dates import MICROS_PER_HOUR, utc_date
 from tallymill.functions.labels import is_attack
 from tallymill.operators.attacks import attack_bursts, join_bursts
 from tallymill.operators.classification.svm import LinearModel
+from tallymill.operators.ranking import top_k_per_group
 from tallymill.sources import schemas
 from tallymill.sources.folders import exists
 from tallymill.sources.line_formats import TRAFFIC
@@ -34,19 +35,25 @@ def store_connections(
     timing = (
         F.when(delay.isNull(), "no_time").when(delay > MICROS_PER_HOUR, "late").otherwise("on_time")
     )
-    marked = connections.withColumns({"timing": timing, "log_date": utc_date("logged_at")})
+    date = F.coalesce(F.col("log_date").cast("string"), F.lit(""))
 
     def add_unseen(batch: DataFrame, _: str) -> None:
-        date = F.coalesce(F.col("log_date").cast("string"), F.lit(""))
-        dates = [row[0] for row in batch.select(date).distinct().collect()]
-        stored = stored_connections(batch.sparkSession, folder).where(date.isin(dates))
-        unseen = batch.dropDuplicates(["conn_id"]).join(stored, "conn_id", "left_anti")
+        dated = batch.withColumn("log_date", utc_date("logged_at"))
+        unseen = top_k_per_group(dated, 1, ["conn_id"], ["arrived_at"]).drop("rank")
+        if exists(batch.sparkSession, f"{folder}/connections"):
+            dates = [row[0] for row in dated.select(date).distinct().collect()]
+            stored = stored_connections(batch.sparkSession, folder).where(date.isin(dates))
+            unseen = unseen.join(stored, "conn_id", "left_anti")
         # With this committer a finished task's files are visible at once. With the default one,
         # a crash could hide them from the lookup above and the next batch would still publish them.
-        writer = unseen.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.mode("append").partitionBy("log_date").parquet(f"{folder}/connections")
-
-    run({"connections": each_batch(marked, add_unseen)}, folder, interval)
+        (
+            unseen.withColumn("timing", timing)
+            .write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+            .partitionBy("log_date")
+            .parquet(f"{folder}/connections", mode="append")
+        )
+
+    run({"connections": each_batch(connections, add_unseen)}, folder, interval)
     return stored_connections(connections.sparkSession, folder)
 
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.vectors import doubles_literal
 from tallymill.operators.ratings import latest_per_pair, usable_ratings
 from tallymill.operators.recommendation.als import STANDARD, AlsSettings, fit_factors
-from tallymill.operators.recommendation.fold_in import rating_sums, solve_factors
+from tallymill.operators.recommendation.fold_in import absorb_ratings
 from tallymill.operators.recommendation.lists import recommend
 from tallymill.operators.recommendation.model import FACTORS, FactorModel
+from tallymill.operators.skew import fits_broadcast
 from tallymill.sources.merge_table import MergeTable, newest_row, summed_rows
-from tallymill.sources.scratch import checkpoint, stage
+from tallymill.sources.scratch import stage
 from tallymill.streaming.runner import each_batch, run
 
 _RECENCY = ("rated_at", "rating_id")
@@ -39,8 +39,10 @@ def keep_movie_means(ratings: DataFrame, folder: str, interval: str | None = Non
 
     def apply(batch: DataFrame, delivery: str) -> None:
         offered = stage(latest_per_pair(batch, _RECENCY))
+        pairs = offered.select("user_id", "movie_id")
+        earlier = standing.read(F.broadcast(pairs) if fits_broadcast(pairs) else pairs)
         # The totals go first: their change can only be told from the earlier standing ratings.
-        totals.merge(_change_in_totals(offered, standing.read()), delivery)
+        totals.merge(_change_in_totals(offered, earlier), delivery)
         standing.merge(offered, delivery)
 
     run({"movie_means": each_batch(usable_ratings(ratings), apply)}, folder, interval)
@@ -65,8 +67,8 @@ def keep_recommendations(
     """Keep a factor model and every user's top movies fresh, without refitting per batch.
 
     Only the first batch gets a full fit. Every user and movie keeps the sums that its factor is
-    solved from; a later batch adds its own ratings to them and solves again for the ids that it
-    touches, so earlier ratings are never read again. The lists are exact for the saved factors.
+    solved from. A later batch adds its own ratings to those sums and solves again, so earlier
+    ratings are never read again. The lists are exact for the saved factors.
     """
     spark = ratings.sparkSession
     factors, lists = factor_table(spark, folder), recommendation_table(spark, folder)
@@ -77,7 +79,7 @@ def keep_recommendations(
         if delivery not in factors.deliveries:
             saved = FactorModel(factors.read(), settings.dimensions)
             guide = saved if factors.deliveries else fit_factors(batch, settings)
-            factors.merge(_updated_factors(batch, guide, saved.factors, settings), delivery)
+            factors.replace(absorb_ratings(batch, guide, saved.factors, settings.penalty), delivery)
         lists.replace(recommend(FactorModel(factors.read(), settings.dimensions)), delivery)
 
     run({"recommendations": each_batch(usable_ratings(ratings), refresh)}, folder, interval)
@@ -104,30 +106,3 @@ def _change_in_totals(offered: DataFrame, standing: DataFrame) -> DataFrame:
             F.sum(F.col("rating") - F.zeroifnull("replaced")).alias("stars"),
         )
     )
-
-
-def _updated_factors(
-    batch: DataFrame, guide: FactorModel, saved: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """Solve for the batch's users against the movies of `guide`, then for its movies against them.
-
-    A movie that is new stands in as the average movie until its own turn comes.
-    """
-    dimensions = settings.dimensions
-
-    def solve(rated: DataFrame, kind: str) -> DataFrame:
-        earlier = saved.selectExpr("kind", "id", "n_ratings AS n_earlier", "sums AS earlier")
-        added = rating_sums(rated, kind, dimensions).join(earlier, ["kind", "id"], "left")
-        sums = added.select(
-            "kind",
-            "id",
-            (F.col("n_ratings") + F.zeroifnull("n_earlier")).alias("n_ratings"),
-            F.coalesce(F.zip_with("sums", "earlier", lambda a, b: a + b), "sums").alias("sums"),
-        )
-        return solve_factors(sums, dimensions, settings.penalty)
-
-    average = guide.side("movie").agg(*(F.avg(F.col("factor")[i]) for i in range(dimensions)))
-    stand_in = F.coalesce("partner", doubles_literal(average.first()))
-    with_movies = guide.attach(batch, "movie", "partner", "left").withColumn("partner", stand_in)
-    users = FactorModel(checkpoint(solve(with_movies, "user")), dimensions)
-    return users.factors.unionByName(solve(users.attach(batch, "user", "partner"), "movie"))

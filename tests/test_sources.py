@@ -73,7 +73,7 @@ def test_every_kind_of_line_ending_in_plain_and_gzip_files(spark, tmp_path):
 def test_a_long_file_is_restored_in_pieces(spark, tmp_path):
     with settings(spark, {limits.GROUP_ROWS: "3"}):
         text_files.restore_files(line_table(spark, "abcdefg").repartition(3), str(tmp_path))
-    pieces = [path.read_text() for path in sorted(tmp_path.glob("file_id=1/*/part-*"))]
+    pieces = [path.read_text() for path in sorted(tmp_path.glob("file=1.*/part-*"))]
     assert pieces == ["a\nb\n", "c\nd\ne\n", "f\ng\n"]
 
 
