@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -49,7 +50,7 @@ ARGUMENTS = {
     "delivery": {"help": "a name for this delivery, under which it is merged only once"},
     "history": {"help": "a table of earlier ratings to start from"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of the queries below"},
 }
 COMMANDS: list[Command] = []
 
@@ -256,6 +257,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--save", help="write the whole result to this new Parquet table")
         sub.add_argument("--show", type=int, default=50, help="the number of rows to print")
         sub.set_defaults(function=function)
+        if function is query:
+            sub.formatter_class = argparse.RawDescriptionHelpFormatter
+            sub.epilog = "\n".join(f"{n}\n    {q.__doc__}" for n, q in named_queries().items())
     return parser
 
 
@@ -263,6 +267,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     function, save, show = (arguments.pop(key) for key in ("function", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         result = function(spark or open_session(f"tallymill {function.__name__}"), **arguments)
         (result if save is None else write_table(result, save)).show(show, truncate=False)

@@ -12,6 +12,7 @@ An iteration is one aggregation over the rows, and a fit usually takes about fif
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from tallymill.functions.vectors import doubles_literal, total
 from tallymill.sources.folders import output_folder, read_small_file, write_small_file
 from tallymill.sources.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 # The values of s in turn, and the multiples of the Newton step that one pass tries.
 _SMOOTHINGS = (1.0, 0.2, 0.04, 0.008)
@@ -102,6 +105,8 @@ def fit_svms(
             results = iter(evaluate([(d.smoothing, w) for d in running for w in d.trials]))
             for descent in running:
                 descent.advance([next(results) for _ in descent.trials])
+    if not all(descent.finished for descent in descents):
+        logger.warning("the classifier had not settled after %d iterations", max_iterations)
 
     def in_raw_units(scaled: np.ndarray) -> LinearModel:
         weights = scaled[:-1] / scales

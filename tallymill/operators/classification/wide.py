@@ -1,6 +1,6 @@
 """MLlib classifiers over many features. Each is a pipeline that can be saved and loaded.
 
-Categories, classes and scaling are all learned by the pipeline, and so from training rows only.
+Categories, classes and scaling are all learned from the training rows alone.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,18 @@ from pyspark.ml.feature import (
     CountVectorizer,
     IndexToString,
     SQLTransformer,
-    StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.tables import collect_small
+
+# A model has weights for every category and class. More than these are refused, not cut off.
+MAX_CATEGORIES = 1_000_000
+MAX_CLASSES = 10_000
 # Column metadata that tells MLlib of both classes, even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -37,11 +42,14 @@ def fit_wide_svm(
     tokens = ", ".join(f"concat_ws('=', '{name}', {name})" for name in categorical)
     stages = [
         SQLTransformer(statement=f"SELECT *, array({tokens}) AS categories FROM __THIS__"),
-        CountVectorizer(inputCol="categories", outputCol="indicators"),
+        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MAX_CATEGORIES),
         VectorAssembler(inputCols=[*numeric, "indicators"], outputCol="features"),
         LinearSVC(labelCol="target", regParam=penalty, maxIter=max_iterations),
     ]
-    return Pipeline(stages=stages).fit(examples.withMetadata("target", _TWO_CLASSES))
+    model = Pipeline(stages=stages).fit(examples.withMetadata("target", _TWO_CLASSES))
+    if model.stages[-1].numFeatures - len(numeric) >= MAX_CATEGORIES:
+        raise ValueError(f"expected fewer than {MAX_CATEGORIES} categories in {categorical}")
+    return model
 
 
 def predict_wide_svm(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -55,12 +63,14 @@ def fit_label_classifier(
     examples: DataFrame, numeric: Sequence[str], penalty: float = 0.001, max_iterations: int = 30
 ) -> PipelineModel:
     """Fit a multinomial logistic regression of `label`. The model adds `predicted_label`."""
-    classes = StringIndexer(inputCol="label", outputCol="class_no").fit(examples)
+    found = collect_small(examples.select("label").distinct(), MAX_CLASSES)
+    labels = sorted(row.label for row in found)
+    classes = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="class_no")
     stages = [
         VectorAssembler(inputCols=list(numeric), outputCol="features"),
         LogisticRegression(
             labelCol="class_no", family="multinomial", regParam=penalty, maxIter=max_iterations
         ),
-        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=classes.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(examples))

@@ -5,6 +5,7 @@ the mean of its points. The points stay in Spark; a round needs only their total
 MLlib's KMeans cannot serve here: it takes no starting centroids and stops by another rule.
 """
 
+import logging
 import math
 import random
 from collections.abc import Callable, Hashable, Mapping, Sequence
@@ -16,6 +17,8 @@ import numpy as np
 # Random starts are drawn from this range on both axes.
 START_RANGE = (0.0, 100.0)
 
+logger = logging.getLogger(__name__)
+
 Name = TypeVar("Name", bound=Hashable)
 
 
@@ -130,6 +133,7 @@ def fit(
     centroids = start
     while not stop.finished(centroids):
         centroids = centroids.advance(measure([centroids.centres])[0])
+        logger.info("k-means round %d: %s", centroids.rounds, centroids.history[-1])
         if after_round is not None:
             after_round(centroids)
     return centroids

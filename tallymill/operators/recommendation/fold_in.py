@@ -5,6 +5,9 @@ over the factors f of the partners it was rated with. Sums are taken before the
 added to later, so neither a heavy rater nor a long history has to be gathered anywhere.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +18,7 @@ from tallymill.operators.arrays import to_matrix, to_vectors
 from tallymill.operators.ratings import ID_COLUMNS
 from tallymill.operators.recommendation.als import STANDARD
 from tallymill.operators.recommendation.model import FactorModel
-from tallymill.sources.scratch import stage
+from tallymill.sources.scratch import staged
 
 
 def rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
@@ -56,10 +59,11 @@ def fold_in_users(
     return solve_factors(unknown, model.dimensions, penalty).select("id", "n_ratings", "factor")
 
 
-def absorb_ratings(
+@contextmanager
+def absorbed(
     ratings: DataFrame, model: FactorModel, earlier_sums: DataFrame, penalty: float
-) -> DataFrame:
-    """All factors and their sums, once new ratings have been added to the `earlier_sums`.
+) -> Iterator[DataFrame]:
+    """Yield all factors and their sums, once new ratings have been added to the `earlier_sums`.
 
     Users are solved against the movies of `model`, then movies against those users. A movie that
     is new stands in as the average movie until its own turn comes.
@@ -83,5 +87,6 @@ def absorb_ratings(
     average = model.side("movie").agg(*(F.avg(F.col("factor")[i]) for i in range(dimensions)))
     stand_in = F.coalesce("partner", doubles_literal(average.first()))
     with_movies = model.attach(ratings, "movie", "partner", "left").withColumn("partner", stand_in)
-    users = FactorModel(stage(solve(with_movies, "user")), dimensions)
-    return users.factors.unionByName(solve(users.attach(ratings, "user", "partner"), "movie"))
+    with staged(solve(with_movies, "user")) as users:
+        with_users = FactorModel(users, dimensions).attach(ratings, "user", "partner")
+        yield users.unionByName(solve(with_users, "movie"))

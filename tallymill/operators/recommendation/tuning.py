@@ -1,5 +1,6 @@
 """Choosing a factor model's settings, and measuring it on ratings that it has not seen."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -21,6 +22,8 @@ from tallymill.operators.recommendation.model import FactorModel
 from tallymill.operators.sampling import train_test_split
 from tallymill.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 # The outer splits into training and test rows, and the inner one into fitted and validation rows.
 TRAIN_PERCENTS = (70, 90)
 SPLIT_SEED = 10
@@ -58,13 +61,16 @@ def grid_search(
 ) -> SearchResult:
     """Score each candidate on the same validation rows; a tie goes to the earlier in `grid`.
 
-    By default as many fits run at once as it takes to give every core a block of ratings.
+    By default as many fits run at once as it takes to give every core two blocks of ratings, so
+    that one fit fills the pauses between the short stages of another.
     """
     spark = training.rows.sparkSession
-    at_once = parallelism or max(spark.sparkContext.defaultParallelism // training.n_blocks, 1)
+    at_once = parallelism or max(2 * spark.sparkContext.defaultParallelism // training.n_blocks, 1)
 
     def error(settings: AlsSettings) -> float | None:
-        return training.validation_error(settings, FIT_SHARE, VALIDATION_SEED)
+        mae = training.validation_error(settings, FIT_SHARE, VALIDATION_SEED)
+        logger.info("validation error %s with %s", mae, settings)
+        return mae
 
     errors = dict(zip(grid, side_by_side(spark, error, grid, at_once), strict=True))
     best = min(grid, key=lambda settings: (errors[settings] is None, errors[settings] or 0.0))

@@ -36,5 +36,6 @@ def with_row_ids(df: DataFrame, name: str) -> DataFrame:
     """Give rows that have no key, such as parsed lines, an id to split them by.
 
     The rows are stored with their ids, so that every later read and retry sees the same ones.
+    Another run gives the same ids as long as it cuts the input into the same tasks.
     """
     return stage(df.withColumn(name, F.monotonically_increasing_id()))

@@ -47,6 +47,6 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition a scan that has fewer tasks than there are cores, as a few gzip files give."""
+    """Before costly work per row: repartition a scan that has fewer tasks than there are cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -14,11 +14,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def unique_name(prefix: str) -> str:
-    """A file name that no other run will pick."""
-    return f"{prefix}-{uuid.uuid4().hex[:16]}"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = _locate(spark, path)
@@ -84,7 +79,7 @@ class OwnPaths:
 
     def new(self, prefix: str, suffix: str = "") -> str:
         """A path that nothing has been written to yet."""
-        path = f"{self._parent}/{unique_name(prefix)}{suffix}"
+        path = f"{self._parent}/{_unique_name(prefix)}{suffix}"
         self._paths.add(path)
         return path
 
@@ -104,10 +99,14 @@ class OwnPaths:
         self._paths.intersection_update(keep)
 
 
+def _unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+
 def _sibling(path: str, purpose: str) -> str:
     """An unused path next to `path`, hidden from Spark's readers by its underscore."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return parent + slash + unique_name(f"_{name}.{purpose}")
+    return parent + slash + _unique_name(f"_{name}.{purpose}")
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

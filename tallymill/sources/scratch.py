@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.folders import OwnPaths, unique_name
+from tallymill.sources.folders import OwnPaths
+from tallymill.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,13 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """An unused shared path for the outputs of a run that was not told where to put them."""
-    return f"{shared_folder(spark)}/tallymill/{unique_name(name)}"
+    return _own_paths(spark).new(name)
 
 
 def temporary_path(spark: SparkSession, name: str) -> str:
     """An unused shared path whose content goes away when the application ends."""
-    paths = OwnPaths(spark, f"{shared_folder(spark)}/tallymill")
-    return f"{paths.new_temporary_folder('temporary')}/{name}"
+    return f"{_own_paths(spark).new_temporary_folder('temporary')}/{name}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -46,9 +46,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, as Parquet: far smaller when `df` has as many rows as the input."""
-    path = temporary_path(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_table(df, temporary_path(df.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a stream does not pile up a copy per batch."""
+    paths = _own_paths(df.sparkSession)
+    try:
+        yield write_table(df, paths.new("temporary"))
+    finally:
+        paths.remove_all_but()
 
 
 @contextmanager
@@ -62,3 +70,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _own_paths(spark: SparkSession) -> OwnPaths:
+    return OwnPaths(spark, f"{shared_folder(spark)}/tallymill")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ratings import latest_per_pair, usable_ratings
 from tallymill.operators.recommendation.als import STANDARD, AlsSettings, fit_factors
-from tallymill.operators.recommendation.fold_in import absorb_ratings
+from tallymill.operators.recommendation.fold_in import absorbed
 from tallymill.operators.recommendation.lists import recommend
 from tallymill.operators.recommendation.model import FACTORS, FactorModel
 from tallymill.operators.skew import fits_broadcast
 from tallymill.sources.merge_table import MergeTable, newest_row, summed_rows
-from tallymill.sources.scratch import stage
+from tallymill.sources.scratch import staged
 from tallymill.streaming.runner import each_batch, run
 
 _RECENCY = ("rated_at", "rating_id")
@@ -38,12 +38,12 @@ def keep_movie_means(ratings: DataFrame, folder: str, interval: str | None = Non
     )
 
     def apply(batch: DataFrame, delivery: str) -> None:
-        offered = stage(latest_per_pair(batch, _RECENCY))
-        pairs = offered.select("user_id", "movie_id")
-        earlier = standing.read(F.broadcast(pairs) if fits_broadcast(pairs) else pairs)
-        # The totals go first: their change can only be told from the earlier standing ratings.
-        totals.merge(_change_in_totals(offered, earlier), delivery)
-        standing.merge(offered, delivery)
+        with staged(latest_per_pair(batch, _RECENCY)) as offered:
+            pairs = offered.select("user_id", "movie_id")
+            earlier = standing.read(F.broadcast(pairs) if fits_broadcast(pairs) else pairs)
+            # The totals go first: their change can only be told from the earlier standing ratings.
+            totals.merge(_change_in_totals(offered, earlier), delivery)
+            standing.merge(offered, delivery)
 
     run({"movie_means": each_batch(usable_ratings(ratings), apply)}, folder, interval)
     return movie_means(spark, folder)
@@ -79,7 +79,8 @@ def keep_recommendations(
         if delivery not in factors.deliveries:
             saved = FactorModel(factors.read(), settings.dimensions)
             guide = saved if factors.deliveries else fit_factors(batch, settings)
-            factors.replace(absorb_ratings(batch, guide, saved.factors, settings.penalty), delivery)
+            with absorbed(batch, guide, saved.factors, settings.penalty) as refreshed:
+                factors.replace(refreshed, delivery)
         lists.replace(recommend(FactorModel(factors.read(), settings.dimensions)), delivery)
 
     run({"recommendations": each_batch(usable_ratings(ratings), refresh)}, folder, interval)
