@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import clustering, connections, ingest, numbers, ratings, text
 from tallymill.operators.clustering.plane import centroid_set
+from tallymill.operators.ratings import usable_ratings
+from tallymill.operators.recommendation import lists
+from tallymill.operators.recommendation.model import FactorModel
 from tallymill.operators.words import KEYWORDS
 from tallymill.plans.catalog import named_queries
 from tallymill.session import open_session
@@ -39,6 +42,7 @@ ARGUMENTS = {
     "resume": {"action": "store_true", "help": "go on from the state that a stopped run saved"},
     "keywords": {"nargs": "+", "help": "the words to count"},
     "users": {"nargs": "+", "type": int, "help": "the users to serve"},
+    "seen": {"help": "a table of ratings whose movies are not to be recommended again"},
     "k": {"type": int, "help": "the number of clusters"},
     "seed": {"type": int, "help": "the seed of the random start"},
     "start": {"help": "a SequenceFile of starting centroids, in place of a random start"},
@@ -112,6 +116,14 @@ def recommend_movies(spark, files, users, model=None, quarantine=None):
     return ratings.recommend_movies(spark, files, users, quarantine, model)
 
 
+@command
+def recommend_from_model(spark, model, users=None, seen=None):
+    """Recommend movies with a saved factor model, to the given users or to all."""
+    rated = seen and usable_ratings(spark.read.parquet(seen))
+    factors = FactorModel.load(spark, model)
+    return lists.recommend(factors, users=users and lists.chosen_users(factors, users), seen=rated)
+
+
 @command
 def profile_connections(spark, files, quarantine=None):
     """Count logged connections by protocol, service, flag and label."""
@@ -124,6 +136,12 @@ def train_classifier(spark, files, model=None, quarantine=None):
     return connections.train_intrusion_classifier(spark, files, quarantine, model)
 
 
+@command
+def score_connections(spark, files, model, quarantine=None):
+    """Score connection logs with a saved classifier."""
+    return connections.score_connections(spark, files, model, quarantine)
+
+
 @command
 def archive(spark, files, table):
     """Store text files as a line table, with file and line numbers."""

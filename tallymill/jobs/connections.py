@@ -7,7 +7,7 @@ from tallymill.functions.labels import target
 from tallymill.operators import metrics
 from tallymill.operators.attacks import connection_profile
 from tallymill.operators.classification.examples import split_examples
-from tallymill.operators.classification.svm import fit_svm
+from tallymill.operators.classification.svm import LinearModel, fit_svm
 from tallymill.operators.sampling import with_row_ids
 from tallymill.sources.line_formats import CONNECTIONS, TRAFFIC
 from tallymill.sources.quarantine import parse_lines
@@ -53,3 +53,11 @@ def train_intrusion_classifier(
         "n_rows bigint, n_normal bigint, n_train bigint, weights array<double>, intercept double, "
         "accuracy double, roc_auc double",
     )
+
+
+def score_connections(
+    spark: SparkSession, input_path: str, model_path: str, quarantine: str | None = None
+) -> DataFrame:
+    """Give every connection in a folder of logs a saved classifier's `score` and `prediction`."""
+    model = LinearModel.load(spark, model_path)
+    return model.predict(parse_lines(read_lines(spark, input_path), TRAFFIC, quarantine))

@@ -10,7 +10,7 @@ from tallymill.operators.concurrency import side_by_side
 from tallymill.operators.ratings import LIST_LENGTH, latest_per_pair, rating_leaders, usable_ratings
 from tallymill.operators.recommendation import tuning
 from tallymill.operators.recommendation.als import STANDARD, AlsSettings, training_set
-from tallymill.operators.recommendation.lists import recommend_for
+from tallymill.operators.recommendation.lists import chosen_users, recommend
 from tallymill.operators.sampling import with_row_ids
 from tallymill.sources.line_formats import RATINGS, detect_rating_format
 from tallymill.sources.merge_table import MergeTable
@@ -55,7 +55,7 @@ def recommend_movies(
         with training_set(train) as training:
             search = tuning.grid_search(training, grid, path)
             untuned = training.fit(STANDARD)
-        return recommend_for(search.model, user_ids, k).select(
+        return recommend(search.model, k, chosen_users(search.model, user_ids)).select(
             F.lit(percent).alias("train_percent"),
             "*",
             F.lit(search.best.dimensions).alias("dimensions"),

@@ -31,6 +31,9 @@ MAX_ITERATIONS = 100
 # The values of s in turn, and the multiples of the Newton step that one pass tries.
 _SMOOTHINGS = (1.0, 0.2, 0.04, 0.008)
 _STEPS = np.array([0.0, 0.125, 0.5, 1.0, 4.0, 32.0])
+# The barrier alone would let the weight of a feature that varies in one class only grow for ever.
+# This faint penalty, times s, on the score gained per step of a feature's resolution prevents it.
+_TETHER = 1e-4
 
 
 @dataclass(frozen=True)
@@ -88,14 +91,14 @@ def fit_svms(
     max_iterations: int = MAX_ITERATIONS,
 ) -> list[LinearModel]:
     """`fit_svm` for several penalties, which share every pass over the rows."""
-    medians, scales = _medians_and_scales(examples, features)
+    medians, scales, resolutions = _describe(examples, features).T.tolist()
     sign = 2.0 * F.col("target") - 1
     signed = [sign * (F.col(f) - m) / s for f, m, s in zip(features, medians, scales, strict=True)]
     # Floods repeat the same row millions of times; each distinct row is kept once, with a count.
     distinct = examples.groupBy(*features, "target").agg(F.count("*").alias("n"))
     rows = distinct.select("n", *(z.alias(f"z{i}") for i, z in enumerate([*signed, sign])))
 
-    descents = [_Descent(len(features), penalty) for penalty in penalties]
+    descents = [_Descent(penalty, np.divide(resolutions, scales)) for penalty in penalties]
     with cached(rows):
         evaluate = _evaluator(rows, len(features) + 1)
         for _ in range(max_iterations):
@@ -128,11 +131,12 @@ class _Loss(NamedTuple):
 class _Descent:
     """The progress of one fit. Its weights belong to the scaled features, the intercept last."""
 
-    def __init__(self, n_features: int, penalty: float) -> None:
-        self._penalties = np.array([penalty] * n_features + [0.0])
+    def __init__(self, penalty: float, resolutions: np.ndarray) -> None:
+        self._penalty = penalty
+        self._tethers = _TETHER * resolutions**2
         self._stage = 0
         self._reach = 1.0
-        self.weights = np.zeros(n_features + 1)
+        self.weights = np.zeros(len(resolutions) + 1)
         self.trials = [self.weights]
 
     @property
@@ -163,22 +167,29 @@ class _Descent:
         self.trials = [self.weights + self._reach * length * step for length in _STEPS]
 
     def _penalised(self, loss: _Loss, weights: np.ndarray) -> _Loss:
-        penalty = self._penalties @ weights**2 / 2
+        rates = np.append(self._penalty + self.smoothing * self._tethers, 0.0)
+        penalty = rates @ weights**2 / 2
         return _Loss(
             loss.exact + penalty,
             loss.smoothed + penalty,
-            loss.gradient + self._penalties * weights,
-            loss.hessian + np.diag(self._penalties),
+            loss.gradient + rates * weights,
+            loss.hessian + np.diag(rates),
         )
 
 
-def _medians_and_scales(df: DataFrame, features: Sequence[str]) -> tuple[list[float], list[float]]:
-    """Where to centre each feature (outliers would drag a mean away) and its standard deviation."""
-    medians, deviations = df.agg(
-        F.array(*(F.percentile_approx(name, 0.5, 100) for name in features)),
-        F.array(*(F.stddev(name) for name in features)),
-    ).first()
-    return [float(m or 0) for m in medians], [deviation or 1.0 for deviation in deviations]
+def _describe(df: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Per feature: its median, its standard deviation, and the least gap between its percentiles.
+
+    Features are centred on the median because outliers would drag a mean far from most rows.
+    """
+    levels = doubles_literal(np.linspace(0, 1, 101))
+    summaries = (F.struct(F.percentile_approx(f, levels, 1000), F.stddev(f)) for f in features)
+    described = []
+    for percentiles, deviation in df.agg(*summaries).first():
+        values = np.array(percentiles or [0], dtype=float)
+        resolution = min(np.diff(np.unique(values)), default=1.0)
+        described.append((np.median(values), deviation or 1.0, resolution))
+    return np.array(described)
 
 
 def _evaluator(

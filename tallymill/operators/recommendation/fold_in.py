@@ -54,9 +54,9 @@ def fold_in_users(
     model: FactorModel, ratings: DataFrame, penalty: float = STANDARD.penalty
 ) -> DataFrame:
     """Factors (id, n_ratings, factor) for users the model lacks, from the movies it knows."""
-    sums = rating_sums(model.attach(ratings, "movie", "partner"), "user", model.dimensions)
-    unknown = sums.join(model.side("user"), "id", "left_anti")
-    return solve_factors(unknown, model.dimensions, penalty).select("id", "n_ratings", "factor")
+    of_new_users = _roughly_by_user(model.attach(ratings, "user", "own", "left_anti"))
+    sums = rating_sums(model.attach(of_new_users, "movie", "partner"), "user", model.dimensions)
+    return solve_factors(sums, model.dimensions, penalty).select("id", "n_ratings", "factor")
 
 
 @contextmanager
@@ -86,7 +86,15 @@ def absorbed(
 
     average = model.side("movie").agg(*(F.avg(F.col("factor")[i]) for i in range(dimensions)))
     stand_in = F.coalesce("partner", doubles_literal(average.first()))
-    with_movies = model.attach(ratings, "movie", "partner", "left").withColumn("partner", stand_in)
-    with staged(solve(with_movies, "user")) as users:
+    with_movies = model.attach(_roughly_by_user(ratings), "movie", "partner", "left")
+    with staged(solve(with_movies.withColumn("partner", stand_in), "user")) as users:
         with_users = FactorModel(users, dimensions).attach(ratings, "user", "partner")
         yield users.unionByName(solve(with_users, "movie"))
+
+
+def _roughly_by_user(ratings: DataFrame) -> DataFrame:
+    """Bring a user's ratings together while they are narrow; Spark splits a heavy user's again.
+
+    Left scattered, nearly every rating would cross the shuffle as a full set of sums.
+    """
+    return ratings.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")

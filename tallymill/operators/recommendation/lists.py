@@ -23,6 +23,11 @@ def vectors_of(model: FactorModel, kind: str) -> Vectors:
     return Vectors(model.side(kind), model.sizes[kind])
 
 
+def chosen_users(model: FactorModel, user_ids: Sequence[int]) -> Vectors:
+    """A few users, to be served without scoring the others. Unknown ones are left out."""
+    return Vectors(model.side("user").where(F.col("id").isin(*user_ids)), len(user_ids))
+
+
 def recommend(
     model: FactorModel,
     k: int = LIST_LENGTH,
@@ -38,12 +43,6 @@ def recommend(
     return best_matches(seekers, vectors_of(model, "movie"), k, barred).toDF(*LIST_COLUMNS)
 
 
-def recommend_for(model: FactorModel, user_ids: Sequence[int], k: int = LIST_LENGTH) -> DataFrame:
-    """`recommend` for a few users, without scoring the others. Unknown users get no rows."""
-    chosen = model.side("user").where(F.col("id").isin(*user_ids))
-    return recommend(model, k, Vectors(chosen, len(user_ids)))
-
-
 def similar_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's `k` nearest others by cosine (movie_id, rank, similar_movie_id, similarity)."""
     direction = unit_vector(F.col("factor"), model.dimensions)

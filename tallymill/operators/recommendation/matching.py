@@ -40,8 +40,8 @@ def best_matches(
 ) -> DataFrame:
     """Each seeker's exact top `k` (seeker, rank, item, score), without its `barred` items.
 
-    `barred` holds pairs (seeker, item) of these items. They are gathered per seeker and shard,
-    so no list of them is longer than a shard.
+    `barred` holds pairs (seeker, item). They are gathered per seeker and shard, so the size of a
+    shard also bounds how many known items one list can name.
     """
     spark = seekers.rows.sparkSession
     n_shards = max(math.ceil(items.size / group_rows(spark)), 1)

@@ -103,7 +103,7 @@ def svm_predict_heldout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def svm_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scored test connections alone."""
+    """The score and the verdict of each test connection, without the training rows."""
     return svm_predict_heldout(spark, sf_dir).where(F.col("split") == "test").drop("split")
 
 

@@ -103,7 +103,7 @@ def sink_points_sequencefile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_points_sequencefile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The points of the feed as parsed from such records."""
+    """The points of the feed as parsed from SequenceFile records."""
     return sequence_files.read_points(spark, _point_feed_as_sequence_file(spark, sf_dir))
 
 

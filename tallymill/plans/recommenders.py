@@ -64,7 +64,7 @@ def als_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def als_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The settings that win the same search on the 70/30 split, with their errors."""
+    """The settings that win the grid search on the 70/30 split, with their errors."""
     searched = tuning.search_split(load_ratings(spark, sf_dir), 70, run_folder(spark, "factors"))
     return searched.where("is_best").drop("is_best")
 
@@ -90,8 +90,9 @@ def recommend_all_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_for_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same lists for two chosen users, without scoring anybody else."""
-    return lists.recommend_for(_fit(spark, sf_dir, als.NONNEGATIVE), SERVED_USERS)
+    """The 12 highest-scoring movies for two chosen users, without scoring anybody else."""
+    model = _fit(spark, sf_dir, als.NONNEGATIVE)
+    return lists.recommend(model, users=lists.chosen_users(model, SERVED_USERS))
 
 
 def recommend_unseen_movies(spark: SparkSession, sf_dir: str) -> DataFrame:

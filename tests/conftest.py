@@ -1,10 +1,22 @@
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
-
 from tests import awkward_rows, support
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Half an hour off the full hour, so that anything that leans on the time zone shows.
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+    # The rest lowers the fixed cost of the thousands of tiny jobs that the tests run.
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -14,16 +26,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Half an hour off the full hour, so that anything that leans on the time zone shows.
-        .config("spark.sql.session.timeZone", "Asia/Kolkata")
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=SESSION_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -50,6 +53,21 @@ def empty_tables(spark, tmp_path_factory):
     return support.write_tables(spark, tmp_path_factory.mktemp("empty"), content)
 
 
+@pytest.fixture(scope="module", params=["tables", "awkward_tables"])
+def folder(request):
+    """Runs a test once on the sample tables and once on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def run(request, spark, tables, awkward_tables):
+    """Runs a named query on a folder. Those in the module's `RUN_AHEAD` are started at once."""
+    # A session of their own keeps them clear of the settings that other tests change meanwhile.
+    session = spark.newSession()
+    with support.Runner(session, request.module.RUN_AHEAD, [tables, awkward_tables]) as runner:
+        yield runner
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Nothing is broadcast, groups are split, and every shuffle keeps all its partitions."""

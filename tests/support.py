@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from functools import cache
@@ -18,6 +19,7 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import limits
+from tallymill.plans.catalog import Query
 from tallymill.sources import schemas
 from tallymill.sources.tables import small_table, table_path
 
@@ -49,6 +51,27 @@ AS_IF_LARGE = {
 }
 
 
+class Runner:
+    """Runs queries ahead of their tests, side by side: one small query leaves most cores idle."""
+
+    def __init__(self, spark: SparkSession, queries: Iterable[Query], folders: Iterable[str]):
+        self._spark, self._pool = spark, ThreadPoolExecutor(6)
+        self._started = {
+            (query, folder): self._pool.submit(query, spark, folder)
+            for folder, query in itertools.product(folders, queries)
+        }
+
+    def __call__(self, query: Query, folder: str) -> DataFrame:
+        started = self._started.get((query, folder))
+        return query(self._spark, folder) if not started or started.cancel() else started.result()
+
+    def __enter__(self) -> "Runner":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 

@@ -18,24 +18,43 @@ from tests.support import connection, frame, rows, run_sql, write_tables
 FEATURES = list(TRAFFIC_FEATURES)
 EXAMPLES = "duration long, src_bytes long, dst_bytes long, target int"
 
-
-@pytest.fixture(scope="module")
-def stored(tables):
-    return run_sql(tables, LABELLED_CONNECTIONS_SQL).df().dropna(subset=FEATURES)
-
-
-@pytest.fixture(scope="module")
-def finite(stored):
+RUN_AHEAD = [
+    classifiers.svm_fit_weights,
+    classifiers.svm_predict_heldout,
+    classifiers.svm_predict,
+    classifiers.filter_columns_equal,
+    classifiers.classification_accuracy,
+    classifiers.classification_roc_auc,
+    classifiers.intrusion_classifier_job,
+    classifiers.svm_detection_by_label,
+    streams.stream_intrusion_scoring,
+    classifiers.svm_penalty_search,
+    classifiers.svm_all_features,
+    classifiers.attack_type_classifier,
+    classifiers.connection_clusters,
+]
+
+
+def stored_rows(folder):
+    return run_sql(folder, LABELLED_CONNECTIONS_SQL).df().dropna(subset=FEATURES)
+
+
+def finite_rows(folder):
+    stored = stored_rows(folder)
     numbers = stored[list(NUMERIC_FIELDS)].astype(float)
     return stored[np.isfinite(numbers).all(axis=1)].drop_duplicates("conn_id")
 
 
-@pytest.fixture(scope="module")
-def logged(tables):
-    lines = run_sql(tables, PARSED_TRAFFIC_SQL).df()
+def logged_rows(folder):
+    lines = run_sql(folder, PARSED_TRAFFIC_SQL).df()
     return lines.assign(target=(lines.label == "normal.").astype(int))
 
 
+@pytest.fixture(scope="module")
+def stored(tables):
+    return stored_rows(tables)
+
+
 def scores(table, weights, intercept):
     return table[FEATURES].to_numpy(float) @ np.asarray(weights) + intercept
 
@@ -77,8 +96,9 @@ def held_out_part(result, expected_rows, filled):
     return result[is_test]
 
 
-def test_the_fit_comes_close_to_the_least_possible_loss(spark, tables, stored):
-    result = frame(classifiers.svm_fit_weights(spark, tables)).set_index("term")
+def test_the_fit_comes_close_to_the_least_possible_loss(run, tables):
+    stored = stored_rows(tables)
+    result = frame(run(classifiers.svm_fit_weights, tables)).set_index("term")
     loss = hinge(stored, result.weight[FEATURES], result.weight["intercept"])
     assert (result.n_rows == len(stored)).all()
     assert np.allclose(result.mean_loss, loss)
@@ -93,6 +113,12 @@ def test_one_huge_transfer_does_not_stall_the_fit(spark, stored, outlier):
     assert hinge(stored, model.weights, model.intercept) < least_hinge(stored) + 0.02
 
 
+def test_a_feature_that_varies_in_one_class_only_keeps_a_moderate_weight(spark, stored, caplog):
+    model = fit_svm(as_examples(spark, stored.assign(duration=0), (1, 200, 900, 1)), FEATURES)
+    assert 0 < model.weights[0] < 1000
+    assert not caplog.records
+
+
 def test_the_penalty_is_the_one_that_mllib_applies(spark, stored):
     examples = as_examples(spark, stored)
     ours = fit_svm(examples, FEATURES, penalty=0.5)
@@ -138,18 +164,19 @@ def test_a_score_of_zero_is_an_attack(spark):
     ]
 
 
-def test_held_out_verdicts_and_their_metrics(spark, tables, stored):
-    result = frame(classifiers.svm_predict_heldout(spark, tables))
+def test_held_out_verdicts_and_their_metrics(run, folder):
+    stored = stored_rows(folder)
+    result = frame(run(classifiers.svm_predict_heldout, folder))
     test = held_out_part(result, stored, ["score", "prediction"])
     assert_linear(test.merge(stored))
     assert (test.prediction == (test.score > 0)).all()
     is_right = test.prediction == test.target
     assert is_right.mean() > 0.8
 
-    assert classifiers.svm_predict(spark, tables).count() == len(test)
-    assert classifiers.filter_columns_equal(spark, tables).count() == is_right.sum()
-    assert classifiers.classification_accuracy(spark, tables).first().accuracy == is_right.mean()
-    area = classifiers.classification_roc_auc(spark, tables).first().roc_auc
+    assert run(classifiers.svm_predict, folder).count() == len(test)
+    assert run(classifiers.filter_columns_equal, folder).count() == is_right.sum()
+    assert run(classifiers.classification_accuracy, folder).first().accuracy == is_right.mean()
+    area = run(classifiers.classification_roc_auc, folder).first().roc_auc
     assert area == pytest.approx(brute_force.roc_area(test.score, test.target))
 
 
@@ -165,37 +192,50 @@ def test_a_test_row_has_no_say_in_the_fit(spark, awkward_tables, tmp_path, query
     assert np.allclose((after - before).drop(changed), 0, atol=1e-4)
 
 
-def test_the_classifier_job_reports_what_its_weights_do(spark, tables, logged):
-    (report,) = classifiers.intrusion_classifier_job(spark, tables).collect()
+def test_the_classifier_job_reports_what_its_weights_do(run, folder):
+    logged = logged_rows(folder)
+    (report,) = run(classifiers.intrusion_classifier_job, folder).collect()
     assert (report.n_rows, report.n_normal) == (len(logged), logged.target.sum())
     assert report.n_train / len(logged) == pytest.approx(0.7, abs=0.02 + 2 / len(logged) ** 0.5)
     on_all = scores(logged, report.weights, report.intercept)
     leeway = 0.02 + 3 / (report.n_rows - report.n_train) ** 0.5
     assert report.accuracy == pytest.approx(((on_all > 0) == logged.target).mean(), abs=leeway)
     assert report.roc_auc == pytest.approx(brute_force.roc_area(on_all, logged.target), abs=leeway)
-    assert min(report.accuracy, report.roc_auc) > 0.8
 
 
-def test_detection_counts_follow_from_the_weights(spark, tables, logged):
-    result = frame(classifiers.svm_detection_by_label(spark, tables)).sort_values("label")
+def test_detection_counts_follow_from_the_weights(run, folder):
+    logged = logged_rows(folder)
+    result = frame(run(classifiers.svm_detection_by_label, folder)).sort_values("label")
     lines = logged.assign(flagged=scores(logged, result.weights[0], result.intercept[0]) <= 0)
     expected = lines.groupby("label").flagged.agg(["size", "sum", "mean"])
     assert np.allclose(result[["n", "n_flagged", "flagged_share"]], expected)
-    assert lines.flagged[lines.target == 1].mean() < 0.3
-    assert lines.flagged[lines.target == 0].mean() > 0.8
 
 
-def test_streamed_lines_are_scored_once_by_one_model(spark, tables, logged):
-    scored = frame(streams.stream_intrusion_scoring(spark, tables))
+def test_streamed_lines_are_scored_once_by_one_model(run, folder):
+    logged = logged_rows(folder)
+    scored = frame(run(streams.stream_intrusion_scoring, folder))
     assert sorted(scored.line_id) == sorted(logged.line_id)
     scored = scored.merge(logged)
     assert_linear(scored)
     assert (scored.is_attack == (scored.score <= 0)).all()
+
+
+def test_attacks_in_the_sample_logs_are_caught(run, tables):
+    report = run(classifiers.intrusion_classifier_job, tables).first()
+    assert min(report.accuracy, report.roc_auc) > 0.8
+
+    by_label = frame(run(classifiers.svm_detection_by_label, tables)).set_index("label")
+    attacks = by_label.drop("normal.")
+    assert by_label.flagged_share["normal."] < 0.3
+    assert attacks.n_flagged.sum() / attacks.n.sum() > 0.8
+
+    scored = frame(run(streams.stream_intrusion_scoring, tables)).merge(logged_rows(tables))
     assert (scored.is_attack == (scored.target == 0)).mean() > 0.8
 
 
-def test_the_penalty_search_marks_the_highest_area(spark, tables, stored):
-    result = frame(classifiers.svm_penalty_search(spark, tables)).sort_values("penalty")
+def test_the_penalty_search_marks_the_highest_area(run, tables):
+    stored = stored_rows(tables)
+    result = frame(run(classifiers.svm_penalty_search, tables)).sort_values("penalty")
     used = stored.drop_duplicates("conn_id")
     assert [float(penalty) for penalty in result.penalty] == [0, 0.01, 0.1, 0.5, 2]
     assert (result.n_rows == len(used)).all()
@@ -207,8 +247,9 @@ def test_the_penalty_search_marks_the_highest_area(spark, tables, stored):
     assert (np.diff(np.linalg.norm(scaled, axis=1)) < 0).all()
 
 
-def test_all_fields_give_a_better_classifier(spark, tables, finite):
-    result = frame(classifiers.svm_all_features(spark, tables))
+def test_all_fields_give_a_better_classifier(run, folder):
+    finite = finite_rows(folder)
+    result = frame(run(classifiers.svm_all_features, folder))
     test = held_out_part(result, finite, ["score", "prediction"])
     assert (test.prediction == (test.score > 0)).all()
     assert (test.prediction == test.target).mean() > (0.94 if len(result) >= 5000 else 0.85)
@@ -222,25 +263,27 @@ def test_null_empty_and_padded_categories_are_told_apart_after_saving(spark, tmp
     assert rows(predicted, "flag", "prediction") == rows(examples, "flag", "target")
 
 
-def test_attack_types_are_predicted_from_the_training_labels(spark, tables, finite):
-    result = frame(classifiers.attack_type_classifier(spark, tables))
+def test_attack_types_are_predicted_from_the_training_labels(run, folder):
+    finite = finite_rows(folder)
+    result = frame(run(classifiers.attack_type_classifier, folder))
     test = held_out_part(result, finite.dropna(subset="label"), ["predicted_label"])
     assert test.predicted_label.isin(result.label[result.split == "train"]).all()
     assert (test.predicted_label == test.label).mean() > 0.85
 
 
 @pytest.mark.parametrize("label", ["normal.", "flood."])
-def test_wide_classifiers_cope_with_a_single_class(spark, tmp_path, label):
+def test_wide_classifiers_cope_with_a_single_class(spark, run, tmp_path, label):
     alike = [connection(conn_id, label=label, hot=conn_id) for conn_id in range(20)]
     folder = write_tables(spark, tmp_path, {"connections": alike})
-    verdicts = frame(classifiers.svm_all_features(spark, folder)).dropna()
+    verdicts = frame(run(classifiers.svm_all_features, folder)).dropna()
     assert (verdicts.prediction == verdicts.target).all()
-    labels = frame(classifiers.attack_type_classifier(spark, folder)).dropna()
+    labels = frame(run(classifiers.attack_type_classifier, folder)).dropna()
     assert set(labels.predicted_label) == {label}
 
 
-def test_connection_clusters_follow_from_their_centres(spark, tables, finite):
-    result = frame(classifiers.connection_clusters(spark, tables)).sort_values("cluster_id")
+def test_connection_clusters_follow_from_their_centres(run, folder):
+    finite = finite_rows(folder)
+    result = frame(run(classifiers.connection_clusters, folder)).sort_values("cluster_id")
     values = finite[list(NUMERIC_FIELDS)].to_numpy(float)
     deviations = values.std(axis=0)
     scaled = (values - values.mean(axis=0)) / np.where(deviations > 0, deviations, 1)
@@ -257,10 +300,10 @@ def test_connection_clusters_follow_from_their_centres(spark, tables, finite):
     assert result.sse.sum() < 0.85 * (scaled**2).sum()
 
 
-def test_too_few_distinct_connections_leave_clusters_empty(spark, tmp_path):
+def test_too_few_distinct_connections_leave_clusters_empty(spark, run, tmp_path):
     two_kinds = [connection(i, hot=i % 2, serror_rate=0.1) for i in range(7)]
     folder = write_tables(spark, tmp_path, {"connections": two_kinds})
-    result = frame(classifiers.connection_clusters(spark, folder))
+    result = frame(run(classifiers.connection_clusters, folder))
     assert sorted(result.n) == [0] * 6 + [3, 4]
     assert (result.max_distance.isna() == (result.n == 0)).all()
     assert all(np.count_nonzero(centre) == 1 for centre in result.centre)

@@ -3,6 +3,8 @@
 import pytest
 
 from tallymill import cli
+from tallymill.operators.recommendation.model import FACTORS, FactorModel
+from tallymill.sources.tables import small_table
 from tests.support import connection_line, folder_lines, rows, write_files
 
 FILES = {
@@ -29,6 +31,7 @@ SESSIONS = [
     (["ingest-ratings {ratings} {out}"], "|7       |5     |10     |"),
     (["profile-connections {logs}"], "|flood.  |9  |1"),
     (["train-classifier {logs} --model {other}", "stream-scores {logs} {other} {out}"], "|true "),
+    (["train-classifier {logs} --model {other}", "score-connections {logs} {other}"], "|flood. |-"),
     (["archive {salaries} {other}", "ingest-feed salary_lines {other} {out}"], "|QA        |7 "),
     (["archive {integers} {other}", "split-by-parity {other} {out}"], "|even  |2 "),
     (["archive {prose} {other}", "merge-words {other} {out} monday"], "|to  |2  |"),
@@ -65,6 +68,15 @@ def test_command(spark, awkward_tables, tmp_path, capsys, commands, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_a_saved_model_serves_chosen_users_what_they_have_not_seen(spark, tmp_path):
+    model, seen, lists = (str(tmp_path / name) for name in ("model", "seen", "lists"))
+    factors = [(kind, i, 1, [i]) for kind in ("user", "movie") for i in (1, 2)]
+    FactorModel(small_table(spark, factors, FACTORS), 1).save(model)
+    small_table(spark, [(2, 2, 5)], "user_id int, movie_id int, rating int").write.parquet(seen)
+    cli.main(f"recommend-from-model {model} --users 2 --seen {seen} --save {lists}".split(), spark)
+    assert rows(spark.read.parquet(lists)) == [(2, 1, 1, 2.0)]
+
+
 def test_a_result_can_be_saved(spark, tmp_path):
     files, saved = write_files(tmp_path / "in", {"a": "1\nx"}), str(tmp_path / "result")
     cli.main(["count-parity", files, "--quarantine", str(tmp_path / "bad"), "--save", saved], spark)

@@ -11,10 +11,14 @@ from tallymill.sources.tables import load_table, small_table
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows, run_sql
 
-
-@pytest.fixture(params=["tables", "awkward_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+RUN_AHEAD = [
+    clustering.kmeans_init,
+    clustering.kmeans_random_restarts,
+    clustering.kmeans_sampled_fit,
+    clustering.kmeans_vectors,
+    streams.stream_kmeans_update,
+    clustering.format_points,
+]
 
 
 def coordinates(folder):
@@ -67,14 +71,14 @@ def test_random_starts_are_repeatable_and_fill_the_square():
     assert quarters.min() > 430
 
 
-def test_a_random_start_is_measured_on_all_points(spark, tables):
-    result = frame(clustering.kmeans_init(spark, tables))
-    nearest = brute_force.squared_distances(coordinates(tables), result[["x", "y"]]).argmin(axis=1)
+def test_a_random_start_is_measured_on_all_points(run, folder):
+    result = frame(run(clustering.kmeans_init, folder))
+    nearest = brute_force.squared_distances(coordinates(folder), result[["x", "y"]]).argmin(axis=1)
     assert result.n.tolist() == np.bincount(nearest, minlength=5).tolist()
 
 
-def test_each_restart_follows_from_its_start(spark, folder):
-    result, points = frame(clustering.kmeans_random_restarts(spark, folder)), coordinates(folder)
+def test_each_restart_follows_from_its_start(run, folder):
+    result, points = frame(run(clustering.kmeans_random_restarts, folder)), coordinates(folder)
     assert result.start_x.is_unique
     for _, run in result.groupby("run_no"):
         centres, sizes, rounds = brute_force.lloyd(points, run[["start_x", "start_y"]])
@@ -109,11 +113,11 @@ def test_silhouettes_of_a_lone_point_and_of_a_lone_cluster(spark):
     assert rows(plane.silhouettes(points_at(spark, (0, 0), (1, 0)), centroids)) == [(0, 2, None)]
 
 
-def test_a_sampled_fit_is_measured_on_all_points(spark, tables):
+def test_a_sampled_fit_is_measured_on_all_points(spark, run, tables):
     start, points = load_start(spark, tables, "k5"), coordinates(tables)
     on_all = brute_force.squared_distances(points, brute_force.lloyd(points, start.centres)[0])
     on_half = studies.sampled_fit(load_points(spark, tables), start, len(points) // 2, seed=1)
-    for result in map(frame, (clustering.kmeans_sampled_fit(spark, tables), on_half)):
+    for result in map(frame, (run(clustering.kmeans_sampled_fit, tables), on_half)):
         gaps = brute_force.squared_distances(points, result[["x", "y"]])
         nearest = gaps.argmin(axis=1)
         assert result.n.tolist() == np.bincount(nearest, minlength=5).tolist()
@@ -122,7 +126,7 @@ def test_a_sampled_fit_is_measured_on_all_points(spark, tables):
         assert result.sse.sum() <= 1.1 * on_all.min(axis=1).sum()
 
 
-def test_vectors_of_the_commonest_length_are_clustered(spark, folder):
+def test_vectors_of_the_commonest_length_are_clustered(spark, run, folder):
     stored = rows(load_table(spark, folder, "embeddings"), "vec_id", "embedding")
     finite = {i: v for i, v in stored if v and None not in v and np.isfinite(v).all()}
     lengths = sorted(map(len, finite.values()))
@@ -133,7 +137,7 @@ def test_vectors_of_the_commonest_length_are_clustered(spark, folder):
         (vec_id, int(gaps.argmin()), float(gaps.min() ** 0.5), rounds)
         for vec_id, gaps in zip(usable, brute_force.squared_distances(points, centres))
     ]
-    assert_same_rows(rows(clustering.kmeans_vectors(spark, folder)), expected)
+    assert_same_rows(rows(run(clustering.kmeans_vectors, folder)), expected)
 
 
 def test_equally_common_lengths_go_to_the_shorter_and_few_vectors_give_few_clusters(spark):
@@ -142,7 +146,7 @@ def test_equally_common_lengths_go_to_the_shorter_and_few_vectors_give_few_clust
     assert vectors.fit_from_first_rows(usable, 8, "id").clusters() == [(0, [5], 1), (1, [7], 1)]
 
 
-def test_streamed_centroids_are_the_means_of_all_points_so_far(spark, folder):
+def test_streamed_centroids_are_the_means_of_all_points_so_far(spark, run, folder):
     points = run_sql(folder, USABLE_POINTS_SQL).df()
     start = load_start(spark, folder, "k5")
     centres, given, expected = start.centres.copy(), [[] for _ in start.ids], []
@@ -154,10 +158,10 @@ def test_streamed_centroids_are_the_means_of_all_points_so_far(spark, folder):
             centres[i] = np.mean(given[i], axis=0) if given[i] else centres[i]
             n_day = int((nearest == i).sum())
             expected.append((date, cluster_id, *centres[i].tolist(), n_day, len(given[i])))
-    assert_same_rows(rows(streams.stream_kmeans_update(spark, folder)), expected)
+    assert_same_rows(rows(run(streams.stream_kmeans_update, folder)), expected)
 
 
-def test_points_as_text_lose_no_precision(spark, folder):
-    texts = rows(clustering.format_points(spark, folder))
+def test_points_as_text_lose_no_precision(spark, run, folder):
+    texts = rows(run(clustering.format_points, folder))
     parsed = [(point_id, *map(float, text.split(","))) for point_id, text in texts]
     assert parsed == rows(load_points(spark, folder), "point_id", "x", "y")

@@ -13,11 +13,6 @@ from tests import brute_force
 from tests.support import frame, rows, run_sql
 
 
-@pytest.fixture(params=["tables", "awkward_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_rating_splits_hold_their_shares_in_every_stratum(spark, tables):
     usable = run_sql(tables, USABLE_RATINGS_SQL).df()
     result = frame(ratings.ratings_train_test_split(spark, tables)).merge(usable)

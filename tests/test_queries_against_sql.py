@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from functools import cache
+
 import pytest
 
 from tallymill.plans import (
@@ -14,7 +16,8 @@ from tallymill.plans import (
     text,
 )
 from tallymill.plans.catalog import named_queries
-from tests.support import assert_matches_sql
+from tallymill.sources.scratch import checkpoint
+from tests.support import AS_IF_LARGE, Runner, assert_matches_sql, settings
 
 STATED = {
     classifiers.connection_features: classifiers.LINE_FEATURES_SQL,
@@ -108,30 +111,71 @@ STATED = {
     text.bottom_words: text.BOTTOM_WORDS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+OTHERS = [query for query in named_queries().values() if query not in STATED]
+
+
+def each_of(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+@cache
+def computed(query):
+    """The query with its lazy part done too, so that all of it can run ahead of the test."""
+    return lambda spark, folder: checkpoint(query(spark, folder))
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def run(spark, tables):
+        with Runner(spark, map(computed, STATED), [tables]) as runner:
+            yield runner
+
+    @each_of(STATED)
+    def test_equals_its_sql(self, run, tables, query):
+        assert_matches_sql(run(computed(query), tables), tables, STATED[query])
+
+
+class TestOnAwkwardRowsLaidOutAsIfLarge:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def run(spark, awkward_tables):
+        with settings(spark, AS_IF_LARGE):
+            with Runner(spark, map(computed, STATED), [awkward_tables]) as runner:
+                yield runner
 
+    @each_of(STATED)
+    def test_equals_its_sql(self, run, awkward_tables, query):
+        assert_matches_sql(run(computed(query), awkward_tables), awkward_tables, STATED[query])
 
-@each_query
-def test_on_the_sample_tables(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, STATED[query])
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def run(spark, empty_tables):
+        with Runner(spark, map(computed, STATED), [empty_tables]) as runner:
+            yield runner
 
-@each_query
-def test_on_awkward_rows_laid_out_as_if_large(spark, awkward_tables, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_tables), awkward_tables, STATED[query])
+    @each_of(STATED)
+    def test_equals_its_sql(self, run, empty_tables, query):
+        if query is files.scan_csv_infer:
+            pytest.skip("there are no values to infer types from")
+        assert_matches_sql(run(computed(query), empty_tables), empty_tables, STATED[query])
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query):
-    if query is files.scan_csv_infer:
-        pytest.skip("there are no values to infer types from")
-    assert_matches_sql(query(spark, empty_tables), empty_tables, STATED[query])
+class TestQueriesWithoutSql:
+    """Their results are held against NumPy in the other test modules."""
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def run(spark, awkward_tables, empty_tables):
+        with Runner(spark, map(computed, OTHERS), [awkward_tables, empty_tables]) as runner:
+            yield runner
 
-@pytest.mark.parametrize("name", sorted(set(named_queries()) - {q.__name__ for q in STATED}))
-def test_the_other_queries_keep_their_columns_on_awkward_and_empty_tables(
-    spark, awkward_tables, empty_tables, name
-):
-    awkward, empty = (named_queries()[name](spark, f) for f in (awkward_tables, empty_tables))
-    assert awkward.dtypes == empty.dtypes
-    assert 0 < len(awkward.collect()) >= len(empty.collect())
+    @each_of(OTHERS)
+    def test_awkward_and_empty_tables_give_the_same_columns(
+        self, run, awkward_tables, empty_tables, query
+    ):
+        awkward, empty = run(computed(query), awkward_tables), run(computed(query), empty_tables)
+        assert awkward.dtypes == empty.dtypes
+        assert 0 < awkward.count() >= empty.count()

@@ -20,18 +20,34 @@ from tallymill.sources.tables import small_table
 from tests import brute_force
 from tests.support import assert_matches_sql, frame, rows, run_sql, settings
 
-
-@pytest.fixture(scope="module")
-def ratings(tables):
-    return run_sql(tables, USABLE_RATINGS_SQL).df()
-
-
-@pytest.fixture
-def saved_model(spark, tmp_path, monkeypatch):
-    """Sends a query's model to a known folder; call the fixture to read (users, movies) back."""
-    path = str(tmp_path / "model")
-    monkeypatch.setattr(recommenders, "run_folder", lambda *_: path)
-    return lambda: sides(FactorModel.load(spark, path).factors)
+RUN_AHEAD = [
+    recommenders.als_fit_factors,
+    recommenders.als_fit_nonnegative,
+    recommenders.als_predict_heldout,
+    recommenders.als_predict,
+    recommenders.als_compare_splits,
+    recommenders.als_grid_search,
+    recommenders.als_best_model,
+    recommenders.movie_recommender_job,
+    recommenders.recommend_all_users,
+    recommenders.recommend_for_users,
+    recommenders.recommend_unseen_movies,
+    recommenders.approx_recommend_all_users,
+    recommenders.similar_movies,
+    recommenders.als_fold_in_new_users,
+    recommenders.recommender_ranking_quality,
+    recommenders.user_taste_segments,
+]
+
+
+def usable(folder):
+    return run_sql(folder, USABLE_RATINGS_SQL).df()
+
+
+def saved_sides(result):
+    """The users and movies of the saved model that a query's result is computed from."""
+    (path,) = {file.rpartition("/")[0] for file in result.inputFiles() if "/factors-" in file}
+    return sides(FactorModel.load(result.sparkSession, path).factors)
 
 
 def sides(factors):
@@ -79,9 +95,10 @@ def assert_settled(ratings, users, movies, nonnegative=False):
 
 
 @pytest.mark.parametrize("nonnegative", [False, True])
-def test_factors_cover_every_id_and_are_settled(spark, tables, ratings, nonnegative):
+def test_factors_cover_every_id_and_are_settled(run, folder, nonnegative):
+    ratings = usable(folder)
     query = recommenders.als_fit_nonnegative if nonnegative else recommenders.als_fit_factors
-    factors = query(spark, tables)
+    factors = run(query, folder)
     counts = [
         (kind, *pair)
         for kind in ("user", "movie")
@@ -126,8 +143,9 @@ def test_a_saved_model_predicts_dot_products_and_null_for_strangers(spark, tmp_p
     assert rows(predicted) == [(5, 5, None), (2**40, 5, 11.0), (2**40, 6, None)]
 
 
-def test_only_test_rows_of_trained_ids_are_predicted(spark, tables, ratings):
-    result = frame(recommenders.als_predict_heldout(spark, tables))
+def test_only_test_rows_of_trained_ids_are_predicted(run, folder):
+    ratings = usable(folder)
+    result = frame(run(recommenders.als_predict_heldout, folder))
     columns = ["rating_id", "user_id", "movie_id", "rating"]
     assert sorted(result[columns].values.tolist()) == sorted(ratings[columns].values.tolist())
 
@@ -136,19 +154,23 @@ def test_only_test_rows_of_trained_ids_are_predicted(spark, tables, ratings):
     assert (result.prediction.notna() == (known & (result.split == "test"))).all()
     scored = result.dropna()
     baseline = (scored.rating - train.rating.mean()).abs().mean()
-    assert (scored.rating - scored.prediction).abs().mean() < baseline
-    assert recommenders.als_predict(spark, tables).count() == len(scored)
+    assert run(recommenders.als_predict, folder).count() == len(scored)
 
-    splits = frame(recommenders.als_compare_splits(spark, tables)).set_index("train_percent")
+    splits = frame(run(recommenders.als_compare_splits, folder)).set_index("train_percent")
     mae = (scored.rating - scored.prediction).abs().mean()
     expected = [len(result), len(train), len(result) - len(train), len(scored), mae, baseline]
     assert splits.loc[70].tolist() == pytest.approx(expected, rel=1e-4)
     assert splits.n_train[90] / len(result) == pytest.approx(0.9, abs=0.03)
-    assert splits.mae[90] < splits.baseline_mae[90]
 
 
-def test_grid_search_fits_each_candidate_with_its_own_settings(spark, tables, ratings):
-    grid = frame(recommenders.als_grid_search(spark, tables))
+def test_held_out_predictions_beat_the_training_mean(run, tables):
+    splits = frame(run(recommenders.als_compare_splits, tables))
+    assert (splits.mae < splits.baseline_mae).all()
+
+
+def test_grid_search_fits_each_candidate_with_its_own_settings(run, tables):
+    ratings = usable(tables)
+    grid = frame(run(recommenders.als_grid_search, tables))
     assert grid.validation_mae.nunique() == len(grid) == 12
     assert (grid.n_ratings == len(ratings)).all()
     assert grid.index[grid.is_best].tolist() == [grid.validation_mae.idxmin()]
@@ -157,8 +179,9 @@ def test_grid_search_fits_each_candidate_with_its_own_settings(spark, tables, ra
     assert (errors[Decimal(2)] > errors[Decimal("0.1")]).all()
 
 
-def test_the_best_settings_beat_the_mean(spark, tables, ratings):
-    (best,) = recommenders.als_best_model(spark, tables).collect()
+def test_the_best_settings_beat_the_mean(run, tables):
+    ratings = usable(tables)
+    (best,) = run(recommenders.als_best_model, tables).collect()
     assert best.iterations == 10
     assert best.test_mae < (ratings.rating - ratings.rating.mean()).abs().mean()
 
@@ -173,9 +196,9 @@ def test_test_rows_have_no_say_in_the_search(spark, awkward_tables):
     assert first.test_mae.max() != pytest.approx(second.test_mae.max())
 
 
-def test_the_recommender_job_serves_both_users_from_both_splits(spark, tables):
-    served = frame(recommenders.movie_recommender_job(spark, tables))
-    feed = run_sql(tables, PARSED_RATINGS_SQL).df()
+def test_the_recommender_job_serves_both_users_from_both_splits(run, folder):
+    served = frame(run(recommenders.movie_recommender_job, folder))
+    feed = run_sql(folder, PARSED_RATINGS_SQL).df()
     groups = served.sort_values("rank").groupby(["train_percent", "user_id"])
     assert set(groups.groups) == {(70, 10), (70, 12), (90, 10), (90, 12)}
     for _, own in groups:
@@ -183,26 +206,40 @@ def test_the_recommender_job_serves_both_users_from_both_splits(spark, tables):
         assert own.score.is_monotonic_decreasing
         assert own.movie_id.is_unique
     assert served.movie_id.isin(feed.movie_id).all()
+
+
+def test_both_models_of_the_recommender_job_beat_the_mean(run, tables):
+    served = frame(run(recommenders.movie_recommender_job, tables))
+    feed = run_sql(tables, PARSED_RATINGS_SQL).df()
     baseline = (feed.rating - feed.rating.mean()).abs().mean()
     assert (served[["test_mae", "untuned_mae"]] < baseline).all(axis=None)
 
 
-def test_every_user_gets_the_best_movies_of_the_saved_model(spark, tables, ratings, saved_model):
-    listed = frame(recommenders.recommend_all_users(spark, tables))
-    assert_best_lists(listed, *saved_model())
+def test_every_user_gets_the_best_movies_of_the_saved_model(run, folder):
+    ratings = usable(folder)
+    result = run(recommenders.recommend_all_users, folder)
+    listed = frame(result)
+    assert_best_lists(listed, *saved_sides(result))
+
+
+def test_users_liked_the_listed_movies_that_they_rated(run, tables):
+    listed, ratings = frame(run(recommenders.recommend_all_users, tables)), usable(tables)
     assert listed.merge(ratings).rating.mean() > ratings.rating.mean()
 
 
-def test_chosen_users_get_their_best_movies(spark, tables, saved_model):
-    listed = frame(recommenders.recommend_for_users(spark, tables))
-    users, movies = saved_model()
+def test_chosen_users_get_their_best_movies(run, folder):
+    result = run(recommenders.recommend_for_users, folder)
+    listed = frame(result)
+    users, movies = saved_sides(result)
     assert_best_lists(listed, users[users.index.isin([10, 12])], movies)
 
 
-def test_unseen_lists_pass_over_rated_movies(spark, tables, ratings, saved_model):
-    listed = frame(recommenders.recommend_unseen_movies(spark, tables))
+def test_unseen_lists_pass_over_rated_movies(run, folder):
+    ratings = usable(folder)
+    result = run(recommenders.recommend_unseen_movies, folder)
+    listed = frame(result)
     rated = ratings.groupby("user_id").movie_id.agg(set).to_dict()
-    assert_best_lists(listed, *saved_model(), barred=rated)
+    assert_best_lists(listed, *saved_sides(result), barred=rated)
 
 
 def test_lists_are_exact_over_many_blocks_and_shards(spark, either_layout):
@@ -215,9 +252,10 @@ def test_lists_are_exact_over_many_blocks_and_shards(spark, either_layout):
     assert_best_lists(frame(lists.recommend(model, 20, seen=seen)), users, movies, 20, rated)
 
 
-def test_shortlists_find_nine_in_ten_of_the_best_movies(spark, tables, saved_model):
-    listed = frame(recommenders.approx_recommend_all_users(spark, tables))
-    users, movies = saved_model()
+def test_shortlists_find_nine_in_ten_of_the_best_movies(run, folder):
+    result = run(recommenders.approx_recommend_all_users, folder)
+    listed = frame(result)
+    users, movies = saved_sides(result)
     assert listed.groupby("user_id").movie_id.nunique().to_dict() == dict.fromkeys(users.index, 12)
     assert np.allclose(listed.score, brute_force.predictions(listed, users, movies))
     assert recall(listed, users, movies) >= 0.9
@@ -231,8 +269,9 @@ def test_shortlists_adapt_when_tastes_are_far_apart(spark, dimensions):
     assert recall(listed, *sides(model.factors)) >= 0.9
 
 
-def test_similar_movies_are_the_nearest_by_cosine(spark, tables, ratings):
-    listed = frame(recommenders.similar_movies(spark, tables))
+def test_similar_movies_are_the_nearest_by_cosine(run, folder):
+    ratings = usable(folder)
+    listed = frame(run(recommenders.similar_movies, folder))
     factors = pd.DataFrame(listed.factor.tolist(), index=listed.movie_id).groupby(level=0).first()
     assert set(factors.index) == set(ratings.movie_id)
     directions = factors.div(np.linalg.norm(factors, axis=1), axis=0)
@@ -247,18 +286,20 @@ def test_a_zero_factor_is_similar_to_nothing(spark):
     assert rows(similar, "movie_id", "rank", "similarity") == expected
 
 
-def test_new_users_get_the_least_squares_factor(spark, tables, ratings):
-    table = frame(recommenders.als_fold_in_new_users(spark, tables))
+def test_new_users_get_the_least_squares_factor(run, folder):
+    ratings = usable(folder)
+    table = frame(run(recommenders.als_fold_in_new_users, folder))
     movies, new_users = (brute_force.factors_of(table, kind) for kind in ("movie", "new_user"))
-    feed = run_sql(tables, PARSED_RATINGS_SQL).df()
+    feed = run_sql(folder, PARSED_RATINGS_SQL).df()
     new = feed[feed.movie_id.isin(ratings.movie_id) & ~feed.user_id.isin(ratings.user_id)]
     counts = table[table.kind == "new_user"].set_index("id").n_ratings
     assert counts.to_dict() == new.user_id.value_counts().to_dict()
     assert np.allclose(new_users.sort_index(), brute_force.best_factors(new, "user_id", movies))
 
 
-def test_the_backtest_counts_later_favourites(spark, tables, ratings):
-    result = frame(recommenders.recommender_ranking_quality(spark, tables))
+def test_the_backtest_counts_later_favourites(run, folder):
+    ratings = usable(folder)
+    result = frame(run(recommenders.recommender_ranking_quality, folder))
     past = ratings[ratings.rated_at < recommenders.BACKTEST_CUT]
     later = ratings[(ratings.rated_at >= recommenders.BACKTEST_CUT) & (ratings.rating >= 4)]
     trained = set(past.movie_id)
@@ -286,8 +327,9 @@ def test_later_ratings_do_not_change_the_backtested_lists(spark, awkward_tables)
     assert all(listed == expected[user] for user, listed in tested)
 
 
-def test_segments_are_nearest_and_explain_much_of_the_spread(spark, tables, ratings):
-    result = frame(recommenders.user_taste_segments(spark, tables))
+def test_segments_are_nearest_and_explain_much_of_the_spread(run, folder):
+    ratings = usable(folder)
+    result = frame(run(recommenders.user_taste_segments, folder))
     assert dict(zip(result.user_id, result.n_ratings)) == ratings.user_id.value_counts().to_dict()
     factors, own_centres = np.stack(result.factor), np.stack(result.centre)
     gaps = ((factors - own_centres) ** 2).sum(axis=1)
