@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallymill.operators.concurrency import side_by_side
 from tallymill.operators.ratings import LIST_LENGTH, latest_per_pair, rating_leaders, usable_ratings
 from tallymill.operators.recommendation import tuning
-from tallymill.operators.recommendation.als import STANDARD, AlsSettings, training_set
+from tallymill.operators.recommendation.als import training_set
 from tallymill.operators.recommendation.lists import chosen_users, recommend
+from tallymill.operators.recommendation.model import STANDARD, AlsSettings
 from tallymill.operators.sampling import with_row_ids
 from tallymill.sources.line_formats import RATINGS, detect_rating_format
 from tallymill.sources.merge_table import MergeTable

@@ -1,10 +1,12 @@
-"""Fitting factor models with MLlib's alternating least squares.
+"""Fitting factor models by alternating least squares, with MLlib wherever it can hold them.
 
 MLlib takes only 32-bit ids, and it hands all ratings of one id to one task. So each user and
 movie is first given 32-bit slots: one as a rule, and several for an id with so many ratings that
 it would swamp a task (a guest account, a hit movie). Such an id's ratings are dealt at random
 among its slots and none is dropped. The penalty counts per rating, so every slot estimates the
 same vector, and the id's factor is their mean.
+
+Ratings that outgrow the slots or the `mllib_ratings` limit are fitted by joins instead.
 """
 
 import math
@@ -17,37 +19,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import bucket
-from tallymill.limits import group_rows
+from tallymill.limits import group_rows, mllib_ratings
 from tallymill.operators.metrics import mean_absolute_error
 from tallymill.operators.ratings import ID_COLUMNS, both_sides
-from tallymill.operators.recommendation.model import FACTORS, FactorModel
+from tallymill.operators.recommendation.least_squares import fit_by_joins
+from tallymill.operators.recommendation.model import FACTORS, STANDARD, AlsSettings, FactorModel
 from tallymill.operators.sampling import train_test_split
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.scratch import cached, checkpoint, temporary_path
 from tallymill.sources.tables import small_table
 
 # MLlib holds a block of ratings in memory; this many take about 100 megabytes.
-MAX_BLOCK_RATINGS = 4_000_000
+BLOCK_RATINGS = 4_000_000
 # Slots are numbered in this many lanes at once. MLlib picks a block by slot modulo the number of
 # blocks, so a prime step sends the slots of one id to different blocks.
 _LANES = 4099
 
 
-@dataclass(frozen=True)
-class AlsSettings:
-    """`penalty` weighs the squared lengths of the two factors of every rating."""
-
-    dimensions: int = 10
-    penalty: float = 0.1
-    iterations: int = 10
-    nonnegative: bool = False
-    seed: int = 0
-
-
-STANDARD = AlsSettings()
-NONNEGATIVE = AlsSettings(nonnegative=True)
-
-
 def fit_factors(
     ratings: DataFrame, settings: AlsSettings = STANDARD, path: str | None = None
 ) -> FactorModel:
@@ -61,24 +49,16 @@ def fit_factors(
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings prepared once for any number of fits.
-
-    `rows` holds (rating_id, user, movie, rating) with slots for ids, and `slots` holds
-    (kind, id, n_ratings, first_slot, n_slots).
-    """
+    """Ratings that are ready for any number of fits, and how many tasks' worth they are."""
 
     rows: DataFrame
-    slots: DataFrame
     n_ratings: int
     n_blocks: int
 
     def fit(self, settings: AlsSettings, path: str | None = None) -> FactorModel:
-        """Fit on all rows and save the model, under the original ids."""
+        """Fit on all rows and save the model."""
         spark = self.rows.sparkSession
-        if self.n_ratings:
-            factors = self._factors_by_id(self._fit_slots(self.rows, settings))
-        else:
-            factors = small_table(spark, [], FACTORS)
+        factors = self._factors(settings) if self.n_ratings else small_table(spark, [], FACTORS)
         model = FactorModel(factors, settings.dimensions)
         return model.save(path or temporary_path(spark, "model"), replace=True)
 
@@ -90,8 +70,36 @@ class TrainingSet:
         fitted, held_out = train_test_split(self.rows, "rating_id", fit_share, seed)
         if fitted.isEmpty():
             return None
-        predictions = self._fit_slots(fitted, settings).transform(held_out)
-        return mean_absolute_error(predictions, "rating").first().mae
+        return mean_absolute_error(self._predict(fitted, held_out, settings), "rating").first().mae
+
+    def _factors(self, settings: AlsSettings) -> DataFrame:
+        return fit_by_joins(self.rows, settings).factors
+
+    def _predict(self, fitted: DataFrame, held_out: DataFrame, settings: AlsSettings) -> DataFrame:
+        return fit_by_joins(fitted, settings).predict(held_out)
+
+
+@dataclass(frozen=True)
+class _SlottedSet(TrainingSet):
+    """A training set for MLlib, whose rows have the slots `user` and `movie` in place of ids."""
+
+    slots: DataFrame
+
+    def _factors(self, settings: AlsSettings) -> DataFrame:
+        fitted = self._fit_slots(self.rows, settings)
+        users = fitted.userFactors.withColumn("kind", F.lit("user"))
+        movies = fitted.itemFactors.withColumn("kind", F.lit("movie"))
+        each_slot = F.explode(F.sequence("first_slot", "last_slot", F.lit(_LANES)))
+        mean = F.array(*(F.avg(F.col("features")[i]) for i in range(settings.dimensions)))
+        return (
+            self.slots.withColumn("slot", each_slot)
+            .join(users.union(movies).withColumnRenamed("id", "slot"), ["kind", "slot"])
+            .groupBy("kind", "id", "n_ratings")
+            .agg(mean.alias("factor"))
+        )
+
+    def _predict(self, fitted: DataFrame, held_out: DataFrame, settings: AlsSettings) -> DataFrame:
+        return self._fit_slots(fitted, settings).transform(held_out)
 
     def _fit_slots(self, rows: DataFrame, settings: AlsSettings) -> ALSModel:
         return ALS(
@@ -107,47 +115,32 @@ class TrainingSet:
             coldStartStrategy="drop",
         ).fit(rows)
 
-    def _factors_by_id(self, fitted: ALSModel) -> DataFrame:
-        users = fitted.userFactors.withColumn("kind", F.lit("user"))
-        movies = fitted.itemFactors.withColumn("kind", F.lit("movie"))
-        by_slot = users.union(movies).withColumnRenamed("id", "slot")
-        last_slot = F.col("first_slot") + _LANES * (F.col("n_slots") - 1)
-        owners = self.slots.withColumn(
-            "slot", F.explode(F.sequence("first_slot", last_slot, F.lit(_LANES)))
-        )
-        mean = F.array(*(F.avg(F.col("features")[i]) for i in range(fitted.rank)))
-        return (
-            owners.join(by_slot, ["kind", "slot"])
-            .groupBy("kind", "id", "n_ratings")
-            .agg(mean.alias("factor"))
-        )
-
 
 @contextmanager
 def training_set(ratings: DataFrame) -> Iterator[TrainingSet]:
-    """Prepare ratings (rating_id, user_id, movie_id, rating) and cache them while in use."""
+    """Prepare ratings (rating_id, user_id, movie_id, rating) for the fits inside the block."""
     spark = ratings.sparkSession
-    slot_ratings = group_rows(spark)
-    slots = checkpoint(_allot_slots(ratings, slot_ratings))
-    sides = slots.groupBy("kind").agg(F.count("*").alias("ids"), F.sum("n_ratings").alias("n"))
-    sizes = {side.kind: side for side in sides.collect()}
-    n_ratings = sizes["user"].n if sizes else 0
+    slots = checkpoint(_allot_slots(ratings, group_rows(spark)))
+    n_ratings, last_slot, *id_counts = slots.agg(
+        F.zeroifnull(F.sum(F.when(F.col("kind") == "user", F.col("n_ratings")))),
+        F.zeroifnull(F.max("last_slot")),
+        *(F.count_if(F.col("kind") == kind) for kind in ID_COLUMNS),
+    ).first()
+    for_speed = min(math.ceil(n_ratings / group_rows(spark)), spark.sparkContext.defaultParallelism)
+    n_blocks = max(math.ceil(n_ratings / BLOCK_RATINGS), for_speed, 1)
+    if n_ratings > mllib_ratings(spark) or last_slot >= 2**31:
+        yield TrainingSet(ratings, n_ratings, n_blocks)
+        return
 
     rows = ratings
-    for kind, key in ID_COLUMNS.items():
+    slot = F.col("first_slot") + _LANES * bucket("rating_id", F.col("n_slots"))
+    for (kind, key), n_ids in zip(ID_COLUMNS.items(), id_counts, strict=True):
         owners = slots.where(F.col("kind") == kind)
         lookup = owners.select(F.col("id").alias(key), "first_slot", "n_slots")
-        slot = F.col("first_slot") + _LANES * bucket("rating_id", F.col("n_slots")).cast("bigint")
-        rows = (
-            lookup_join(rows, lookup, key, lookup_rows=sizes[kind].ids if sizes else 0)
-            .withColumn(kind, slot)
-            .drop(*lookup.columns)
-        )
-
-    enough_for_memory = math.ceil(n_ratings / MAX_BLOCK_RATINGS)
-    worth_a_core = min(math.ceil(n_ratings / slot_ratings), spark.sparkContext.defaultParallelism)
+        rows = lookup_join(rows, lookup, key, lookup_rows=n_ids)
+        rows = rows.withColumn(kind, slot).drop(*lookup.columns)
     with cached(rows.select("rating_id", "user", "movie", "rating")) as prepared:
-        yield TrainingSet(prepared, slots, n_ratings, max(enough_for_memory, worth_a_core, 1))
+        yield _SlottedSet(prepared, n_ratings, n_blocks, slots)
 
 
 def _allot_slots(ratings: DataFrame, slot_ratings: int) -> DataFrame:
@@ -157,14 +150,14 @@ def _allot_slots(ratings: DataFrame, slot_ratings: int) -> DataFrame:
     and hands them out in order of id, so no step has to see all ids.
     """
     counts = both_sides(ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))
-    lane = Window.partitionBy("kind", "lane").orderBy("id")
-    taken = F.sum("n_slots").over(lane) - F.col("n_slots")
+    taken = F.sum("n_slots").over(Window.partitionBy("kind", "lane").orderBy("id"))
     return counts.withColumns(
         {"n_slots": F.ceil(F.col("n_ratings") / slot_ratings), "lane": bucket("id", _LANES)}
     ).select(
         "kind",
         F.col("id").cast("bigint"),
         "n_ratings",
-        (F.col("lane") + _LANES * taken).alias("first_slot"),
         "n_slots",
+        (F.col("lane") + _LANES * (taken - F.col("n_slots"))).alias("first_slot"),
+        (F.col("lane") + _LANES * (taken - 1)).alias("last_slot"),
     )

@@ -13,57 +13,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.sampling import uniform
 from tallymill.functions.vectors import doubles_literal
 from tallymill.operators.arrays import to_matrix, to_vectors
 from tallymill.operators.ratings import ID_COLUMNS
-from tallymill.operators.recommendation.als import STANDARD
-from tallymill.operators.recommendation.model import FactorModel
-from tallymill.sources.scratch import staged
+from tallymill.operators.recommendation.model import STANDARD, AlsSettings, FactorModel
+from tallymill.sources.scratch import checkpoint, staged
 
-
-def rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
-    """(kind, id, n_ratings, sums) for each user or movie, from ratings with a `partner` factor.
-
-    `sums` holds the upper triangle of the sum of f f', and then the sum of rating * f.
-    """
-    upper = np.transpose(np.triu_indices(dimensions))
-    products = [f"partner[{i}] * partner[{j}]" for i, j in upper]
-    products += [f"rating * partner[{i}]" for i in range(dimensions)]
-    sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
-    return rated.groupBy(F.lit(kind).alias("kind"), F.col(ID_COLUMNS[kind]).alias("id")).agg(
-        F.count("*").alias("n_ratings"), sums.alias("sums")
-    )
-
-
-def solve_factors(sums: DataFrame, dimensions: int, penalty: float) -> DataFrame:
-    """Add to `rating_sums` the `factor` with the least penalised squared error."""
-    rows, columns = np.triu_indices(dimensions)
-
-    @F.arrow_udf("array<double>")
-    def solve(n_ratings: pa.Array, packed: pa.Array) -> pa.Array:
-        values = to_matrix(packed, len(rows) + dimensions)
-        left = np.empty((len(values), dimensions, dimensions))
-        left[:, rows, columns] = left[:, columns, rows] = values[:, :-dimensions]
-        left += penalty * n_ratings.to_numpy()[:, None, None] * np.eye(dimensions)
-        return to_vectors(np.linalg.solve(left, values[:, -dimensions:, None])[..., 0])
-
-    return sums.withColumn("factor", solve("n_ratings", "sums"))
+_MAX_SWEEPS = 200
 
 
 def fold_in_users(
-    model: FactorModel, ratings: DataFrame, penalty: float = STANDARD.penalty
+    model: FactorModel, ratings: DataFrame, settings: AlsSettings = STANDARD
 ) -> DataFrame:
     """Factors (id, n_ratings, factor) for users the model lacks, from the movies it knows."""
     of_new_users = _roughly_by_user(model.attach(ratings, "user", "own", "left_anti"))
-    sums = rating_sums(model.attach(of_new_users, "movie", "partner"), "user", model.dimensions)
-    return solve_factors(sums, model.dimensions, penalty).select("id", "n_ratings", "factor")
+    sums = _rating_sums(model.attach(of_new_users, "movie", "partner"), "user", model.dimensions)
+    return _solved(sums, model.dimensions, settings).select("id", "n_ratings", "factor")
+
+
+def fit_by_joins(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
+    """A whole fit, by solving for the two sides in turn. Slower than MLlib, but without limits."""
+    dimensions = settings.dimensions
+
+    def solve(rated: DataFrame, kind: str) -> FactorModel:
+        factors = _solved(_rating_sums(rated, kind, dimensions), dimensions, settings)
+        return FactorModel(checkpoint(factors.drop("sums")), dimensions)
+
+    with staged(_roughly_by_user(ratings)) as rows:
+        draws = (uniform(F.struct("id", F.lit(i)), settings.seed) for i in range(dimensions))
+        start = rows.selectExpr("'movie' AS kind", "movie_id AS id").distinct()
+        movies = FactorModel(checkpoint(start.withColumn("factor", F.array(*draws))), dimensions)
+        for _ in range(settings.iterations):
+            users = solve(movies.attach(rows, "movie", "partner"), "user")
+            movies = solve(users.attach(rows, "user", "partner"), "movie")
+    return FactorModel(users.factors.union(movies.factors), dimensions)
 
 
 @contextmanager
 def absorbed(
-    ratings: DataFrame, model: FactorModel, earlier_sums: DataFrame, penalty: float
+    ratings: DataFrame, model: FactorModel, earlier_sums: DataFrame, settings: AlsSettings
 ) -> Iterator[DataFrame]:
-    """Yield all factors and their sums, once new ratings have been added to the `earlier_sums`.
+    """Yield all factors and their `sums`, once new ratings have been added to the `earlier_sums`.
 
     Users are solved against the movies of `model`, then movies against those users. A movie that
     is new stands in as the average movie until its own turn comes.
@@ -74,7 +65,7 @@ def absorbed(
         earlier = earlier_sums.where(F.col("kind") == kind).selectExpr(
             "kind", "id", "n_ratings AS n_earlier", "sums AS earlier"
         )
-        both = rating_sums(rated, kind, dimensions).join(earlier, ["kind", "id"], "full")
+        both = _rating_sums(rated, kind, dimensions).join(earlier, ["kind", "id"], "full")
         added = F.zip_with("sums", "earlier", lambda new, old: new + old)
         sums = both.select(
             "kind",
@@ -82,7 +73,7 @@ def absorbed(
             (F.zeroifnull("n_ratings") + F.zeroifnull("n_earlier")).alias("n_ratings"),
             F.coalesce(added, "sums", "earlier").alias("sums"),
         )
-        return solve_factors(sums, dimensions, penalty)
+        return _solved(sums, dimensions, settings)
 
     average = model.side("movie").agg(*(F.avg(F.col("factor")[i]) for i in range(dimensions)))
     stand_in = F.coalesce("partner", doubles_literal(average.first()))
@@ -98,3 +89,48 @@ def _roughly_by_user(ratings: DataFrame) -> DataFrame:
     Left scattered, nearly every rating would cross the shuffle as a full set of sums.
     """
     return ratings.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")
+
+
+def _rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
+    """(kind, id, n_ratings, sums) for each user or movie, from ratings with a `partner` factor.
+
+    `sums` holds the upper triangle of the sum of f f', and then the sum of rating * f.
+    """
+    upper = np.transpose(np.triu_indices(dimensions))
+    products = [f"partner[{i}] * partner[{j}]" for i, j in upper]
+    products += [f"rating * partner[{i}]" for i in range(dimensions)]
+    sums = F.expr(f"array({', '.join(f'sum({product})' for product in products)})")
+    own_id = F.col(ID_COLUMNS[kind]).cast("bigint")
+    return rated.groupBy(F.lit(kind).alias("kind"), own_id.alias("id")).agg(
+        F.count("*").alias("n_ratings"), sums.alias("sums")
+    )
+
+
+def _solved(sums: DataFrame, dimensions: int, settings: AlsSettings) -> DataFrame:
+    """Add to `_rating_sums` the `factor` with the least penalised squared error."""
+    rows, columns = np.triu_indices(dimensions)
+    penalty, nonnegative = settings.penalty, settings.nonnegative
+
+    @F.arrow_udf("array<double>")
+    def solve(n_ratings: pa.Array, packed: pa.Array) -> pa.Array:
+        triangles, right = np.hsplit(to_matrix(packed, len(rows) + dimensions), [len(rows)])
+        left = np.empty((len(right), dimensions, dimensions))
+        left[:, rows, columns] = left[:, columns, rows] = triangles
+        left += penalty * n_ratings.to_numpy()[:, None, None] * np.eye(dimensions)
+        factors = np.linalg.solve(left, right[..., None])[..., 0]
+        return to_vectors(_nonnegative(left, right, factors) if nonnegative else factors)
+
+    return sums.withColumn("factor", solve("n_ratings", "sums"))
+
+
+def _nonnegative(left: np.ndarray, right: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The best non-negative factors for the same equations, improving one entry at a time."""
+    factors = np.maximum(start, 0)
+    for _ in range(_MAX_SWEEPS):
+        before = factors.copy()
+        for i in range(factors.shape[1]):
+            lacking = right[:, i] - np.einsum("nj,nj->n", left[:, i], factors)
+            factors[:, i] = np.maximum(factors[:, i] + lacking / left[:, i, i], 0)
+        if np.allclose(factors, before, atol=1e-6):
+            break
+    return factors

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import unit_vector
 from tallymill.operators.ratings import LIST_LENGTH
-from tallymill.operators.recommendation.als import STANDARD, AlsSettings, fit_factors
+from tallymill.operators.recommendation.als import fit_factors
 from tallymill.operators.recommendation.matching import Vectors, best_matches
-from tallymill.operators.recommendation.model import FactorModel
+from tallymill.operators.recommendation.model import STANDARD, AlsSettings, FactorModel
 from tallymill.sources.scratch import stage
 
 LIST_COLUMNS = ("user_id", "rank", "movie_id", "score")

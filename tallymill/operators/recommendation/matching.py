@@ -118,15 +118,18 @@ def _best_items(
         owners = pc.list_parent_indices(seekers["barred"]).filter(places.is_valid())
         is_barred[owners.to_numpy(), places.drop_null().to_numpy()] = True
 
+    # Partitioning leaves each seeker's k-th best score, the one to beat, in the first column.
     best_scores = np.full((len(tastes), k), -np.inf)
     best_ids = np.zeros((len(tastes), k), dtype=np.int64)
     for start in range(0, len(ids), _ITEMS_AT_ONCE):
         bound = lengths * np.linalg.norm(factors[start]) * (1 + 1e-12)
-        active = np.flatnonzero(bound > best_scores.min(axis=1))
+        active = np.flatnonzero(bound > best_scores[:, 0])
         if not active.size:
             break
         part = slice(start, start + _ITEMS_AT_ONCE)
         fresh = np.where(is_barred[active, part], -np.inf, tastes[active] @ factors[part].T)
+        improves = fresh.max(axis=1) > best_scores[active, 0]
+        active, fresh = active[improves], fresh[improves]
         scores = np.hstack([best_scores[active], fresh])
         candidates = np.hstack([best_ids[active], np.broadcast_to(ids[part], fresh.shape)])
         kept = np.argpartition(scores, -k, axis=1)[:, -k:]

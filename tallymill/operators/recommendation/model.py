@@ -14,6 +14,21 @@ from tallymill.sources.tables import write_table
 FACTORS = "kind string, id bigint, n_ratings bigint, factor array<double>"
 
 
+@dataclass(frozen=True)
+class AlsSettings:
+    """How a model is fitted. `penalty` weighs the squared lengths of each rating's two factors."""
+
+    dimensions: int = 10
+    penalty: float = 0.1
+    iterations: int = 10
+    nonnegative: bool = False
+    seed: int = 0
+
+
+STANDARD = AlsSettings()
+NONNEGATIVE = AlsSettings(nonnegative=True)
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """`factors` has a row (kind, id, n_ratings, factor) for each 'user' and each 'movie'."""

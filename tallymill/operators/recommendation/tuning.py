@@ -10,15 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.concurrency import side_by_side
 from tallymill.operators.metrics import mean_absolute_error
-from tallymill.operators.recommendation.als import (
-    NONNEGATIVE,
-    STANDARD,
-    AlsSettings,
-    TrainingSet,
-    fit_factors,
-    training_set,
-)
-from tallymill.operators.recommendation.model import FactorModel
+from tallymill.operators.recommendation.als import TrainingSet, fit_factors, training_set
+from tallymill.operators.recommendation.model import NONNEGATIVE, STANDARD, AlsSettings, FactorModel
 from tallymill.operators.sampling import train_test_split
 from tallymill.sources.tables import small_table
 

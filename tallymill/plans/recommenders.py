@@ -12,8 +12,8 @@ from tallymill.operators.clustering import vectors
 from tallymill.operators.concurrency import side_by_side
 from tallymill.operators.recommendation import als, lists, tuning
 from tallymill.operators.recommendation.approximate import approx_recommend
-from tallymill.operators.recommendation.fold_in import fold_in_users
-from tallymill.operators.recommendation.model import FactorModel
+from tallymill.operators.recommendation.least_squares import fold_in_users
+from tallymill.operators.recommendation.model import NONNEGATIVE, STANDARD, AlsSettings, FactorModel
 from tallymill.operators.sampling import with_split_names
 from tallymill.plans.inputs import feed_files, load_ratings
 from tallymill.sources.line_formats import RATINGS
@@ -25,18 +25,18 @@ BACKTEST_CUT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 SEGMENTS = 8
 
 
-def _fit(spark: SparkSession, sf_dir: str, settings: als.AlsSettings) -> FactorModel:
+def _fit(spark: SparkSession, sf_dir: str, settings: AlsSettings) -> FactorModel:
     return als.fit_factors(load_ratings(spark, sf_dir), settings, run_folder(spark, "factors"))
 
 
 def als_fit_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A taste vector for every user and movie, as read from the saved model."""
-    return _fit(spark, sf_dir, als.STANDARD).factors
+    return _fit(spark, sf_dir, STANDARD).factors
 
 
 def als_fit_nonnegative(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Taste vectors without negative entries."""
-    return _fit(spark, sf_dir, als.NONNEGATIVE).factors
+    return _fit(spark, sf_dir, NONNEGATIVE).factors
 
 
 def als_predict_heldout(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def movie_recommender_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def als_fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fitted movies, and factors for the feed's new users that leave those untouched."""
-    model = _fit(spark, sf_dir, als.STANDARD)
+    model = _fit(spark, sf_dir, STANDARD)
     new_users = fold_in_users(model, RATINGS.records(load_table(spark, sf_dir, "rating_lines")))
     movies = model.factors.where(F.col("kind") == "movie")
     return movies.unionByName(new_users.withColumn("kind", F.lit("new_user")))
@@ -86,28 +86,28 @@ def als_fold_in_new_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_all_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 12 highest-scoring movies for every user, rated ones included."""
-    return lists.recommend(_fit(spark, sf_dir, als.NONNEGATIVE))
+    return lists.recommend(_fit(spark, sf_dir, NONNEGATIVE))
 
 
 def recommend_for_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 12 highest-scoring movies for two chosen users, without scoring anybody else."""
-    model = _fit(spark, sf_dir, als.NONNEGATIVE)
+    model = _fit(spark, sf_dir, NONNEGATIVE)
     return lists.recommend(model, users=lists.chosen_users(model, SERVED_USERS))
 
 
 def recommend_unseen_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every user, the 12 highest-scoring movies that they have not rated."""
-    return lists.recommend(_fit(spark, sf_dir, als.NONNEGATIVE), seen=load_ratings(spark, sf_dir))
+    return lists.recommend(_fit(spark, sf_dir, NONNEGATIVE), seen=load_ratings(spark, sf_dir))
 
 
 def approx_recommend_all_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearly the best 12 movies for every user, from shortlists instead of the whole catalogue."""
-    return approx_recommend(_fit(spark, sf_dir, als.NONNEGATIVE))
+    return approx_recommend(_fit(spark, sf_dir, NONNEGATIVE))
 
 
 def similar_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every movie, the 12 movies closest to it in taste, and its own factor."""
-    model = _fit(spark, sf_dir, als.STANDARD)
+    model = _fit(spark, sf_dir, STANDARD)
     return model.attach(lists.similar_movies(model), "movie", "factor")
 
 
@@ -119,7 +119,7 @@ def recommender_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_taste_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user with one of eight audience segments, found by clustering the taste vectors."""
-    model = _fit(spark, sf_dir, als.STANDARD)
+    model = _fit(spark, sf_dir, STANDARD)
     users = model.side("user").withColumnRenamed("factor", "vector")
     centroids = vectors.fit_from_spread_start(users, SEGMENTS, model.dimensions)
     segment = F.col("cluster_id").cast("int")

@@ -60,6 +60,12 @@ class MergeTable:
         """The names of the merged deliveries, oldest first."""
         return [commit.delivery for commit in self._log if commit.delivery]
 
+    def has(self, delivery: str) -> bool:
+        """Whether a delivery of this name has been merged."""
+        if not delivery:
+            raise ValueError("a delivery needs a name")
+        return any(commit.delivery == delivery for commit in self._log)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the given `keys`, picked out before combining."""
         parts = [
@@ -73,7 +79,7 @@ class MergeTable:
 
     def merge(self, changes: DataFrame, delivery: str) -> None:
         """Merge `changes` (one row per key), unless that delivery has been merged before."""
-        if delivery in self.deliveries:
+        if self.has(delivery):
             return
         self._commit(changes, CHANGES, delivery)
         if len(self._live_folders()) > self._max_changes:
@@ -81,7 +87,7 @@ class MergeTable:
 
     def replace(self, rows: DataFrame, delivery: str) -> None:
         """Make `rows` the whole table, unless that delivery has been merged before."""
-        if delivery not in self.deliveries:
+        if not self.has(delivery):
             self._commit(rows, SNAPSHOT, delivery)
 
     def _live_folders(self) -> list[str]:

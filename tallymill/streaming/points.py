@@ -67,7 +67,7 @@ def follow_points(
     table = daily_centroid_table(points.sparkSession, folder)
 
     def advance(batch: DataFrame, delivery: str) -> None:
-        if delivery not in table.deliveries:
+        if not table.has(delivery):
             table.merge(_advance_by_days(batch, centroids, table.read()), delivery)
 
     dated = usable_points(points).select(utc_date("arrived_at").alias("arrival_date"), "x", "y")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.ratings import latest_per_pair, usable_ratings
-from tallymill.operators.recommendation.als import STANDARD, AlsSettings, fit_factors
-from tallymill.operators.recommendation.fold_in import absorbed
+from tallymill.operators.recommendation.als import fit_factors
+from tallymill.operators.recommendation.least_squares import absorbed
 from tallymill.operators.recommendation.lists import recommend
-from tallymill.operators.recommendation.model import FACTORS, FactorModel
+from tallymill.operators.recommendation.model import FACTORS, STANDARD, AlsSettings, FactorModel
 from tallymill.operators.skew import fits_broadcast
 from tallymill.sources.merge_table import MergeTable, newest_row, summed_rows
 from tallymill.sources.scratch import staged
@@ -76,10 +76,10 @@ def keep_recommendations(
     def refresh(batch: DataFrame, delivery: str) -> None:
         if batch.isEmpty():
             return
-        if delivery not in factors.deliveries:
+        if not factors.has(delivery):
             saved = FactorModel(factors.read(), settings.dimensions)
             guide = saved if factors.deliveries else fit_factors(batch, settings)
-            with absorbed(batch, guide, saved.factors, settings.penalty) as refreshed:
+            with absorbed(batch, guide, saved.factors, settings) as refreshed:
                 factors.replace(refreshed, delivery)
         lists.replace(recommend(FactorModel(factors.read(), settings.dimensions)), delivery)
 

@@ -46,7 +46,7 @@ def upsert_into(aggregate: DataFrame, table: MergeTable) -> DataStreamWriter:
     """A sink that publishes the changed groups of a streaming aggregation after each batch."""
 
     def publish(changed: DataFrame, delivery: str) -> None:
-        if delivery in table.deliveries:
+        if table.has(delivery):
             # The table got this batch just before a stop. Spark still has to run it for its state.
             changed.write.format("noop").mode("append").save()
         else:

@@ -12,7 +12,7 @@ from tallymill import limits
 from tallymill.operators.recommendation import als, lists, tuning
 from tallymill.operators.recommendation.approximate import approx_recommend
 from tallymill.operators.recommendation.best_rated import best_rated_unseen
-from tallymill.operators.recommendation.model import FACTORS, FactorModel
+from tallymill.operators.recommendation.model import FACTORS, NONNEGATIVE, STANDARD, FactorModel
 from tallymill.plans import recommenders
 from tallymill.plans.inputs import PARSED_RATINGS_SQL, USABLE_RATINGS_SQL, load_ratings
 from tallymill.plans.ratings import BEST_RATED_UNSEEN_SQL
@@ -125,10 +125,23 @@ def test_an_id_with_a_third_of_the_ratings_is_split_and_still_fits(spark, tables
         assert training.rows.count() == skewed.count()
         per_slot = training.rows.groupBy(key.removesuffix("_id")).count()
         assert per_slot.agg(F.max("count")).first()[0] < 1.25 * limit
-        model = training.fit(als.STANDARD)
+        model = training.fit(STANDARD)
     assert_settled(frame(skewed), *sides(model.factors))
 
 
+@pytest.mark.parametrize("wanted", [STANDARD, NONNEGATIVE], ids=["free", "nonnegative"])
+def test_ratings_that_outgrow_mllib_are_fitted_as_well(spark, tables, wanted):
+    given = load_ratings(spark, tables)
+    with settings(spark, {limits.MLLIB_RATINGS: "100"}), als.training_set(given) as training:
+        assert type(training) is als.TrainingSet
+        users, movies = sides(training.fit(wanted).factors)
+        error = training.validation_error(replace(wanted, iterations=1), 0.75, seed=12)
+    ratings = usable(tables)
+    assert (np.vstack([users, movies]) >= 0).all() == wanted.nonnegative
+    assert_settled(ratings, users, movies, wanted.nonnegative)
+    assert error < (ratings.rating - ratings.rating.mean()).abs().mean()
+
+
 def test_a_fit_does_not_depend_on_the_order_of_the_rows(spark, awkward_tables):
     given = load_ratings(spark, awkward_tables)
     first, second = (sides(als.fit_factors(df).factors)[0] for df in (given, given.repartition(5)))
@@ -190,7 +203,7 @@ def test_test_rows_have_no_say_in_the_search(spark, awkward_tables):
     given = load_ratings(spark, awkward_tables)
     train, test = tuning.split_ratings(given, 70)
     spoiled = train.union(test.withColumn("rating", F.lit(1)))
-    grid = [replace(als.NONNEGATIVE, dimensions=dimensions) for dimensions in (2, 3)]
+    grid = [replace(NONNEGATIVE, dimensions=dimensions) for dimensions in (2, 3)]
     first, second = (frame(tuning.search_split(df, 70, grid=grid)) for df in (given, spoiled))
     assert np.allclose(first.validation_mae, second.validation_mae, atol=1e-4)
     assert first.test_mae.max() != pytest.approx(second.test_mae.max())
