@@ -18,6 +18,7 @@ from tallymill.functions.vectors import doubles_literal
 from tallymill.operators.arrays import to_matrix, to_vectors
 from tallymill.operators.ratings import ID_COLUMNS
 from tallymill.operators.recommendation.model import STANDARD, AlsSettings, FactorModel
+from tallymill.operators.skew import gather_by
 from tallymill.sources.scratch import checkpoint, staged
 
 _MAX_SWEEPS = 200
@@ -27,7 +28,7 @@ def fold_in_users(
     model: FactorModel, ratings: DataFrame, settings: AlsSettings = STANDARD
 ) -> DataFrame:
     """Factors (id, n_ratings, factor) for users the model lacks, from the movies it knows."""
-    of_new_users = _roughly_by_user(model.attach(ratings, "user", "own", "left_anti"))
+    of_new_users = _by_user(model.attach(ratings, "user", "own", "left_anti"))
     sums = _rating_sums(model.attach(of_new_users, "movie", "partner"), "user", model.dimensions)
     return _solved(sums, model.dimensions, settings).select("id", "n_ratings", "factor")
 
@@ -40,7 +41,7 @@ def fit_by_joins(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
         factors = _solved(_rating_sums(rated, kind, dimensions), dimensions, settings)
         return FactorModel(checkpoint(factors.drop("sums")), dimensions)
 
-    with staged(_roughly_by_user(ratings)) as rows:
+    with staged(_by_user(ratings)) as rows:
         draws = (uniform(F.struct("id", F.lit(i)), settings.seed) for i in range(dimensions))
         start = rows.selectExpr("'movie' AS kind", "movie_id AS id").distinct()
         movies = FactorModel(checkpoint(start.withColumn("factor", F.array(*draws))), dimensions)
@@ -77,18 +78,18 @@ def absorbed(
 
     average = model.side("movie").agg(*(F.avg(F.col("factor")[i]) for i in range(dimensions)))
     stand_in = F.coalesce("partner", doubles_literal(average.first()))
-    with_movies = model.attach(_roughly_by_user(ratings), "movie", "partner", "left")
+    with_movies = model.attach(_by_user(ratings), "movie", "partner", "left")
     with staged(solve(with_movies.withColumn("partner", stand_in), "user")) as users:
         with_users = FactorModel(users, dimensions).attach(ratings, "user", "partner")
         yield users.unionByName(solve(with_users, "movie"))
 
 
-def _roughly_by_user(ratings: DataFrame) -> DataFrame:
-    """Bring a user's ratings together while they are narrow; Spark splits a heavy user's again.
+def _by_user(ratings: DataFrame) -> DataFrame:
+    """Bring a user's ratings together while they are still narrow; a heavy user's stay spread.
 
     Left scattered, nearly every rating would cross the shuffle as a full set of sums.
     """
-    return ratings.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")
+    return gather_by(ratings.select("user_id", "movie_id", "rating"), "user_id")
 
 
 def _rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:

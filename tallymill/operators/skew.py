@@ -1,6 +1,6 @@
 """Keeping all tasks equally busy when keys or files are uneven."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.limits import broadcast_bytes
@@ -34,19 +34,30 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """A shuffle join that spreads the facts of each frequent key over many tasks.
 
     Only the lookup rows of frequent keys are copied, and there are no more of those than salts.
-    The salt is the number of the task that read the fact, which a retry does not change.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions, MAX_SALTS)
-    frequent = facts.freqItems([key], 1 / salts).first()[0]
-    is_hot = F.col(key).isin([value for value in frequent if value is not None])
-    copies = F.when(is_hot, salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    salts = _salts_per_key(facts, key)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _salted(facts, salts).join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def gather_by(df: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key into one task, but spread those of a frequent key over many."""
+    return _salted(df, _salts_per_key(df, key)).repartition(key, "_salt").drop("_salt")
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Before costly work per row: repartition a scan that has fewer tasks than there are cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _salts_per_key(df: DataFrame, key: str) -> Column:
+    """Many for a key that may hold more than a partition's share of the rows, and otherwise 1."""
+    salts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    frequent = df.dropna(subset=key).freqItems([key], 1 / salts).first()[0]
+    return F.when(F.col(key).isin(frequent), salts).otherwise(1)
+
+
+def _salted(df: DataFrame, salts: Column) -> DataFrame:
+    """A row's salt comes from the number of the task that read it, which a retry keeps."""
+    return df.withColumn("_salt", F.spark_partition_id() % salts)

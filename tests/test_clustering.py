@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallymill.operators.clustering import plane, studies, vectors
-from tallymill.operators.clustering.lloyd import STANDARD_STOP, Centroids, StopRule
+from tallymill.operators.clustering.lloyd import STANDARD_STOP, Centroids, StopRule, fit
 from tallymill.plans import clustering, streams
 from tallymill.plans.inputs import USABLE_POINTS_SQL, load_points, load_start
 from tallymill.sources.tables import load_table, small_table
@@ -57,6 +57,18 @@ def test_any_number_of_centroids(spark, tables, k):
     assert list(fitted.sizes) == sizes
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, awkward_tables):
+    def lose_cached_blocks(_):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark._jsc.sc().env().blockManager().master().removeRdd(rdd.id(), True)
+
+    start = load_start(spark, awkward_tables, "k5")
+    with plane.cached_measure(load_points(spark, awkward_tables)) as measure:
+        fitted = fit(measure, start, after_round=lose_cached_blocks)
+    centres = brute_force.lloyd(coordinates(awkward_tables), start.centres)[0]
+    assert np.allclose(fitted.centres, centres)
+
+
 def test_an_unknown_set_of_centroids_is_named_in_the_error(spark, tables):
     with pytest.raises(LookupError, match="k99"):
         load_start(spark, tables, "k99")

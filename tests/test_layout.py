@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill import limits
 from tallymill.operators.ranking import rank_all, running_totals, top_k_per_group
-from tallymill.operators.skew import lookup_join, salted_join
+from tallymill.operators.skew import gather_by, lookup_join, salted_join
 from tallymill.plans import classifiers, clustering, connections, ratings, text
 from tests.support import physical_plan, rows, settings
 
@@ -67,6 +67,15 @@ def test_a_salted_join_shares_out_the_hot_key(spark, skewed, as_if_large):
         assert largest_task_share(salted_join(skewed, lookup, "key")) < 0.12
 
 
+def test_gathering_keeps_light_keys_together_and_the_hot_one_spread(spark, skewed, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        gathered = gather_by(skewed, "key")
+        assert rows(gathered) == rows(skewed)
+        assert largest_task_share(gathered) < 0.12
+        places = gathered.select("key", F.spark_partition_id()).distinct()
+        assert places.groupBy("key").count().where("count > 1").count() <= 32
+
+
 def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed, as_if_large):
     with settings(spark, {limits.BROADCAST_BYTES: str(64 * 100)}):
         for size, broadcasts in [(100, 1), (101, 0)]:
