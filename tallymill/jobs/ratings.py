@@ -1,7 +1,7 @@
 """Jobs on deliveries of movie ratings."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +54,9 @@ def recommend_movies(
         train, test = tuning.split_ratings(ratings, percent)
         path = model_path and f"{model_path}/train_{percent}"
         with training_set(train) as training:
-            search = tuning.grid_search(training, grid, path)
-            untuned = training.fit(STANDARD)
+            tune = partial(tuning.grid_search, training, grid, path)
+            fit_untuned = partial(training.fit, STANDARD)
+            search, untuned = side_by_side(spark, lambda fit: fit(), [tune, fit_untuned])
         return recommend(search.model, k, chosen_users(search.model, user_ids)).select(
             F.lit(percent).alias("train_percent"),
             "*",

@@ -8,7 +8,7 @@ rounded off with a logarithmic barrier (Boyd and Vandenberghe, "Convex Optimizat
     (u + r) / 2 - s / 2 * ln(1 + r / s),  where r = sqrt(u^2 + s^2)
 
 The minimum of that lies within s of the least mean hinge loss, and s is lowered as a fit settles.
-An iteration is one aggregation over the rows, and a fit usually takes about fifteen.
+An iteration is one aggregation over the rows, and a fit usually takes 15 to 20.
 """
 
 import json
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import doubles_literal, total
 from tallymill.sources.folders import output_folder, read_small_file, write_small_file
-from tallymill.sources.scratch import cached
+from tallymill.sources.scratch import cached, staged
 
 logger = logging.getLogger(__name__)
 
@@ -94,12 +94,12 @@ def fit_svms(
     medians, scales, resolutions = _describe(examples, features).T.tolist()
     sign = 2.0 * F.col("target") - 1
     signed = [sign * (F.col(f) - m) / s for f, m, s in zip(features, medians, scales, strict=True)]
+    columns = [z.alias(f"z{i}") for i, z in enumerate([*signed, sign])]
     # Floods repeat the same row millions of times; each distinct row is kept once, with a count.
-    distinct = examples.groupBy(*features, "target").agg(F.count("*").alias("n"))
-    rows = distinct.select("n", *(z.alias(f"z{i}") for i, z in enumerate([*signed, sign])))
+    counted = examples.groupBy(*features, "target").agg(F.count("*").alias("n"))
 
     descents = [_Descent(penalty, np.divide(resolutions, scales)) for penalty in penalties]
-    with cached(rows):
+    with staged(counted) as distinct, cached(distinct.select("n", *columns)) as rows:
         evaluate = _evaluator(rows, len(features) + 1)
         for _ in range(max_iterations):
             running = [descent for descent in descents if not descent.finished]

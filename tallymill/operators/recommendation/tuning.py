@@ -67,6 +67,7 @@ def grid_search(
 
     errors = dict(zip(grid, side_by_side(spark, error, grid, at_once), strict=True))
     best = min(grid, key=lambda settings: (errors[settings] is None, errors[settings] or 0.0))
+    logger.info("refitting the best candidate, %s", best)
     return SearchResult(errors, best, training.fit(best, model_path))
 
 

@@ -15,7 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources.folders import OwnPaths, list_names, write_small_file
+from tallymill.sources.folders import OwnPaths, any_matches, list_names, write_small_file
 from tallymill.sources.tables import small_table
 
 COMMIT_NO = "commit_no"
@@ -37,7 +37,7 @@ class MergeTable:
     A merge writes only the changed rows, so its cost follows the delivery and not the table.
     Reading applies `combine` to the last snapshot and the changes since then, which carry their
     order in the column `commit_no`. After `max_changes` merges a new snapshot is written.
-    A table has one writer at a time.
+    A table has one writer at a time; a handle that another has overtaken refuses to commit.
     """
 
     def __init__(
@@ -97,8 +97,11 @@ class MergeTable:
 
     def _commit(self, rows: DataFrame, kind: str, delivery: str) -> None:
         superseded = self._live_folders()
-        folder = self._written.new(f"{len(self._log):010d}")
+        number = f"{len(self._log):010d}"
+        folder = self._written.new(number)
         rows.write.parquet(folder)
+        if any_matches(self._spark, f"{self._path}/log/{number}-*"):
+            raise RuntimeError(f"another writer has changed {self._path}; open it again")
         name = folder.rpartition("/")[2]
         entry = f"{name}.{kind}.{quote(delivery, safe='')}"
         write_small_file(self._spark, f"{self._path}/log/{entry}", "")

@@ -58,6 +58,14 @@ def test_a_merge_stopped_before_its_log_entry_is_simply_done_again(open_table, c
     assert rows(open_table().read()) == [("a", 3)]
 
 
+def test_an_overtaken_writer_does_not_double_a_delivery(open_table, changes):
+    slow = open_table()
+    open_table().merge(changes(("a", 1)), "first")
+    with pytest.raises(RuntimeError, match="another writer"):
+        slow.merge(changes(("a", 1)), "first")
+    assert rows(open_table().read()) == [("a", 1)]
+
+
 def test_snapshots_bound_what_is_read_and_forget_no_delivery(open_table, changes, tmp_path):
     open_table().merge(changes(("a", 1)), "from an earlier run")
     (of_the_earlier_run,) = (tmp_path / "data").iterdir()

@@ -1,5 +1,7 @@
 """Streams end with the same result whatever the batches, their order and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
@@ -124,6 +126,37 @@ def test_connections_are_stored_whole_and_once_under_their_log_date(spark, feed)
     assert (stream.folder / "connections" / "log_date=2025-03-09").is_dir()
 
 
+def test_a_half_stored_batch_is_completed_and_not_doubled(feed):
+    stream = feed("connections", connections.store_connections)
+    whole = rows(stream.land([connection(day, logged_at=utc(day)) for day in (1, 2, 3)]).run())
+    # As if the task for the second day had not finished before a crash.
+    next(stream.folder.glob("connections/log_date=2025-03-02/part-*")).unlink()
+    stream.lose_the_last_commit()
+    assert rows(stream.run()) == whole
+
+
+def test_with_an_interval_a_stream_publishes_until_it_is_stopped(spark, feed):
+    stream = feed("prose_lines", partial(totals.keep_word_counts, interval="1 second"))
+
+    def published_after(batches):
+        deadline = time.monotonic() + 120
+        while len((table := totals.word_count_table(spark, stream.folder)).deliveries) < batches:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+        return rows(table.read())
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream.land(line_table(spark, ["a a"])).run)
+        try:
+            assert published_after(1) == [("a", 2)]
+            stream.land(line_table(spark, ["a b"]))
+            assert published_after(2) == [("a", 3), ("b", 1)]
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_scores_keep_their_model_when_it_is_retrained(spark, feed, tmp_path):
     model = str(tmp_path / "model")
     stream = feed("connection_lines", partial(connections.score_connection_lines, model_path=model))
