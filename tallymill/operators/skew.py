@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.names import unused_name
 from tallymill.limits import broadcast_bytes
 
 MAX_SALTS = 2048
@@ -35,14 +36,15 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
     Only the lookup rows of frequent keys are copied, and there are no more of those than salts.
     """
-    salts = _salts_per_key(facts, key)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _salted(facts, salts).join(copied, [key, "_salt"], how).drop("_salt")
+    salts, salt = _salts_per_key(facts, key), unused_name("salt", facts, lookup)
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn(salt, _salt(salts)).join(copied, [key, salt], how).drop(salt)
 
 
 def gather_by(df: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each key into one task, but spread those of a frequent key over many."""
-    return _salted(df, _salts_per_key(df, key)).repartition(key, "_salt").drop("_salt")
+    salt = unused_name("salt", df)
+    return df.withColumn(salt, _salt(_salts_per_key(df, key))).repartition(key, salt).drop(salt)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -58,6 +60,6 @@ def _salts_per_key(df: DataFrame, key: str) -> Column:
     return F.when(F.col(key).isin(frequent), salts).otherwise(1)
 
 
-def _salted(df: DataFrame, salts: Column) -> DataFrame:
+def _salt(salts: Column) -> Column:
     """A row's salt comes from the number of the task that read it, which a retry keeps."""
-    return df.withColumn("_salt", F.spark_partition_id() % salts)
+    return F.spark_partition_id() % salts

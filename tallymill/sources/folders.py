@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, which means the same place on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def any_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
