@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
 GROUP_ROWS = "spark.tallymill.groupRows"
-MLLIB_RATINGS = "spark.tallymill.mllibRatings"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -15,8 +14,3 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """Most rows of one group (a source, a user, a file) that one task is given at a time."""
     return int(spark.conf.get(GROUP_ROWS, "100000"))
-
-
-def mllib_ratings(spark: SparkSession) -> int:
-    """Most ratings that MLlib is given to fit; its tasks keep a buffer for every pair of blocks."""
-    return int(spark.conf.get(MLLIB_RATINGS, "8000000000"))

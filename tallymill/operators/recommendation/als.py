@@ -1,163 +1,145 @@
-"""Fitting factor models by alternating least squares, with MLlib wherever it can hold them.
+"""Fitting factor models by alternating least squares (Zhou et al., 2008).
 
-MLlib takes only 32-bit ids, and it hands all ratings of one id to one task. So each user and
-movie is first given 32-bit slots: one as a rule, and several for an id with so many ratings that
-it would swamp a task (a guest account, a hit movie). Such an id's ratings are dealt at random
-among its slots and none is dropped. The penalty counts per rating, so every slot estimates the
-same vector, and the id's factor is their mean.
-
-Ratings that outgrow the slots or the `mllib_ratings` limit are fitted by joins instead.
+Movies start from factors drawn by their ids. An iteration solves every user exactly against the
+movies and then every movie against the users, and at the end the users are solved once more. That
+defines the model; sizes and limits only decide where the sums are taken. While the sums of all
+movies fit the broadcast limit, the ratings stay in `user_blocks`, however many there are. A larger
+catalogue is joined to them instead (`least_squares`).
 """
 
-import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.sampling import bucket
-from tallymill.limits import group_rows, mllib_ratings
-from tallymill.operators.metrics import mean_absolute_error
-from tallymill.operators.ratings import ID_COLUMNS, both_sides
+from tallymill.functions.sampling import uniform
+from tallymill.limits import broadcast_bytes
+from tallymill.operators.arrays import to_matrix, to_vectors
+from tallymill.operators.recommendation.equations import sums_length
 from tallymill.operators.recommendation.least_squares import fit_by_joins
-from tallymill.operators.recommendation.model import FACTORS, STANDARD, AlsSettings, FactorModel
-from tallymill.operators.sampling import train_test_split
-from tallymill.operators.skew import lookup_join
-from tallymill.sources.scratch import cached, checkpoint, temporary_path
+from tallymill.operators.recommendation.model import (
+    FACTORS,
+    STANDARD,
+    AlsSettings,
+    FactorModel,
+    prediction,
+)
+from tallymill.operators.recommendation.user_blocks import Catalogue, UserBlocks
+from tallymill.sources.scratch import checkpoint, stage, temporary_path
 from tallymill.sources.tables import small_table
 
-# MLlib holds a block of ratings in memory; this many take about 100 megabytes.
-BLOCK_RATINGS = 4_000_000
-# Slots are numbered in this many lanes at once. MLlib picks a block by slot modulo the number of
-# blocks, so a prime step sends the slots of one id to different blocks.
-_LANES = 4099
-
 
-def fit_factors(
-    ratings: DataFrame, settings: AlsSettings = STANDARD, path: str | None = None
-) -> FactorModel:
-    """Fit a model on ratings (rating_id, user_id, movie_id, rating) and save it at `path`.
+@dataclass(frozen=True)
+class Fits:
+    """Several models of the same ratings, whose factors lie end to end in `joined`."""
 
-    Without a path the model lasts until the application ends.
-    """
-    with training_set(ratings) as training:
-        return training.fit(settings, path)
+    candidates: Sequence[AlsSettings]
+    joined: FactorModel
 
+    def model(self, settings: AlsSettings) -> FactorModel:
+        """The model of one candidate."""
+        entries = self._entries()[settings]
+        factor = F.slice("factor", entries.start + 1, len(entries))
+        return FactorModel(self.joined.factors.withColumn("factor", factor), len(entries))
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Ratings that are ready for any number of fits, and how many tasks' worth they are."""
+    def errors(self, ratings: DataFrame) -> dict[AlsSettings, float | None]:
+        """Each model's mean absolute error on the ratings whose user and movie were fitted."""
+        entries = self._entries()
+        errors = (F.avg(F.abs(F.col("rating") - prediction(own))) for own in entries.values())
+        means = self.joined.with_factors(ratings).agg(*errors).first()
+        return dict(zip(entries, means, strict=True))
 
-    rows: DataFrame
-    n_ratings: int
-    n_blocks: int
+    def _entries(self) -> dict[AlsSettings, range]:
+        ends = accumulate(settings.dimensions for settings in self.candidates)
+        return {s: range(end - s.dimensions, end) for s, end in zip(self.candidates, ends)}
 
-    def fit(self, settings: AlsSettings, path: str | None = None) -> FactorModel:
-        """Fit on all rows and save the model."""
-        spark = self.rows.sparkSession
-        factors = self._factors(settings) if self.n_ratings else small_table(spark, [], FACTORS)
-        model = FactorModel(factors, settings.dimensions)
-        return model.save(path or temporary_path(spark, "model"), replace=True)
 
-    def validation_error(self, settings: AlsSettings, fit_share: float, seed: int) -> float | None:
-        """Fit on a random `fit_share` of the rows; return the mean absolute error on the others.
+def fit_factors(
+    ratings: DataFrame,
+    settings: AlsSettings = STANDARD,
+    path: str | None = None,
+    start: FactorModel | None = None,
+) -> FactorModel:
+    """Fit a model on ratings (user_id, movie_id, rating) and save it at `path`.
 
-        Rows whose user or movie was not fitted are skipped. None if that leaves no row.
-        """
-        fitted, held_out = train_test_split(self.rows, "rating_id", fit_share, seed)
-        if fitted.isEmpty():
-            return None
-        return mean_absolute_error(self._predict(fitted, held_out, settings), "rating").first().mae
+    Without a path the model lasts until the application ends. Movies that the model `start` knows
+    begin with its factors.
+    """
+    model = FactorModel(_joined_factors(ratings, [settings], start), settings.dimensions)
+    return model.save(path or temporary_path(ratings.sparkSession, "model"), replace=True)
 
-    def _factors(self, settings: AlsSettings) -> DataFrame:
-        return fit_by_joins(self.rows, settings).factors
 
-    def _predict(self, fitted: DataFrame, held_out: DataFrame, settings: AlsSettings) -> DataFrame:
-        return fit_by_joins(fitted, settings).predict(held_out)
+def fit_together(ratings: DataFrame, candidates: Sequence[AlsSettings]) -> Fits:
+    """Fit each candidate as `fit_factors` would, on one layout of the ratings."""
+    dimensions = sum(settings.dimensions for settings in candidates)
+    return Fits(candidates, FactorModel(stage(_joined_factors(ratings, candidates)), dimensions))
 
 
-@dataclass(frozen=True)
-class _SlottedSet(TrainingSet):
-    """A training set for MLlib, whose rows have the slots `user` and `movie` in place of ids."""
-
-    slots: DataFrame
-
-    def _factors(self, settings: AlsSettings) -> DataFrame:
-        fitted = self._fit_slots(self.rows, settings)
-        users = fitted.userFactors.withColumn("kind", F.lit("user"))
-        movies = fitted.itemFactors.withColumn("kind", F.lit("movie"))
-        each_slot = F.explode(F.sequence("first_slot", "last_slot", F.lit(_LANES)))
-        mean = F.array(*(F.avg(F.col("features")[i]) for i in range(settings.dimensions)))
-        return (
-            self.slots.withColumn("slot", each_slot)
-            .join(users.union(movies).withColumnRenamed("id", "slot"), ["kind", "slot"])
-            .groupBy("kind", "id", "n_ratings")
-            .agg(mean.alias("factor"))
-        )
-
-    def _predict(self, fitted: DataFrame, held_out: DataFrame, settings: AlsSettings) -> DataFrame:
-        return self._fit_slots(fitted, settings).transform(held_out)
-
-    def _fit_slots(self, rows: DataFrame, settings: AlsSettings) -> ALSModel:
-        return ALS(
-            rank=settings.dimensions,
-            regParam=settings.penalty,
-            maxIter=settings.iterations,
-            nonnegative=settings.nonnegative,
-            seed=settings.seed,
-            userCol="user",
-            itemCol="movie",
-            numUserBlocks=self.n_blocks,
-            numItemBlocks=self.n_blocks,
-            coldStartStrategy="drop",
-        ).fit(rows)
-
-
-@contextmanager
-def training_set(ratings: DataFrame) -> Iterator[TrainingSet]:
-    """Prepare ratings (rating_id, user_id, movie_id, rating) for the fits inside the block."""
+def _joined_factors(
+    ratings: DataFrame, candidates: Sequence[AlsSettings], start: FactorModel | None = None
+) -> DataFrame:
     spark = ratings.sparkSession
-    slots = checkpoint(_allot_slots(ratings, group_rows(spark)))
-    n_ratings, last_slot, *id_counts = slots.agg(
-        F.zeroifnull(F.sum(F.when(F.col("kind") == "user", F.col("n_ratings")))),
-        F.zeroifnull(F.max("last_slot")),
-        *(F.count_if(F.col("kind") == kind) for kind in ID_COLUMNS),
-    ).first()
-    for_speed = min(math.ceil(n_ratings / group_rows(spark)), spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(n_ratings / BLOCK_RATINGS), for_speed, 1)
-    if n_ratings > mllib_ratings(spark) or last_slot >= 2**31:
-        yield TrainingSet(ratings, n_ratings, n_blocks)
-        return
-
-    rows = ratings
-    slot = F.col("first_slot") + _LANES * bucket("rating_id", F.col("n_slots"))
-    for (kind, key), n_ids in zip(ID_COLUMNS.items(), id_counts, strict=True):
-        owners = slots.where(F.col("kind") == kind)
-        lookup = owners.select(F.col("id").alias(key), "first_slot", "n_slots")
-        rows = lookup_join(rows, lookup, key, lookup_rows=n_ids)
-        rows = rows.withColumn(kind, slot).drop(*lookup.columns)
-    with cached(rows.select("rating_id", "user", "movie", "rating")) as prepared:
-        yield _SlottedSet(prepared, n_ratings, n_blocks, slots)
-
-
-def _allot_slots(ratings: DataFrame, slot_ratings: int) -> DataFrame:
-    """Give each id one slot per `slot_ratings` ratings, the same ones on every run.
-
-    Ids are hashed to lanes. Lane `l` owns the numbers l, l + _LANES, l + 2 * _LANES and so on,
-    and hands them out in order of id, so no step has to see all ids.
-    """
-    counts = both_sides(ratings).groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))
-    taken = F.sum("n_slots").over(Window.partitionBy("kind", "lane").orderBy("id"))
-    return counts.withColumns(
-        {"n_slots": F.ceil(F.col("n_ratings") / slot_ratings), "lane": bucket("id", _LANES)}
-    ).select(
-        "kind",
-        F.col("id").cast("bigint"),
-        "n_ratings",
-        "n_slots",
-        (F.col("lane") + _LANES * (taken - F.col("n_slots"))).alias("first_slot"),
-        (F.col("lane") + _LANES * (taken - 1)).alias("last_slot"),
-    )
+    movie = F.col("movie_id").cast("bigint").alias("id")
+    movies = ratings.groupBy(movie).agg(F.count("*").alias("n_ratings"))
+    if start is None:
+        movies = movies.withColumn("factor", F.lit(None).cast("array<double>"))
+    else:
+        movies = movies.join(start.side("movie").select("id", "factor"), "id", "left")
+    movies = checkpoint(movies)
+    if not (n_movies := movies.count()):
+        return small_table(spark, [], FACTORS)
+
+    starts = [F.coalesce("factor", _drawn_factor(settings)) for settings in candidates]
+    room = broadcast_bytes(spark) // (8 * n_movies)
+    if all(sums_length(settings.dimensions) <= room for settings in candidates):
+        named = (start.alias(f"start_{i}") for i, start in enumerate(starts))
+        catalogue = movies.select("id", "n_ratings", *named).toArrow().sort_by("id")
+        return _fit_in_blocks(ratings, candidates, catalogue, room)
+
+    first_factors = [movies.select("id", start.alias("factor")) for start in starts]
+    return reduce(_end_to_end, fit_by_joins(ratings, candidates, first_factors))
+
+
+def _drawn_factor(settings: AlsSettings) -> Column:
+    entries = F.sequence(F.lit(1), F.lit(settings.dimensions))
+    return F.transform(entries, lambda entry: uniform(F.xxhash64("id", entry), settings.seed))
+
+
+def _fit_in_blocks(
+    ratings: DataFrame, candidates: Sequence[AlsSettings], movies: pa.Table, room: int
+) -> DataFrame:
+    """Fit from `movies`: their ids, their numbers of ratings, and each candidate's start."""
+    ids, n_ratings, *starts = movies.columns
+    blocks = UserBlocks(ratings, Catalogue(ids.to_numpy(), n_ratings.to_numpy()))
+    factors = {s: to_matrix(start, s.dimensions) for s, start in zip(candidates, starts)}
+    for group in _sharing_a_pass(candidates, room):
+        for iteration in range(max(settings.iterations for settings in group)):
+            due = [settings for settings in group if iteration < settings.iterations]
+            factors |= zip(due, blocks.next_movie_factors(due, [factors[s] for s in due]))
+
+    fitted = [factors[settings] for settings in candidates]
+    table = pa.table({"id": ids, "n_ratings": n_ratings, "factor": to_vectors(np.hstack(fitted))})
+    users = blocks.user_factors(candidates, fitted).select(F.lit("user").alias("kind"), "*")
+    rows = ratings.sparkSession.createDataFrame(table).coalesce(1)
+    return users.union(rows.select(F.lit("movie"), "*"))
+
+
+def _sharing_a_pass(candidates: Sequence[AlsSettings], room: int) -> Iterator[list[AlsSettings]]:
+    """The candidates in groups whose sums have at most `room` numbers per movie."""
+    group = []
+    for settings in candidates:
+        if sum(sums_length(each.dimensions) for each in [*group, settings]) > room:
+            yield group
+            group = []
+        group.append(settings)
+    yield group
+
+
+def _end_to_end(first: DataFrame, second: DataFrame) -> DataFrame:
+    both = first.join(second.selectExpr("kind", "id", "factor AS more"), ["kind", "id"])
+    return both.withColumn("factor", F.concat("factor", "more")).drop("more")

@@ -1,18 +1,20 @@
 """Nearly the best movies for every user, from shortlists.
 
 Which movies come first depends only on the direction of a user's factor. A sample of users
-serves as guides, and each guide gets a shortlist of their own best movies. Every user follows the
-guide with the closest direction and is scored against that shortlist alone. The length of the
-shortlists is not guessed: it is measured on a second sample, against exact lists.
+serves as guides, and each guide gets a shortlist of the movies that can score highest in and around
+their direction. Every user follows the guide with the closest direction and is scored against that
+shortlist alone. The length of the shortlists is not guessed: it is measured on a second sample,
+against exact lists. Where they would have to be long, more guides are taken.
 """
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import bucket
-from tallymill.functions.vectors import unit_vector
+from tallymill.functions.vectors import dot, unit_vector
 from tallymill.operators.ratings import LIST_LENGTH
 from tallymill.operators.recommendation.lists import LIST_COLUMNS, recommend, vectors_of
 from tallymill.operators.recommendation.matching import (
@@ -24,48 +26,75 @@ from tallymill.operators.recommendation.matching import (
 )
 from tallymill.operators.recommendation.model import FactorModel
 from tallymill.operators.sampling import pick_rows
+from tallymill.operators.skew import lookup_join
 from tallymill.sources.scratch import checkpoint
 
-MAX_GUIDES = 256
-MAX_SHORTLIST = 1000
 TRIAL_USERS = 2000
+# Guides and the depth to which their movies are ranked grow by this factor while they fall short.
+_GROWTH = 4
+# A movie is ranked by its followers' mean score plus this many standard deviations.
+_OPTIMISM = 2.5
+
+
+class Shortlists(NamedTuple):
+    """The guides' directions, and `length` rows (guide, movie_id) for each of them."""
+
+    guides: Vectors
+    movies: DataFrame
+    length: int
+
+    @property
+    def scores_per_user(self) -> int:
+        """The most dot products that serving one user takes."""
+        return self.guides.size + self.length
 
 
 def approx_recommend(
     model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
-    """Like `recommend`, with true scores, finding about the share `recall` of the best movies.
+    """Like `recommend`, with true scores, finding about the share `recall` of the best movies."""
+    return recommend_from(model, plan_shortlists(model, k, recall, seed), k)
 
-    If even the longest shortlists miss that share, the exact lists are returned instead.
-    """
+
+def plan_shortlists(
+    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.95, seed: int = 0
+) -> Shortlists:
+    """Shortlists that reach `recall`, with guides added for as long as that saves scores."""
     users = vectors_of(model, "user")
-    n_guides = min(math.isqrt(users.size) + 1, MAX_GUIDES)
-    sampled = pick_rows(users.rows, "id", n_guides, seed)
-    directions = sampled.withColumn("factor", unit_vector(F.col("factor"), model.dimensions))
-    guides = Vectors(checkpoint(directions), n_guides)
-
-    closest = best_matches(users, guides, 1).selectExpr("seeker AS id", "item AS guide")
-    followers = checkpoint(users.rows.join(closest, "id"))
-    rankings = checkpoint(
-        recommend(model, MAX_SHORTLIST, guides).selectExpr("user_id AS guide", "movie_id", "rank")
-    )
-    length = _shortlist_length(model, followers, rankings, k, recall, seed + 1)
-    if length > MAX_SHORTLIST:
-        return recommend(model, k)
+    directions = users.rows.withColumn("factor", unit_vector(F.col("factor"), model.dimensions))
+    sampled = pick_rows(directions, "id", TRIAL_USERS, seed + 1)
+    trial = Vectors(checkpoint(sampled), min(users.size, TRIAL_USERS))
+    truth = checkpoint(recommend(model, k, trial).selectExpr("user_id AS id", "movie_id"))
+
+    def with_guides(n_guides: int) -> Shortlists:
+        guides = Vectors(checkpoint(pick_rows(directions, "id", n_guides, seed)), n_guides)
+        wanted = checkpoint(truth.join(_closest(trial, guides), "id"))
+        return _long_enough(model, guides, wanted, k, recall)
+
+    best = with_guides(math.isqrt(min(users.size, model.sizes["movie"])) + 1)
+    while best.guides.size < users.size and _GROWTH * best.guides.size < best.length:
+        more = with_guides(min(_GROWTH * best.guides.size, users.size))
+        if more.scores_per_user >= best.scores_per_user:
+            break
+        best = more
+    return best
 
+
+def recommend_from(model: FactorModel, shortlists: Shortlists, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's best `k` movies on the shortlist of their guide."""
+    users, n_guides = vectors_of(model, "user"), shortlists.guides.size
+    followers = checkpoint(users.rows.join(_closest(users, shortlists.guides), "id"))
     # A guide's followers are cut into as many blocks as their share of all users calls for.
-    share = F.count("*") / users.size
-    blocks = F.broadcast(
-        followers.groupBy("guide").agg(F.ceil(share * block_count(users)).alias("n_blocks"))
-    )
-    seekers = followers.join(blocks, "guide").select(
+    share = F.count("*") / max(users.size, 1)
+    blocks = followers.groupBy("guide").agg(F.ceil(share * block_count(users)).alias("n_blocks"))
+    seekers = lookup_join(followers, blocks, "guide", lookup_rows=n_guides).select(
         "guide",
         bucket("id", F.col("n_blocks")).alias("block"),
         F.col("id").alias("seeker"),
         F.col("factor").alias("seeker_factor"),
     )
-    shortlists = model.attach(rankings.where(F.col("rank") <= length), "movie", "item_factor")
-    items = shortlists.join(blocks, "guide").select(
+    listed = model.attach(shortlists.movies, "movie", "item_factor")
+    items = lookup_join(listed, blocks, "guide", lookup_rows=n_guides).select(
         "guide",
         each_of(F.col("n_blocks")).alias("block"),
         F.col("movie_id").alias("item"),
@@ -74,15 +103,37 @@ def approx_recommend(
     return match_within(["guide", "block"], seekers, items, k).toDF(*LIST_COLUMNS)
 
 
-def _shortlist_length(
-    model: FactorModel, followers: DataFrame, rankings: DataFrame, k: int, recall: float, seed: int
-) -> int:
-    """How far down their guide's ranking trial users find the share `recall` of their top `k`."""
-    trial = pick_rows(followers, "id", TRIAL_USERS, seed)
-    truth = recommend(model, k, Vectors(trial, TRIAL_USERS)).selectExpr("user_id AS id", "movie_id")
-    found = truth.join(trial.select("id", "guide"), "id").join(
-        rankings, ["guide", "movie_id"], "left"
-    )
-    out_of_reach = MAX_SHORTLIST + 1
-    depth = found.agg(F.percentile(F.coalesce("rank", F.lit(out_of_reach)), recall)).first()[0]
-    return out_of_reach if depth is None else max(math.ceil(depth), k)
+def _closest(users: Vectors, guides: Vectors) -> DataFrame:
+    return best_matches(users, guides, 1).selectExpr("seeker AS id", "item AS guide", "score")
+
+
+def _long_enough(
+    model: FactorModel, guides: Vectors, wanted: DataFrame, k: int, recall: float
+) -> Shortlists:
+    """The shortest lists that hold the share `recall` of the `wanted` rows (guide, movie_id).
+
+    Followers stray from their guide by the angle whose cosine is the mean `score`. That spreads a
+    movie's scores in proportion to its length, which enters the ranking as one more dimension.
+    """
+    cosine = wanted.agg(F.zeroifnull(F.avg("score"))).first()[0]
+    stray = _OPTIMISM * math.sqrt(max(1 - cosine**2, 0) / model.dimensions)
+    factor = F.col("factor")
+    seekers = _extended(guides, F.transform(factor, lambda entry: entry * cosine), F.lit(stray))
+    length = F.sqrt(dot(factor, factor, model.dimensions))
+    movies = _extended(vectors_of(model, "movie"), factor, length)
+
+    depth = _GROWTH * k
+    while True:
+        depth *= _GROWTH
+        ranked = best_matches(seekers, movies, depth)
+        rankings = checkpoint(ranked.selectExpr("seeker AS guide", "item AS movie_id", "rank"))
+        found = wanted.join(rankings, ["guide", "movie_id"], "left")
+        needed = F.ceil(F.percentile(F.coalesce("rank", F.lit(depth + 1)), recall))
+        if (places := found.agg(F.greatest(needed, F.lit(k))).first()[0]) <= depth:
+            listed = rankings.where(F.col("rank") <= places).select("guide", "movie_id")
+            return Shortlists(guides, listed, places)
+
+
+def _extended(vectors: Vectors, factor: Column, last_entry: Column) -> Vectors:
+    extended = vectors.rows.withColumn("factor", F.concat(factor, F.array(last_entry)))
+    return Vectors(extended, vectors.size)

@@ -1,11 +1,10 @@
-"""Solving for one side's factors while the other side's stay fixed.
+"""Solving for one side's factors while the other side's stay fixed, by joins and aggregations.
 
-The best factor of an id depends on its ratings only through two sums: of f f' and of rating * f,
-over the factors f of the partners it was rated with. Sums are taken before the shuffle and can be
-added to later, so neither a heavy rater nor a long history has to be gathered anywhere.
+The sums behind each factor (see `equations`) are taken before the shuffle and can be added to
+later, so neither a heavy rater nor a long history has to be gathered anywhere.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -13,16 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.sampling import uniform
 from tallymill.functions.vectors import doubles_literal
 from tallymill.operators.arrays import to_matrix, to_vectors
 from tallymill.operators.ratings import ID_COLUMNS
+from tallymill.operators.recommendation.equations import best_factors, sums_length, unpack
 from tallymill.operators.recommendation.model import STANDARD, AlsSettings, FactorModel
-from tallymill.operators.skew import gather_by
+from tallymill.operators.skew import gather_by, salted_join, salts_per_key
 from tallymill.sources.scratch import checkpoint, staged
 
-_MAX_SWEEPS = 200
-
 
 def fold_in_users(
     model: FactorModel, ratings: DataFrame, settings: AlsSettings = STANDARD
@@ -33,46 +30,52 @@ def fold_in_users(
     return _solved(sums, model.dimensions, settings).select("id", "n_ratings", "factor")
 
 
-def fit_by_joins(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
-    """A whole fit, by solving for the two sides in turn. Slower than MLlib, but without limits."""
-    dimensions = settings.dimensions
-
-    def solve(rated: DataFrame, kind: str) -> FactorModel:
-        factors = _solved(_rating_sums(rated, kind, dimensions), dimensions, settings)
-        return FactorModel(checkpoint(factors.drop("sums")), dimensions)
+def fit_by_joins(
+    ratings: DataFrame, candidates: Sequence[AlsSettings], starts: Sequence[DataFrame]
+) -> list[DataFrame]:
+    """The factors of each candidate, from the movie factors (id, factor) that it starts with.
 
+    The ratings are stored and searched for heavy users and movies once, for all the fits.
+    """
     with staged(_by_user(ratings)) as rows:
-        draws = (uniform(F.struct("id", F.lit(i)), settings.seed) for i in range(dimensions))
-        start = rows.selectExpr("'movie' AS kind", "movie_id AS id").distinct()
-        movies = FactorModel(checkpoint(start.withColumn("factor", F.array(*draws))), dimensions)
-        for _ in range(settings.iterations):
-            users = solve(movies.attach(rows, "movie", "partner"), "user")
-            movies = solve(users.attach(rows, "user", "partner"), "movie")
-    return FactorModel(users.factors.union(movies.factors), dimensions)
+        salts = {key: salts_per_key(rows, key) for key in ID_COLUMNS.values()}
+
+        def solve(kind: str, partners: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
+            lookup = partners.select(F.col("id").alias(key), F.col("factor").alias("partner"))
+            rated = salted_join(rows, lookup, key, salts=salts[key])
+            sums = _rating_sums(rated, kind, settings.dimensions)
+            return checkpoint(_solved(sums, settings.dimensions, settings).drop("sums"))
+
+        fitted = []
+        for settings, movies in zip(candidates, starts, strict=True):
+            users = solve("user", movies, "movie_id", settings)
+            for _ in range(settings.iterations):
+                movies = solve("movie", users, "user_id", settings)
+                users = solve("user", movies, "movie_id", settings)
+            fitted.append(users.union(movies))
+    return fitted
 
 
 @contextmanager
 def absorbed(
-    ratings: DataFrame, model: FactorModel, earlier_sums: DataFrame, settings: AlsSettings
+    ratings: DataFrame, model: FactorModel, earlier: DataFrame, settings: AlsSettings
 ) -> Iterator[DataFrame]:
-    """Yield all factors and their `sums`, once new ratings have been added to the `earlier_sums`.
+    """Yield new factors and `sums` for the ids of some ratings, which add to their `earlier` sums.
 
     Users are solved against the movies of `model`, then movies against those users. A movie that
     is new stands in as the average movie until its own turn comes.
     """
     dimensions = model.dimensions
+    before = earlier.selectExpr("kind", "id", "n_ratings AS n_earlier", "sums AS earlier")
 
     def solve(rated: DataFrame, kind: str) -> DataFrame:
-        earlier = earlier_sums.where(F.col("kind") == kind).selectExpr(
-            "kind", "id", "n_ratings AS n_earlier", "sums AS earlier"
-        )
-        both = _rating_sums(rated, kind, dimensions).join(earlier, ["kind", "id"], "full")
+        both = _rating_sums(rated, kind, dimensions).join(before, ["kind", "id"], "left")
         added = F.zip_with("sums", "earlier", lambda new, old: new + old)
         sums = both.select(
             "kind",
             "id",
-            (F.zeroifnull("n_ratings") + F.zeroifnull("n_earlier")).alias("n_ratings"),
-            F.coalesce(added, "sums", "earlier").alias("sums"),
+            (F.col("n_ratings") + F.zeroifnull("n_earlier")).alias("n_ratings"),
+            F.coalesce(added, "sums").alias("sums"),
         )
         return _solved(sums, dimensions, settings)
 
@@ -109,29 +112,10 @@ def _rating_sums(rated: DataFrame, kind: str, dimensions: int) -> DataFrame:
 
 def _solved(sums: DataFrame, dimensions: int, settings: AlsSettings) -> DataFrame:
     """Add to `_rating_sums` the `factor` with the least penalised squared error."""
-    rows, columns = np.triu_indices(dimensions)
-    penalty, nonnegative = settings.penalty, settings.nonnegative
 
     @F.arrow_udf("array<double>")
     def solve(n_ratings: pa.Array, packed: pa.Array) -> pa.Array:
-        triangles, right = np.hsplit(to_matrix(packed, len(rows) + dimensions), [len(rows)])
-        left = np.empty((len(right), dimensions, dimensions))
-        left[:, rows, columns] = left[:, columns, rows] = triangles
-        left += penalty * n_ratings.to_numpy()[:, None, None] * np.eye(dimensions)
-        factors = np.linalg.solve(left, right[..., None])[..., 0]
-        return to_vectors(_nonnegative(left, right, factors) if nonnegative else factors)
+        equations = unpack(to_matrix(packed, sums_length(dimensions)), dimensions)
+        return to_vectors(best_factors(equations, n_ratings.to_numpy(), settings))
 
     return sums.withColumn("factor", solve("n_ratings", "sums"))
-
-
-def _nonnegative(left: np.ndarray, right: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The best non-negative factors for the same equations, improving one entry at a time."""
-    factors = np.maximum(start, 0)
-    for _ in range(_MAX_SWEEPS):
-        before = factors.copy()
-        for i in range(factors.shape[1]):
-            lacking = right[:, i] - np.einsum("nj,nj->n", left[:, i], factors)
-            factors[:, i] = np.maximum(factors[:, i] + lacking / left[:, i, i], 0)
-        if np.allclose(factors, before, atol=1e-6):
-            break
-    return factors

@@ -48,7 +48,7 @@ def similar_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     direction = unit_vector(F.col("factor"), model.dimensions)
     movies = Vectors(model.side("movie").withColumn("factor", direction), model.sizes["movie"])
     itself = model.side("movie").selectExpr("id AS seeker", "id AS item")
-    nearest = best_matches(movies, movies, k, itself)
+    nearest = best_matches(movies, movies, k, itself, by_direction=True)
     return nearest.toDF("movie_id", "rank", "similar_movie_id", "similarity")
 
 

@@ -26,6 +26,8 @@ _MATCHES = pa.schema(
 # Scores are computed for this many seekers and items at a time, which fits a CPU cache.
 _SEEKERS_AT_ONCE = 512
 _ITEMS_AT_ONCE = 256
+# Groups of like direction are smaller, since only a narrow cone rules anything out.
+_ITEMS_PER_CONE = 64
 
 
 class Vectors(NamedTuple):
@@ -36,12 +38,17 @@ class Vectors(NamedTuple):
 
 
 def best_matches(
-    seekers: Vectors, items: Vectors, k: int, barred: DataFrame | None = None
+    seekers: Vectors,
+    items: Vectors,
+    k: int,
+    barred: DataFrame | None = None,
+    by_direction: bool = False,
 ) -> DataFrame:
     """Each seeker's exact top `k` (seeker, rank, item, score), without its `barred` items.
 
     `barred` holds pairs (seeker, item). They are gathered per seeker and shard, so the size of a
-    shard also bounds how many known items one list can name.
+    shard also bounds how many known items one list can name. Items are ruled out in groups of like
+    length, or `by_direction`, which is for items whose lengths are all alike.
     """
     spark = seekers.rows.sparkSession
     n_shards = max(math.ceil(items.size / group_rows(spark)), 1)
@@ -65,7 +72,7 @@ def best_matches(
         each_of(n_blocks).alias("block"),
     )
 
-    matches = match_within(["block", "shard"], left, right, k)
+    matches = match_within(["block", "shard"], left, right, k, by_direction)
     if n_shards == 1:
         return matches
     merged = top_k_per_group(matches.drop("rank"), k, ["seeker"], [F.desc("score"), "item"])
@@ -85,33 +92,93 @@ def each_of(count: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), (F.lit(count) - 1).cast("int")))
 
 
-def match_within(keys: Sequence[str], seekers: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def match_within(
+    keys: Sequence[str], seekers: DataFrame, items: DataFrame, k: int, by_direction: bool = False
+) -> DataFrame:
     """Match (seeker, seeker_factor) with the (item, item_factor) that have the same `keys`."""
 
     def match(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not block.num_rows or not shard.num_rows:
-            return _MATCHES.empty_table()
-        factors = to_matrix(shard["item_factor"], len(shard["item_factor"][0]))
-        ids = shard["item"].to_numpy()
-        longest_first = np.lexsort((ids, -np.linalg.norm(factors, axis=1)))
-        ids, factors = ids[longest_first], factors[longest_first]
-        batches = block.to_batches(max_chunksize=_SEEKERS_AT_ONCE)
-        return pa.Table.from_batches([_best_items(batch, ids, factors, k) for batch in batches])
+        return match_tile(block, shard, k, by_direction)
 
     tiles = seekers.groupBy(*keys).cogroup(items.groupBy(*keys))
     return tiles.applyInArrow(match, "seeker bigint, rank int, item bigint, score double")
 
 
+def match_tile(block: pa.Table, shard: pa.Table, k: int, by_direction: bool) -> pa.Table:
+    """The best `k` items of one shard for each seeker of one block."""
+    if not block.num_rows or not shard.num_rows:
+        return _MATCHES.empty_table()
+    shard = shard.sort_by("item")
+    ids = shard["item"].to_numpy()
+    factors = to_matrix(shard["item_factor"], len(shard["item_factor"][0]))
+    if by_direction:
+        groups = _neighbourhoods(factors, _ITEMS_PER_CONE)
+        tastes = to_matrix(block["seeker_factor"], factors.shape[1])
+        batches = [block.take(rows) for rows in _neighbourhoods(tastes, _SEEKERS_AT_ONCE)]
+    else:
+        longest_first = np.argsort(-np.linalg.norm(factors, axis=1), kind="stable")
+        groups = np.split(longest_first, range(_ITEMS_AT_ONCE, len(ids), _ITEMS_AT_ONCE))
+        batches = [block.slice(i, _SEEKERS_AT_ONCE) for i in range(0, len(block), _SEEKERS_AT_ONCE)]
+    cones = _Cones(factors, groups)
+    whole = (batch.combine_chunks().to_batches()[0] for batch in batches)
+    return pa.Table.from_batches([_best_items(batch, ids, factors, cones, k) for batch in whole])
+
+
+def dot_products(tastes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The score of each of some items for each of some seekers."""
+    return tastes @ factors.T
+
+
+class _Cones:
+    """Groups of items, each within an angle of an axis and no longer than its longest."""
+
+    def __init__(self, factors: np.ndarray, groups: Sequence[np.ndarray]) -> None:
+        lengths, directions = np.linalg.norm(factors, axis=1), _directions(factors)
+        self.groups = groups
+        self._lengths = np.array([lengths[group].max() for group in groups])
+        self._axes = _directions(np.array([directions[group].sum(axis=0) for group in groups]))
+        widest = [(directions[group] @ axis).min() for group, axis in zip(groups, self._axes)]
+        self._angles = _angle(np.array(widest))
+
+    def bounds(self, tastes: np.ndarray) -> np.ndarray:
+        """For each seeker and group, a score that no item of the group exceeds."""
+        outside = np.maximum(_angle(_directions(tastes) @ self._axes.T) - self._angles, 0)
+        # The margin is far more than rounding can take off an angle.
+        cosines = np.maximum(np.cos(outside), 0) + 1e-6
+        return np.linalg.norm(tastes, axis=1, keepdims=True) * self._lengths * cosines
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _neighbourhoods(vectors: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in groups of at most `size`, by halving each group across its greatest spread."""
+    groups = [np.arange(len(vectors))]
+    while len(groups[0]) > size:
+        halves = []
+        for rows in groups:
+            centred = vectors[rows] - vectors[rows].mean(axis=0)
+            axis = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+            halves += np.array_split(rows[np.argsort(centred @ axis, kind="stable")], 2)
+        groups = halves
+    return groups
+
+
 def _best_items(
-    seekers: pa.RecordBatch, ids: np.ndarray, factors: np.ndarray, k: int
+    seekers: pa.RecordBatch, ids: np.ndarray, factors: np.ndarray, cones: _Cones, k: int
 ) -> pa.RecordBatch:
-    """Walk through the items, longest first, keeping each seeker's best `k` so far.
+    """Walk through the groups of items, the most promising first, keeping each seeker's best `k`.
 
-    A dot product is at most the product of the two lengths. A seeker drops out as soon as that
-    bound cannot beat its k-th best score, which leaves the result exact.
+    A seeker skips each group whose bound cannot beat its k-th best score, so the result is exact.
     """
     tastes = to_matrix(seekers["seeker_factor"], factors.shape[1])
-    lengths = np.linalg.norm(tastes, axis=1)
+    bounds = cones.bounds(tastes)
     is_barred = np.zeros((len(tastes), len(ids)), dtype=bool)
     if "barred" in seekers.column_names:
         places = pc.index_in(pc.list_flatten(seekers["barred"]), pa.array(ids))
@@ -121,13 +188,12 @@ def _best_items(
     # Partitioning leaves each seeker's k-th best score, the one to beat, in the first column.
     best_scores = np.full((len(tastes), k), -np.inf)
     best_ids = np.zeros((len(tastes), k), dtype=np.int64)
-    for start in range(0, len(ids), _ITEMS_AT_ONCE):
-        bound = lengths * np.linalg.norm(factors[start]) * (1 + 1e-12)
-        active = np.flatnonzero(bound > best_scores[:, 0])
+    for group in np.argsort(-bounds.sum(axis=0), kind="stable"):
+        active, part = np.flatnonzero(bounds[:, group] > best_scores[:, 0]), cones.groups[group]
         if not active.size:
-            break
-        part = slice(start, start + _ITEMS_AT_ONCE)
-        fresh = np.where(is_barred[active, part], -np.inf, tastes[active] @ factors[part].T)
+            continue
+        fresh = dot_products(tastes[active], factors[part])
+        fresh[is_barred[np.ix_(active, part)]] = -np.inf
         improves = fresh.max(axis=1) > best_scores[active, 0]
         active, fresh = active[improves], fresh[improves]
         scores = np.hstack([best_scores[active], fresh])

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.vectors import dot
 from tallymill.operators.ratings import ID_COLUMNS
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.tables import write_table
@@ -62,9 +61,17 @@ class FactorModel:
         lookup = self.side(kind).select(F.col("id").alias(key), F.col("factor").alias(name))
         return lookup_join(ratings, lookup, key, how, 64 + 8 * self.dimensions, self.sizes[kind])
 
+    def with_factors(self, pairs: DataFrame) -> DataFrame:
+        """Add `user_factor` and `movie_factor`; null where the model lacks one."""
+        with_movie = self.attach(pairs, "movie", "movie_factor", "left")
+        return self.attach(with_movie, "user", "user_factor", "left")
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `prediction`; null where the model lacks the user or the movie."""
-        with_movie = self.attach(pairs, "movie", "movie_factor", "left")
-        with_both = self.attach(with_movie, "user", "user_factor", "left")
-        prediction = dot(F.col("user_factor"), F.col("movie_factor"), self.dimensions)
-        return with_both.select(*pairs.columns, prediction.alias("prediction"))
+        predicted = prediction(range(self.dimensions)).alias("prediction")
+        return self.with_factors(pairs).select(*pairs.columns, predicted)
+
+
+def prediction(entries: range) -> Column:
+    """The dot product of these entries of `user_factor` and `movie_factor`."""
+    return F.expr(" + ".join(f"user_factor[{i}] * movie_factor[{i}]" for i in entries))

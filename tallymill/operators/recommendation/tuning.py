@@ -1,16 +1,15 @@
 """Choosing a factor model's settings, and measuring it on ratings that it has not seen."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.concurrency import side_by_side
 from tallymill.operators.metrics import mean_absolute_error
-from tallymill.operators.recommendation.als import TrainingSet, fit_factors, training_set
+from tallymill.operators.recommendation.als import fit_factors, fit_together
 from tallymill.operators.recommendation.model import NONNEGATIVE, STANDARD, AlsSettings, FactorModel
 from tallymill.operators.sampling import train_test_split
 from tallymill.sources.tables import small_table
@@ -32,43 +31,25 @@ GRID = tuple(
 )
 
 
-@dataclass(frozen=True)
-class SearchResult:
-    """Every candidate's validation error, the winner, and the winner refitted on all rows."""
-
-    errors: dict[AlsSettings, float | None]
-    best: AlsSettings
-    model: FactorModel
-
-
 def split_ratings(ratings: DataFrame, train_percent: int) -> tuple[DataFrame, DataFrame]:
     """The training and the test ratings of the standard random split."""
     return train_test_split(ratings, "rating_id", train_percent / 100, SPLIT_SEED)
 
 
 def grid_search(
-    training: TrainingSet,
-    grid: Sequence[AlsSettings] = GRID,
-    model_path: str | None = None,
-    parallelism: int | None = None,
-) -> SearchResult:
-    """Score each candidate on the same validation rows; a tie goes to the earlier in `grid`.
-
-    By default as many fits run at once as it takes to give every core two blocks of ratings, so
-    that one fit fills the pauses between the short stages of another.
-    """
-    spark = training.rows.sparkSession
-    at_once = parallelism or max(2 * spark.sparkContext.defaultParallelism // training.n_blocks, 1)
-
-    def error(settings: AlsSettings) -> float | None:
-        mae = training.validation_error(settings, FIT_SHARE, VALIDATION_SEED)
+    train: DataFrame, grid: Sequence[AlsSettings] = GRID
+) -> dict[AlsSettings, float | None]:
+    """Fit all candidates on the same share of `train`, and give their errors on the rest."""
+    fitted, held_out = train_test_split(train, "rating_id", FIT_SHARE, VALIDATION_SEED)
+    errors = fit_together(fitted, grid).errors(held_out)
+    for settings, mae in errors.items():
         logger.info("validation error %s with %s", mae, settings)
-        return mae
+    return errors
+
 
-    errors = dict(zip(grid, side_by_side(spark, error, grid, at_once), strict=True))
-    best = min(grid, key=lambda settings: (errors[settings] is None, errors[settings] or 0.0))
-    logger.info("refitting the best candidate, %s", best)
-    return SearchResult(errors, best, training.fit(best, model_path))
+def winner(errors: Mapping[AlsSettings, float | None]) -> AlsSettings:
+    """The candidate with the least error; a tie goes to the earlier one."""
+    return min(errors, key=lambda settings: (errors[settings] is None, errors[settings] or 0.0))
 
 
 def held_out_error(model: FactorModel, test: DataFrame) -> float | None:
@@ -104,13 +85,12 @@ def search_split(
 ) -> DataFrame:
     """`grid_search` on one split: a row per candidate, and for the winner its `test_mae`."""
     train, test = split_ratings(ratings, train_percent)
-    with training_set(train) as training:
-        search = grid_search(training, grid, model_path)
-    n_ratings = training.n_ratings + test.count()
-    test_mae = held_out_error(search.model, test)
+    errors = grid_search(train, grid)
+    best, n_ratings = winner(errors), ratings.count()
+    test_mae = held_out_error(fit_factors(train, best, model_path), test)
     rows = []
-    for candidate, mae in search.errors.items():
-        is_best = candidate == search.best
+    for candidate, mae in errors.items():
+        is_best = candidate == best
         settings = (candidate.dimensions, candidate.iterations, candidate.penalty)
         rows.append((*settings, n_ratings, mae, is_best, test_mae if is_best else None))
     schema = (

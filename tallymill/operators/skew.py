@@ -31,12 +31,16 @@ def lookup_join(
     return salted_join(facts, lookup, key, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salts: Column | None = None
+) -> DataFrame:
     """A shuffle join that spreads the facts of each frequent key over many tasks.
 
     Only the lookup rows of frequent keys are copied, and there are no more of those than salts.
+    A loop can pass the `salts_per_key` of its facts, to have them found only once.
     """
-    salts, salt = _salts_per_key(facts, key), unused_name("salt", facts, lookup)
+    salts = salts_per_key(facts, key) if salts is None else salts
+    salt = unused_name("salt", facts, lookup)
     copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return facts.withColumn(salt, _salt(salts)).join(copied, [key, salt], how).drop(salt)
 
@@ -44,7 +48,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 def gather_by(df: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each key into one task, but spread those of a frequent key over many."""
     salt = unused_name("salt", df)
-    return df.withColumn(salt, _salt(_salts_per_key(df, key))).repartition(key, salt).drop(salt)
+    return df.withColumn(salt, _salt(salts_per_key(df, key))).repartition(key, salt).drop(salt)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def _salts_per_key(df: DataFrame, key: str) -> Column:
+def salts_per_key(df: DataFrame, key: str) -> Column:
     """Many for a key that may hold more than a partition's share of the rows, and otherwise 1."""
     salts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     frequent = df.dropna(subset=key).freqItems([key], 1 / salts).first()[0]

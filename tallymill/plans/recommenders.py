@@ -64,9 +64,14 @@ def als_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def als_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The settings that win the grid search on the 70/30 split, with their errors."""
-    searched = tuning.search_split(load_ratings(spark, sf_dir), 70, run_folder(spark, "factors"))
-    return searched.where("is_best").drop("is_best")
+    """The settings that win the grid search on each of the two splits, with their errors."""
+
+    def best(percent: int) -> DataFrame:
+        path = run_folder(spark, "factors")
+        searched = tuning.search_split(load_ratings(spark, sf_dir), percent, path).where("is_best")
+        return searched.select(F.lit(percent).alias("train_percent"), "*").drop("is_best")
+
+    return reduce(DataFrame.union, side_by_side(spark, best, tuning.TRAIN_PERCENTS))
 
 
 def movie_recommender_job(spark: SparkSession, sf_dir: str) -> DataFrame:

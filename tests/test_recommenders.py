@@ -1,18 +1,22 @@
 """Factor models and their lists, against brute force and by their quality on held-out ratings."""
 
+import itertools
 from dataclasses import replace
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill import limits
-from tallymill.operators.recommendation import als, lists, tuning
-from tallymill.operators.recommendation.approximate import approx_recommend
+from tallymill.operators.recommendation import als, lists, matching, tuning
+from tallymill.operators.recommendation.approximate import plan_shortlists, recommend_from
 from tallymill.operators.recommendation.best_rated import best_rated_unseen
+from tallymill.operators.recommendation.equations import best_factors
 from tallymill.operators.recommendation.model import FACTORS, NONNEGATIVE, STANDARD, FactorModel
+from tallymill.operators.sampling import train_test_split
 from tallymill.plans import recommenders
 from tallymill.plans.inputs import PARSED_RATINGS_SQL, USABLE_RATINGS_SQL, load_ratings
 from tallymill.plans.ratings import BEST_RATED_UNSEEN_SQL
@@ -117,35 +121,52 @@ def test_factors_cover_every_id_and_are_settled(run, folder, nonnegative):
 
 
 @pytest.mark.parametrize("key", ["user_id", "movie_id"])
-def test_an_id_with_a_third_of_the_ratings_is_split_and_still_fits(spark, tables, as_if_large, key):
+def test_an_id_with_a_third_of_the_ratings_gets_the_same_fit_in_any_layout(spark, tables, key):
     hot = F.when(F.col("rating_id") % 3 == 0, 2**50).otherwise(F.col(key))
-    skewed = load_ratings(spark, tables).withColumn(key, hot)
-    limit = skewed.count() // 12
-    with settings(spark, {limits.GROUP_ROWS: str(limit)}), als.training_set(skewed) as training:
-        assert training.rows.count() == skewed.count()
-        per_slot = training.rows.groupBy(key.removesuffix("_id")).count()
-        assert per_slot.agg(F.max("count")).first()[0] < 1.25 * limit
-        model = training.fit(STANDARD)
-    assert_settled(frame(skewed), *sides(model.factors))
-
-
-@pytest.mark.parametrize("wanted", [STANDARD, NONNEGATIVE], ids=["free", "nonnegative"])
-def test_ratings_that_outgrow_mllib_are_fitted_as_well(spark, tables, wanted):
-    given = load_ratings(spark, tables)
-    with settings(spark, {limits.MLLIB_RATINGS: "100"}), als.training_set(given) as training:
-        assert type(training) is als.TrainingSet
-        users, movies = sides(training.fit(wanted).factors)
-        error = training.validation_error(replace(wanted, iterations=1), 0.75, seed=12)
-    ratings = usable(tables)
-    assert (np.vstack([users, movies]) >= 0).all() == wanted.nonnegative
-    assert_settled(ratings, users, movies, wanted.nonnegative)
-    assert error < (ratings.rating - ratings.rating.mean()).abs().mean()
+    train, test = tuning.split_ratings(load_ratings(spark, tables).withColumn(key, hot), 90)
+    grid = [replace(STANDARD, iterations=2), replace(NONNEGATIVE, dimensions=4, iterations=1)]
+
+    def fit(limit):
+        with settings(spark, limit):
+            fits = als.fit_together(train, grid)
+            factors = np.array([factor for *_, factor in rows(fits.joined.factors)])
+            return factors, fits.errors(test)
+
+    factors, errors = fit({})
+    # Many blocks; passes that are not shared; a catalogue that has to be joined.
+    room_for_one = str(70 * 8 * train.select("movie_id").distinct().count())
+    for limit in [{limits.GROUP_ROWS: "60"}, *({limits.BROADCAST_BYTES: b} for b in (room_for_one, "0"))]:
+        other_factors, other_errors = fit(limit)
+        assert np.allclose(other_factors, factors, rtol=0, atol=1e-6)
+        assert other_errors == pytest.approx(errors, abs=1e-6)
+    with settings(spark, {limits.GROUP_ROWS: "300"}):
+        assert_settled(frame(train), *sides(als.fit_factors(train).factors))
+
+
+def test_a_validation_error_is_that_of_the_model_fitted_alone(spark, awkward_tables):
+    given = load_ratings(spark, awkward_tables)
+    grid = [replace(settings, iterations=3) for settings in tuning.GRID[::5]]
+    fitted, held_out = train_test_split(given, "rating_id", tuning.FIT_SHARE, tuning.VALIDATION_SEED)
+    alone = tuning.held_out_error(als.fit_factors(fitted, grid[1]), held_out)
+    assert tuning.grid_search(given, grid)[grid[1]] == pytest.approx(alone, abs=1e-9)
+
+
+def test_nonnegative_factors_are_the_best_over_every_choice_of_zeros():
+    draws = np.random.default_rng(1)
+    partners, stars = draws.normal(size=(200, 3, 5)), draws.normal(size=(200, 3, 1))
+    equations = partners.mT @ np.concatenate([partners, stars], axis=2)
+    found = best_factors(equations, np.full(200, 3), replace(NONNEGATIVE, penalty=0.001))
+    for factor, own in zip(found, equations):
+        left, right = own[:, :-1] + 0.003 * np.eye(5), own[:, -1]
+        masks = map(np.array, itertools.product([0, 1], repeat=5))
+        tried = (np.linalg.solve(left * np.outer(m, m) + np.diag(1 - m), right * m) for m in masks)
+        assert np.allclose(factor, max((x for x in tried if x.min() >= 0), key=right.dot))
 
 
 def test_a_fit_does_not_depend_on_the_order_of_the_rows(spark, awkward_tables):
     given = load_ratings(spark, awkward_tables)
     first, second = (sides(als.fit_factors(df).factors)[0] for df in (given, given.repartition(5)))
-    assert np.allclose(first.sort_index(), second.sort_index(), atol=1e-3)
+    assert np.allclose(first.sort_index(), second.sort_index(), atol=1e-9)
 
 
 def test_a_saved_model_predicts_dot_products_and_null_for_strangers(spark, tmp_path, either_layout):
@@ -194,9 +215,9 @@ def test_grid_search_fits_each_candidate_with_its_own_settings(run, tables):
 
 def test_the_best_settings_beat_the_mean(run, tables):
     ratings = usable(tables)
-    (best,) = run(recommenders.als_best_model, tables).collect()
-    assert best.iterations == 10
-    assert best.test_mae < (ratings.rating - ratings.rating.mean()).abs().mean()
+    best = frame(run(recommenders.als_best_model, tables))
+    assert sorted(zip(best.train_percent, best.iterations)) == [(70, 10), (90, 10)]
+    assert best.test_mae.max() < (ratings.rating - ratings.rating.mean()).abs().mean()
 
 
 def test_test_rows_have_no_say_in_the_search(spark, awkward_tables):
@@ -274,14 +295,36 @@ def test_shortlists_find_nine_in_ten_of_the_best_movies(run, folder):
     assert recall(listed, users, movies) >= 0.9
 
 
-@pytest.mark.parametrize("dimensions", [3, 40])
-def test_shortlists_adapt_when_tastes_are_far_apart(spark, dimensions):
+@pytest.mark.parametrize("dimensions, scored_share", [(3, 0.05), (40, 0.5)])
+def test_shortlists_adapt_when_tastes_are_far_apart(spark, dimensions, scored_share):
     model = random_model(spark, n_users=300, n_movies=3000, dimensions=dimensions)
-    listed = frame(approx_recommend(model))
+    shortlists = plan_shortlists(model)
+    assert shortlists.movies.count() == shortlists.guides.size * shortlists.length
+    assert shortlists.scores_per_user < scored_share * 3000
+    listed = frame(recommend_from(model, shortlists))
     assert len(listed) == 300 * 12
     assert recall(listed, *sides(model.factors)) >= 0.9
 
 
+def test_cones_of_like_directions_spare_most_pairs_and_lose_none(monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(4000, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    scored = []
+
+    def counting(tastes, factors):
+        scored.append(len(tastes) * len(factors))
+        return tastes @ factors.T
+
+    monkeypatch.setattr(matching, "dot_products", counting)
+    block, shard = (
+        pa.table({side: np.arange(4000), f"{side}_factor": list(vectors)}) for side in ("seeker", "item")
+    )
+    found = matching.match_tile(block, shard, 12, by_direction=True).to_pandas()
+    expected = np.sort(vectors @ vectors.T)[:, :-13:-1]
+    assert np.allclose(found.pivot(index="seeker", columns="rank", values="score"), expected)
+    assert sum(scored) < 0.3 * 4000**2
+
+
 def test_similar_movies_are_the_nearest_by_cosine(run, folder):
     ratings = usable(folder)
     listed = frame(run(recommenders.similar_movies, folder))
