@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import clustering, connections, ingest, numbers, ratings, text
+from tallymill.operators.clustering.lloyd import STANDARD_STOP, START_RANGE, StopRule
 from tallymill.operators.clustering.plane import centroid_set
 from tallymill.operators.ratings import usable_ratings
 from tallymill.operators.recommendation import lists
@@ -46,6 +47,11 @@ ARGUMENTS = {
     "k": {"type": int, "help": "the number of clusters"},
     "seed": {"type": int, "help": "the seed of the random start"},
     "start": {"help": "a SequenceFile of starting centroids, in place of a random start"},
+    "box": {"nargs": 2, "type": float, "help": "the range of the random start on both axes"},
+    "rounds": {"type": int, "help": "the most rounds to run"},
+    "tolerance": {"type": float, "help": "stop once the centroids move less than this in sum"},
+    "centroid_file": {"help": "a SequenceFile to write the centroids to, for a later --start"},
+    "exports": {"action": "store_true", "help": "allow quotes, more columns and any rating"},
     "centroids": {"help": "a table of centroid sets (set_name, cluster_id, x, y)"},
     "set_name": {"help": "the centroid set to use"},
     "model": {"help": "the folder of the model"},
@@ -96,24 +102,52 @@ def total_salaries(spark, files, quarantine=None):
 
 
 @command
-def cluster_points(spark, files, output, k=5, seed=0, start=None, resume=False, quarantine=None):
+def cluster_points(
+    spark,
+    files,
+    output,
+    k=5,
+    seed=0,
+    box=START_RANGE,
+    start=None,
+    rounds=STANDARD_STOP.max_rounds,
+    tolerance=STANDARD_STOP.tolerance,
+    centroid_file=None,
+    resume=False,
+    quarantine=None,
+):
     """Cluster 'x,y' lines with k-means and write the centroids."""
-    centroids = start and clustering.read_start(spark, start)
     return clustering.cluster_point_files(
-        spark, files, output, k, seed, centroids, quarantine, resume=resume
+        spark,
+        files,
+        output,
+        k,
+        seed,
+        start and clustering.read_start(spark, start),
+        quarantine,
+        resume=resume,
+        stop=StopRule(rounds, tolerance),
+        box=box,
+        centroid_file=centroid_file,
     )
 
 
 @command
-def rating_leaders(spark, files, quarantine=None):
+def rating_leaders(spark, files, exports=False, quarantine=None):
     """List the best-rated movies and the users who rate highest."""
-    return ratings.list_rating_leaders(spark, files, quarantine)
+    return ratings.list_rating_leaders(spark, files, quarantine, exports=exports)
 
 
 @command
-def recommend_movies(spark, files, users, model=None, quarantine=None):
+def recommend_movies(spark, files, users, model=None, exports=False, quarantine=None):
     """Tune and test a recommender, and recommend movies to the given users."""
-    return ratings.recommend_movies(spark, files, users, quarantine, model)
+    return ratings.recommend_movies(spark, files, users, quarantine, model, exports=exports)
+
+
+@command
+def model_exports(spark, files, model=None, quarantine=None):
+    """Give the mean rating and a fitted factor of every user and movie in ordinary CSV files."""
+    return ratings.model_rating_exports(spark, files, quarantine, model)
 
 
 @command
@@ -271,7 +305,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 sub.add_argument(name, **ARGUMENTS[name])
             else:
-                sub.add_argument(f"--{name}", default=parameter.default, **ARGUMENTS[name])
+                option = f"--{name.replace('_', '-')}"
+                sub.add_argument(option, default=parameter.default, **ARGUMENTS[name])
         sub.add_argument("--save", help="write the whole result to this new Parquet table")
         sub.add_argument("--show", type=int, default=50, help="the number of rows to print")
         sub.set_defaults(function=function)

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.vectors import point_text
-from tallymill.operators.clustering.lloyd import STANDARD_STOP, Centroids, StopRule, fit
+from tallymill.operators.clustering.lloyd import (
+    STANDARD_STOP,
+    START_RANGE,
+    Centroids,
+    StopRule,
+    fit,
+)
 from tallymill.operators.clustering.plane import MAX_CENTROIDS, cached_measure
 from tallymill.operators.clustering.state import CentroidState
 from tallymill.sources import sequence_files
@@ -23,21 +29,42 @@ def cluster_point_files(
     quarantine: str | None = None,
     state_path: str | None = None,
     resume: bool = False,
+    stop: StopRule = STANDARD_STOP,
+    box: tuple[float, float] = START_RANGE,
+    centroid_file: str | None = None,
 ) -> DataFrame:
-    """Cluster files of 'x,y' lines and replace the output folder with 'id<TAB>x,y' lines.
+    """`cluster_points` for files of 'x,y' lines.
 
-    Without a `start`, `k` centroids are drawn uniformly from [0, 100) squared. The state goes to
-    `state_path` (by default `<output_path>.state`), and `resume` goes on from what is saved there.
-    A failed round raises, and leaves the last complete state and the earlier output in place.
+    Without a `start`, `k` centroids are drawn uniformly from the range `box` on both axes.
     """
     points = parse_lines(read_lines(spark, input_path), POINTS, quarantine)
+    first = None if resume else start or Centroids.random(k, seed, box)
+    return cluster_points(points, output_path, first, stop, state_path, centroid_file)
+
+
+def cluster_points(
+    points: DataFrame,
+    output_path: str,
+    start: Centroids | None,
+    stop: StopRule = STANDARD_STOP,
+    state_path: str | None = None,
+    centroid_file: str | None = None,
+) -> DataFrame:
+    """Cluster points (x, y) and replace the output folder with 'id<TAB>x,y' lines.
+
+    The state goes to `state_path` (by default `<output_path>.state`), and without a `start` the
+    fit goes on from what is saved there. A failed round raises, and leaves the last complete state
+    and the earlier output in place. A `centroid_file` gets the result as `read_start` reads it.
+    """
     state = state_path or f"{output_path.rstrip('/')}.state"
-    if resume:
-        centroids = resume_fit(points, state)
+    if start is None:
+        centroids = resume_fit(points, state, stop)
     else:
-        centroids = fit_with_state(points, start or Centroids.random(k, seed), state)
-    table = centroid_table(spark, centroids)
+        centroids = fit_with_state(points, start, state, stop)
+    table = centroid_table(points.sparkSession, centroids, stop)
     write_key_values(table, "cluster_id", point_text("x", "y"), output_path, replace=True)
+    if centroid_file is not None:
+        sequence_files.write_points(table, centroid_file, replace=True)
     return table
 
 

@@ -4,24 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.labels import target
+from tallymill.jobs.parsing import parse_once
 from tallymill.operators import metrics
 from tallymill.operators.attacks import connection_profile
 from tallymill.operators.classification.examples import split_examples
 from tallymill.operators.classification.svm import LinearModel, fit_svm
-from tallymill.operators.sampling import with_row_ids
+from tallymill.operators.numbering import located_lines
 from tallymill.sources.line_formats import CONNECTIONS, TRAFFIC
-from tallymill.sources.quarantine import parse_lines
 from tallymill.sources.schemas import CORE_FIELDS, TRAFFIC_FEATURES
 from tallymill.sources.tables import small_table
-from tallymill.sources.text_files import read_lines
 
 
 def profile_connections(
     spark: SparkSession, input_path: str, quarantine: str | None = None
 ) -> DataFrame:
     """Count the connections in a folder of logs by protocol, service, flag and label."""
-    connections = parse_lines(read_lines(spark, input_path), CONNECTIONS, quarantine)
-    return connection_profile(connections.select(*CORE_FIELDS))
+    lines = located_lines(spark, input_path)
+    return connection_profile(parse_once(lines, CONNECTIONS, quarantine, CORE_FIELDS))
+
+
+def read_examples(spark: SparkSession, input_path: str, quarantine: str | None) -> DataFrame:
+    """The connections in a folder of logs, with their `target` and their line as `conn_id`."""
+    traffic = parse_once(located_lines(spark, input_path), TRAFFIC, quarantine, id_column="conn_id")
+    return traffic.select("conn_id", *TRAFFIC_FEATURES, target().alias("target"))
 
 
 def train_intrusion_classifier(
@@ -35,8 +40,7 @@ def train_intrusion_classifier(
     Returns one row with the sizes of the data, the model, and its accuracy and ROC area. Test
     rows take no part in scaling or fitting. The model is saved at `model_path`, if it is given.
     """
-    traffic = parse_lines(read_lines(spark, input_path), TRAFFIC, quarantine)
-    examples = with_row_ids(traffic.select(*TRAFFIC_FEATURES, target().alias("target")), "conn_id")
+    examples = read_examples(spark, input_path, quarantine)
     train, test = split_examples(examples)
     model = fit_svm(train, TRAFFIC_FEATURES)
     if model_path is not None:
@@ -60,4 +64,4 @@ def score_connections(
 ) -> DataFrame:
     """Give every connection in a folder of logs a saved classifier's `score` and `prediction`."""
     model = LinearModel.load(spark, model_path)
-    return model.predict(parse_lines(read_lines(spark, input_path), TRAFFIC, quarantine))
+    return model.predict(parse_once(located_lines(spark, input_path), TRAFFIC, quarantine))

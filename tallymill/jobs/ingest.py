@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.ranking import running_totals
-from tallymill.operators.sampling import with_row_ids
+from tallymill.jobs.parsing import read_rating_files
+from tallymill.operators.numbering import located_lines, number_lines
 from tallymill.operators.skew import lookup_join
 from tallymill.operators.summaries import malformed_lines_per_file
 from tallymill.sources import line_formats
-from tallymill.sources.line_formats import LineFormat, detect_rating_format
+from tallymill.sources.line_formats import LineFormat
 from tallymill.sources.quarantine import parse_lines
+from tallymill.sources.scratch import checkpoint, stage
 from tallymill.sources.tables import write_table
-from tallymill.sources.text_files import file_id, read_lines
+from tallymill.sources.text_files import file_id, whole_file
 
 # The structured feeds, by the name of their line table.
 FEEDS = {
@@ -34,24 +35,25 @@ FEEDS = {
 def archive_files(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
     """Store a folder of text files as a line table (line_id, file_id, line_no, line, arrived_at).
 
-    A file keeps the number that it is named after, or else gets a hash of its path, and it arrived
-    when it was last modified. Each split of a file numbers its own lines, so no file is sorted.
+    A file keeps the number that it is named after if no other has it, and else gets a hash of its
+    path. It arrived when it was last modified.
     """
-    file = F.col("file")
-    located = read_lines(spark, input_path).selectExpr(
-        "*", "_metadata.file_block_start AS start", "_metadata.file_modification_time AS arrived_at"
+    lines = stage(located_lines(spark, input_path))
+    files = lines.select("file").distinct().select(whole_file("file").alias("path"), "file")
+    unique_numbers = checkpoint(
+        files.groupBy(file_id("file").alias("number"))
+        .agg(F.min("path").alias("path"), F.max("path").alias("last_path"))
+        .where(F.col("path") == F.col("last_path"))
+        .drop("last_path")
     )
-    lines = with_row_ids(located, "line_id").withColumn("split", F.concat_ws(":", file, "start"))
-    splits = (
-        lines.groupBy("split", "file", "start")
-        .agg(F.max("line_id").alias("last_id"), F.count("*").alias("n"))
-        .withColumn("file_id", F.coalesce(file_id(file), F.xxhash64(file)))
-    )
-    # Ordering by length first puts the ninth piece of a file before its tenth.
-    placed = running_totals(splits, ["n"], [F.length(file), "file", "start"], by=["file_id"])
-    offsets = placed.selectExpr("split", "file_id", "running_n - last_id AS offset")
-    numbered = lookup_join(lines, offsets, "split", row_bytes=1024).selectExpr(
-        "line_id", "file_id", "line_id + offset AS line_no", "line", "arrived_at"
+    in_files = number_lines(lines, "line_no", within=whole_file("file"))
+    in_files = in_files.withColumn("path", whole_file("file"))
+    numbered = lookup_join(in_files, unique_numbers, "path", "left", row_bytes=1024).selectExpr(
+        "row_id AS line_id",
+        "coalesce(number, xxhash64(path)) AS file_id",
+        "line_no",
+        "line",
+        "arrived_at",
     )
     return write_table(numbered, table_path, replace=True)
 
@@ -89,8 +91,7 @@ def ingest_rating_files(
     Types come from `schema`, or else from the valid lines: int where all values fit, else bigint.
     The files are read as text because a CSV reader would hide empty lines and mend bad ones.
     """
-    lines = read_lines(spark, input_path)
-    ratings = parse_lines(lines, detect_rating_format(lines), quarantine).drop("file")
+    ratings = read_rating_files(spark, input_path, quarantine)
     typed = ratings.to(StructType.fromDDL(schema or _narrowest_integers(ratings)))
     return write_table(typed, table_path, replace=True)
 

@@ -6,30 +6,47 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs.parsing import read_rating_files
 from tallymill.operators.concurrency import side_by_side
-from tallymill.operators.ratings import LIST_LENGTH, latest_per_pair, rating_leaders, usable_ratings
+from tallymill.operators.ratings import (
+    LIST_LENGTH,
+    both_sides,
+    latest_per_pair,
+    rating_leaders,
+    usable_ratings,
+)
 from tallymill.operators.recommendation import tuning
-from tallymill.operators.recommendation.als import training_set
+from tallymill.operators.recommendation.als import fit_factors, fit_together
 from tallymill.operators.recommendation.lists import chosen_users, recommend
 from tallymill.operators.recommendation.model import STANDARD, AlsSettings
-from tallymill.operators.sampling import with_row_ids
-from tallymill.sources.line_formats import RATINGS, detect_rating_format
-from tallymill.sources.merge_table import MergeTable
+from tallymill.sources.line_formats import RATINGS
+from tallymill.sources.merge_table import Combine, MergeTable
 from tallymill.sources.quarantine import parse_lines
-from tallymill.sources.text_files import read_lines
-
-
-def read_rating_files(spark: SparkSession, input_path: str, quarantine: str | None) -> DataFrame:
-    """The ratings (movie_id, rating, user_id) in a folder of CSV files."""
-    lines = read_lines(spark, input_path)
-    return parse_lines(lines, detect_rating_format(lines), quarantine).drop("file")
 
 
 def list_rating_leaders(
-    spark: SparkSession, input_path: str, quarantine: str | None = None, k: int = LIST_LENGTH
+    spark: SparkSession,
+    input_path: str,
+    quarantine: str | None = None,
+    k: int = LIST_LENGTH,
+    exports: bool = False,
 ) -> DataFrame:
     """List the best-rated movies and the users who rate highest, from rating CSV files."""
-    return rating_leaders(read_rating_files(spark, input_path, quarantine), k)
+    return rating_leaders(read_rating_files(spark, input_path, quarantine, exports), k)
+
+
+def model_rating_exports(
+    spark: SparkSession,
+    input_path: str,
+    quarantine: str | None = None,
+    model_path: str | None = None,
+    settings: AlsSettings = STANDARD,
+) -> DataFrame:
+    """Every user and movie of ordinary rating CSV files, with its mean rating and its factor."""
+    ratings = read_rating_files(spark, input_path, quarantine, exports=True)
+    means = both_sides(ratings).groupBy("kind", "id").agg(F.avg("rating").alias("avg_rating"))
+    fitted = fit_factors(ratings, settings, model_path).factors.join(means, ["kind", "id"])
+    return fitted.select("kind", "id", "n_ratings", "avg_rating", "factor")
 
 
 def recommend_movies(
@@ -41,6 +58,7 @@ def recommend_movies(
     train_percents: Sequence[int] = tuning.TRAIN_PERCENTS,
     grid: Sequence[AlsSettings] = tuning.GRID,
     k: int = LIST_LENGTH,
+    exports: bool = False,
 ) -> DataFrame:
     """Tune and test a recommender on each split of rating CSV files, and serve the chosen users.
 
@@ -48,23 +66,23 @@ def recommend_movies(
     penalty), the winner's `test_mae` and the `untuned_mae` of the standard settings. Test rows
     take no part in fitting or tuning. The winners are saved under `model_path`, if it is given.
     """
-    ratings = with_row_ids(read_rating_files(spark, input_path, quarantine), "rating_id")
+    ratings = read_rating_files(spark, input_path, quarantine, exports, id_column="rating_id")
 
     def run_split(percent: int) -> DataFrame:
         train, test = tuning.split_ratings(ratings, percent)
-        path = model_path and f"{model_path}/train_{percent}"
-        with training_set(train) as training:
-            tune = partial(tuning.grid_search, training, grid, path)
-            fit_untuned = partial(training.fit, STANDARD)
-            search, untuned = side_by_side(spark, lambda fit: fit(), [tune, fit_untuned])
-        return recommend(search.model, k, chosen_users(search.model, user_ids)).select(
+        best = tuning.winner(tuning.grid_search(train, grid))
+        fits = fit_together(train, [best, STANDARD])
+        model, errors = fits.model(best), fits.errors(test)
+        if model_path is not None:
+            model = model.save(f"{model_path}/train_{percent}", replace=True)
+        return recommend(model, k, chosen_users(model, user_ids)).select(
             F.lit(percent).alias("train_percent"),
             "*",
-            F.lit(search.best.dimensions).alias("dimensions"),
-            F.lit(search.best.iterations).alias("iterations"),
-            F.lit(float(search.best.penalty)).alias("penalty"),
-            F.lit(tuning.held_out_error(search.model, test)).cast("double").alias("test_mae"),
-            F.lit(tuning.held_out_error(untuned, test)).cast("double").alias("untuned_mae"),
+            F.lit(best.dimensions).alias("dimensions"),
+            F.lit(best.iterations).alias("iterations"),
+            F.lit(float(best.penalty)).alias("penalty"),
+            F.lit(errors[best]).cast("double").alias("test_mae"),
+            F.lit(errors[STANDARD]).cast("double").alias("untuned_mae"),
         )
 
     return reduce(DataFrame.union, side_by_side(spark, run_split, train_percents))
@@ -80,7 +98,8 @@ def current_ratings(spark: SparkSession, table_path: str) -> MergeTable:
         "user_id bigint, movie_id bigint, rating int, previous_rating int, "
         "arrived_at timestamp, line_id bigint"
     )
-    return MergeTable(spark, table_path, schema, _latest_delivered)
+    combine = Combine(("user_id", "movie_id"), _latest_delivered)
+    return MergeTable(spark, table_path, schema, combine)
 
 
 def start_current_ratings(ratings: DataFrame, table_path: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import words
-from tallymill.sources.merge_table import MergeTable
+from tallymill.sources.merge_table import Combine, MergeTable
 from tallymill.sources.text_files import file_id, read_key_values, read_lines, write_key_values
 
 
@@ -47,7 +47,7 @@ def export_word_frequencies(lines: DataFrame, output_path: str, replace: bool =
 def word_table(spark: SparkSession, table_path: str) -> MergeTable:
     """The stored word counts (word, n, first_seen, last_seen)."""
     schema = "word string, n bigint, first_seen timestamp, last_seen timestamp"
-    return MergeTable(spark, table_path, schema, _total_sightings)
+    return MergeTable(spark, table_path, schema, Combine(("word",), _total_sightings))
 
 
 def merge_word_counts(lines: DataFrame, table_path: str, delivery: str) -> None:

@@ -14,7 +14,7 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 
-# Random starts are drawn from this range on both axes.
+# By default, random starts are drawn from this range on both axes.
 START_RANGE = (0.0, 100.0)
 
 logger = logging.getLogger(__name__)
@@ -65,10 +65,10 @@ class Centroids:
         return cls(ids, np.array([places[i] for i in ids], dtype=float), (0,) * len(ids))
 
     @classmethod
-    def random(cls, k: int, seed: int) -> "Centroids":
-        """`k` centroids in the plane, drawn uniformly and without a look at the data."""
+    def random(cls, k: int, seed: int, box: tuple[float, float] = START_RANGE) -> "Centroids":
+        """`k` centroids in the plane, drawn uniformly from the range `box` on both axes."""
         draws = random.Random(seed)
-        return cls.at({i: [draws.uniform(*START_RANGE) for _ in "xy"] for i in range(k)})
+        return cls.at({i: [draws.uniform(*box) for _ in "xy"] for i in range(k)})
 
     @property
     def rounds(self) -> int:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import in_sample, uniform
-from tallymill.sources.scratch import stage
 
 
 def train_test_split(
@@ -30,12 +29,3 @@ def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 def pick_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """A uniform sample of exactly `size` rows, for sizes that one task can hold."""
     return df.orderBy(uniform(key, seed)).limit(size)
-
-
-def with_row_ids(df: DataFrame, name: str) -> DataFrame:
-    """Give rows that have no key, such as parsed lines, an id to split them by.
-
-    The rows are stored with their ids, so that every later read and retry sees the same ones.
-    Another run gives the same ids as long as it cuts the input into the same tasks.
-    """
-    return stage(df.withColumn(name, F.monotonically_increasing_id()))

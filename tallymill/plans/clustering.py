@@ -19,6 +19,7 @@ from tallymill.sources.scratch import run_folder
 from tallymill.sources.tables import load_table, small_table
 
 START_SEED = 42
+WARM_STOP = StopRule(max_rounds=30, tolerance=0.01)
 SIZED_SETS = tuple(f"k{k}" for k in range(2, 11))
 
 
@@ -43,7 +44,7 @@ def _cluster_feed(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     )
 
 
-def _lloyd_sql(starts: str, points: str, max_rounds: int = 15) -> str:
+def _lloyd_sql(starts: str, points: str, max_rounds: int = 15, tolerance: float = 0.1) -> str:
     """A WITH clause for starts (model, cluster_id, x, y) and points (model, point_id, x, y).
 
     It defines `rounds` (every centroid after every round), `final` (those after each model's last
@@ -61,7 +62,9 @@ def _lloyd_sql(starts: str, points: str, max_rounds: int = 15) -> str:
                0::DOUBLE AS moved, 'inf'::DOUBLE AS shift
         FROM starts
         UNION ALL (
-            WITH running AS (FROM rounds WHERE shift >= 0.1 AND round_no < {max_rounds}), means AS (
+            WITH running AS (
+                FROM rounds WHERE shift >= {tolerance} AND round_no < {max_rounds}
+            ), means AS (
                 SELECT model, cluster_id, avg(x) AS mean_x, avg(y) AS mean_y, count(*) AS size,
                        sum(gap) AS error
                 FROM ({nearest.format("running")}) GROUP BY model, cluster_id
@@ -197,6 +200,44 @@ def kmeans_k8_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 EIGHT_FEED_CLUSTERS_SQL = f"{_sets_sql(_K8, _FEED_POINTS_SQL)} SELECT {_FIT_COLUMNS_SQL} FROM final"
 
 
+def kmeans_warm_start_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster the stored points, and then the point files from the first run's centroid file."""
+    folder = run_folder(spark, "kmeans_warm_start")
+    start = Centroids.at(dict(enumerate(load_start(spark, sf_dir, "k8").centres)))
+    first = jobs.cluster_points(
+        load_points(spark, sf_dir), f"{folder}/first", start, centroid_file=f"{folder}/first.seq"
+    )
+    second = jobs.cluster_point_files(
+        spark,
+        feed_files(spark, sf_dir, "point_lines"),
+        f"{folder}/second",
+        start=jobs.read_start(spark, f"{folder}/first.seq"),
+        quarantine=f"{folder}/quarantine",
+        stop=WARM_STOP,
+        centroid_file=f"{folder}/second.seq",
+    )
+    return first.selectExpr("1 AS run_no", "*").union(second.selectExpr("2 AS run_no", "*"))
+
+
+_COLD_RUN_SQL = f"""
+SELECT 1 AS run_no, * REPLACE (row_number() OVER (ORDER BY cluster_id) - 1 AS cluster_id)
+FROM ({EIGHT_CLUSTERS_SQL})
+"""
+_WARM_RUN_SQL = _lloyd_sql(
+    "SELECT 2 AS model, cluster_id, x, y FROM cold_run",
+    f"SELECT 2 AS model, * FROM ({_FEED_POINTS_SQL})",
+    WARM_STOP.max_rounds,
+    WARM_STOP.tolerance,
+)
+COLD_AND_WARM_RUN_SQL = f"""
+WITH cold_run AS MATERIALIZED ({_COLD_RUN_SQL})
+FROM cold_run UNION ALL FROM (
+    {_WARM_RUN_SQL}
+    SELECT model, cluster_id, x, y, n, round_no, shift < {WARM_STOP.tolerance} FROM final
+)
+"""
+
+
 def kmeans_convergence_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fit of eight clusters round by round: how far the centroids moved, and the error."""
     return studies.history(spark, _fit(spark, sf_dir, "k8"))

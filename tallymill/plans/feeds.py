@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import ingest
+from tallymill.operators import casting
 from tallymill.plans import inputs
 from tallymill.sources import line_formats, schemas
 from tallymill.sources.scratch import run_folder
@@ -46,8 +47,9 @@ SALARY_RECORDS_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({inputs.PARSED_SALARI
 
 def cast_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The connection lines whose three traffic features are integers, with those as numbers."""
-    lines = load_table(spark, sf_dir, "connection_lines").select("line_id", "line")
-    return line_formats.TRAFFIC.records(lines)
+    features = schemas.TRAFFIC_FEATURES
+    texts = _records(spark, sf_dir, "connection_lines").select("line_id", *features, "label")
+    return casting.cast_columns(texts, dict.fromkeys(features, "int"), drop_invalid=True)
 
 
 TRAFFIC_RECORDS_SQL = inputs.PARSED_TRAFFIC_SQL

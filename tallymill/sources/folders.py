@@ -38,6 +38,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, path)
@@ -66,18 +72,16 @@ def write_small_file(spark: SparkSession, path: str, content: str) -> None:
 def output_folder(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
     """Yield the place to write an output that is to end up at `path`.
 
-    An existing output is refused, untouched, unless `replace` is set. Then the new one is written
-    next to it and swapped in when complete, so a failed job leaves the earlier output in place.
-    The earlier output is not destroyed: it stays next to the new one as `_<name>.replaced-<id>`.
+    The output is written next to `path` and moved there when complete, so a failed job changes
+    nothing. An existing output is refused unless `replace` is set. Even then it is not destroyed:
+    it stays next to the new one as `_<name>.replaced-<id>`.
     """
-    if not exists(spark, path):
-        yield path
-        return
-    if not replace:
+    if not replace and exists(spark, path):
         raise FileExistsError(f"{path} already exists")
     draft = _sibling(path, "writing")
     yield draft
-    _rename(spark, path, _sibling(path, "replaced"))
+    if replace and exists(spark, path):
+        _rename(spark, path, _sibling(path, "replaced"))
     _rename(spark, draft, path)
 
 

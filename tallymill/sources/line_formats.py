@@ -1,8 +1,8 @@
 """The line formats of the structured feeds: which lines are valid and what they hold."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ RATING_COLUMNS = {
 
 # Quantifiers are possessive, so that a very long bad line is rejected in linear time.
 _PADDING = r"[ \t]*+"
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = rf"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?"
+INTEGER = r"[+-]?[0-9]++"
+DECIMAL = rf"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE]{INTEGER})?"
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,10 @@ def _ok_if(valid: Column) -> Column:
     return F.when(valid, OK).otherwise(BAD_NUMBER)
 
 
-def _with_field_count(line: Column, expected: int, status: Column) -> Column:
-    """`status` for a line of exactly `expected` comma-separated fields."""
-    found = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+def _with_field_count(line: Column, expected: int, status: Column, separator: str = ",") -> Column:
+    """`status` for a line of exactly `expected` fields."""
+    in_separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    found = in_separators / len(separator.encode()) + 1
     return (
         F.when(found == expected, status)
         .when(found < expected, TOO_FEW_FIELDS)
@@ -72,7 +73,7 @@ def _field(line: Column, separator: str, position: int) -> Column:
 
 
 def _integer_status(line: Column) -> Column:
-    return _ok_if(line.rlike(rf"\A{_PADDING}{_INTEGER}{_PADDING}\z"))
+    return _ok_if(line.rlike(rf"\A{_PADDING}{INTEGER}{_PADDING}\z"))
 
 
 def _integer_fields(line: Column) -> dict[str, Column]:
@@ -80,17 +81,8 @@ def _integer_fields(line: Column) -> dict[str, Column]:
     return {"parity": parity(text), "number": plain_integer(text)}
 
 
-def _salary_status(line: Column) -> Column:
-    valid = line.rlike(r"\A[^ ]*+ [+-]?[0-9]{1,18}(?: |\z)")
-    return F.when(line.contains(" "), _ok_if(valid)).otherwise(TOO_FEW_FIELDS)
-
-
-def _salary_fields(line: Column) -> dict[str, Column]:
-    return {"department": _field(line, " ", 0), "salary": _field(line, " ", 1).try_cast("bigint")}
-
-
 def _point_status(line: Column) -> Column:
-    number = _PADDING + _DECIMAL + _PADDING
+    number = _PADDING + DECIMAL + _PADDING
     valid = line.rlike(rf"\A{number},{number}(?:,|\z)") & is_finite(*_point_fields(line).values())
     return F.when(line.contains(","), _ok_if(valid)).otherwise(TOO_FEW_FIELDS)
 
@@ -99,15 +91,6 @@ def _point_fields(line: Column) -> dict[str, Column]:
     return {axis: _field(line, ",", i).try_cast("double") for i, axis in enumerate("xy")}
 
 
-def _connection_status(line: Column) -> Column:
-    return _with_field_count(line, len(CONNECTION_FIELDS), F.lit(OK))
-
-
-def _connection_fields(line: Column) -> dict[str, Column]:
-    values = F.split(line, ",")
-    return {name: F.get(values, i) for i, name in enumerate(CONNECTION_FIELDS)}
-
-
 def _traffic_texts(line: Column) -> dict[str, Column]:
     positions = list(CONNECTION_FIELDS)
     return {name: _field(line, ",", positions.index(name)) for name in TRAFFIC_FEATURES}
@@ -116,7 +99,7 @@ def _traffic_texts(line: Column) -> dict[str, Column]:
 def _traffic_status(line: Column) -> Column:
     valid = F.lit(True)
     for text in _traffic_texts(line).values():
-        valid &= text.rlike(rf"\A{_INTEGER}\z") & text.try_cast("int").isNotNull()
+        valid &= text.rlike(rf"\A{INTEGER}\z") & text.try_cast("int").isNotNull()
     return _with_field_count(line, len(CONNECTION_FIELDS), _ok_if(valid))
 
 
@@ -125,45 +108,56 @@ def _traffic_fields(line: Column) -> dict[str, Column]:
     return {**features, "label": F.substring_index(line, ",", -1)}
 
 
-def rating_format(header: str = RATING_HEADER) -> LineFormat:
-    """CSV ratings whose columns stand in the order of `header`, which may recur anywhere."""
-    columns = [RATING_COLUMNS[name] for name in header.split(",")]
-    record = ",".join(pattern for _, _, pattern in columns)
+def _rating_status(line: Column) -> Column:
+    record = ",".join(pattern for _, _, pattern in RATING_COLUMNS.values())
+    return (
+        F.when(line.rlike(rf"\A{record}\z"), OK)
+        .when(line == RATING_HEADER, HEADER)
+        .otherwise(_with_field_count(line, len(RATING_COLUMNS), F.lit(BAD_NUMBER)))
+    )
+
+
+def _rating_fields(line: Column) -> dict[str, Column]:
+    columns = enumerate(RATING_COLUMNS.values())
+    return {name: _field(line, ",", i).try_cast(kind) for i, (name, kind, _) in columns}
+
+
+def key_value_format(key: str, value: str, separator: str = " ") -> LineFormat:
+    """Lines of a text and an integer, as the columns `key` and `value`; more fields are ignored."""
 
     def status(line: Column) -> Column:
-        return (
-            F.when(line.rlike(rf"\A{record}\z"), OK)
-            .when(line == header, HEADER)
-            .otherwise(_with_field_count(line, len(columns), F.lit(BAD_NUMBER)))
-        )
+        valid = _field(line, separator, 1).rlike(r"\A[+-]?[0-9]{1,18}\z")
+        return F.when(line.contains(separator), _ok_if(valid)).otherwise(TOO_FEW_FIELDS)
 
     def fields(line: Column) -> dict[str, Column]:
-        return {
-            name: _field(line, ",", i).try_cast(kind) for i, (name, kind, _) in enumerate(columns)
-        }
+        number = _field(line, separator, 1).try_cast("bigint")
+        return {key: _field(line, separator, 0), value: number}
+
+    return LineFormat(value, status, fields)
 
-    return LineFormat("rating", status, fields)
 
+def named_fields_format(name: str, columns: Sequence[str], separator: str = ",") -> LineFormat:
+    """Lines of exactly one unquoted field for each of the `columns`, as unchecked text."""
+
+    def status(line: Column) -> Column:
+        return _with_field_count(line, len(columns), F.lit(OK), separator)
+
+    def fields(line: Column) -> dict[str, Column]:
+        values = F.split(line, re.escape(separator))
+        return {column: F.get(values, i) for i, column in enumerate(columns)}
 
-def detect_rating_format(lines: DataFrame) -> LineFormat:
-    """The rating format that these lines' header announces; the usual order is tried first."""
-    reordered = [",".join(names) for names in permutations(RATING_COLUMNS)]
-    for candidates in ([RATING_HEADER], reordered):
-        header = lines.select("line").where(F.col("line").isin(candidates)).first()
-        if header is not None:
-            return rating_format(header.line)
-    return RATINGS
+    return LineFormat(name, status, fields)
 
 
 # One integer of any length, as `parity` and plain decimal text `number`.
 INTEGERS = LineFormat("integer", _integer_status, _integer_fields)
 # 'department salary' with a single space between; further fields are ignored.
-SALARIES = LineFormat("salary", _salary_status, _salary_fields)
+SALARIES = key_value_format("department", "salary")
 # 'x,y' with two finite decimal numbers; further fields are ignored.
 POINTS = LineFormat("point", _point_status, _point_fields)
-# 'movie,rating,user' with a rating of 1 to 5 stars.
-RATINGS = rating_format()
+# 'movie,rating,user' with a rating of 1 to 5 stars; the header may recur anywhere.
+RATINGS = LineFormat("rating", _rating_status, _rating_fields)
 # All 42 fields of a connection as unchecked text.
-CONNECTIONS = LineFormat("connection", _connection_status, _connection_fields)
+CONNECTIONS = named_fields_format("connection", list(CONNECTION_FIELDS))
 # A connection whose three traffic features are 32-bit integers, as those and the label.
 TRAFFIC = LineFormat("connection", _traffic_status, _traffic_fields)

@@ -10,19 +10,22 @@ class MalformedLineError(ValueError):
     """A job in strict mode met a line that it cannot parse."""
 
 
-def screen_lines(lines: DataFrame, line_format: LineFormat, quarantine: str | None) -> None:
-    """Write the malformed lines to the table at `quarantine`, in place of an earlier run's.
+def set_aside(rejects: DataFrame, line_format: LineFormat, quarantine: str | None) -> None:
+    """Write malformed lines to the table at `quarantine`, in place of an earlier run's.
 
-    They are kept verbatim, with their status and all that `lines` says about their origin.
     Without a quarantine this is strict mode: a malformed line raises `MalformedLineError`.
     """
-    rejects = line_format.rejects(lines)
     if quarantine is not None:
         write_table(rejects, quarantine, replace=True)
     elif (malformed := rejects.first()) is not None:
         raise MalformedLineError(f"malformed {line_format.name} line: {malformed.asDict()}")
 
 
+def screen_lines(lines: DataFrame, line_format: LineFormat, quarantine: str | None) -> None:
+    """`set_aside` the malformed lines, with their status and all that is known of their origin."""
+    set_aside(line_format.rejects(lines), line_format, quarantine)
+
+
 def parse_lines(lines: DataFrame, line_format: LineFormat, quarantine: str | None) -> DataFrame:
     """The records of a feed, once `screen_lines` has dealt with its malformed lines."""
     screen_lines(lines, line_format, quarantine)

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.folders import OwnPaths
-from tallymill.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,7 +45,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, as Parquet: far smaller when `df` has as many rows as the input."""
-    return write_table(df, temporary_path(df.sparkSession, "rows"))
+    return _written(df, temporary_path(df.sparkSession, "rows"))
 
 
 @contextmanager
@@ -54,7 +53,7 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     """`stage` for the length of a block, so that a stream does not pile up a copy per batch."""
     paths = _own_paths(df.sparkSession)
     try:
-        yield write_table(df, paths.new("temporary"))
+        yield _written(df, paths.new("temporary"))
     finally:
         paths.remove_all_but()
 
@@ -72,5 +71,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Nobody else knows the path, so the table is written in place."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _own_paths(spark: SparkSession) -> OwnPaths:
     return OwnPaths(spark, f"{shared_folder(spark)}/tallymill")

@@ -25,6 +25,11 @@ def file_id(file: Column | str) -> Column:
     return F.regexp_extract(last_two_names, r"(?:\Afile=|/)(-?[0-9]+)(?:\.|\z)", 1).try_cast("long")
 
 
+def whole_file(file: Column | str) -> Column:
+    """A file's path, or for a piece that `restore_files` wrote, a path that all its pieces share."""
+    return F.regexp_replace(file, r"(/file=-?[0-9]+)\.-?[0-9]+/[^/]*\z", "$1")
+
+
 def write_lines(lines: DataFrame, path: str, compression: str = "none") -> None:
     """Write the column `line` to a new folder of text files, one per task and without a shuffle."""
     # The lower 33 bits of this id count the rows of a task.

@@ -27,7 +27,15 @@ SESSIONS = [
         ["cluster-points {points} {out} --k 1", "cluster-points {points} {out} --resume"],
         "|2.0|2.0|",
     ),
+    (
+        [
+            "cluster-points {points} {out} --k 1 --box 5 9 --rounds 1 --centroid-file {other}",
+            "cluster-points {points} {out} --start {other} --tolerance 0.5",
+        ],
+        "|2.0|2.0|2  |1     |true",
+    ),
     (["rating-leaders {ratings}"], "|movie|1   |7  |5.0"),
+    (["rating-leaders {ratings} --exports", "model-exports {ratings}"], "|user |10 |1        |5.0"),
     (["ingest-ratings {ratings} {out}"], "|7       |5     |10     |"),
     (["profile-connections {logs}"], "|flood.  |9  |1"),
     (["train-classifier {logs} --model {other}", "stream-scores {logs} {other} {out}"], "|true "),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import metrics, sketches
-from tallymill.operators.sampling import pick_rows, sample_rows, train_test_split, with_row_ids
+from tallymill.operators.sampling import pick_rows, sample_rows, train_test_split
 from tallymill.plans import classifiers, connections, ratings, text
 from tallymill.plans.inputs import LABELLED_CONNECTIONS_SQL, USABLE_RATINGS_SQL, WORDS_SQL
 from tallymill.sources.tables import small_table
@@ -39,11 +39,6 @@ def test_a_split_is_complete_and_depends_on_the_seed_alone(spark):
     assert len(in_both) / len(train) == pytest.approx(0.75, abs=0.04)
 
 
-def test_equal_rows_without_a_key_are_split_apart(spark):
-    alike = with_row_ids(spark.range(1000).select(F.lit("same")), "id")
-    assert train_test_split(alike, "id", 0.7, seed=42)[0].count() == pytest.approx(700, abs=50)
-
-
 def test_sample_sizes(spark):
     ids = spark.range(10_000)
     assert sample_rows(ids, "id", 1000, seed=1).count() == pytest.approx(1000, abs=100)

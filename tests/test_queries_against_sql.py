@@ -27,6 +27,7 @@ STATED = {
     classifiers.binary_label: classifiers.TARGETS_SQL,
     classifiers.assemble_features: classifiers.STORED_FEATURES_SQL,
     clustering.kmeans_k5_job: clustering.FIVE_FEED_CLUSTERS_SQL,
+    clustering.kmeans_warm_start_job: clustering.COLD_AND_WARM_RUN_SQL,
     clustering.kmeans_k8_job: clustering.EIGHT_FEED_CLUSTERS_SQL,
     clustering.kmeans_assign_points: clustering.NEAREST_GRID_POINT_SQL,
     clustering.kmeans_single_round: clustering.SINGLE_ROUND_SQL,

@@ -8,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tallymill import limits
 from tallymill.jobs.text import scan_folder
+from tallymill.operators.casting import cast_columns
 from tallymill.plans import files
-from tallymill.sources import scratch, sequence_files, text_files
+from tallymill.sources import line_formats, scratch, sequence_files, text_files
 from tallymill.sources.deliveries import cut_by_time
 from tallymill.sources.folders import OwnPaths, output_folder
 from tallymill.sources.line_formats import CONNECTIONS, INTEGERS, POINTS, RATINGS, SALARIES, TRAFFIC
@@ -35,6 +36,9 @@ FORMAT_CASES = [
     (SALARIES, " -5", ("", -5)),
     (SALARIES, "QA  5", "bad_number"),
     (SALARIES, "QA\t5", "too_few_fields"),
+    (line_formats.key_value_format("k", "v", "||"), "a b|c||-7||x", ("a b|c", -7)),
+    (line_formats.named_fields_format("pair", ["a", "b"], ".*"), "x,y.*", ("x,y", "")),
+    (line_formats.named_fields_format("pair", ["a", "b"], "\t"), "x\ty\t", "too_many_fields"),
     (POINTS, " 5. ,.5e1,3", (5.0, 5.0)),
     (POINTS, "1e999,0", "bad_number"),
     (POINTS, "1" * 200_000 + "x,0", "bad_number"),
@@ -131,6 +135,23 @@ def test_a_replaced_output_is_kept_and_a_failed_replacement_changes_nothing(spar
     assert [folder_lines(kept) for kept in tmp_path.glob("_out.replaced-*")] == [["first"]]
 
 
+def test_a_first_output_that_failed_does_not_block_the_next_run(spark, tmp_path):
+    with pytest.raises(InterruptedError), output_folder(spark, str(tmp_path / "out")) as draft:
+        write_files(Path(draft), {"part-0": "half"})
+        raise InterruptedError
+    with output_folder(spark, str(tmp_path / "out")) as draft:
+        write_files(Path(draft), {"part-1": "whole"})
+    assert folder_lines(tmp_path / "out") == ["whole"]
+
+
+def test_any_columns_are_cast_and_invalid_values_fail_or_cost_their_row(spark):
+    content = [("1", "2.5"), (None, "1e3"), (" 1", "0"), ("1", "x")]
+    texts, types = small_table(spark, content, "a string, b string"), {"a": "int", "b": "double"}
+    assert rows(cast_columns(texts, types, drop_invalid=True)) == [(None, 1000.0), (1, 2.5)]
+    with pytest.raises(SparkRuntimeException, match="a is no int:  1"):
+        cast_columns(texts, types).collect()
+
+
 def test_only_paths_handed_out_in_this_run_are_removed(spark, tmp_path):
     write_files(tmp_path, {"state-of-somebody-else": ""})
     own = OwnPaths(spark, str(tmp_path))
