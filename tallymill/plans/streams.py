@@ -72,7 +72,7 @@ FROM ({STANDING_RATINGS_SQL}) GROUP BY movie_id
 
 
 def stream_recommender_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every user's 12 movies, from a model fitted on one delivery and refreshed by the rest."""
+    """Every user's 12 movies, from a model that is refreshed by one delivery after another."""
     folder = run_folder(spark, "recommender_stream")
     return _replay_in_order(
         spark, sf_dir, "ratings", "rated_at", lambda s: ratings.keep_recommendations(s, folder)

@@ -15,14 +15,31 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources.folders import OwnPaths, any_matches, list_names, write_small_file
+from tallymill.operators.skew import fits_broadcast
+from tallymill.sources.folders import (
+    OwnPaths,
+    any_matches,
+    folder_bytes,
+    list_names,
+    write_small_file,
+)
 from tallymill.sources.tables import small_table
 
 COMMIT_NO = "commit_no"
+# The kinds of commit. 'fold<n>' stands for the n live commits before it, a snapshot for all.
 CHANGES = "changes"
+FOLD = "fold"
 SNAPSHOT = "snapshot"
+# Up to this many wanted keys are spelled out, so that Parquet can skip what lies between them.
+_PUSHED_KEYS = 256
+_KEY_BYTES = 128
 
-Combine = Callable[[DataFrame], DataFrame]
+
+class Combine(NamedTuple):
+    """How rows of several commits become the current ones; only rows with equal `keys` interact."""
+
+    keys: tuple[str, ...]
+    apply: Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
@@ -35,8 +52,9 @@ class MergeTable:
     """A handle on a table, which sees what was committed when it was opened and its own commits.
 
     A merge writes only the changed rows, so its cost follows the delivery and not the table.
-    Reading applies `combine` to the last snapshot and the changes since then, which carry their
-    order in the column `commit_no`. After `max_changes` merges a new snapshot is written.
+    Reading applies `combine` to the live commits, which carry their order in the column
+    `commit_no`. Once more than `max_changes` commits of like size have piled up they are folded
+    into one, so a row is rewritten only as often as the table grows severalfold.
     A table has one writer at a time; a handle that another has overtaken refuses to commit.
     """
 
@@ -67,23 +85,42 @@ class MergeTable:
         return any(commit.delivery == delivery for commit in self._log)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those with the given `keys`, picked out before combining."""
-        parts = [
-            self._spark.read.schema(self._schema).parquet(folder) for folder in self._live_folders()
-        ] or [small_table(self._spark, [], self._schema)]
-        numbered = (part.withColumn(COMMIT_NO, F.lit(i)) for i, part in enumerate(parts))
-        rows = reduce(DataFrame.unionByName, numbered)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return (self._combine(rows) if len(parts) > 1 else rows).select(parts[0].columns)
+        """The current rows, or only those with the given `keys`, picked out before combining.
+
+        While the later commits are small, the rows of the oldest that they leave alone are not
+        shuffled at all.
+        """
+        folders = self._live_folders()
+        if not folders:
+            return small_table(self._spark, [], self._schema)
+        rows = self._rows(folders) if keys is None else _with_keys(self._rows(folders), keys)
+        if len(folders) == 1:
+            return rows.drop(COMMIT_NO)
+        oldest, later = rows.where(F.col(COMMIT_NO) == 0), rows.where(F.col(COMMIT_NO) > 0)
+        if keys is not None or not fits_broadcast(later, _KEY_BYTES):
+            return self._combined(rows)
+        key = F.struct(*self._combine.keys)
+        changed, is_changed = F.broadcast(later.select(key.alias("_key"))), key == F.col("_key")
+        touched = oldest.join(changed, is_changed, "left_semi").union(later)
+        untouched = oldest.join(changed, is_changed, "left_anti").drop(COMMIT_NO)
+        return untouched.union(self._combined(touched))
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that are no longer live, and may be removed while no job uses the table.
+
+        A handle removes only those that it wrote itself, so they pile up over separate runs.
+        """
+        names = list_names(self._spark, f"{self._path}/data")
+        return sorted({f"{self._path}/data/{name}" for name in names} - {*self._live_folders()})
 
     def merge(self, changes: DataFrame, delivery: str) -> None:
         """Merge `changes` (one row per key), unless that delivery has been merged before."""
         if self.has(delivery):
             return
         self._commit(changes, CHANGES, delivery)
-        if len(self._live_folders()) > self._max_changes:
-            self._commit(self.read(), SNAPSHOT, "")
+        if piled_up := self._due_for_folding():
+            folded = self._combined(self._rows(piled_up)).repartitionByRange(*self._combine.keys)
+            self._commit(folded, f"{FOLD}{len(piled_up)}", "")
 
     def replace(self, rows: DataFrame, delivery: str) -> None:
         """Make `rows` the whole table, unless that delivery has been merged before."""
@@ -91,22 +128,47 @@ class MergeTable:
             self._commit(rows, SNAPSHOT, delivery)
 
     def _live_folders(self) -> list[str]:
-        snapshots = [i for i, commit in enumerate(self._log) if commit.kind == SNAPSHOT]
-        live = self._log[max(snapshots, default=0) :]
-        return [f"{self._path}/data/{commit.name}" for commit in live]
+        live: list[str] = []
+        for commit in self._log:
+            if commit.kind == SNAPSHOT:
+                live.clear()
+            elif commit.kind != CHANGES:
+                del live[-int(commit.kind.removeprefix(FOLD)) :]
+            live.append(f"{self._path}/data/{commit.name}")
+        return live
+
+    def _due_for_folding(self) -> list[str]:
+        """The newest commits back to one over twice their size together, if they are too many."""
+        older = self._live_folders()
+        if len(older) <= self._max_changes:
+            return []
+        pile = [older.pop()]
+        pile_bytes = folder_bytes(self._spark, pile[0])
+        while older and (size := folder_bytes(self._spark, older[-1])) <= 2 * pile_bytes:
+            pile.insert(0, older.pop())
+            pile_bytes += size
+        return pile if len(pile) > self._max_changes else []
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        parts = (self._spark.read.schema(self._schema).parquet(folder) for folder in folders)
+        numbered = (part.withColumn(COMMIT_NO, F.lit(i)) for i, part in enumerate(parts))
+        return reduce(DataFrame.union, numbered)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine.apply(rows).select(rows.drop(COMMIT_NO).columns)
 
     def _commit(self, rows: DataFrame, kind: str, delivery: str) -> None:
         superseded = self._live_folders()
         number = f"{len(self._log):010d}"
         folder = self._written.new(number)
-        rows.write.parquet(folder)
+        rows.sortWithinPartitions(*self._combine.keys).write.parquet(folder)
         if any_matches(self._spark, f"{self._path}/log/{number}-*"):
             raise RuntimeError(f"another writer has changed {self._path}; open it again")
         name = folder.rpartition("/")[2]
         entry = f"{name}.{kind}.{quote(delivery, safe='')}"
         write_small_file(self._spark, f"{self._path}/log/{entry}", "")
         self._log.append(_Commit(name, kind, delivery))
-        if kind == SNAPSHOT:
+        if kind != CHANGES:
             # Readers may still be busy with the state just before this one.
             self._written.remove_all_but(folder, *superseded)
 
@@ -119,7 +181,7 @@ def newest_row(*keys: str) -> Combine:
         newest = F.max_by(F.struct(*values), COMMIT_NO).alias("newest")
         return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
-    return combine
+    return Combine(keys, combine)
 
 
 def summed_rows(*keys: str) -> Combine:
@@ -129,4 +191,14 @@ def summed_rows(*keys: str) -> Combine:
         counters = [name for name in rows.columns if name not in (*keys, COMMIT_NO)]
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
 
-    return combine
+    return Combine(keys, combine)
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with these keys. Files are sorted by key, so a few keys read only a few pages."""
+    if len(few := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
+        for name in keys.columns:
+            rows = rows.where(F.col(name).isin({key[name] for key in few}))
+    elif not fits_broadcast(keys, _KEY_BYTES):
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)

@@ -11,10 +11,13 @@ from tallymill.operators.ranking import top_k_per_group
 from tallymill.sources import schemas
 from tallymill.sources.folders import exists
 from tallymill.sources.line_formats import TRAFFIC
-from tallymill.sources.merge_table import MergeTable, newest_row
+from tallymill.sources.merge_table import Combine, MergeTable, newest_row
 from tallymill.sources.tables import read_or_empty
 from tallymill.streaming.runner import append_to, each_batch, run, upsert_into
 
+# What Spark names the folder of the null value of a partition column.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def stored_connections(spark: SparkSession, folder: str) -> DataFrame:
     """The table that `store_connections` fills."""
@@ -28,29 +31,31 @@ def store_connections(
     """Store each connection once, in a table laid out by `log_date`, and mark its `timing`.
 
     A copy can come at any time, so no state store could ever forget an id. The table itself is
-    the memory instead: a copy has the log date of its original, so a batch looks up ids only under
-    the dates that it holds. The same lookup makes a repeated batch add just what is still missing.
+    the memory instead: a copy has the log date of its original, so a batch opens only the folders
+    of the dates that it holds. The same lookup makes a repeated batch add just what is missing.
     """
     delay = F.unix_micros("arrived_at") - F.unix_micros("logged_at")
     timing = (
         F.when(delay.isNull(), "no_time").when(delay > MICROS_PER_HOUR, "late").otherwise("on_time")
     )
-    date = F.coalesce(F.col("log_date").cast("string"), F.lit(""))
+    path = f"{folder}/connections"
+    date = F.coalesce(F.col("log_date").cast("string"), F.lit(_NULL_PARTITION))
 
     def add_unseen(batch: DataFrame, _: str) -> None:
-        dated = batch.withColumn("log_date", utc_date("logged_at"))
+        spark, dated = batch.sparkSession, batch.withColumn("log_date", utc_date("logged_at"))
         unseen = top_k_per_group(dated, 1, ["conn_id"], ["arrived_at"]).drop("rank")
-        if exists(batch.sparkSession, f"{folder}/connections"):
-            dates = [row[0] for row in dated.select(date).distinct().collect()]
-            stored = stored_connections(batch.sparkSession, folder).where(date.isin(dates))
+        days = (f"{path}/log_date={day}" for (day,) in dated.select(date).distinct().collect())
+        if begun := [day for day in days if exists(spark, day)]:
+            stored = spark.read.schema("conn_id bigint").parquet(*begun)
             unseen = unseen.join(stored, "conn_id", "left_anti")
         # With this committer a finished task's files are visible at once. With the default one,
         # a crash could hide them from the lookup above and the next batch would still publish them.
         (
             unseen.withColumn("timing", timing)
+            .repartitionByRange("log_date", F.xxhash64("conn_id"))
             .write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
             .partitionBy("log_date")
-            .parquet(f"{folder}/connections", mode="append")
+            .parquet(path, mode="append")
         )
 
     run({"connections": each_batch(connections, add_unseen)}, folder, interval)
@@ -82,7 +87,8 @@ def keep_hourly_profile(
 def burst_table(spark: SparkSession, folder: str) -> MergeTable:
     """The table that `keep_attack_bursts` publishes."""
     schema = "sensor_id bigint, first_at timestamp, last_at timestamp, n bigint"
-    return MergeTable(spark, f"{folder}/attack_bursts", schema, join_bursts)
+    combine = Combine(("sensor_id",), join_bursts)
+    return MergeTable(spark, f"{folder}/attack_bursts", schema, combine)
 
 
 def keep_attack_bursts(

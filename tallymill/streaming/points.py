@@ -11,9 +11,8 @@ from tallymill.functions.dates import utc_date
 from tallymill.operators.clustering.lloyd import Centroids
 from tallymill.operators.clustering.plane import assign, totals_by_centre, usable_points
 from tallymill.sources.merge_table import MergeTable, newest_row
-from tallymill.sources.scratch import cached
 from tallymill.sources.tables import small_table
-from tallymill.streaming.runner import each_batch, run, upsert_into
+from tallymill.streaming.runner import each_batch, keep_batch, kept_batches, run, upsert_into
 
 _DAILY_CENTROIDS = (
     "arrival_date date, cluster_id bigint, x double, y double, n_day bigint, n_total bigint, "
@@ -62,13 +61,25 @@ def follow_points(
     """Let centroids follow a stream day by day, each the mean of all points it was ever given.
 
     A day's points go to the centroids as they stood before that day. A day may span batches and a
-    batch may span days, but a batch that goes back to a day before the latest fails the stream.
+    batch may span days. Days that come in order are never read again. But the points are kept, so
+    that a batch with points of an earlier day takes the centroids back to that day, and the result
+    does not depend on how batches are cut.
     """
-    table = daily_centroid_table(points.sparkSession, folder)
+    spark = points.sparkSession
+    table = daily_centroid_table(spark, folder)
+    date, k = F.col("arrival_date"), len(centroids.ids)
 
     def advance(batch: DataFrame, delivery: str) -> None:
-        if not table.has(delivery):
-            table.merge(_advance_by_days(batch, centroids, table.read()), delivery)
+        if table.has(delivery):
+            return
+        # Sorted, the files' min/max statistics let each day's pass skip the other days.
+        due = keep_batch(batch.sortWithinPartitions(date), f"{folder}/points", delivery)
+        saved, first = table.read(), due.agg(F.min(date)).first()[0]
+        before, latest = _last_two_days(saved, k)
+        if first is not None and first < latest.date:
+            due = kept_batches(spark, f"{folder}/points").where(date >= first)
+            before, latest = _last_two_days(saved.where(date < first), k)
+        table.merge(_advance_by_days(due, centroids, before, latest), delivery)
 
     dated = usable_points(points).select(utc_date("arrived_at").alias("arrival_date"), "x", "y")
     run({"daily_centroids": each_batch(dated, advance)}, folder, interval)
@@ -83,25 +94,20 @@ class _Day(NamedTuple):
     sums: np.ndarray
 
 
-def _advance_by_days(batch: DataFrame, start: Centroids, saved: DataFrame) -> DataFrame:
-    """The new or revised rows for the days in a batch."""
-    before, latest = _last_two_days(saved, len(start.ids))
+def _advance_by_days(points: DataFrame, start: Centroids, before: _Day, latest: _Day) -> DataFrame:
+    """The new or revised rows for the days of some points, none earlier than the `latest`."""
     rows = []
-    # Sorted, the cache's min/max statistics let each day's pass skip the other days.
-    with cached(batch.sortWithinPartitions("arrival_date")) as points:
-        for (date,) in sorted(points.select("arrival_date").distinct().collect()):
-            if date < latest.date:
-                raise ValueError(f"points of {date} arrived after points of {latest.date}")
-            if date > latest.date:
-                before = latest
-            of_the_day = points.where(F.col("arrival_date") == date)
-            added = totals_by_centre(of_the_day, [start.means(before.sizes, before.sums)])[0]
-            latest = _Day(date, latest.sizes + added.sizes, latest.sums + added.sums)
-            centres = start.means(latest.sizes, latest.sums)
-            for i, cluster_id in enumerate(start.ids):
-                n_day, n_total = int(latest.sizes[i] - before.sizes[i]), int(latest.sizes[i])
-                rows.append((date, cluster_id, *centres[i], n_day, n_total, *latest.sums[i]))
-    return small_table(batch.sparkSession, rows, _DAILY_CENTROIDS)
+    for (date,) in sorted(points.select("arrival_date").distinct().collect()):
+        if date > latest.date:
+            before = latest
+        of_the_day = points.where(F.col("arrival_date") == date)
+        added = totals_by_centre(of_the_day, [start.means(before.sizes, before.sums)])[0]
+        latest = _Day(date, latest.sizes + added.sizes, latest.sums + added.sums)
+        centres = start.means(latest.sizes, latest.sums)
+        for i, cluster_id in enumerate(start.ids):
+            n_day, n_total = int(latest.sizes[i] - before.sizes[i]), int(latest.sizes[i])
+            rows.append((date, cluster_id, *centres[i], n_day, n_total, *latest.sums[i]))
+    return small_table(points.sparkSession, rows, _DAILY_CENTROIDS)
 
 
 def _last_two_days(saved: DataFrame, k: int) -> list[_Day]:

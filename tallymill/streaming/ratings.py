@@ -1,17 +1,22 @@
 """Mean ratings and recommendations that keep up with a stream of ratings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.ratings import latest_per_pair, usable_ratings
+from tallymill.operators.ratings import both_sides, latest_per_pair, usable_ratings
 from tallymill.operators.recommendation.als import fit_factors
 from tallymill.operators.recommendation.least_squares import absorbed
 from tallymill.operators.recommendation.lists import recommend
+from tallymill.operators.recommendation.matching import Vectors
 from tallymill.operators.recommendation.model import FACTORS, STANDARD, AlsSettings, FactorModel
-from tallymill.operators.skew import fits_broadcast
-from tallymill.sources.merge_table import MergeTable, newest_row, summed_rows
+from tallymill.sources.merge_table import Combine, MergeTable, newest_row, summed_rows
 from tallymill.sources.scratch import staged
-from tallymill.streaming.runner import each_batch, run
+from tallymill.streaming.runner import each_batch, keep_batch, kept_batches, run
+
+# The iterations of a sweep that starts from the saved factors.
+SWEEP_ITERATIONS = 5
 
 _RECENCY = ("rated_at", "rating_id")
 
@@ -22,25 +27,26 @@ def movie_means(spark: SparkSession, folder: str) -> DataFrame:
     return totals.selectExpr("movie_id", "n_users", "stars / n_users AS avg_rating")
 
 
+def standing_rating_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The latest rating of each user and movie that `keep_movie_means` has seen."""
+    schema = "user_id bigint, movie_id bigint, rated_at timestamp, rating_id bigint, rating int"
+    combine = Combine(("user_id", "movie_id"), lambda rows: latest_per_pair(rows, _RECENCY))
+    return MergeTable(spark, f"{folder}/standing_ratings", schema, combine)
+
+
 def keep_movie_means(ratings: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep each movie's mean over the latest rating of each of its users.
 
     The standing ratings are as many as the pairs ever rated, so they are a stored table rather
-    than streaming state. A batch adds to each movie's totals the difference that it makes.
+    than streaming state. A batch looks up its own pairs there, and adds to each movie's totals the
+    difference that it makes.
     """
     spark = ratings.sparkSession
-    totals = _movie_total_table(spark, folder)
-    standing = MergeTable(
-        spark,
-        f"{folder}/standing_ratings",
-        "user_id bigint, movie_id bigint, rated_at timestamp, rating_id bigint, rating int",
-        lambda rows: latest_per_pair(rows, _RECENCY),
-    )
+    totals, standing = _movie_total_table(spark, folder), standing_rating_table(spark, folder)
 
     def apply(batch: DataFrame, delivery: str) -> None:
         with staged(latest_per_pair(batch, _RECENCY)) as offered:
-            pairs = offered.select("user_id", "movie_id")
-            earlier = standing.read(F.broadcast(pairs) if fits_broadcast(pairs) else pairs)
+            earlier = standing.read(offered.select("user_id", "movie_id"))
             # The totals go first: their change can only be told from the earlier standing ratings.
             totals.merge(_change_in_totals(offered, earlier), delivery)
             standing.merge(offered, delivery)
@@ -66,24 +72,49 @@ def keep_recommendations(
 ) -> DataFrame:
     """Keep a factor model and every user's top movies fresh, without refitting per batch.
 
-    Only the first batch gets a full fit. Every user and movie keeps the sums that its factor is
-    solved from. A later batch adds its own ratings to those sums and solves again, so earlier
-    ratings are never read again. The lists are exact for the saved factors.
+    Every user and movie keeps the sums that its factor is solved from. A batch adds its ratings to
+    the sums of the ids that it touches, solves only those, and renews the lists of its users.
+
+    Older sums rest on older factors. So whenever the number of ratings reaches the next power of
+    two, a sweep over all of them goes on from the saved factors, and renews all sums and lists.
+    Together the sweeps cost no more than twice the last, however many batches there are.
     """
     spark = ratings.sparkSession
     factors, lists = factor_table(spark, folder), recommendation_table(spark, folder)
 
-    def refresh(batch: DataFrame, delivery: str) -> None:
-        if batch.isEmpty():
-            return
+    def movies() -> FactorModel:
+        return FactorModel(factors.read().where(F.col("kind") == "movie"), settings.dimensions)
+
+    def sweep(delivery: str) -> None:
         if not factors.has(delivery):
-            saved = FactorModel(factors.read(), settings.dimensions)
-            guide = saved if factors.deliveries else fit_factors(batch, settings)
-            with absorbed(batch, guide, saved.factors, settings) as refreshed:
-                factors.replace(refreshed, delivery)
+            stored, saved = kept_batches(spark, f"{folder}/ratings"), movies()
+            iterations = SWEEP_ITERATIONS if factors.deliveries else settings.iterations
+            fitted = fit_factors(stored, replace(settings, iterations=iterations), start=saved)
+            with absorbed(stored, fitted, saved.factors.limit(0), settings) as everybody:
+                factors.replace(everybody, delivery)
         lists.replace(recommend(FactorModel(factors.read(), settings.dimensions)), delivery)
 
-    run({"recommendations": each_batch(usable_ratings(ratings), refresh)}, folder, interval)
+    def absorb(batch: DataFrame, n_batch: int, delivery: str) -> None:
+        ids = both_sides(batch).select("kind", "id").distinct()
+        if not factors.has(delivery):
+            with absorbed(batch, movies(), factors.read(ids), settings) as touched:
+                factors.merge(touched, delivery)
+        raters = Vectors(factors.read(ids.where(F.col("kind") == "user")), n_batch)
+        lists.merge(recommend(movies(), users=raters), delivery)
+
+    def refresh(arrived: DataFrame, delivery: str) -> None:
+        batch = keep_batch(arrived, f"{folder}/ratings", delivery)
+        if lists.has(delivery) or not (n_batch := batch.count()):
+            return
+        n_saved = movies().factors.agg(F.zeroifnull(F.sum("n_ratings"))).first()[0]
+        n_before = n_saved - n_batch if factors.has(delivery) else n_saved
+        if (n_before + n_batch).bit_length() > n_before.bit_length():
+            sweep(delivery)
+        else:
+            absorb(batch, n_batch, delivery)
+
+    needed = usable_ratings(ratings).select("user_id", "movie_id", "rating")
+    run({"recommendations": each_batch(needed, refresh)}, folder, interval)
     return lists.read()
 
 

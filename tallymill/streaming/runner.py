@@ -6,11 +6,14 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tallymill.sources.folders import is_file
+from tallymill.sources.folders import exists, is_file
 from tallymill.sources.merge_table import MergeTable
+from tallymill.sources.tables import write_table
 
 # A backlog is worked off in batches of at most this many bytes of input for each core.
 BATCH_BYTES_PER_CORE = 1024**3
+# By default Spark passes over files dated a week before the newest, such as a copied-in backfill.
+MAX_FILE_AGE = "36500d"
 
 
 def table_stream(
@@ -42,6 +45,19 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> D
     return stream.writeStream.outputMode("update").foreachBatch(write)
 
 
+def keep_batch(batch: DataFrame, path: str, delivery: str) -> DataFrame:
+    """Store a batch of `each_batch` under `path`, once however often it is repeated."""
+    spark, folder = batch.sparkSession, f"{path}/{delivery}"
+    if exists(spark, folder):
+        return spark.read.schema(batch.schema).parquet(folder)
+    return write_table(batch, folder)
+
+
+def kept_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that `keep_batch` has stored under `path`."""
+    return spark.read.parquet(f"{path}/batch-*")
+
+
 def upsert_into(aggregate: DataFrame, table: MergeTable) -> DataStreamWriter:
     """A sink that publishes the changed groups of a streaming aggregation after each batch."""
 
@@ -77,10 +93,11 @@ def run(sinks: Mapping[str, DataStreamWriter], folder: str, interval: str | None
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    return reader.option("maxBytesPerTrigger", limit)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

@@ -167,6 +167,17 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scanned_rows(df: DataFrame) -> int:
+    """How many rows the file scans of a query deliver."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = df.select("*")
+        query.collect()
+        leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(i) for i in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first. Timestamps are in UTC."""
     table = df.select(*columns).toArrow() if columns else df.toArrow()

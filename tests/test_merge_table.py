@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tallymill.sources import merge_table
 from tallymill.sources.merge_table import MergeTable, newest_row, summed_rows
 from tallymill.sources.tables import small_table
-from tests.support import rows, stopped_at
+from tests.support import physical_plan, rows, stopped_at
 
 SCHEMA = "key string, n bigint"
 
@@ -82,3 +82,22 @@ def test_replacing_drops_the_earlier_rows(open_table, changes):
     open_table().merge(changes(("a", 1)), "first")
     open_table().replace(changes(("b", 2)), "second")
     assert rows(open_table().read()) == [("b", 2)]
+
+
+def test_small_changes_never_rewrite_or_shuffle_a_large_table(spark, open_table, changes, tmp_path):
+    table = open_table(max_changes=2)
+    table.merge(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"), "history")
+    history = set(table.read().inputFiles())
+    for number in range(6):
+        table.merge(changes(("7", 1), (None, 1)), f"day-{number}")
+    current = open_table().read()
+    assert history < set(current.inputFiles())
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(current)
+    assert rows(current.where("key IS NULL OR key != n")) == [(None, 6), ("7", 13)]
+    assert current.count() == 50_001
+
+
+def test_folders_that_separate_runs_leave_behind_are_listed(open_table, changes, tmp_path):
+    for number in range(4):
+        open_table(max_changes=2).merge(changes(("a", 1)), f"day-{number}")
+    assert open_table().unused_folders() == sorted(map(str, (tmp_path / "data").iterdir()))[:3]

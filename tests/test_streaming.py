@@ -1,16 +1,17 @@
 """Streams end with the same result whatever the batches, their order and the stops in between."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import bucket
 from tallymill.operators.classification.svm import LinearModel
+from tallymill.operators.ratings import both_sides
 from tallymill.operators.recommendation import als, tuning
 from tallymill.operators.recommendation.lists import recommend
 from tallymill.operators.recommendation.model import FactorModel
@@ -21,8 +22,8 @@ from tallymill.sources.deliveries import cut_by_time
 from tallymill.sources.line_formats import SALARIES
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import load_table, small_table
-from tallymill.streaming import connections, points, ratings, totals
-from tallymill.streaming.runner import table_stream
+from tallymill.streaming import connections, points, ratings, runner, totals
+from tallymill.streaming.runner import table_stream, text_stream
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -30,8 +31,10 @@ from tests.support import (
     connection_line,
     line_table,
     rows,
+    scanned_rows,
     stopped_at,
     utc,
+    write_files,
 )
 
 
@@ -98,6 +101,46 @@ def test_shuffled_batches_and_a_repeated_one_change_nothing(spark, tables, feed,
         assert rows(quarantine, "line_id") == rows(SALARIES.rejects(dealt), "line_id")
 
 
+def test_a_file_dated_a_month_back_still_counts(spark, feed, tmp_path):
+    stream = feed("prose_lines", totals.keep_word_counts)
+
+    def deliver(name, age_days):
+        known = set(tmp_path.rglob("*"))
+        texts = write_files(tmp_path / "texts", {name: name})
+        stream.land(line_table(spark, [name]))
+        for path in set(tmp_path.rglob("*")) - known:
+            os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        from_text = totals.keep_word_counts(text_stream(spark, texts), str(tmp_path / "counts"))
+        return rows(stream.run()), rows(from_text)
+
+    deliver("fresh", 0)
+    assert deliver("late", 30) == ([("fresh", 1), ("late", 1)],) * 2
+
+
+def test_one_changed_rating_is_looked_up_without_scanning_the_rest(spark, feed):
+    many = spark.range(400_000).selectExpr(
+        "id AS rating_id", "id % 50 AS movie_id", "3 AS rating", "id DIV 50 AS user_id", "now() AS rated_at"
+    )
+    stream = feed("ratings", ratings.keep_movie_means)
+    stream.land(many).run()
+    pair = small_table(spark, [(4000, 7)], "user_id bigint, movie_id bigint")
+    standing = ratings.standing_rating_table(spark, str(stream.folder))
+    assert 0 < scanned_rows(standing.read(pair)) < 400_000 / 3
+    means = stream.land([(10**6, 7, 5, 4000, utc(1).replace(year=2200))]).run()
+    assert rows(means.where("avg_rating != 3")) == [(7, 8000, 24_002 / 8000)]
+
+
+def test_a_batch_of_connections_opens_only_its_own_dates(feed):
+    stream = feed("connections", connections.store_connections)
+    stream.land([connection(day, logged_at=utc(day)) for day in (1, 2)]).run()
+    # A made-up stray folder, over which listing the whole table would fail.
+    write_files(stream.folder / "connections/log_date=2025-03-01/stray=1", {"part-0": "PAR1"})
+    with stopped_at(connections, "stored_connections"):
+        stream.land([connection(conn_id, logged_at=utc(2)) for conn_id in (2, 3)]).run()
+    second_day = stream.spark.read.parquet(str(stream.folder / "connections/log_date=2025-03-02"))
+    assert rows(second_day, "conn_id") == [(2,), (3,)]
+
+
 def test_a_changed_rating_replaces_the_old_one_even_across_a_stop(feed):
     stream = feed("ratings", ratings.keep_movie_means)
     assert rows(stream.land([(1, 7, 1, 1, utc(2)), (2, 7, 3, 2, None)]).run()) == [(7, 2, 2.0)]
@@ -182,32 +225,54 @@ def test_centroids_do_not_mind_batches_that_cut_through_days(spark, awkward_tabl
         stream.lose_the_last_commit()
     assert_same_rows(rows(result), rows(streams.stream_kmeans_update(spark, awkward_tables)))
 
-    with pytest.raises(StreamingQueryException, match="2025-03-01 arrived after"):
-        stream.land([(999, 1, 5.0, 5.0, utc(1))]).run()
+
+def test_centroids_do_not_mind_batches_that_go_back_in_time(spark, tables, tmp_path, monkeypatch):
+    few_days = load_table(spark, tables, "points").where(F.col("arrived_at") < utc(7))
+    few_days.repartition(3).write.parquet(str(tmp_path / "points.parquet"))
+    load_table(spark, tables, "start_centroids").write.parquet(f"{tmp_path}/start_centroids.parquet")
+    expected = rows(streams.stream_kmeans_update(spark, str(tmp_path)))
+    monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
+    assert_same_rows(rows(streams.stream_kmeans_update(spark, str(tmp_path))), expected)
 
 
-def test_a_refreshed_model_is_fitted_once_and_nearly_as_good_as_a_refit(spark, tables, feed):
+@pytest.mark.parametrize("cuts", [(0, 1, 30, 70, 100), (0, 33, 66, 100)])
+def test_a_refreshed_model_is_nearly_as_good_as_a_refit(spark, tables, feed, cuts):
     train, test = tuning.split_ratings(load_ratings(spark, tables), 90)
-    first, *later = cut_by_time(train, "rated_at", 3).values()
+    percent = bucket("rating_id", 100)
+    parts = [train.where(percent.between(low, high - 1)) for low, high in zip(cuts, cuts[1:])]
     stream = feed("ratings", ratings.keep_recommendations)
-
-    def model():
-        return FactorModel(ratings.factor_table(spark, str(stream.folder)).read(), 10)
-
-    stream.land(first).run()
-    stale_error = tuning.held_out_error(model(), test)
+    stream.land(*parts[:-1]).run()
     stream.lose_the_last_commit()
     with pytest.MonkeyPatch.context() as patch:
         patch.delattr(ratings, "fit_factors")
-        published = stream.land(*later).run()
-
-    assert rows(model().side("user"), "id", "n_ratings") == rows(train.groupBy("user_id").count())
-    assert rows(model().side("movie"), "id", "n_ratings") == rows(train.groupBy("movie_id").count())
-    columns = ("user_id", "rank", "score")
-    assert_same_rows(rows(published, *columns), rows(recommend(model()), *columns))
-    error = tuning.held_out_error(model(), test)
-    assert error < stale_error
-    assert error < 1.15 * tuning.held_out_error(als.fit_factors(train), test)
+        published = stream.land(parts[-1]).run()
+
+    model = FactorModel(ratings.factor_table(spark, str(stream.folder)).read(), 10)
+    assert rows(model.side("user"), "id", "n_ratings") == rows(train.groupBy("user_id").count())
+    assert rows(model.side("movie"), "id", "n_ratings") == rows(train.groupBy("movie_id").count())
+    found, expected = (
+        rows(listed.join(parts[-1], "user_id", "left_semi"), "user_id", "rank", "score")
+        for listed in (published, recommend(model))
+    )
+    assert_same_rows(found, expected)
+    refit_error = tuning.held_out_error(als.fit_factors(train), test)
+    assert tuning.held_out_error(model, test) < 1.1 * refit_error
+
+
+def test_a_small_batch_writes_only_its_own_factors_even_across_a_stop(spark, feed):
+    stream = feed("ratings", ratings.keep_recommendations)
+    stream.land([(i, i % 7, 1 + i % 5, i % 11, utc(1)) for i in range(40)]).run()
+    small = small_table(spark, [(99, 3, 5, 4, utc(2))], schemas.RATINGS)
+    with stopped_at(MergeTable, "merge", after_calls=1):
+        stream.land(small).run()
+    stream.run()
+    factors, lists = (
+        spark.read.parquet(str(max((stream.folder / table / "data").iterdir())))
+        for table in ("factors", "recommendations")
+    )
+    assert rows(factors, "kind", "id") == rows(both_sides(small), "kind", "id")
+    assert rows(factors, "n_ratings") == [(5,), (7,)]
+    assert rows(lists, "user_id") == [(4,)] * 7
 
 
 def test_a_new_user_of_a_new_movie_gets_a_list(feed):
