@@ -3,6 +3,7 @@
 Categories, classes and scaling are all learned from the training rows alone.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.tables import collect_small
 
+logger = logging.getLogger(__name__)
+
 # A model has weights for every category and class. More than these are refused, not cut off.
 MAX_CATEGORIES = 1_000_000
 MAX_CLASSES = 10_000
@@ -32,7 +35,7 @@ def fit_wide_svm(
     numeric: Sequence[str],
     categorical: Sequence[str],
     penalty: float = 0.01,
-    max_iterations: int = 20,
+    max_iterations: int = 100,
 ) -> PipelineModel:
     """Fit a hinge-loss classifier of `target` on numbers and an indicator for every category.
 
@@ -40,6 +43,8 @@ def fit_wide_svm(
     """
     # 'flag=SF' stands for a value, 'flag=' for the empty one and 'flag' for null.
     tokens = ", ".join(f"concat_ws('=', '{name}', {name})" for name in categorical)
+    if examples.selectExpr(f"explode(array({tokens}))").distinct().count() > MAX_CATEGORIES:
+        raise ValueError(f"expected at most {MAX_CATEGORIES} categories in {categorical}")
     stages = [
         SQLTransformer(statement=f"SELECT *, array({tokens}) AS categories FROM __THIS__"),
         CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MAX_CATEGORIES),
@@ -47,8 +52,7 @@ def fit_wide_svm(
         LinearSVC(labelCol="target", regParam=penalty, maxIter=max_iterations),
     ]
     model = Pipeline(stages=stages).fit(examples.withMetadata("target", _TWO_CLASSES))
-    if model.stages[-1].numFeatures - len(numeric) >= MAX_CATEGORIES:
-        raise ValueError(f"expected fewer than {MAX_CATEGORIES} categories in {categorical}")
+    _warn_if_unsettled(model.stages[-1].summary().objectiveHistory, max_iterations)
     return model
 
 
@@ -60,7 +64,7 @@ def predict_wide_svm(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def fit_label_classifier(
-    examples: DataFrame, numeric: Sequence[str], penalty: float = 0.001, max_iterations: int = 30
+    examples: DataFrame, numeric: Sequence[str], penalty: float = 0.001, max_iterations: int = 100
 ) -> PipelineModel:
     """Fit a multinomial logistic regression of `label`. The model adds `predicted_label`."""
     found = collect_small(examples.select("label").distinct(), MAX_CLASSES)
@@ -73,4 +77,12 @@ def fit_label_classifier(
         ),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(classes.transform(examples))
+    model = Pipeline(stages=stages).fit(classes.transform(examples))
+    _warn_if_unsettled(model.stages[1].summary.objectiveHistory, max_iterations)
+    return model
+
+
+def _warn_if_unsettled(objectives: Sequence[float], max_iterations: int) -> None:
+    if len(objectives) > max_iterations:
+        message = "the classifier has not settled after %d iterations: its loss fell from %g to %g"
+        logger.warning(message, max_iterations, *objectives[-2:])

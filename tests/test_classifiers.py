@@ -13,7 +13,7 @@ from tallymill.plans.inputs import LABELLED_CONNECTIONS_SQL, PARSED_TRAFFIC_SQL
 from tallymill.sources.schemas import NUMERIC_FIELDS, TRAFFIC_FEATURES
 from tallymill.sources.tables import small_table
 from tests import awkward_rows, brute_force
-from tests.support import connection, frame, rows, run_sql, write_tables
+from tests.support import connection, data_folder, frame, rows, run_sql, write_tables
 
 FEATURES = list(TRAFFIC_FEATURES)
 EXAMPLES = "duration long, src_bytes long, dst_bytes long, target int"
@@ -255,6 +255,28 @@ def test_all_fields_give_a_better_classifier(run, folder):
     assert (test.prediction == test.target).mean() > (0.94 if len(result) >= 5000 else 0.85)
 
 
+def test_all_fields_reach_94_percent_on_thousands_of_connections(spark):
+    result = frame(classifiers.svm_all_features(spark, data_folder("sf0.01")))
+    assert len(result) >= 5000
+    assert (result.prediction == result.target)[result.split == "test"].mean() > 0.94
+
+
+def test_too_many_categories_are_refused_before_fitting(spark, monkeypatch):
+    examples = small_table(spark, [(0, flag, 1) for flag in "abc"], "n int, flag string, target int")
+    monkeypatch.setattr(wide, "MAX_CATEGORIES", 2)
+    monkeypatch.delattr(wide, "Pipeline")
+    with pytest.raises(ValueError, match="at most 2 categories"):
+        wide.fit_wide_svm(examples, ["n"], ["flag"])
+
+
+def test_a_fit_that_uses_up_its_iterations_says_so(spark, caplog):
+    given = [(n, "abc"[n % 3], int(n % 7 > 2)) for n in range(40)]
+    examples = small_table(spark, given, "n int, label string, target int")
+    wide.fit_wide_svm(examples, ["n"], ["label"], max_iterations=1)
+    wide.fit_label_classifier(examples, ["n", "target"], max_iterations=1)
+    assert caplog.text.count("not settled after 1 iterations") == 2
+
+
 def test_null_empty_and_padded_categories_are_told_apart_after_saving(spark, tmp_path):
     given = [(0, None, 1), (0, "", 0), (0, "null", 0), (0, "a", 1), (0, "a ", 0)]
     examples = small_table(spark, given, "n int, flag string, target int")
