@@ -15,6 +15,10 @@ END_OF_DOCUMENT_ID = 2
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 MIN_REPEAT_BYTES = 400
+# A shorter repeat is a copied passage too if it has more words than this. Those are looked for
+# from half the length on.
+MAX_REPEAT_WORDS = 50
+PASSAGE_SEARCH_BYTES = MIN_REPEAT_BYTES // 2
 
 # Sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -37,6 +41,11 @@ def quality_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labels.select("doc_id", (F.col("quality") == 1).alias("good"))
 
 
+def is_copied_passage(repeat: bytes) -> bool:
+    """Whether a repeated stretch of text is too long to be a stock phrase."""
+    return len(repeat) >= MIN_REPEAT_BYTES or len(repeat.split()) > MAX_REPEAT_WORDS
+
+
 def standard_mix(
     docs: DataFrame,
     id_column: str = "doc_id",

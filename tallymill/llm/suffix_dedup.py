@@ -12,7 +12,7 @@ Bytes are compared, never fingerprints. The sample decides only how the work is
 import math
 import struct
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain, islice, pairwise
 from operator import attrgetter
@@ -56,7 +56,9 @@ def with_repeats(
     A byte is repeated if it lies in a string of `min_bytes` UTF-8 bytes that also starts anywhere
     else, in the same text or another; every occurrence counts, and none crosses the end of a text.
     Null, empty and short texts have no spans. Rows are documents of their own even if their ids
-    are null or equal. A task sorts or merges about `task_bytes` of suffixes at a time.
+    are null or equal, so a repeated row is one long repeat. An empty table stays empty, and an
+    input column `repeats` is replaced. A task holds about `task_bytes` of suffixes at a time,
+    however long a text is.
     """
     limit_batches(docs.sparkSession)
     key = document_key(id_column, text_column)
@@ -69,8 +71,10 @@ def with_repeats(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_range(batches, sampler)
 
+    # A fixed order of its texts makes a retried task form the same runs as the lost one.
     spans = (
-        texts.mapInArrow(sort, "range int, run binary, spans binary")
+        texts.sortWithinPartitions("key.id", "key.text")
+        .mapInArrow(sort, "range int, run binary, spans binary")
         .repartitionById(len(splitters) + 1, "range")
         .mapInArrow(merge, "id bigint, text bigint, start bigint, end bigint")
     )
@@ -96,14 +100,19 @@ def bytes_outside(text: Column | str, spans: Column | str) -> Column:
     return outside(utf8(text), spans)
 
 
-def text_outside(text: Column | str, spans: Column | str) -> Column:
-    """Like `bytes_outside`, as a text: a character that a span cuts through goes entirely."""
+def text_outside(
+    text: Column | str, spans: Column | str, counts: Callable[[bytes], bool] = bool
+) -> Column:
+    """Like `bytes_outside`, as a text: a character that a span cuts through goes entirely.
+
+    A span stays if `counts` is false for its bytes.
+    """
 
     @F.arrow_udf("string")
     def outside(contents: pa.Array, cuts: pa.Array) -> pa.Array:
         texts = [
             "".join(piece.decode(errors="ignore") for piece in pieces)
-            for pieces in _pieces(contents, cuts)
+            for pieces in _pieces(contents, cuts, counts)
         ]
         return pa.array(texts, pa.string())
 
@@ -308,13 +317,17 @@ def _united(spans: Column) -> Column:
         firsts = np.flatnonzero(base + starts > reached[:-1])
         bounds = [starts[firsts], np.maximum.reduceat(ends, firsts)]
         offsets = np.searchsorted(owners[firsts], np.arange(len(lists) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+        united = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        return pa.ListArray.from_arrays(offsets, united)
 
     return unite(spans)
 
 
-def _pieces(contents: pa.Array, cuts: pa.Array) -> Iterator[list[bytes]]:
-    for content, spans in zip(as_bytes(contents), cuts.to_pylist(), strict=True):
+def _pieces(
+    contents: pa.Array, cuts: pa.Array, counts: Callable[[bytes], bool] = bool
+) -> Iterator[list[bytes]]:
+    for content, given in zip(as_bytes(contents), cuts.to_pylist(), strict=True):
+        spans = [span for span in given if counts(content[span["start"] : span["end"]])]
         starts = [0, *(span["end"] for span in spans)]
         ends = [*(span["start"] for span in spans), len(content)]
         yield [content[start:end] for start, end in zip(starts, ends, strict=True)]
