@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage works
+on whole texts, takes nulls in any column, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,43 +16,52 @@ from tallymill.llm.quality import fit_quality_model, with_quality
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.llm.suffix_dedup import text_outside, with_repeats
 from tallymill.llm.tokenizing import tokenizer_path
+from tallymill.session import open_session
 from tallymill.sources.scratch import stage
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import load_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules, which null and short texts do not."""
+    """Keep the documents that pass the quality rules, which null and short texts do not.
+
+    Repeated rows stay or go together.
+    """
     model = fit_quality_model(docs, recipe.quality_labels(spark, sf_dir))
     return with_quality(_packed(docs), model, "doc.text").where("kept").select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group, the one with the least id."""
+    """Keep one document of each SimHash group, the one with the least id.
+
+    Repeated rows are one group, and so are all texts without words. A null id is the greatest.
+    """
     return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a long repeated string, and drop the documents that this empties.
+    """Cut every occurrence of a repeated passage, and drop the documents that this empties.
 
-    A document without repeats stays as it is, even if its text is null or empty.
+    A passage is over 50 words or at least 400 bytes long. A document without one stays as it is,
+    even if its text is null or empty.
     """
     found = with_repeats(
-        _packed(docs), recipe.MIN_REPEAT_BYTES, id_column="doc.doc_id", text_column="doc.text"
+        _packed(docs), recipe.PASSAGE_SEARCH_BYTES, id_column="doc.doc_id", text_column="doc.text"
     )
-    is_cut, rest = F.size("repeats") > 0, F.col("rest")
+    text, rest, has_repeats = F.col("doc.text"), F.col("rest"), F.size("repeats") > 0
+    remainder = text_outside(F.when(has_repeats, text), "repeats", recipe.is_copied_passage)
     shortened = F.col("doc").withField("text", rest)
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length(rest).cast("bigint"))
-    return (
-        found.withColumn("rest", text_outside(F.when(is_cut, F.col("doc.text")), "repeats"))
-        .where(~is_cut | (rest != ""))
-        .select(F.when(is_cut, shortened).otherwise(F.col("doc")).alias("doc"))
-        .select("doc.*")
-    )
+    is_whole = ~has_repeats | (rest == text)
+    kept = F.when(is_whole, F.array("doc")).when(rest != "", F.array(shortened))
+    return found.withColumn("rest", remainder).select(F.inline(kept))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use that the mix makes of a document, in shuffled shards."""
+    """One row for each use that the mix makes of a document, in shuffled shards.
+
+    The null source is a source of its own, and repeated rows are drawn together.
+    """
     uses = recipe.standard_mix(_packed(docs), "doc.doc_id", "doc.text", "doc.source")
     return uses.documents.select("doc.*")
 
@@ -77,6 +89,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with the Parquet tables documents and labels")
+    parser.add_argument("output", help="the Parquet table to write")
+    arguments = parser.parse_args()
+    write_table(run(open_session("tallymill corpus"), arguments.tables), arguments.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Each row as the one column `doc`, out of the way of the columns that an operator adds."""
     return docs.select(F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
