@@ -57,6 +57,7 @@ def write_warc(
     Among pages with one payload of at least `min_revisit_bytes`, the one with the largest id is
     the response, as are any that tie with it, and the others are revisits of it without a payload.
     A null id is the smallest, null html is an empty payload, and a null url is 'about:blank'.
+    Payloads are never cut, other columns are ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
     limit_batches(spark)
@@ -73,7 +74,10 @@ def write_warc(
         .where(F.col("n") > 1)
         .drop("n")
     )
-    rows = lookup_join(captures, originals, "digest", "left", row_bytes=512)
+    n_originals, url_bytes = originals.agg(
+        F.count("*"), F.zeroifnull(F.ceil(F.avg(F.octet_length("original.url"))))
+    ).first()
+    rows = lookup_join(captures, originals, "digest", "left", 128 + url_bytes, n_originals)
 
     with output_folder(spark, path) as target:
         folder = full_uri(spark, target)
@@ -168,6 +172,7 @@ def _as_row(uri: str, record: Record) -> dict:
         http_header, _, payload = payload.partition(BLANK_LINE)
         http_fields = parse_fields(http_header)
     is_revisit = fields.get("warc-type") == "revisit"
+    size = _integer(http_fields.get("content-length")) if is_revisit else len(payload)
     return {
         "file": uri,
         "offset": record.offset,
@@ -177,7 +182,7 @@ def _as_row(uri: str, record: Record) -> dict:
         "page_id": _integer(fields.get("page-id")),
         "refers_to": _integer(fields.get("refers-to-page-id")),
         "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-        "payload_bytes": _integer(http_fields.get("content-length")) if is_revisit else len(payload),
+        "payload_bytes": size,
         "payload": payload,
     }
 
