@@ -1,5 +1,9 @@
 """Preparing training text for language models: filtering, deduplication, mixing and encoding.
 
-Unless an operator says otherwise, it reads a null text as an empty one, keeps the columns that it
-does not use, and replaces an input column that has the name of one of its results.
+Unless its docstring says otherwise, every operator
+
+- reads a null text as an empty one, and works on the whole of a text however long it is;
+- treats repeated rows, and rows with a null id, as rows of their own;
+- gives an empty table for an empty one;
+- keeps the columns that it does not use, but replaces one that has the name of a result.
 """

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import normalizers, pre_tokenizers
 
 from tallymill.llm.bpe_automaton import TokenAutomaton, compile_merges
 from tallymill.llm.texts import limit_batches, or_empty
@@ -36,7 +37,9 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 def with_token_ids(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
     """Add `token_ids`, the encoding of each whole text. Null and empty texts have no ids.
 
-    No special tokens are added, but one that is spelled out in a text gets its id.
+    No special tokens are added, but one that is spelled out in a text gets its id. Nothing is cut
+    or padded, and no other column is read: each row, repeated or not, gives one row, and an empty
+    table none. An input column `token_ids` is replaced.
     """
     limit_batches(docs.sparkSession)
     definition = read_definition(tokenizer_file)
@@ -49,7 +52,8 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_column: str = "tex
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(BatchEncoder(_automaton_encode(automaton, splitter, added), by_word), batches)
+        encoder = BatchEncoder(_automaton_encode(automaton, splitter, added), by_word)
+        yield from map(encoder, batches)
 
     # Marked so that each later use of the column does not get its own copy of the call.
     return docs.withColumn("token_ids", encode.asNondeterministic()(or_empty(text_column)))
@@ -99,7 +103,8 @@ def _without_model(spec: dict) -> str:
 
 def _automaton_encode(automaton: TokenAutomaton, splitter: str, added: dict[str, int]) -> Encode:
     steps = load_tokenizer(splitter)
-    normalizer, pre_tokenizer = steps.normalizer, steps.pre_tokenizer
+    normalize = (steps.normalizer or normalizers.Sequence([])).normalize_str
+    split = (steps.pre_tokenizer or pre_tokenizers.Sequence([])).pre_tokenize_str
     longest_first = sorted(added, key=len, reverse=True)
     around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
@@ -108,10 +113,9 @@ def _automaton_encode(automaton: TokenAutomaton, splitter: str, added: dict[str,
         for part in around_added(text):
             if part in added:
                 ids.append(added[part])
-                continue
-            normal = normalizer.normalize_str(part) if normalizer else part
-            for word, _ in pre_tokenizer.pre_tokenize_str(normal) if pre_tokenizer else [(normal, 0)]:
-                ids += automaton.encode(word)
+            else:
+                for word, _ in split(normalize(part)):
+                    ids += automaton.encode(word)
         return ids
 
     return lambda texts: map(encode, texts)

@@ -91,7 +91,8 @@ def _multivariate(counts: Column, n_kinds: int, drawn: Column, key: Column) -> C
             F.transform(shares, urn),
             lambda each: hypergeometric(each["good"], each["bad"], each["drawn"], each["key"]),
         )
-        return F.flatten(F.zip_with(firsts, shares, lambda first, both: F.array(first, both - first)))
+        halves = F.zip_with(firsts, shares, lambda first, both: F.array(first, both - first))
+        return F.flatten(halves)
 
     widths = [1 << level for level in reversed(range(max((n_kinds - 1).bit_length(), 1)))]
     return F.slice(F.aggregate(F.lit(widths), F.array(drawn), halve), 1, n_kinds)

@@ -53,7 +53,7 @@ def mix_sources(
     The mix has a row for each use of a document, with its `epoch` and its `shard`, both from 0.
     Each shard is one partition, in shuffled order, whatever the layout of the input. Documents
     without words are drawn like any other, rows with the same id and text are drawn together, and
-    a source or a table without words gives no rows.
+    a source or a table without words gives no rows. Input columns with the two names are replaced.
     """
     spark = docs.sparkSession
     names = [name for name, weight in weights.items() if weight > 0]

@@ -108,7 +108,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int, skip_own: bool = True)
     """The `k` best matches (query_id, rank, id, score) of each row (id, vector), or all there are.
 
     Ties go to the smaller id. With `skip_own`, rows that have the query's id are passed over.
-    A repeated query gets its list twice, and a repeated vector takes two places in a list.
+    A repeated query gets its list twice, and a repeated vector takes two places in a list. Other
+    columns are ignored, and without queries or without vectors there are no rows.
     """
     limit_batches(queries.sparkSession)
     pivots, directory = index.pivots, index.directory

@@ -88,7 +88,9 @@ def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text"
     - `n_repeat_words`: words in a window of three that occurs more than once in the text.
 
     The base rules fail a text of fewer than `MIN_WORDS` words, or with more than
-    `MAX_REPEAT_PERCENT` repeated ones. So null and empty texts fail; their score is 0.
+    `MAX_REPEAT_PERCENT` repeated ones. So null and empty texts fail; their score is 0. A score
+    equal to the threshold is kept. Texts count whole and by themselves, so repeated rows get one
+    verdict and an empty table none. Input columns with these names are replaced.
     """
     limit_batches(docs.sparkSession)
     found = unused_name("quality", docs)

@@ -26,7 +26,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
 
     The shards' row counts are at most one apart. No column is looked at, so nulls, repeated rows
     and frequent values make no difference, and an empty table gives an empty one. The same seed
-    gives the same result for the same partitions of the input.
+    gives the same result for the same partitions of the input. Input columns with the two names
+    are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most `max_distance` bits, and `component_id` is
     the least id that links lead to. All texts without words fall into one group. A null id counts
     as the greatest, and equal ids do not link their rows. `is_first` marks the rows that have the
-    least id of their group, and one text among those; `key` is the `document_key`.
+    least id of their group, and one text among those; `key` is the `document_key`. Whole texts
+    count, other columns are not read, and an empty table gives no rows.
     """
     limit_batches(docs.sparkSession)
     prints = checkpoint(
@@ -91,7 +92,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`, the one with the least id."""
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns unchanged.
+
+    It has the least id. A tie goes to the least hash of the text, and then to any of the rows.
+    """
     groups = near_duplicate_groups(
         docs, shingle_words, max_distance, id_column=id_column, text_column=text_column
     )

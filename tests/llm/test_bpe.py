@@ -59,7 +59,7 @@ def test_ids_and_decodings_equal_the_library(spark, name, by_word):
     path, rng = tokenizer_path(f"{name}.json"), random.Random(1)
     library = Tokenizer.from_file(path)
     assert drops_white_space(library) == by_word
-    scrambled = ["".join(chr(rng.randrange(top)) for _ in range(2000)) for top in (128, 900, 50_000)]
+    scrambled = ["".join(map(chr, rng.choices(range(top), k=2000))) for top in (128, 900, 50_000)]
     texts = [*ODD_TEXTS, *scrambled, prose(1, 60_000), prose(2, 5000).replace(" ", "")]
     found = with_decoded_text(with_token_ids(documents(spark, enumerate(texts)), path), path)
     encodings = (library.encode(text or "", add_special_tokens=False).ids for text in texts)
@@ -67,7 +67,8 @@ def test_ids_and_decodings_equal_the_library(spark, name, by_word):
     assert rows(found, "doc_id", "token_ids", "decoded") == expected
 
 
-def test_forgetting_words_changes_no_id(spark, monkeypatch, tokenizer_file, library_ids, tiny_batches):
+@pytest.mark.usefixtures("tiny_batches")
+def test_forgetting_words_changes_no_id(spark, monkeypatch, tokenizer_file, library_ids):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 30_000)
     texts = [prose(i, 200) for i in range(30)]
     found = with_token_ids(documents(spark, enumerate(texts), 1), tokenizer_file)

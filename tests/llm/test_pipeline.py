@@ -13,7 +13,7 @@ CLASHES = ("doc", "kept", "n_words", "repeats", "rest", "epoch", "shard", "_key"
 
 
 def as_documents(spark, content):
-    full = [(doc_id, text, "en", "web", text and len(text) or 0) for doc_id, text in content]
+    full = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in content]
     return small_table(spark, full, SCHEMAS["documents"]).repartition(3)
 
 
@@ -34,12 +34,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tables, libr
     assert rows(corpus_pipeline.run(spark, tables), "doc_id", "token_ids") == expected
 
 
-def test_a_shared_passage_is_cut_and_other_texts_stay_as_they_are(spark, tables):
-    passage, clean = prose(1, 120), prose(2, 300)
-    content = [(1, f"é[{passage}]"), (2, f"({passage})"), (3, passage), (4, clean), (5, None), (6, "")]
+@pytest.mark.parametrize("passage", [prose(1, 51), prose(1, 90).replace(" ", "")])
+def test_a_shared_passage_is_cut_and_other_texts_stay_as_they_are(spark, tables, passage):
+    phrase = prose(3, 50)
+    whole = [(4, prose(2, 300)), (5, None), (6, ""), (7, f"<{phrase}>"), (8, f"[{phrase}]")]
+    content = [(1, f"é[{passage}]"), (2, f"({passage})"), (3, passage), *whole]
     kept = corpus_pipeline.remove_repeated_passages(spark, as_documents(spark, content), tables)
-    expected = [(1, "é[]", 3), (2, "()", 2), (4, clean, len(clean)), (5, None, 0), (6, "", 0)]
-    assert rows(kept, "doc_id", "text", "n_chars") == expected
+    assert rows(kept) == rows(as_documents(spark, [(1, "é[]"), (2, "()"), *whole]))
 
 
 @pytest.mark.parametrize("apply", [apply for _, apply in corpus_pipeline.STAGES])

@@ -50,8 +50,8 @@ def test_the_bounds_spare_most_products_on_clustered_vectors(spark, monkeypatch)
         return original(left, right)
 
     monkeypatch.setattr(pivot_search, "inner_products", counting)
-    numbers = list(range(50))
-    queries = pa.table({"query": numbers, "id": numbers, "vector": points[:50], "floor": [-(2**62)] * 50})
+    numbers, floors = list(range(50)), [-(2**62)] * 50
+    queries = pa.table({"query": numbers, "id": numbers, "vector": points[:50], "floor": floors})
     assert len(expand_annuli(queries, index.annuli.toArrow(), index.pivots, 5, True)) == 250
     assert sum(products) < 0.15 * 50 * 3000
 

@@ -27,7 +27,8 @@ def plain_measures(text):
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Every fifth text is made-up spam, and half of all have a label."""
-    texts = [prose(i, 150) if i % 5 else prose(i, 150).upper().replace(" ", "!! ") for i in range(400)]
+    texts = [prose(i, 150) for i in range(400)]
+    texts[::5] = [text.upper().replace(" ", "!! ") for text in texts[::5]]
     labels = [(i, i % 5 > 0) for i in range(200)] + [(None, True), (300, None), (5, True)]
     return documents(spark, enumerate(texts)), small_table(spark, labels, LABELS)
 
@@ -36,15 +37,17 @@ def test_the_measures_equal_a_plain_count(spark):
     at_the_limits = [prose(1, 49), prose(1, 50), "x " * 30 + prose(2, 30), "x " * 31 + prose(2, 30)]
     texts = [*ODD_TEXTS, "a b", "c a b c", *at_the_limits, prose(3, 200_000), "a b", "a b"]
     judged = with_quality(documents(spark, enumerate(texts), 1), NEUTRAL)
-    assert rows(judged, "doc_id", *MEASURES) == [(i, *plain_measures(t)) for i, t in enumerate(texts)]
-    for n, repeated, failed, kept in rows(judged, "n_words", "n_repeat_words", "base_failed", "kept"):
+    assert [row[1:] for row in rows(judged, "doc_id", *MEASURES)] == [*map(plain_measures, texts)]
+    verdicts = rows(judged, "n_words", "n_repeat_words", "base_failed", "kept")
+    for n, repeated, failed, kept in verdicts:
         assert failed == (n < 50 or 100 * repeated > 50 * n) == (not kept)
 
 
 def test_unlabelled_spam_goes_and_unlabelled_prose_stays(corpus):
     docs, labels = corpus
     judged = with_quality(docs, fit_quality_model(docs, labels))
-    assert rows(judged, "doc_id", "base_failed", "kept") == [(i, False, i % 5 > 0) for i in range(400)]
+    expected = [(i, False, i % 5 > 0) for i in range(400)]
+    assert rows(judged, "doc_id", "base_failed", "kept") == expected
 
 
 def test_the_model_does_not_depend_on_the_layout(spark, corpus, tiny_batches):
@@ -66,7 +69,8 @@ def test_the_score_is_a_mean_over_the_ngrams(spark):
 def test_without_labels_the_base_rules_decide(spark):
     docs = documents(spark, [(None, prose(1, 60)), (1, None), (1, None)])
     model = fit_quality_model(docs, small_table(spark, [], LABELS))
-    assert rows(with_quality(docs, model), "doc_id", "kept") == [(None, True), (1, False), (1, False)]
+    verdicts = rows(with_quality(docs, model), "doc_id", "kept")
+    assert verdicts == [(None, True), (1, False), (1, False)]
 
 
 def test_an_empty_table_and_clashing_columns(spark, corpus):

@@ -42,8 +42,8 @@ def packed(ids):
 def test_quality_verdicts(spark, tables, texts):
     judged = queries.quality_verdicts(spark, tables)
     assert [row[1:] for row in rows(judged, "doc_id", *MEASURES)] == [*map(plain_measures, texts)]
-    labelled = frame(judged.join(load_table(spark, tables, "labels"), "doc_id").where("!base_failed"))
-    assert (labelled.kept == labelled.quality).mean() > 0.95
+    labelled = frame(judged.join(load_table(spark, tables, "labels"), "doc_id"))
+    assert (labelled.kept == labelled.quality)[~labelled.base_failed].mean() > 0.95
 
 
 def test_source_mix(spark, tables, texts):
@@ -107,7 +107,7 @@ def test_simhash_groups(spark, tables, texts):
 def test_token_file_round_trip(spark, tables, texts, library_ids):
     encodings = [[*library_ids(text), 2] for text in texts]
     starts = list(accumulate(map(len, encodings), initial=0))
-    expected = [(i, starts[i], len(ids), zlib.crc32(packed(ids))) for i, ids in enumerate(encodings)]
+    expected = [(i, starts[i], len(e), zlib.crc32(packed(e))) for i, e in enumerate(encodings)]
     assert rows(queries.token_file_round_trip(spark, tables)) == expected
 
 

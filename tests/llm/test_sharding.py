@@ -15,7 +15,8 @@ from tests.support import frame, physical_plan, rows
 
 def draws(spark, n, *urn):
     good, bad, drawn = (F.lit(number).cast("bigint") for number in urn)
-    return frame(spark.range(n).select(hypergeometric(good, bad, drawn, F.xxhash64("id")))).iloc[:, 0]
+    draw = hypergeometric(good, bad, drawn, F.xxhash64("id"))
+    return frame(spark.range(n).select(draw.alias("draw"))).draw
 
 
 @pytest.mark.parametrize("good, bad, drawn", [(5, 7, 6), (30, 3, 20), (0, 4, 2), (3, 3, 6)])
@@ -67,9 +68,10 @@ def test_the_rows_are_exchanged_once_and_without_python(spark):
 
 def test_odd_rows_an_empty_table_and_clashing_columns(spark):
     content = [*enumerate(ODD_TEXTS), (None, None), (20, prose(1, 100_000)), *[(7, "copy")] * 30]
-    docs = with_clashes(documents(spark, content), "_ticket", "_piece", "bin", "count", "shard", "slot")
+    clashes = ("_ticket", "_piece", "bin", "count")
+    docs = with_clashes(documents(spark, content), *clashes, "shard", "slot")
     placed = shuffle_into_shards(docs, 5)
     assert rows(placed, "doc_id", "text") == rows(docs, "doc_id", "text")
     assert len(set(rows(placed, "shard", "slot"))) == len(content)
-    assert_untouched(placed, "_ticket", "_piece", "bin", "count")
+    assert_untouched(placed, *clashes)
     assert shuffle_into_shards(docs.limit(0), 5).collect() == []

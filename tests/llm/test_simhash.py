@@ -78,9 +78,9 @@ def test_a_long_shuffled_chain_becomes_one_component(spark, as_if_large):
 def test_groups_equal_brute_force(spark):
     edited = [f"{prose(i % 6, 500)} {prose(i, i % 4)}" for i in range(60)]
     texts = [*edited, *ODD_TEXTS, prose(0, 500).upper(), *(prose(i, 60) for i in range(90, 120))]
-    groups = rows(near_duplicate_groups(documents(spark, enumerate(texts))), "doc_id", "component_id")
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
     expected = plain_components([plain_fingerprint(text) for text in texts], 2)
-    assert groups == list(enumerate(expected))
+    assert rows(groups, "doc_id", "component_id") == list(enumerate(expected))
     assert len(set(expected[:60])) < 20
 
 

@@ -33,9 +33,11 @@ def assert_exact(spark, texts, window, **options):
 
 def random_runs(n_runs, prefix=b""):
     rng = random.Random(n_runs)
-    keys = ([prefix + bytes(rng.choices(b"ab\0", k=rng.randrange(9))) for _ in range(rng.randrange(80))]
-            for _ in range(n_runs))
-    return [sorted((key, rng.randbytes(3)) for key in run) for run in keys]
+
+    def pair():
+        return prefix + bytes(rng.choices(b"ab\0", k=rng.randrange(9))), rng.randbytes(3)
+
+    return [sorted(pair() for _ in range(rng.randrange(80))) for _ in range(n_runs)]
 
 
 @pytest.mark.parametrize("n_runs", [0, 1, 2, 5, 16, 37])
@@ -73,7 +75,8 @@ def test_texts_of_two_letters_equal_brute_force(spark, window):
 def test_overlapping_excerpts_equal_brute_force(spark, tiny_batches):
     rng, source = random.Random(1), prose(0, 900)
     starts = [rng.randrange(len(source) - 500) for _ in range(30)]
-    texts = [f"{prose(i, 70)}{source[s : s + rng.randint(330, 470)]}{i}" for i, s in enumerate(starts)]
+    excerpts = [source[start : start + rng.randint(330, 470)] for start in starts]
+    texts = [f"{prose(i, 70)}{excerpt}{i}" for i, excerpt in enumerate(excerpts)]
     assert_exact(spark, [*texts, *ODD_TEXTS], 400, task_bytes=20_000)
 
 

@@ -15,8 +15,8 @@ ESCAPE = simple8b.ESCAPE
 def ids_of_all_widths():
     rng = np.random.default_rng(0)
     stretches = [rng.integers(0, 2**bits, rng.integers(100, 900)) for bits in [*range(33)] * 2]
-    edges = [0] * 400 + [ESCAPE - 1, ESCAPE, ESCAPE, ESCAPE + 1, 2 * ESCAPE, 2 * ESCAPE + 1, 2**32 - 1]
-    return np.concatenate([edges, *stretches])
+    edges = [ESCAPE - 1, ESCAPE, ESCAPE, ESCAPE + 1, 2 * ESCAPE, 2 * ESCAPE + 1, 2**32 - 1]
+    return np.concatenate([[0] * 400, edges, *stretches])
 
 
 def test_ids_of_every_width_come_back_and_every_selector_is_used():

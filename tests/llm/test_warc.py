@@ -77,7 +77,8 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
 
 
 def test_copies_revisit_the_page_with_the_largest_id(spark, tmp_path, either_layout):
-    content = [(i, "u", "a much copied page") for i in range(100)] + [(200, "u", "hi"), (201, "u", "hi")]
+    content = [(i, "u", "a much copied page") for i in range(100)]
+    content += [(200, "u", "hi"), (201, "u", "hi")]
     records = round_trip(spark, tmp_path / "archives", content, min_revisit_bytes=3)
     found = rows(records, "page_id", "record_type", "refers_to", "payload_bytes", "payload")
     assert found == [
