@@ -145,8 +145,8 @@ class _Side:
             members = np.flatnonzero(widths == width)
             is_real = np.arange(width) < degrees[members, None]
             own = by_owner[(firsts[members, None] + np.arange(width)) * is_real]
-            counts, totals = ((pairs[name][own] * is_real)[..., None] for name in ("count", "total"))
-            self._groups.append((members, partners[own], counts, totals))
+            counts, totals = (pairs[name][own] * is_real for name in ("count", "total"))
+            self._groups.append((members, partners[own], counts[..., None], totals[..., None]))
 
     def equations(self, partner_factors: np.ndarray) -> np.ndarray:
         dimensions = partner_factors.shape[1]

@@ -26,7 +26,7 @@ def file_id(file: Column | str) -> Column:
 
 
 def whole_file(file: Column | str) -> Column:
-    """A file's path, or for a piece that `restore_files` wrote, a path that all its pieces share."""
+    """A file's path, or for a piece that `restore_files` wrote, one that all its pieces share."""
     return F.regexp_replace(file, r"(/file=-?[0-9]+)\.-?[0-9]+/[^/]*\z", "$1")
 
 

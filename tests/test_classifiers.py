@@ -262,7 +262,7 @@ def test_all_fields_reach_94_percent_on_thousands_of_connections(spark):
 
 
 def test_too_many_categories_are_refused_before_fitting(spark, monkeypatch):
-    examples = small_table(spark, [(0, flag, 1) for flag in "abc"], "n int, flag string, target int")
+    examples = small_table(spark, [(0, f, 1) for f in "abc"], "n int, flag string, target int")
     monkeypatch.setattr(wide, "MAX_CATEGORIES", 2)
     monkeypatch.delattr(wide, "Pipeline")
     with pytest.raises(ValueError, match="at most 2 categories"):

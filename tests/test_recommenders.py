@@ -135,7 +135,8 @@ def test_an_id_with_a_third_of_the_ratings_gets_the_same_fit_in_any_layout(spark
     factors, errors = fit({})
     # Many blocks; passes that are not shared; a catalogue that has to be joined.
     room_for_one = str(70 * 8 * train.select("movie_id").distinct().count())
-    for limit in [{limits.GROUP_ROWS: "60"}, *({limits.BROADCAST_BYTES: b} for b in (room_for_one, "0"))]:
+    tight = [{limits.BROADCAST_BYTES: size} for size in (room_for_one, "0")]
+    for limit in [{limits.GROUP_ROWS: "60"}, *tight]:
         other_factors, other_errors = fit(limit)
         assert np.allclose(other_factors, factors, rtol=0, atol=1e-6)
         assert other_errors == pytest.approx(errors, abs=1e-6)
@@ -146,7 +147,7 @@ def test_an_id_with_a_third_of_the_ratings_gets_the_same_fit_in_any_layout(spark
 def test_a_validation_error_is_that_of_the_model_fitted_alone(spark, awkward_tables):
     given = load_ratings(spark, awkward_tables)
     grid = [replace(settings, iterations=3) for settings in tuning.GRID[::5]]
-    fitted, held_out = train_test_split(given, "rating_id", tuning.FIT_SHARE, tuning.VALIDATION_SEED)
+    fitted, held_out = train_test_split(given, "rating_id", 0.75, seed=12)
     alone = tuning.held_out_error(als.fit_factors(fitted, grid[1]), held_out)
     assert tuning.grid_search(given, grid)[grid[1]] == pytest.approx(alone, abs=1e-9)
 
@@ -317,7 +318,8 @@ def test_cones_of_like_directions_spare_most_pairs_and_lose_none(monkeypatch):
 
     monkeypatch.setattr(matching, "dot_products", counting)
     block, shard = (
-        pa.table({side: np.arange(4000), f"{side}_factor": list(vectors)}) for side in ("seeker", "item")
+        pa.table({side: np.arange(4000), f"{side}_factor": list(vectors)})
+        for side in ("seeker", "item")
     )
     found = matching.match_tile(block, shard, 12, by_direction=True).to_pandas()
     expected = np.sort(vectors @ vectors.T)[:, :-13:-1]

@@ -118,9 +118,8 @@ def test_a_file_dated_a_month_back_still_counts(spark, feed, tmp_path):
 
 
 def test_one_changed_rating_is_looked_up_without_scanning_the_rest(spark, feed):
-    many = spark.range(400_000).selectExpr(
-        "id AS rating_id", "id % 50 AS movie_id", "3 AS rating", "id DIV 50 AS user_id", "now() AS rated_at"
-    )
+    many = spark.range(400_000).selectExpr("id", "id % 50", "3", "id DIV 50", "now()")
+    many = many.toDF("rating_id", "movie_id", "rating", "user_id", "rated_at")
     stream = feed("ratings", ratings.keep_movie_means)
     stream.land(many).run()
     pair = small_table(spark, [(4000, 7)], "user_id bigint, movie_id bigint")
@@ -229,7 +228,8 @@ def test_centroids_do_not_mind_batches_that_cut_through_days(spark, awkward_tabl
 def test_centroids_do_not_mind_batches_that_go_back_in_time(spark, tables, tmp_path, monkeypatch):
     few_days = load_table(spark, tables, "points").where(F.col("arrived_at") < utc(7))
     few_days.repartition(3).write.parquet(str(tmp_path / "points.parquet"))
-    load_table(spark, tables, "start_centroids").write.parquet(f"{tmp_path}/start_centroids.parquet")
+    starts = load_table(spark, tables, "start_centroids")
+    starts.write.parquet(str(tmp_path / "start_centroids.parquet"))
     expected = rows(streams.stream_kmeans_update(spark, str(tmp_path)))
     monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
     assert_same_rows(rows(streams.stream_kmeans_update(spark, str(tmp_path))), expected)
