@@ -49,14 +49,15 @@ def write_token_files(
     path: str,
     tokenizer_file: str,
     end_id: int,
-    file_text_bytes: int = 64 * 1024 * 1024,
+    file_text_bytes: int = 192 * 1024 * 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
     """Encode every text, append `end_id`, and write the ids to a new folder.
 
     A null or empty text is `end_id` alone. Rows with equal ids are all written, in an order fixed
-    by their texts, and rows without an id come last. An empty table gives an empty manifest.
+    by their texts, and rows without an id come last. A document is never cut or spread over files.
+    Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     limit_batches(spark)

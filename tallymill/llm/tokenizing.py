@@ -1,21 +1,20 @@
 """Tokenizer files, and encoding batches of texts so that a task encodes each word only once."""
 
 import os
-from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallymill.llm.texts import as_bytes, split_words
 
 Encode = Callable[[list[str]], Iterable[list[int]]]
 
-_MEMO_BYTES = 96 * 1024 * 1024
-# What Python needs to hold a remembered word, beyond its bytes and ids.
-_MEMO_OVERHEAD = 140
+_IDS = pa.list_(pa.int32())
+_MEMO_BYTES = 64 * 1024 * 1024
 _TEXTS_AT_ONCE = 1024
 _SPACING_PROBE = " It's  12 ,\t,a\nb\r\n\n? \x0b!\x0c ́e ' s "
 
@@ -63,27 +62,26 @@ class BatchEncoder:
 
     def __init__(self, encode: Encode, by_word: bool) -> None:
         self._encode, self._by_word = encode, by_word
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            return pa.array(self._encode_bytes(as_bytes(texts)), pa.list_(pa.int32()))
+            return self._encoded(texts)
         words = split_words(texts)
-        packed = pa.array(self._packed_ids(as_bytes(words.vocabulary)), pa.large_binary())
-        _, offsets, content = packed.take(words.codes).buffers()
-        ends = (np.frombuffer(offsets, np.int64)[words.offsets] // 4).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(content, np.int32, ends[-1]))
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._memo.get, words))
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        missing = [i for i, ids in enumerate(packed) if ids is None]
-        for i, ids in zip(missing, self._encode_bytes(words[i] for i in missing), strict=True):
-            self._memo[words[i]] = packed[i] = array("i", ids).tobytes()
-            self._memo_bytes += len(words[i]) + len(packed[i]) + _MEMO_OVERHEAD
-        return packed
-
-    def _encode_bytes(self, texts: Iterable[bytes]) -> Iterable[list[int]]:
-        return self._encode([text.decode(errors="replace") for text in texts])
+        ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full memo keeps just these, and so the frequent ones."""
+        places = pc.index_in(self._memo["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        fresh = pa.table({"word": words.take(unknown), "ids": self._encoded(words.take(unknown))})
+        current = pa.concat_tables([self._memo.filter(places.is_valid()), fresh])
+        is_full = self._memo.nbytes > _MEMO_BYTES
+        self._memo = current if is_full else pa.concat_tables([self._memo, fresh])
+        return current["ids"].combine_chunks().take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encoded(self, texts: pa.Array) -> pa.ListArray:
+        decoded = [text.decode(errors="replace") for text in as_bytes(texts)]
+        return pa.array(self._encode(decoded), _IDS)
