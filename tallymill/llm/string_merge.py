@@ -34,7 +34,7 @@ def encode_run(pairs: Iterable[tuple[bytes, bytes]]) -> bytes:
         parts += key[shared:], value
         previous = key
     header = np.array([len(lengths), *lengths], _LENGTH).tobytes()
-    return zstandard.compress(b"".join([header, *parts]), level=1)
+    return zstandard.compress(b"".join([header, *parts]), level=3)
 
 
 def decode_run(run: bytes) -> Iterator[Entry]:
