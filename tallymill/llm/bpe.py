@@ -1,7 +1,7 @@
 """BPE encoding and decoding of whole texts by a compiled automaton (see `bpe_automaton`).
 
 The results equal those of the tokenizers library for the same byte-level BPE file. That library
-only normalises texts and cuts them into words here; its BPE model is not used.
+only normalises texts and cuts them into words here; no id comes from its BPE model.
 """
 
 import json
@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import normalizers, pre_tokenizers
 
 from tallymill.llm.bpe_automaton import TokenAutomaton, compile_merges
 from tallymill.llm.texts import limit_batches, or_empty
@@ -20,8 +19,10 @@ from tallymill.llm.tokenizing import (
     BatchEncoder,
     Encode,
     drops_white_space,
+    ignores_case_and_marks,
     load_tokenizer,
     read_definition,
+    word_splitter,
 )
 
 _UNSUPPORTED_MODEL_OPTIONS = (
@@ -48,11 +49,12 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, text_column: str = "tex
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     automaton = compile_merges(model["vocab"], merges, model.get("end_of_word_suffix") or "")
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    splitter, by_word = _without_model(spec), drops_white_space(load_tokenizer(definition))
+    splitter, library = _without_model(spec), load_tokenizer(definition)
+    by_word, by_stem = drops_white_space(library), ignores_case_and_marks(library)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = BatchEncoder(_automaton_encode(automaton, splitter, added), by_word)
+        encoder = BatchEncoder(_automaton_encode(automaton, splitter, added), by_word, by_stem)
         yield from map(encoder, batches)
 
     # Marked so that each later use of the column does not get its own copy of the call.
@@ -102,9 +104,7 @@ def _without_model(spec: dict) -> str:
 
 
 def _automaton_encode(automaton: TokenAutomaton, splitter: str, added: dict[str, int]) -> Encode:
-    steps = load_tokenizer(splitter)
-    normalize = (steps.normalizer or normalizers.Sequence([])).normalize_str
-    split = (steps.pre_tokenizer or pre_tokenizers.Sequence([])).pre_tokenize_str
+    split = word_splitter(load_tokenizer(splitter))
     longest_first = sorted(added, key=len, reverse=True)
     around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
@@ -114,11 +114,11 @@ def _automaton_encode(automaton: TokenAutomaton, splitter: str, added: dict[str,
             if part in added:
                 ids.append(added[part])
             else:
-                for word, _ in split(normalize(part)):
+                for word in split(part):
                     ids += automaton.encode(word)
         return ids
 
-    return lambda texts: map(encode, texts)
+    return encode
 
 
 def _labels_of(lists: pa.ListArray, labels: pa.Array) -> pa.ListArray:

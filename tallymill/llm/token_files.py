@@ -26,6 +26,7 @@ from tallymill.llm.texts import limit_batches, offsets_of, or_empty
 from tallymill.llm.tokenizing import (
     BatchEncoder,
     drops_white_space,
+    ignores_case_and_marks,
     library_encode,
     load_tokenizer,
     read_definition,
@@ -40,6 +41,8 @@ MANIFEST = "file string, number int, n_documents bigint, n_tokens bigint, start
 _NUMBER = np.dtype("<i8")
 _FOOTER_BYTES = 4 * _NUMBER.itemsize + len(MAGIC)
 _IDS_AT_ONCE = 1 << 20
+# Every batch is looked up in the whole memo of words, so batches are joined up to this size.
+_TEXT_BYTES_AT_ONCE = 6 * 1024 * 1024
 # Each document counts as this much more text, so that a file of empty ones is bounded too.
 _DOCUMENT_BYTES = 32
 
@@ -151,7 +154,8 @@ def _write_part(
     if (first := next(batches, None)) is None:
         return
     tokenizer = load_tokenizer(definition)
-    encode = BatchEncoder(library_encode(tokenizer), drops_white_space(tokenizer))
+    by_word, by_stem = drops_white_space(tokenizer), ignores_case_and_marks(tokenizer)
+    encode = BatchEncoder(library_encode(tokenizer), by_word, by_stem)
     name = part_name(".s8b")
     block_words, lengths, doc_ids = [], [], []
 
@@ -163,7 +167,7 @@ def _write_part(
             block_words.append(words_per_block)
 
         waiting = np.empty(0, np.int32)
-        for batch in chain([first], batches):
+        for batch in _larger(chain([first], batches)):
             encoded = encode(batch["text"])
             offsets = encoded.offsets.to_numpy()
             lengths.append(np.diff(offsets) + 1)
@@ -181,3 +185,14 @@ def _write_part(
         out.write(np.concatenate([*tables, footer]).astype(_NUMBER).tobytes() + MAGIC)
     entry = {"file": [name], "n_documents": [len(starts) - 1], "n_tokens": starts[-1:]}
     yield pa.record_batch(entry)
+
+
+def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _TEXT_BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -1,22 +1,28 @@
 """Tokenizer files, and encoding batches of texts so that a task encodes each word only once."""
 
 import os
-from collections.abc import Callable, Iterable
+import re
+import string
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from tallymill.llm.texts import as_bytes, split_words
+from tallymill.llm.texts import as_bytes, offsets_of, split_words
 
-Encode = Callable[[list[str]], Iterable[list[int]]]
+Encode = Callable[[str], list[int]]
 
 _IDS = pa.list_(pa.int32())
 _MEMO_BYTES = 64 * 1024 * 1024
-_TEXTS_AT_ONCE = 1024
-_SPACING_PROBE = " It's  12 ,\t,a\nb\r\n\n? \x0b!\x0c ́e ' s "
+_PLAIN_LETTERS = f"{string.ascii_lowercase}ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# Marks that often close a word, and texts that show what a tokenizer makes of spaces and of them.
+_CLOSING_MARKS = ".,;:!?#$%&*"
+_SPACING_PROBE = " It's  12 ,\t,a\nb\r\n\n? \x0b!\x0c \u0301e ' s "
+_STEM_PROBE = ["iPhone", "THE", "It'S?!", "x1y...", *(f"Word{mark}" for mark in _CLOSING_MARKS)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,8 +36,7 @@ def read_definition(path: str) -> str:
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a definition, which never cuts or pads, and stays on its task's core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """The tokenizer of a definition, set never to cut or pad."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -40,37 +45,62 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 def drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether white space only separates words, so that they can be encoded one by one."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    whole, *apart = library_encode(tokenizer)([_SPACING_PROBE, *_SPACING_PROBE.split()])
+    whole, *apart = map(library_encode(tokenizer), [_SPACING_PROBE, *_SPACING_PROBE.split()])
     joined = [token for ids in apart for token in ids]
-    return whole == joined and all(content.split() == [content] for content in added)
+    return whole == joined and all(content.split() == [content] for content in _added(tokenizer))
+
+
+def ignores_case_and_marks(tokenizer: Tokenizer) -> bool:
+    """Whether a word is encoded as its lower-case stem followed by the marks that close it."""
+    encode, (stems, marks) = library_encode(tokenizer), _stems_and_marks(pa.array(_STEM_PROBE))
+    cuts = zip(_STEM_PROBE, stems.to_pylist(), marks.to_pylist(), strict=True)
+    agrees = all(encode(word) == encode(stem) + encode(mark) for word, stem, mark in cuts)
+    return agrees and all("<" in content for content in _added(tokenizer))
+
+
+def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """Gives the normalised words that the tokenizer's model sees in a text."""
+    split, spell = _library_splitter(tokenizer), _plain_speller(tokenizer)
+    return lambda text: [word] if (word := spell(text)) else split(text)
 
 
 def library_encode(tokenizer: Tokenizer) -> Encode:
     """Encoding by the tokenizers library itself, without added special tokens."""
+    tokenize, spell = tokenizer.model.tokenize, _plain_speller(tokenizer)
 
-    def encode(texts: list[str]) -> Iterable[list[int]]:
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE]
-            yield from (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    def encode(text: str) -> list[int]:
+        if word := spell(text):
+            return [token.id for token in tokenize(word)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     return encode
 
 
 class BatchEncoder:
-    """Turns batches of texts into lists of ids; `by_word`, it remembers a bounded set of words."""
+    """Turns batches of texts into lists of ids.
+
+    `by_word` is for a tokenizer that `drops_white_space`: a bounded set of words is remembered.
+    `by_stem` is for one that also `ignores_case_and_marks`, which leaves fewer distinct words.
+    """
 
-    def __init__(self, encode: Encode, by_word: bool) -> None:
-        self._encode, self._by_word = encode, by_word
+    def __init__(self, encode: Encode, by_word: bool, by_stem: bool) -> None:
+        self._encode, self._by_word, self._by_stem = encode, by_word, by_stem
         self._memo = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
             return self._encoded(texts)
         words = split_words(texts)
-        ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
+        vocabulary = words.vocabulary.cast(pa.string())
+        known = self._ids_by_stem(vocabulary) if self._by_stem else self._ids_of(vocabulary)
+        ids = known.take(words.codes)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _ids_by_stem(self, words: pa.Array) -> pa.ListArray:
+        parts = pa.concat_arrays(_stems_and_marks(words)).dictionary_encode()
+        ids = self._ids_of(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memo keeps just these, and so the frequent ones."""
         places = pc.index_in(self._memo["word"], words)
@@ -83,5 +113,47 @@ class BatchEncoder:
         return current["ids"].combine_chunks().take(np.argsort(np.concatenate([known, unknown])))
 
     def _encoded(self, texts: pa.Array) -> pa.ListArray:
-        decoded = [text.decode(errors="replace") for text in as_bytes(texts)]
-        return pa.array(self._encode(decoded), _IDS)
+        ids, offsets = array("i"), array("i", [0])
+        for text in as_bytes(texts):
+            ids.fromlist(self._encode(text.decode(errors="replace")))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets), np.array(ids))
+
+
+def _added(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _library_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    normalize = (tokenizer.normalizer or normalizers.Sequence([])).normalize_str
+    split = (tokenizer.pre_tokenizer or pre_tokenizers.Sequence([])).pre_tokenize_str
+    return lambda text: [word for word, _ in split(normalize(text))]
+
+
+def _plain_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """Spells a run of plain letters as the model sees it, and gives None for any other text.
+
+    Normalising and splitting take most of the library's time, and need not be asked about such a
+    run if they keep the alphabet in one piece and treat it letter by letter.
+    """
+    split, is_plain = _library_splitter(tokenizer), re.compile(f"[{_PLAIN_LETTERS}]+").fullmatch
+    spellings = {ord(letter): "".join(split(letter)) for letter in _PLAIN_LETTERS}
+    by_letter = split(_PLAIN_LETTERS) == [_PLAIN_LETTERS.translate(spellings)]
+    if not by_letter or any(map(is_plain, _added(tokenizer))):
+        return lambda text: None
+    return lambda text: is_plain(text) and text.translate(spellings)
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Cut words after their last letter A-Z, lowered, if only closing marks follow it.
+
+    Other words stay whole, and so does any with a '<', which may hold a special token.
+    """
+    trimmed = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    last_byte = pc.binary_slice(trimmed.view(pa.binary()), -1, 2**31).view(pa.string())
+    is_plain = pc.and_not(pc.ascii_is_alpha(last_byte), pc.match_substring(words, "<"))
+    stems = pc.if_else(is_plain, pc.ascii_lower(trimmed), words)
+    lengths, stem_lengths = (pc.binary_length(each).to_numpy() for each in (words, stems))
+    borders = offsets_of(np.column_stack([stem_lengths, lengths - stem_lengths]).ravel())
+    content = pa.py_buffer(borders.astype(np.int32)), words.buffers()[2]
+    return [stems, pa.StringArray.from_buffers(2 * len(words), *content)[1::2]]

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "a b c\x1fd\x85e \x00 f",
-    "ΣΟΦΟΣ İstanbul ǅ ẞ é ́x ﬁ 한국어 日本語 👩‍👩‍👧 ①²٣",
+    "a\u00a0b\u2003c\x1fd\x85e \x00 f",
+    "ΣΟΦΟΣ İstanbul ǅ ẞ e\u0301 \u0301x ﬁ 한국어 日本語 👩\u200d👩\u200d👧 ①²٣",
     "it's 'LL <|endoftext|>x<|startoftext|> <|ENDOFTEXT|> a</w> 12.5% #*$&|<>",
     "same line\nsame line\n\n \n \nsame line \r\nsame line",
     "a" * 3000,

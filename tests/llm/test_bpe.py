@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tallymill.llm import tokenizing
 from tallymill.llm.bpe import with_decoded_text, with_token_ids
 from tallymill.llm.bpe_automaton import compile_merges
-from tallymill.llm.tokenizing import drops_white_space, tokenizer_path
+from tallymill.llm.tokenizing import drops_white_space, ignores_case_and_marks, tokenizer_path
 from tallymill.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, documents, prose, with_clashes
 from tests.support import rows
@@ -58,8 +58,10 @@ def test_merges_that_do_not_define_an_automaton_are_refused():
 def test_ids_and_decodings_equal_the_library(spark, name, by_word):
     path, rng = tokenizer_path(f"{name}.json"), random.Random(1)
     library = Tokenizer.from_file(path)
-    assert drops_white_space(library) == by_word
+    assert drops_white_space(library) == ignores_case_and_marks(library) == by_word
     scrambled = ["".join(map(chr, rng.choices(range(top), k=2000))) for top in (128, 900, 50_000)]
+    pieces = [*"aSTé1 .,!'<>|\u0301İ", "'LL", "<|endoftext|>", "<|EndOfText|>", " "]
+    scrambled.append("".join(rng.choices(pieces, k=30_000)))
     texts = [*ODD_TEXTS, *scrambled, prose(1, 60_000), prose(2, 5000).replace(" ", "")]
     found = with_decoded_text(with_token_ids(documents(spark, enumerate(texts)), path), path)
     encodings = (library.encode(text or "", add_special_tokens=False).ids for text in texts)

@@ -51,6 +51,7 @@ def test_the_files_hold_all_documents_in_order(
     spark, tmp_path, monkeypatch, tokenizer_file, library_ids, tiny_batches
 ):
     monkeypatch.setattr(token_files, "_IDS_AT_ONCE", 3000)
+    monkeypatch.setattr(token_files, "_TEXT_BYTES_AT_ONCE", 5000)
     texts = [*ODD_TEXTS, prose(0, 50_000), *(prose(i, 150) for i in range(120))]
     path = str(tmp_path / "token files")
     write_token_files(documents(spark, enumerate(texts, -5)), path, tokenizer_file, end_id=2)
