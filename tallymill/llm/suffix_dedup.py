@@ -210,14 +210,14 @@ def _cut_run(
     places: dict[tuple[bytes, bytes], bytes], settled: set[bytes], splitters: Sequence[bytes]
 ) -> pa.RecordBatch:
     """Rows (range, run, spans). The settled spans ride along, shared evenly among the rows."""
-    suffixes, spans = sorted(places), sorted(settled)
+    suffixes, spans = sorted(places), _fewest_spans(settled)
     cuts = [0, *(bisect_left(suffixes, (splitter,)) for splitter in splitters), len(suffixes)]
     parts = {
         number: encode_run((key, places[key, context] + context) for key, context in suffixes[a:b])
         for number, (a, b) in enumerate(pairwise(cuts))
         if a < b
     }
-    shares = [b"".join(spans[i :: len(parts)]) for i in range(len(parts))]
+    shares = [spans[i :: len(parts)].tobytes() for i in range(len(parts))]
     return pa.record_batch(
         {
             "range": pa.array(list(parts), pa.int32()),
@@ -233,8 +233,7 @@ def _merge_range(
     """Merge the runs of one range, and give its repeats as rows (id, text, start, end)."""
 
     def as_rows(packed: Iterable[bytes]) -> pa.RecordBatch:
-        columns = np.frombuffer(b"".join(packed), "<i8").reshape(-1, 4).T
-        return pa.record_batch(list(columns), ["id", "text", "start", "end"])
+        return pa.record_batch(list(_unpacked(packed).T), ["id", "text", "start", "end"])
 
     runs = []
     for batch in batches:
@@ -304,6 +303,20 @@ def _span(place: bytes, before: int, after: int) -> bytes:
     return struct.pack(_SPAN, *document, start - before, start + after)
 
 
+def _unpacked(spans: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(spans), "<i8").reshape(-1, 4)
+
+
+def _fewest_spans(packed: Iterable[bytes]) -> np.ndarray:
+    """Rows (id, text, start, end) for the same bytes; a periodic text comes with a span a byte."""
+    spans = _unpacked(packed)
+    spans = spans[np.lexsort(spans.T[::-1])]
+    owners = np.cumsum((spans[:, :2] != np.roll(spans[:, :2], 1, axis=0)).any(axis=1))
+    firsts, ends = _unions(owners, spans[:, 2], spans[:, 3])
+    spans[firsts, 3] = ends
+    return spans[firsts]
+
+
 def _united(spans: Column) -> Column:
     """Sorted spans, with those that overlap or touch made into one."""
 
@@ -311,18 +324,23 @@ def _united(spans: Column) -> Column:
     def unite(lists: pa.Array) -> pa.Array:
         starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
         owners = lists.value_parent_indices().to_numpy()
-        # No text is 2**32 bytes long, so this lays all texts out on one line without overlap.
-        base = owners.astype(np.int64) << 32
-        reached = np.maximum.accumulate(np.concatenate(([-1], base + ends)))
-        firsts = np.flatnonzero(base + starts > reached[:-1])
-        bounds = [starts[firsts], np.maximum.reduceat(ends, firsts)]
+        firsts, ends = _unions(owners, starts, ends)
         offsets = np.searchsorted(owners[firsts], np.arange(len(lists) + 1)).astype(np.int32)
-        united = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        united = pa.StructArray.from_arrays([starts[firsts], ends], ["start", "end"])
         return pa.ListArray.from_arrays(offsets, united)
 
     return unite(spans)
 
 
+def _unions(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """For spans sorted by text and start: which of them open a union, and where each union ends."""
+    # No text is 2**32 bytes long, so this lays all texts out on one line without overlap.
+    base = owners.astype(np.int64) << 32
+    reached = np.maximum.accumulate(np.concatenate(([-1], base + ends)))
+    firsts = np.flatnonzero(base + starts > reached[:-1])
+    return [firsts, np.maximum.reduceat(ends, firsts)]
+
+
 def _pieces(
     contents: pa.Array, cuts: pa.Array, counts: Callable[[bytes], bool] = bool
 ) -> Iterator[list[bytes]]:

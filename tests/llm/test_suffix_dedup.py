@@ -91,6 +91,10 @@ def test_a_very_long_text_with_repeats_inside(spark):
     assert_exact(spark, [prose(1, 40_000) + prose(2, 100) + prose(3, 9000) + prose(2, 100)], 400)
 
 
+def test_a_very_long_periodic_text_is_one_span(spark):
+    assert_exact(spark, [f"<{'ab' * 150_000}>", "c" * 400, "d" * 401], 400)
+
+
 def test_a_passage_in_most_texts_is_split_among_ranges_and_stays_exact(spark):
     passage = prose(0, 30)[:90]
     texts = [f"{prose(i, 12)[-45:]}{passage}{prose(-i - 9000, 12)[:45]}" for i in range(4000)]
