@@ -97,12 +97,16 @@ class UserBlocks:
                 factors = best_factors(unpack(sums, settings.dimensions), n_ratings, settings)
                 yield pa.record_batch({"slice": [number], "factors": [factors.tobytes()]})
 
-        solved = (
-            self._in_lanes(n_lanes)
-            .mapInArrow(add_up, "slice int, sums binary")
-            .repartitionById(min(len(fits) * n_slices, self._cores), "slice")
-            .mapInArrow(solve, "slice bigint, factors binary")
-        )
+        blocks, schema = self._in_lanes(n_lanes), "slice bigint, factors binary"
+        if self._n_tasks == 1:
+            # The sums of the only task are complete where they are.
+            solved = blocks.mapInArrow(lambda batches: solve(add_up(batches)), schema)
+        else:
+            solved = (
+                blocks.mapInArrow(add_up, "slice int, sums binary")
+                .repartitionById(min(len(fits) * n_slices, self._cores), "slice")
+                .mapInArrow(solve, schema)
+            )
         slices = [np.frombuffer(factors) for _, factors in sorted(solved.collect())]
         return [
             np.concatenate(slices[fit * n_slices : (fit + 1) * n_slices]).reshape(factors.shape)
