@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.vectors import point_text
+from tallymill.jobs.parsing import parse_once
 from tallymill.operators.clustering.lloyd import (
     STANDARD_STOP,
     START_RANGE,
@@ -12,11 +13,11 @@ from tallymill.operators.clustering.lloyd import (
 )
 from tallymill.operators.clustering.plane import MAX_CENTROIDS, cached_measure
 from tallymill.operators.clustering.state import CentroidState
+from tallymill.operators.numbering import located_lines
 from tallymill.sources import sequence_files
 from tallymill.sources.line_formats import POINTS
-from tallymill.sources.quarantine import parse_lines
 from tallymill.sources.tables import collect_small, small_table
-from tallymill.sources.text_files import read_lines, write_key_values
+from tallymill.sources.text_files import write_key_values
 
 
 def cluster_point_files(
@@ -37,7 +38,7 @@ def cluster_point_files(
 
     Without a `start`, `k` centroids are drawn uniformly from the range `box` on both axes.
     """
-    points = parse_lines(read_lines(spark, input_path), POINTS, quarantine)
+    points = parse_once(located_lines(spark, input_path), POINTS, quarantine)
     first = None if resume else start or Centroids.random(k, seed, box)
     return cluster_points(points, output_path, first, stop, state_path, centroid_file)
 

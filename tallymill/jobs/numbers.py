@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.jobs.parsing import parse_once
 from tallymill.operators import summaries
+from tallymill.operators.numbering import located_lines
 from tallymill.sources.line_formats import INTEGERS, SALARIES
 from tallymill.sources.quarantine import parse_lines, screen_lines
 from tallymill.sources.tables import write_table
@@ -29,5 +31,5 @@ def total_salaries(
     spark: SparkSession, input_path: str, quarantine: str | None = None
 ) -> DataFrame:
     """Total the salaries of each department in files of 'department salary' lines."""
-    salaries = parse_lines(read_lines(spark, input_path), SALARIES, quarantine)
+    salaries = parse_once(located_lines(spark, input_path), SALARIES, quarantine)
     return summaries.sum_by_key(salaries, "department", "salary")

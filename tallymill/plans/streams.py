@@ -29,10 +29,13 @@ def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def _replay_in_order(
     spark: SparkSession, sf_dir: str, name: str, time: str, job: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """For a job to which order matters: land the table in three deliveries, running after each."""
+    """For a job to which order matters: land the table in three deliveries, running after each.
+
+    Each file holds one span of time, so batches that cut a delivery seldom go back in time.
+    """
     landing = temporary_path(spark, name)
     for delivery in cut_by_time(load_table(spark, sf_dir, name), time, 3).values():
-        delivery.write.mode("append").parquet(landing)
+        delivery.repartitionByRange(time).write.mode("append").parquet(landing)
         published = job(table_stream(spark, landing, TABLES[name]))
     return published
 

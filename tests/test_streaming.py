@@ -25,6 +25,7 @@ from tallymill.sources.tables import load_table, small_table
 from tallymill.streaming import connections, points, ratings, runner, totals
 from tallymill.streaming.runner import table_stream, text_stream
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
     connection,
@@ -32,6 +33,7 @@ from tests.support import (
     line_table,
     rows,
     scanned_rows,
+    settings,
     stopped_at,
     utc,
     write_files,
@@ -225,14 +227,24 @@ def test_centroids_do_not_mind_batches_that_cut_through_days(spark, awkward_tabl
     assert_same_rows(rows(result), rows(streams.stream_kmeans_update(spark, awkward_tables)))
 
 
-def test_centroids_do_not_mind_batches_that_go_back_in_time(spark, tables, tmp_path, monkeypatch):
-    few_days = load_table(spark, tables, "points").where(F.col("arrived_at") < utc(7))
+def test_centroids_do_not_mind_batches_that_go_back_in_time(
+    spark, tables, feed, tmp_path, monkeypatch
+):
+    few_days = load_table(spark, tables, "points").where(F.col("arrived_at") < utc(5))
     few_days.repartition(3).write.parquet(str(tmp_path / "points.parquet"))
     starts = load_table(spark, tables, "start_centroids")
     starts.write.parquet(str(tmp_path / "start_centroids.parquet"))
     expected = rows(streams.stream_kmeans_update(spark, str(tmp_path)))
+
+    start = load_start(spark, tables, "k5")
+    stream = feed("points", partial(points.follow_points, centroids=start))
+    is_late = (F.col("point_id") % 2 == 0) & F.col("arrived_at").between(utc(2), utc(3))
+    stream.land(few_days.where(~is_late)).run()
+    assert_same_rows(rows(stream.land(few_days.where(is_late)).run()), expected)
+
     monkeypatch.setattr(runner, "BATCH_BYTES_PER_CORE", 1)
-    assert_same_rows(rows(streams.stream_kmeans_update(spark, str(tmp_path))), expected)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "2"}):
+        assert_same_rows(rows(streams.stream_kmeans_update(spark, str(tmp_path))), expected)
 
 
 @pytest.mark.parametrize("cuts", [(0, 1, 30, 70, 100), (0, 33, 70, 100)])
