@@ -33,6 +33,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # The share of the trusted documents that may enter the target; the rest calibrate the threshold.
 _TARGET_SHARE = 0.75
+# Added to each bucket, so that a few copies of a text do not make its rare n-grams look bad.
+_PSEUDO_COUNT = 64
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,6 +62,7 @@ def fit_quality_model(
     good ones. All other labelled documents set the threshold, where losing a good document costs
     as much as keeping `loss_cost` bad ones. Null labels and ids are ignored, and an id labelled
     both ways is bad. Unless both labels occur there is no threshold, and the base rules decide.
+    Copies count in full, so a text that floods the corpus and is never trusted scores low.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
@@ -130,10 +133,10 @@ def _log_ratios(texts: DataFrame, bucket_bits: int) -> np.ndarray:
         .toArrow()
     )
     buckets, raw, trusted = (column.to_numpy() for column in totals.columns)
-    # Add-one smoothing at the target's size, so both multinomials have the same uniform part.
+    # Both are smoothed at the target's size, so they have the same uniform part.
     expected = raw * (trusted.sum() / max(raw.sum(), 1))
     log_ratios = np.zeros(n_buckets, np.float32)
-    log_ratios[buckets] = np.log((trusted + 1) / (expected + 1))
+    log_ratios[buckets] = np.log((trusted + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
     return log_ratios
 
 

@@ -50,6 +50,13 @@ def test_unlabelled_spam_goes_and_unlabelled_prose_stays(corpus):
     assert rows(judged, "doc_id", "base_failed", "kept") == expected
 
 
+def test_a_few_copies_do_not_make_a_clean_text_look_bad(spark, corpus):
+    docs, labels = corpus
+    copies = documents(spark, [(i, prose(999, 150)) for i in range(1000, 1008)])
+    model = fit_quality_model(docs.union(copies), labels)
+    assert set(rows(with_quality(copies, model), "kept")) == {(True,)}
+
+
 def test_the_model_does_not_depend_on_the_layout(spark, corpus, tiny_batches):
     docs, labels = corpus
     model = fit_quality_model(docs, labels, bucket_bits=12, max_trusted=50)
