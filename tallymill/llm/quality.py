@@ -75,7 +75,7 @@ def fit_quality_model(
 
     held_out = verdicts.join(F.broadcast(trusted), "id", "left_anti")
     # Texts are never shuffled: few labels pick out their texts, and many meet only the scores.
-    if fits_broadcast(verdicts, row_bytes=32):
+    if fits_broadcast(verdicts):
         texts = texts.join(F.broadcast(held_out), "id", "left_semi")
     scored = texts.select("id", _score(F.col("text"), log_ratios).alias("score"))
     histogram = score_histogram(scored.join(held_out, "id"))
