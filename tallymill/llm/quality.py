@@ -5,11 +5,15 @@ trusted documents and one on the whole corpus. A text's score is the log of the
 likelihoods under the two, per n-gram (Xie et al., "Data Selection for Language Models via
 Importance Resampling", 2023). A text is kept if it passes two base rules and its score reaches a
 threshold, so the verdict depends on nothing but the text and the model.
+
+Counted in full, the copies of a clean text would make its rare n-grams look typical of the raw
+corpus. So texts with the same least shingle hash, a family, share a bounded weight in the counts.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,15 @@ from xxhash import xxh3_64_intdigest
 from tallymill.functions.names import unused_name
 from tallymill.functions.sampling import in_sample
 from tallymill.llm.calibration import cheapest_threshold, score_histogram
-from tallymill.llm.texts import Words, as_bytes, limit_batches, offsets_of, or_empty, split_words
+from tallymill.llm.texts import (
+    Words,
+    as_bytes,
+    index_ranges,
+    limit_batches,
+    offsets_of,
+    or_empty,
+    split_words,
+)
 from tallymill.operators.sampling import pick_rows
 from tallymill.operators.skew import fits_broadcast
 from tallymill.sources.scratch import checkpoint
@@ -33,8 +45,11 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # The share of the trusted documents that may enter the target; the rest calibrate the threshold.
 _TARGET_SHARE = 0.75
-# Added to each bucket, so that a few copies of a text do not make its rare n-grams look bad.
-_PSEUDO_COUNT = 64
+# Added to each bucket, so that n-grams seen only a few times say little.
+_PSEUDO_COUNT = 8
+_SHINGLE_WORDS = 5
+# Weights are whole multiples of 1 / this, so that their sums do not depend on the order of adding.
+_FULL_WEIGHT = 1 << 20
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,10 +74,11 @@ def fit_quality_model(
     """Fit on all `docs` and on `labels` (`id_column`, good boolean) for some of them.
 
     The raw multinomial counts every document, the trusted one a sample of at most `max_trusted`
-    good ones. All other labelled documents set the threshold, where losing a good document costs
-    as much as keeping `loss_cost` bad ones. Null labels and ids are ignored, and an id labelled
-    both ways is bad. Unless both labels occur there is no threshold, and the base rules decide.
-    Copies count in full, so a text that floods the corpus and is never trusted scores low.
+    good ones. All other labelled documents that pass the base rules set the threshold, where
+    losing a good document costs as much as keeping `loss_cost` bad ones. Null labels and ids are
+    ignored, and an id labelled both ways is bad. Unless both labels occur there is no threshold,
+    and the base rules decide. A family of copies weighs no more than one document, or than one
+    in `max_trusted` of all documents if that is more.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
@@ -71,13 +87,15 @@ def fit_quality_model(
     for_target = F.col("good") & in_sample("id", _TARGET_SHARE, seed)
 
     trusted = pick_rows(verdicts.where(for_target), "id", max_trusted, seed)
-    log_ratios = _log_ratios(texts.join(F.broadcast(trusted), "id", "left"), bucket_bits)
+    marked = texts.join(F.broadcast(trusted), "id", "left")
+    log_ratios = _log_ratios(marked, _large_families(texts, max_trusted), bucket_bits)
 
     held_out = verdicts.join(F.broadcast(trusted), "id", "left_anti")
     # Texts are never shuffled: few labels pick out their texts, and many meet only the scores.
     if fits_broadcast(verdicts):
         texts = texts.join(F.broadcast(held_out), "id", "left_semi")
-    scored = texts.select("id", _score(F.col("text"), log_ratios).alias("score"))
+    judged = with_quality(texts, QualityModel(log_ratios, -math.inf))
+    scored = judged.where("kept").select("id", F.col("quality_score").alias("score"))
     histogram = score_histogram(scored.join(held_out, "id"))
     threshold = cheapest_threshold(histogram, loss_cost) if histogram.has_both_labels else -math.inf
     return QualityModel(log_ratios, threshold)
@@ -110,7 +128,36 @@ def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text"
     return measured.withColumns(measures | verdict).drop(found)
 
 
-def _log_ratios(texts: DataFrame, bucket_bits: int) -> np.ndarray:
+class _Families(NamedTuple):
+    """The keys of the families that are scaled down, and the weight of a member of each."""
+
+    keys: pa.Array
+    weights: pa.Array
+
+    def weigh(self, keys: np.ndarray) -> np.ndarray:
+        """The weight of a text with each of these family keys."""
+        return self.weights.take(pc.index_in(keys, self.keys)).fill_null(_FULL_WEIGHT).to_numpy()
+
+
+def _large_families(texts: DataFrame, max_families: int) -> _Families:
+    """The families of several texts that hold more than one in `max_families` of all texts."""
+
+    @F.arrow_udf("bigint")
+    def family(batch: pa.Array) -> pa.Array:
+        words = split_words(batch)
+        return pa.array(_family_keys(words, _word_hashes(words)))
+
+    most = max(texts.count() / max(max_families, 1), 1.0)
+    large = (
+        texts.groupBy(family("text").alias("key"))
+        .count()
+        .where(F.col("count") > most)
+        .select("key", F.ceil(_FULL_WEIGHT * most / F.col("count")))
+    )
+    return _Families(*(column.combine_chunks() for column in large.toArrow().columns))
+
+
+def _log_ratios(texts: DataFrame, families: _Families, bucket_bits: int) -> np.ndarray:
     """Count the n-grams of rows (text, good) in each task, and compare the two multinomials."""
     n_buckets = 1 << bucket_bits
 
@@ -118,10 +165,12 @@ def _log_ratios(texts: DataFrame, bucket_bits: int) -> np.ndarray:
         raw, trusted = np.zeros((2, n_buckets), np.int64)
         for batch in batches:
             words = split_words(batch["text"])
+            hashes = _word_hashes(words)
+            weights = np.repeat(families.weigh(_family_keys(words, hashes)), words.counts)
             is_trusted = np.repeat(batch["trusted"].to_numpy(zero_copy_only=False), words.counts)
-            for buckets in _ngram_buckets(words, bucket_bits):
-                raw += np.bincount(buckets, minlength=n_buckets)
-                trusted += np.bincount(buckets[is_trusted], minlength=n_buckets)
+            for buckets in _ngram_buckets(words, hashes, bucket_bits):
+                np.add.at(raw, buckets, weights)
+                np.add.at(trusted, buckets[is_trusted], weights[is_trusted])
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "trusted": trusted[seen]})
 
@@ -129,8 +178,9 @@ def _log_ratios(texts: DataFrame, bucket_bits: int) -> np.ndarray:
         texts.select("text", F.col("good").isNotNull().alias("trusted"))
         .mapInArrow(count, "bucket bigint, raw bigint, trusted bigint")
         .groupBy("bucket")
-        .agg(F.sum("raw"), F.sum("trusted"))
+        .agg(F.sum("raw") / _FULL_WEIGHT, F.sum("trusted") / _FULL_WEIGHT)
         .toArrow()
+        .sort_by("bucket")
     )
     buckets, raw, trusted = (column.to_numpy() for column in totals.columns)
     # Both are smoothed at the target's size, so they have the same uniform part.
@@ -140,14 +190,6 @@ def _log_ratios(texts: DataFrame, bucket_bits: int) -> np.ndarray:
     return log_ratios
 
 
-def _score(text: Column, log_ratios: np.ndarray) -> Column:
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_mean_log_ratios(split_words(texts), log_ratios))
-
-    return score(text)
-
-
 def _measure(text: Column, log_ratios: np.ndarray) -> Column:
     @F.arrow_udf(", ".join([*(f"{name} bigint" for name in MEASURES), "score double"]))
     def measure(texts: pa.Array) -> pa.Array:
@@ -168,17 +210,39 @@ def _measure(text: Column, log_ratios: np.ndarray) -> Column:
     return measure.asNondeterministic()(text)
 
 
-def _ngram_buckets(words: Words, bucket_bits: int) -> list[np.ndarray]:
-    """For each word, its own bucket and that of its pair with the word (or start) before it."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.codes]
-    before = np.roll(hashes, 1)
+def _word_hashes(words: Words) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, as_bytes(words.vocabulary)), np.uint64)[words.codes]
+
+
+def _one_word_longer(words: Words, hashes: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+    """For each word, its hash mixed with that of the n-gram (or start) before it."""
+    before = np.roll(ngrams, 1)
     before[words.offsets[:-1][words.counts > 0]] = 0
-    pairs = (before * _SCRAMBLE + hashes) * _SCRAMBLE
+    return (before * _SCRAMBLE + hashes) * _SCRAMBLE
+
+
+def _family_keys(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Each text's least shingle hash, which most of its near copies share; 0 without words."""
+    shingles = hashes
+    for _ in range(_SHINGLE_WORDS - 1):
+        shingles = _one_word_longer(words, hashes, shingles)
+    has_words, starts = words.counts > 0, words.offsets[:-1]
+    # Unrelated texts often open alike, so an incomplete shingle counts only if it is a whole text.
+    incomplete = index_ranges(starts, np.clip(words.counts - 1, 0, _SHINGLE_WORDS - 1))
+    shingles[incomplete] = np.iinfo(np.uint64).max
+    keys = np.zeros(len(starts), np.uint64)
+    keys[has_words] = np.minimum.reduceat(shingles, starts[has_words])
+    return keys.view(np.int64)
+
+
+def _ngram_buckets(words: Words, hashes: np.ndarray, bucket_bits: int) -> list[np.ndarray]:
+    """For each word, its own bucket and that of its pair with the word (or start) before it."""
+    pairs = _one_word_longer(words, hashes, hashes)
     return [(ngrams >> np.uint64(64 - bucket_bits)).view(np.int64) for ngrams in (hashes, pairs)]
 
 
 def _mean_log_ratios(words: Words, log_ratios: np.ndarray) -> np.ndarray:
-    singles, pairs = _ngram_buckets(words, len(log_ratios).bit_length() - 1)
+    singles, pairs = _ngram_buckets(words, _word_hashes(words), len(log_ratios).bit_length() - 1)
     sums = np.bincount(words.owners, log_ratios[singles] + log_ratios[pairs], len(words.counts))
     return sums / np.maximum(2 * words.counts, 1)
 

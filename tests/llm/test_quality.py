@@ -50,13 +50,32 @@ def test_unlabelled_spam_goes_and_unlabelled_prose_stays(corpus):
     assert rows(judged, "doc_id", "base_failed", "kept") == expected
 
 
-def test_a_few_copies_do_not_make_a_clean_text_look_bad(spark, corpus):
+@pytest.mark.parametrize("n_copies", [8, 200, 3000])
+def test_copies_do_not_make_a_clean_text_look_bad(spark, corpus, n_copies):
     docs, labels = corpus
-    copies = documents(spark, [(i, prose(999, 150)) for i in range(1000, 1008)])
+    copies = documents(spark, enumerate([prose(999, 150)] * n_copies, 1000))
     model = fit_quality_model(docs.union(copies), labels)
     assert set(rows(with_quality(copies, model), "kept")) == {(True,)}
 
 
+def test_near_copies_of_prose_stay_and_those_of_spam_go(spark, corpus):
+    docs, labels = corpus
+    clean, spam = prose(998, 150), prose(997, 150).upper().replace(" ", "!! ")
+    copies = [(i, f"{clean if i % 5 else spam} {prose(i, 2)}") for i in range(400, 650)]
+    everything = docs.union(documents(spark, copies))
+    judged = with_quality(everything, fit_quality_model(everything, labels))
+    assert rows(judged, "doc_id", "kept") == [(i, i % 5 > 0) for i in range(650)]
+
+
+def test_texts_that_fail_the_base_rules_do_not_move_the_threshold(spark, corpus):
+    docs, labels = corpus
+    short = range(1000, 4000)
+    everything = docs.union(documents(spark, [(i, prose(i, 3)) for i in short]))
+    more_labels = labels.union(small_table(spark, [(i, False) for i in short], LABELS))
+    models = [fit_quality_model(everything, each) for each in (labels, more_labels)]
+    assert models[0].threshold == models[1].threshold > -math.inf
+
+
 def test_the_model_does_not_depend_on_the_layout(spark, corpus, tiny_batches):
     docs, labels = corpus
     model = fit_quality_model(docs, labels, bucket_bits=12, max_trusted=50)
