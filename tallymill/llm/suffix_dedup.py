@@ -6,19 +6,26 @@
 3. Each range merges its runs with a loser tree (see `string_merge`). That yields its stretch of
    the sparse suffix array, with the common prefixes of neighbours, which show the repeats.
 
+With very many ranges, a run would crumble into parts of a suffix or two. It then travels in levels:
+first to a task in the right block of ranges, which merges what it gets and cuts it more finely
+(Kurpicz, Mehnert, Sanders and Schimek, "Scalable Distributed String Sorting", 2024).
+
 Bytes are compared, never fingerprints. The sample decides only how the work is laid out.
 """
 
 import math
 import struct
-from bisect import bisect_left
+import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import chain, islice, pairwise
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +39,7 @@ from tallymill.sources.scratch import checkpoint
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_PARTS = "range int, run binary, spans binary"
 _SAMPLES_PER_RANGE = 256
 # The sample consists of passages that are this many windows long.
 _PASSAGE_WINDOWS = 4
@@ -48,6 +56,7 @@ def with_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     task_bytes: int = 64 * 1024 * 1024,
+    fan_out: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -58,25 +67,24 @@ def with_repeats(
     Null, empty and short texts have no spans. Rows are documents of their own even if their ids
     are null or equal, so a repeated row is one long repeat. An empty table stays empty, and an
     input column `repeats` is replaced. A task holds about `task_bytes` of suffixes at a time,
-    however long a text is.
+    however long a text is, and cuts a run into at most `fan_out` parts.
     """
+    if fan_out < 2:
+        raise ValueError("the fan-out must be at least 2")
     limit_batches(docs.sparkSession)
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), utf8(text_column).alias("text"))
     sampler, splitters = plan_ranges(texts, SuffixSampler(min_bytes), task_bytes)
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sort_into_runs(batches, sampler, splitters, task_bytes)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_range(batches, sampler)
+    n_ranges = len(splitters) + 1
+    first, *later = (_Level(splitters, width) for width in block_widths(n_ranges, fan_out))
 
     # A fixed order of its texts makes a retried task form the same runs as the lost one.
-    spans = (
-        texts.sortWithinPartitions("key.id", "key.text")
-        .mapInArrow(sort, "range int, run binary, spans binary")
-        .repartitionById(len(splitters) + 1, "range")
-        .mapInArrow(merge, "id bigint, text bigint, start bigint, end bigint")
+    runs = texts.sortWithinPartitions("key.id", "key.text")
+    sort = partial(_sort_into_runs, sampler=sampler, level=first, run_bytes=task_bytes)
+    for step in [sort, *(partial(_relay, level=level) for level in later)]:
+        runs = runs.mapInArrow(step, _PARTS).repartitionById(n_ranges, "range")
+    spans = runs.mapInArrow(
+        partial(_merge_range, sampler=sampler), "id bigint, text bigint, start bigint, end bigint"
     )
     owner = unused_name("key", docs)
     repeats = spans.groupBy(F.struct("id", "text").alias(owner)).agg(
@@ -151,6 +159,15 @@ def plan_ranges(
     return sampler, sorted({bytes(row.core) for row in picked})[1:]
 
 
+def block_widths(n_ranges: int, fan_out: int) -> list[int]:
+    """The ranges in a block at each level, down to one: the fewest levels, all equally wide."""
+    n_levels = 1
+    while fan_out**n_levels < n_ranges:
+        n_levels += 1
+    parts = bisect_left(range(fan_out), n_ranges, key=lambda parts: parts**n_levels)
+    return [parts**level for level in reversed(range(n_levels))]
+
+
 def _sample_passages(texts: DataFrame, window: int, share: float) -> DataFrame:
     """Passages (text) that hold a `share` of all windows, however long the texts are."""
     step = _PASSAGE_WINDOWS * window
@@ -175,56 +192,93 @@ def _distinct_suffixes(passages: DataFrame, sampler: SuffixSampler) -> DataFrame
     return suffixes.select("core", F.xxhash64("key", "context").alias("content")).distinct()
 
 
+@dataclass
+class _Run:
+    """Distinct suffixes (key, context) with the place of each, and spans known to be repeats."""
+
+    places: dict[tuple[bytes, bytes], bytes] = field(default_factory=dict)
+    settled: set[bytes] = field(default_factory=set)
+    size: int = 0
+
+    def add(self, key: bytes, context: bytes, place: bytes) -> None:
+        """Suffixes that are equal, context and all, are repeats from end to end.
+
+        That is settled here and only one of them travels, so a much-copied text swamps no range.
+        """
+        self.size += _SUFFIX_OVERHEAD
+        if (earlier := self.places.get((key, context))) is None:
+            self.places[key, context] = place
+            self.size += len(key) + len(context)
+        else:
+            self.settled.update(_span(at, len(context), len(key) - 1) for at in (earlier, place))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """One exchange, which brings every suffix into the block of `width` ranges that has its own."""
+
+    splitters: Sequence[bytes]
+    width: int
+
+    def parts(self, run: _Run, suffixes: list[tuple[bytes, bytes]], lane: int) -> pa.RecordBatch:
+        """The `_PARTS` of a run, given its `suffixes` in order; `lane` picks a task in each block.
+
+        The settled spans ride along, shared evenly among the parts.
+        """
+        splitters, width, n_ranges = self.splitters, self.width, len(self.splitters) + 1
+        lowest, highest = (bisect_right(splitters, suffixes[end][0]) for end in (0, -1))
+        blocks = range(lowest - lowest % width, highest + 1, width)
+        borders = (bisect_left(suffixes, (splitters[block - 1],)) for block in blocks[1:])
+        parts = {
+            block + lane % min(width, n_ranges - block): encode_run(
+                (key, run.places[key, context] + context) for key, context in suffixes[a:b]
+            )
+            for block, (a, b) in zip(blocks, pairwise([0, *borders, len(suffixes)]), strict=True)
+            if a < b
+        }
+        spans = _fewest_spans(run.settled)
+        shares = [spans[i :: len(parts)].tobytes() for i in range(len(parts))]
+        return pa.record_batch(
+            {
+                "range": pa.array(list(parts), pa.int32()),
+                "run": pa.array(list(parts.values()), pa.binary()),
+                "spans": pa.array(shares, pa.binary()),
+            }
+        )
+
+
 def _sort_into_runs(
-    batches: Iterator[pa.RecordBatch],
-    sampler: SuffixSampler,
-    splitters: Sequence[bytes],
-    run_bytes: int,
+    batches: Iterator[pa.RecordBatch], sampler: SuffixSampler, level: _Level, run_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows (key, text) into sorted runs, cut at the splitters.
+    """Turn rows (key, text) into sorted runs, cut for the first level."""
 
-    Suffixes that are equal, context and all, are repeats from end to end. That is settled here
-    and only one of them travels, so a much-copied text does not swamp a range.
-    """
-    places: dict[tuple[bytes, bytes], bytes] = {}
-    settled: set[bytes] = set()
-    size = 0
+    def parts(run: _Run) -> pa.RecordBatch:
+        suffixes = sorted(run.places)
+        return level.parts(run, suffixes, lane=zlib.crc32(run.places[suffixes[0]]))
+
+    run = _Run()
     for batch in batches:
         documents = [(key["id"], key["text"]) for key in batch["key"].to_pylist()]
         for number, start, key, context in sampler.suffixes(as_bytes(batch["text"])):
-            place = struct.pack(_PLACE, *documents[number], start)
-            size += _SUFFIX_OVERHEAD
-            if (first_place := places.setdefault((key, context), place)) is place:
-                size += len(key) + len(context)
-            else:
-                settled.add(_span(first_place, len(context), len(key) - 1))
-                settled.add(_span(place, len(context), len(key) - 1))
-            if size >= run_bytes:
-                yield _cut_run(places, settled, splitters)
-                places, settled, size = {}, set(), 0
-    if places:
-        yield _cut_run(places, settled, splitters)
-
-
-def _cut_run(
-    places: dict[tuple[bytes, bytes], bytes], settled: set[bytes], splitters: Sequence[bytes]
-) -> pa.RecordBatch:
-    """Rows (range, run, spans). The settled spans ride along, shared evenly among the rows."""
-    suffixes, spans = sorted(places), _fewest_spans(settled)
-    cuts = [0, *(bisect_left(suffixes, (splitter,)) for splitter in splitters), len(suffixes)]
-    parts = {
-        number: encode_run((key, places[key, context] + context) for key, context in suffixes[a:b])
-        for number, (a, b) in enumerate(pairwise(cuts))
-        if a < b
-    }
-    shares = [spans[i :: len(parts)].tobytes() for i in range(len(parts))]
-    return pa.record_batch(
-        {
-            "range": pa.array(list(parts), pa.int32()),
-            "run": pa.array(list(parts.values()), pa.binary()),
-            "spans": pa.array(shares, pa.binary()),
-        }
-    )
+            run.add(key, context, struct.pack(_PLACE, *documents[number], start))
+            if run.size >= run_bytes:
+                yield parts(run)
+                run = _Run()
+    if run.places:
+        yield parts(run)
+
+
+def _relay(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[pa.RecordBatch]:
+    """Merge the parts that one task was sent into a single run, cut for the next level."""
+    run, received = _Run(), []
+    for batch in batches:
+        received += as_bytes(batch["run"])
+        run.settled.update(as_bytes(batch["spans"]))
+    # Parts arrive in any order, and a retried task must pass on the same one of equal suffixes.
+    for _, key, value in merge_runs([decode_run(part) for part in sorted(received)]):
+        run.add(key, value[_PLACE_BYTES:], value[:_PLACE_BYTES])
+    if run.places:
+        yield level.parts(run, list(run.places), lane=TaskContext.get().partitionId())
 
 
 def _merge_range(

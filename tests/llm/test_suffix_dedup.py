@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import string_merge
 from tallymill.llm.string_merge import decode_run, encode_run, merge_runs
-from tallymill.llm.suffix_dedup import bytes_outside, plan_ranges, text_outside, with_repeats
+from tallymill.llm.suffix_dedup import (
+    block_widths,
+    bytes_outside,
+    plan_ranges,
+    text_outside,
+    with_repeats,
+)
 from tallymill.llm.suffixes import SuffixSampler
 from tallymill.llm.texts import utf8
 from tests.llm.corpora import ODD_TEXTS, assert_untouched, documents, prose, with_clashes
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def plain_repeats(texts, window):
@@ -80,6 +86,25 @@ def test_overlapping_excerpts_equal_brute_force(spark, tiny_batches):
     assert_exact(spark, [*texts, *ODD_TEXTS], 400, task_bytes=20_000)
 
 
+@pytest.mark.parametrize(
+    "n_ranges, widths",
+    [(1, [1]), (4096, [1]), (4097, [65, 1]), (10**6, [1000, 1]), (10**9, [10**6, 1000, 1])],
+)
+def test_levels_are_as_few_and_as_even_as_the_fan_out_allows(n_ranges, widths):
+    assert block_widths(n_ranges, 4096) == widths
+
+
+@pytest.mark.parametrize("fan_out", [2, 3, 5])
+def test_an_exchange_in_several_levels_equals_brute_force(spark, fan_out):
+    rng, source = random.Random(fan_out), prose(0, 3000)
+    starts = [rng.randrange(len(source)) for _ in range(150)]
+    texts = [f"{prose(i, 200)}{source[at : at + 90]}" for i, at in enumerate(starts, 1)]
+    texts += [*ODD_TEXTS, *[prose(999, 100)] * 80]
+    found = with_repeats(documents(spark, enumerate(texts), 4), 40, 200_000, fan_out)
+    assert len(re.findall(r"^\(\d+\) MapInArrow", physical_plan(found), re.MULTILINE)) > 2
+    assert rows(found, "doc_id", "repeats") == list(enumerate(plain_repeats(texts, 40)))
+
+
 def test_the_length_is_exact_and_nothing_crosses_the_end_of_a_text(spark):
     a, b, c = (random.Random(seed).randbytes(200).hex() for seed in range(3))
     texts = [f"<{a}>", f"[{a}]", f"<{b[1:]}>", f"[{b[1:]}]", c, c[:200], c[200:]]
