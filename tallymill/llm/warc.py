@@ -14,7 +14,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.task_files import create_file, open_file, part_name
 from tallymill.llm.texts import BATCH_BYTES, limit_batches, utf8
-from tallymill.llm.warc_records import BLANK_LINE, Archive, Record, pack_record, parse_fields
+from tallymill.llm.warc_records import (
+    BLANK_LINE,
+    DAMAGED,
+    Archive,
+    Record,
+    pack_record,
+    parse_fields,
+)
 from tallymill.operators.skew import lookup_join
 from tallymill.sources.folders import full_uri, output_folder, write_small_file
 from tallymill.sources.scratch import checkpoint
@@ -93,11 +100,16 @@ def write_warc(
         write_small_file(spark, f"{target}/_SUCCESS", "")
 
 
-def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, range_bytes: int = 32 * 1024 * 1024, report_damage: bool = False
+) -> DataFrame:
     """The `RECORDS` of the .warc.gz files under `path`, each file cut into ranges of bytes.
 
     No index is needed: a task scans its range for the first gzip member that proves to be a
-    record, and owns the records that start inside the range. A damaged file is an error.
+    record, and owns the records that start inside the range. A damaged file is an error. With
+    `report_damage`, each unreadable stretch is instead a row of the type 'damaged', with its
+    offset and its length in `payload_bytes`, and reading goes on behind it. Two faults within
+    64 KiB make one stretch.
 
     `payload` is the body of an HTTP message, or the whole block of any other record. A revisit
     has an empty one, but states the digest and the length of the payload that it stands for.
@@ -110,7 +122,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 * 1024 * 102
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
             end = min(part["start"] + range_bytes, part["length"])
-            yield from _read_range(part["file_path"], part["start"], end)
+            yield from _read_range(part["file_path"], part["start"], end, report_damage)
 
     size = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
     n_tasks = max(size // range_bytes, spark.sparkContext.defaultParallelism)
@@ -154,10 +166,10 @@ def _target_uri(page: dict) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), page["url"])
 
 
-def _read_range(uri: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
+def _read_range(uri: str, start: int, end: int, report_damage: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     with open_file(uri) as source:
-        for record in Archive(source, uri).records(start, end):
+        for record in Archive(source, uri).records(start, end, report_damage):
             rows.append(_as_row(uri, record))
             size += len(record.block) + _ROW_OVERHEAD
             if size >= BATCH_BYTES:
@@ -171,8 +183,11 @@ def _as_row(uri: str, record: Record) -> dict:
     if fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = payload.partition(BLANK_LINE)
         http_fields = parse_fields(http_header)
-    is_revisit = fields.get("warc-type") == "revisit"
-    size = _integer(http_fields.get("content-length")) if is_revisit else len(payload)
+    size = len(payload)
+    if fields.get("warc-type") == "revisit":
+        size = _integer(http_fields.get("content-length"))
+    elif fields.get("warc-type") == DAMAGED:
+        size = record.end - record.offset
     return {
         "file": uri,
         "offset": record.offset,

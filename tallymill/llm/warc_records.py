@@ -9,6 +9,8 @@ import pyarrow as pa
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
+# The type of the stand-in record for a stretch of bytes that cannot be read.
+DAMAGED = "damaged"
 
 _VERSION_PREFIX = b"WARC/1."
 _GZIP_LEVEL = 6
@@ -47,20 +49,22 @@ class Archive:
         self._source, self._name, self._size = source, name, source.size()
         self._buffer, self._buffer_at = b"", 0
 
-    def records(self, start: int, end: int) -> Iterator[Record]:
+    def records(self, start: int, end: int, report_damage: bool = False) -> Iterator[Record]:
         """The records that start in [start, end), read to their ends.
 
-        Whatever ranges a file is cut into, each record is in one. Damage is an error in at least
-        one, because each range also checks that the next will find its first record.
+        Whatever ranges a file is cut into, each record is in one. So is each damage, because a
+        range reads on until it reaches a record that a later range will find. Damage is an error,
+        or with `report_damage` one `DAMAGED` record that reaches to the next proven record.
         """
         at = self._first_member(start, end) if start else 0
-        if at is None:
-            return
-        while at < end and (record := self._record_at(at)):
+        while at is not None and (at < end or not self._starts_chain(at)):
+            if (record := self._record_at(at)) is None:
+                if not report_damage:
+                    raise ValueError(f"{self._name} is damaged at byte {at}")
+                resumed = self._first_member(at + 1, self._size) or self._size
+                record = Record(at, resumed, {"warc-type": DAMAGED}, b"")
             yield record
             at = record.end
-        if not self._starts_chain(at):
-            raise ValueError(f"{self._name} is damaged at or shortly after byte {at}")
 
     def _first_member(self, start: int, end: int) -> int | None:
         for base in range(start, end, _STEP_BYTES):

@@ -26,12 +26,12 @@ def resource(block):
     return pack_record({"WARC-Type": "resource"}, block)
 
 
-def read_in_ranges(archive, range_bytes):
+def read_in_ranges(archive, range_bytes, report_damage=False):
     return [
         record.block
         for start in range(0, len(archive), range_bytes)
         for record in Archive(pa.BufferReader(archive), "archive").records(
-            start, min(start + range_bytes, len(archive))
+            start, min(start + range_bytes, len(archive)), report_damage
         )
     ]
 
@@ -66,6 +66,27 @@ def test_damage_is_an_error_however_the_file_is_cut(range_bytes):
             read_in_ranges(damaged, range_bytes)
 
 
+@pytest.mark.parametrize("range_bytes", [700, 20_000, 10**6])
+def test_reported_damage_costs_only_its_own_record_however_the_file_is_cut(range_bytes):
+    blocks = [random.Random(i).randbytes(3000) for i in range(100)]
+    members = [resource(block) for block in blocks]
+    members[0], members[99] = members[0][1:], members[99][:-3]
+    members[30], members[60] = members[30][:1500], members[60][:900] + b"????" + members[60][904:]
+    expected = [b"" if i in (0, 30, 60, 99) else block for i, block in enumerate(blocks)]
+    assert read_in_ranges(b"".join(members), range_bytes, report_damage=True) == expected
+
+
+def test_a_damaged_stretch_is_a_row_with_its_place(spark, tmp_path):
+    first, junk = resource(b"first"), b"not a record"
+    (tmp_path / "broken.warc.gz").write_bytes(first + junk + resource(b"last"))
+    records = read_warc(spark, str(tmp_path), range_bytes=40, report_damage=True)
+    assert rows(records, "offset", "record_type", "payload_bytes") == [
+        (0, "resource", 5),
+        (len(first), "damaged", len(junk)),
+        (len(first + junk), "resource", 4),
+    ]
+
+
 def test_pages_come_back_byte_for_byte(spark, tmp_path):
     texts = [*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 100_000)]
     content = [(i, f"https://example.org/é{i}", text) for i, text in enumerate(texts)]
