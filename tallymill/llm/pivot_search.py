@@ -8,7 +8,7 @@ cannot reach its k-th best score. It searches its home shard first, and is then
 shards that this score does not rule out.
 
 Vectors of different lengths count as padded with zeros. A row takes no part if its id, its vector
-or a component is null, or if its squared length reaches 2**62, where scores could overflow.
+or a component is null. A score too large for 64 bits counts as plus or minus `MAX_SCORE`.
 """
 
 import math
@@ -29,12 +29,14 @@ from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.sampling import pick_rows
 from tallymill.sources.scratch import checkpoint
 
+MAX_SCORE = 2**63 - 2
+
 _ANNULI = (
     "shard int, pivot int, inner double, outer double, square double, "
     "ids array<bigint>, components array<bigint>"
 )
-_MAX_SQUARE = 2.0**62
-_NO_SCORE = -(2**63 - 1)
+_MAX_COMPONENT = 2.0**63
+_NO_SCORE = -MAX_SCORE - 1
 _PIVOT_ROUNDS = 5
 _QUERIES_PER_BLOCK = 4096
 _DIRECTORY_ROW_BYTES = 32
@@ -53,9 +55,9 @@ class PivotIndex:
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """floor(`scale` * x) for each component x; null where that is not finite or far too large."""
+    """floor(`scale` * x) for each component x; null where that is no 64-bit integer."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < _MAX_SQUARE, F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < _MAX_COMPONENT, F.floor(x)))
 
 
 def build_index(
@@ -199,17 +201,19 @@ def expand_annuli(
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact products of two sets of integer rows; by fast floats where those are exact."""
+    """The scores between two sets of integer rows, in the fastest type that holds them exactly."""
     largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1]
     if largest < 2**53:
         return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+    if largest <= MAX_SCORE:
+        return left @ right.T
+    exact = left.astype(object) @ right.astype(object).T
+    return exact.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("vector").cast("array<bigint>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    rows = vectors.where(F.col("id").isNotNull() & (square < _MAX_SQUARE))
+    rows = vectors.where(F.col("id").isNotNull() & F.forall(vector, lambda x: x.isNotNull()))
     return rows.select(F.col("id").cast("bigint"), vector.alias("vector"))
 
 
@@ -260,7 +264,8 @@ def _score_bounds(points: np.ndarray, pivots: np.ndarray, annuli: pa.Table) -> n
     gap = np.maximum(np.maximum(inner - distance, distance - outer), 0)
     bounds = np.minimum((own_square + square - gap**2) / 2, np.sqrt(own_square * square))
     # Far more than rounding can have taken off the distances.
-    return bounds + 1e-5 * (own_square + square + _squares(pivots)[pivot])
+    margin = 1e-5 * (own_square + square + _squares(pivots)[pivot])
+    return np.maximum(bounds + margin, -float(MAX_SCORE))
 
 
 def _fit_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.llm import pivot_search
-from tallymill.llm.pivot_search import build_index, expand_annuli, quantize, search
+from tallymill.llm.pivot_search import MAX_SCORE, build_index, expand_annuli, quantize, search
 from tallymill.sources.tables import small_table
 from tests.llm.corpora import with_clashes
 from tests.support import rows
@@ -11,9 +11,13 @@ from tests.support import rows
 VECTORS = "id bigint, vector array<bigint>"
 
 
+def plain_score(left, right):
+    return max(min(sum(a * b for a, b in zip(left, right)), MAX_SCORE), -MAX_SCORE)
+
+
 def plain_search(content, queries, k):
     for own, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in content if i != own]
+        scores = [(-plain_score(query, v), i) for i, v in content if i != own]
         yield from ((own, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -23,7 +27,7 @@ def clustered(n):
     return (1000 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
 
 
-@pytest.mark.parametrize("kind", ["clustered", "uneven lengths", "ties", "huge"])
+@pytest.mark.parametrize("kind", ["clustered", "uneven lengths", "ties", "huge", "outliers"])
 def test_the_lists_equal_brute_force(spark, monkeypatch, kind):
     monkeypatch.setattr(pivot_search, "_QUERIES_PER_BLOCK", 20)
     rng = np.random.default_rng(1)
@@ -32,6 +36,7 @@ def test_the_lists_equal_brute_force(spark, monkeypatch, kind):
         "uneven lengths": rng.integers(-9, 9, (600, 6)) * rng.integers(0, 50, (600, 1)),
         "ties": np.vstack([rng.integers(-1, 2, (400, 3)), np.ones((200, 3), int)]),
         "huge": 2**29 + rng.integers(0, 3, (600, 4)),
+        "outliers": clustered(600) * rng.choice([1, 2**35], (600, 1), p=[0.9, 0.1]),
     }[kind]
     content = list(zip(rng.permutation(600).tolist(), points.tolist()))
     table = small_table(spark, content, VECTORS).repartition(3)
@@ -64,7 +69,8 @@ def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
 
 def test_odd_rows_an_empty_table_and_clashing_columns(spark):
     usable = [(1, [1, 2]), (2, [3]), (2, [3]), (3, []), (4, [0, 1, 5])]
-    unusable = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [2**40, 1])]
+    usable += [(7, [2**40, 1]), (8, [-(2**62)]), (9, [2**62])]
+    unusable = [(None, [9, 9]), (5, None), (6, [9, None])]
     table = with_clashes(small_table(spark, usable + unusable, VECTORS), "key", "shard", "score")
     index = build_index(table)
     assert rows(search(index, table, 9)) == sorted(plain_search(usable, usable, 9))
