@@ -4,7 +4,10 @@ Each source's documents are put in a random order, which is repeated for as many
 target calls for, and this stream is cut into an exact quota of blocks. A tree of multivariate
 hypergeometric draws divides the quotas among the shards, as one shuffle of all blocks would. Each
 shard then draws its share from a permutation of each source's blocks, and shuffles its documents.
-All planning is done on word counts; the texts move once, to their shard.
+
+All planning is done on word counts, and the texts move once, to their shard. For that the plan has
+to stay small enough to broadcast, so the tree has a bounded number of leaves. Where there are more
+shards than that, a leaf stands for several, and each takes a random part of all the leaf's blocks.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import unused_name
-from tallymill.functions.sampling import uniform
+from tallymill.functions.sampling import bucket, uniform
 from tallymill.llm.hypergeometric import deal_counts
 from tallymill.llm.texts import document_key, word_count
 from tallymill.operators.ranking import rank_all, running_totals
@@ -39,6 +42,7 @@ def mix_sources(
     max_epochs: float = 2.0,
     shard_words: int = 8_000_000,
     shard_blocks: int = 256,
+    max_leaves: int = 4096,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -54,6 +58,7 @@ def mix_sources(
     Each shard is one partition, in shuffled order, whatever the layout of the input. Documents
     without words are drawn like any other, rows with the same id and text are drawn together, and
     a source or a table without words gives no rows. Input columns with the two names are replaced.
+    `shard_words`, `shard_blocks` and `max_leaves` decide where a use goes, never which are made.
     """
     spark = docs.sparkSession
     names = [name for name, weight in weights.items() if weight > 0]
@@ -78,7 +83,9 @@ def mix_sources(
     last_draws = _last_draws(in_order, [float(rest) for _, rest in epochs])
 
     n_shards = max(math.ceil(sum(targets) / shard_words), 1)
-    block_words = max(sum(targets), 1) / (n_shards * shard_blocks)
+    leaf_shards = math.ceil(n_shards / max_leaves)
+    n_leaves = math.ceil(n_shards / leaf_shards)
+    block_words = max(sum(targets), 1) / (n_leaves * shard_blocks)
     quotas = [math.ceil(target / block_words) for target in targets]
     first_blocks = list(accumulate(quotas, initial=0))
     streams = small_table(
@@ -105,11 +112,13 @@ def mix_sources(
         .drop(stream, "shard")
     )
 
-    shards = deal_blocks(spark, quotas, n_shards, seed).withColumnRenamed("block", block)
+    leaves = deal_blocks(spark, quotas, n_leaves, seed).withColumnRenamed("block", block)
+    within_leaf = bucket(F.struct(drawn, "epoch"), leaf_shards)
     lot = F.xxhash64(drawn, "epoch", block)
     documents = (
-        lookup_join(in_blocks, shards, block, row_bytes=24, lookup_rows=sum(quotas))
-        .repartitionById(n_shards, "shard")
+        lookup_join(in_blocks, leaves, block, row_bytes=24, lookup_rows=sum(quotas))
+        .withColumn("shard", F.col("shard") * leaf_shards + within_leaf)
+        .repartitionById(n_leaves * leaf_shards, "shard")
         .sortWithinPartitions(lot)
         .drop(drawn, block)
     )

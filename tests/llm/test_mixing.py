@@ -1,13 +1,15 @@
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.limits import BROADCAST_BYTES
 from tallymill.llm.mixing import capped_shares, deal_blocks, mix_sources
 from tallymill.sources.tables import small_table
 from tests.llm.corpora import assert_untouched, prose, with_clashes, words_of
-from tests.support import AS_IF_LARGE, rows, settings
+from tests.support import AS_IF_LARGE, physical_plan, rows, settings
 
 SCHEMA = "doc_id bigint, text string, source string"
 WEIGHTS = {"big": 1, "scarce": 5, None: 2, "absent": 3}
@@ -73,6 +75,22 @@ def test_the_mix_does_not_depend_on_the_layout(spark, docs, mix):
         assert again.documents.collect() == expected
 
 
+def test_texts_move_once_however_many_shards_there_are(spark, docs, mix):
+    def shuffles(df):
+        return len(re.findall(r"^\(\d+\) Exchange\nInput .*text#", physical_plan(df), re.MULTILINE))
+
+    room_for_three_leaves = AS_IF_LARGE | {BROADCAST_BYTES: "5000"}
+    with settings(spark, room_for_three_leaves):
+        fine = mix_sources(docs, WEIGHTS, shard_words=1900, shard_blocks=64, max_leaves=3).documents
+        assert shuffles(fine) == shuffles(docs) + 1
+        placed = fine.select("shard", F.spark_partition_id(), "source").collect()
+        assert rows(fine.drop("shard")) == rows(mix.documents.drop("shard"))
+    assert all(shard == partition for shard, partition, _ in placed)
+    assert len({(shard, source) for shard, _, source in placed}) == 12 * 3
+    sizes = Counter(shard for shard, _, _ in placed).values()
+    assert max(sizes) < 2 * min(sizes)
+
+
 def test_odd_rows_an_empty_table_and_clashing_columns(spark):
     content = [(None, "a b", "x"), (1, None, "x"), (2, "", "x"), (3, prose(1, 100_000), "x")]
     content += [(4, "c", "x"), (4, "c", "x"), (5, None, "wordless")]
