@@ -5,10 +5,14 @@ bands, so each fingerprint goes to one shard per band, and every link lies withi
 has one tree of bounded size, or several if a band value is frequent. Each tree is built once and
 copied to all the parts of its shard that have to search it. It goes there by a shuffle, because
 the trees together grow with the corpus. Tasks report a spanning forest, not all their pairs.
+
+The searches in a shard grow with the square of its parts. So a shard of more than a few parts is
+sharded again, by bands that cut across the earlier ones, which loses no link either.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -27,6 +31,8 @@ from tallymill.sources.scratch import checkpoint
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+# Beyond this many parts, sharding again costs less than having the parts search one another.
+_MAX_PARTS = 4
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -109,14 +115,7 @@ def drop_near_duplicates(
 
 def hamming_links(nodes: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """Links (node, lower) that connect all distinct fingerprints (node) within `radius` bits."""
-    n_bands = radius + 1
-    n_shards = max(math.ceil(2 * n_bands * nodes.count() / tree_size), 1)
-    shards = F.array(*(bucket(_band(band, n_bands), n_shards) for band in range(n_bands)))
-    placed = nodes.select("node", F.explode(F.array_distinct(shards)).alias("shard"))
-
-    n_parts = F.ceil(F.count("*") / tree_size).cast("int")
-    crowded = checkpoint(placed.groupBy("shard").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
-    parts = lookup_join(placed, crowded, "shard", "left").fillna({"n_parts": 1})
+    parts = shard_fingerprints(nodes, radius, tree_size)
 
     @F.arrow_udf("binary")
     def build(members: pa.Array) -> pa.Array:
@@ -152,6 +151,40 @@ def hamming_links(nodes: DataFrame, radius: int, tree_size: int) -> DataFrame:
     return meetings.select("tree", "queries").mapInArrow(search, "node bigint, lower bigint")
 
 
+def shard_fingerprints(nodes: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """Rows (node, shard, n_parts), in which any two nodes within `radius` bits share a shard.
+
+    A node's shard follows from its bits under a mask, which gains one band at each level. Only the
+    last level leaves shards of many parts; at radius 2, its masks hold all but 16 bits or fewer.
+    """
+    levels = _band_levels(radius + 1)
+    mask, n_parts = F.col("mask"), F.col("n_parts")
+    agreed_bits = F.struct(mask, mask.bitwiseAND(F.col("node")))
+    parts_needed = F.ceil(F.count("*") / tree_size).cast("int").alias("n_parts")
+
+    waiting, n_waiting = nodes.withColumn("mask", F.lit(0).cast("bigint")), nodes.count()
+    settled, first_shard = [], 0
+    for level, bands in enumerate(levels, 1):
+        n_shards = max(math.ceil(2 * len(bands) * n_waiting / tree_size), 1)
+        placed = waiting.select(
+            "node", F.explode(F.array(*map(mask.bitwiseOR, bands))).alias("mask")
+        ).withColumn("shard", first_shard + bucket(agreed_bits, n_shards))
+        first_shard += n_shards
+
+        crowded = checkpoint(placed.groupBy("shard").agg(parts_needed).where(n_parts > 1))
+        goes_on = (n_parts > _MAX_PARTS) & F.lit(level < len(levels))
+        n_crowded, n_waiting = crowded.agg(
+            F.count("*"), tree_size * F.zeroifnull(F.sum(F.when(goes_on, n_parts)))
+        ).first()
+        sized = lookup_join(placed, crowded, "shard", "left", lookup_rows=n_crowded)
+        sized = sized.fillna({"n_parts": 1})
+        settled.append(sized.where(~goes_on).select("node", "shard", "n_parts"))
+        if not n_waiting:
+            break
+        waiting = checkpoint(sized.where(goes_on).select("node", "mask"))
+    return reduce(DataFrame.union, settled)
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     columns = (islice(words, i, None) for i in range(min(shingle_words, len(words))))
@@ -163,11 +196,20 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > n_shingles).view("<i8")[0])
 
 
-def _band(band: int, n_bands: int) -> Column:
-    """A band's number, and the bits of `node` that belong to it."""
-    low, high = 64 * band // n_bands, 64 * (band + 1) // n_bands
-    bits = F.shiftrightunsigned(F.shiftleft("node", 64 - high), 64 - high + low)
-    return F.struct(F.lit(band), bits)
+def _band_levels(n_bands: int) -> list[list[int]]:
+    """For each level, signed masks that divide the 64 bits into `n_bands` bands.
+
+    The first level cuts the word into runs of bits. Each further level cuts every run again, and
+    its band i has piece i of them all. A single band is the whole word, and needs no more levels.
+    """
+    levels, runs = [], [np.uint64(1) << np.arange(64, dtype=np.uint64)]
+    while True:
+        cut = [np.array_split(run, n_bands) for run in runs]
+        masks = [np.concatenate(pieces).sum() for pieces in zip(*cut, strict=True)]
+        levels.append(np.array(masks).view(np.int64).tolist())
+        runs = [piece for pieces in cut for piece in pieces if len(piece)]
+        if len(runs) in (1, 64):
+            return levels
 
 
 def _forest(tree: BkTree, queries: np.ndarray, radius: int) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from tallymill.llm.simhash import (
     drop_near_duplicates,
     hamming_links,
     near_duplicate_groups,
+    shard_fingerprints,
     simhash,
 )
 from tallymill.sources.tables import small_table
@@ -68,6 +69,21 @@ def test_sharded_trees_lose_no_link(spark, radius, tree_size):
     assert [roots.get(value, value) for value in values] == expected
 
 
+@pytest.mark.parametrize("free_bits", [42, 14])
+def test_a_frequent_band_value_is_sharded_again(spark, free_bits):
+    rng = random.Random(free_bits)
+    alike = [rng.getrandbits(free_bits) for _ in range(1200)]
+    near = [value ^ sum(1 << bit for bit in rng.sample(range(63), 2)) for value in alike[:600]]
+    values = sorted({*alike, *near})
+    nodes = small_table(spark, zip(values), "node bigint").repartition(4)
+
+    shards = shard_fingerprints(nodes, radius=2, tree_size=40)
+    assert shards.agg(F.max("n_parts")).first()[0] <= 4
+    roots = dict(rows(component_roots(hamming_links(nodes, radius=2, tree_size=40))))
+    expected = [values[first] for first in plain_components(values, 2)]
+    assert [roots.get(value, value) for value in values] == expected
+
+
 def test_a_long_shuffled_chain_becomes_one_component(spark, as_if_large):
     chain = random.Random(1).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
