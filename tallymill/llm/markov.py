@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallymill.llm.texts import as_bytes, index_ranges, offsets_of
 
@@ -78,8 +80,18 @@ class MarkovModel:
         return np.log(probabilities)
 
 
+def ngram_mask(context_length: int) -> int:
+    """The bits of an n-gram with so many symbols of context. Every longer n-gram is greater."""
+    return (1 << _SYMBOL_BITS * (context_length + 1)) - 1
+
+
+def context_of(ngram: Column | str) -> Column:
+    """An n-gram without its last symbol."""
+    return F.shiftright(ngram, _SYMBOL_BITS)
+
+
 def _shortened(ngrams: np.ndarray, context_length: int) -> np.ndarray:
-    return ngrams & ((1 << _SYMBOL_BITS * (context_length + 1)) - 1)
+    return ngrams & ngram_mask(context_length)
 
 
 def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallymill import limits
 from tallymill.llm.markov import MarkovModel, count_ngrams, longest_ngrams
 from tallymill.llm.recipe import URL_RULES
 from tallymill.llm.url_filter import fit_url_model, judge_urls, rule_examples, with_rules
 from tallymill.sources.tables import small_table
 from tests.llm.corpora import assert_untouched, prose, with_clashes
-from tests.support import frame, rows
+from tests.support import assert_same_rows, frame, rows, settings
 
 PARSED = [
     (None, "", "", None),
@@ -76,6 +77,18 @@ def test_unseen_urls_are_judged_well_and_with_fitting_confidence(spark, max_ngra
     assert np.mean((judged.accept_probability - judged.good) ** 2) < 0.02
 
 
+@pytest.mark.parametrize("max_ngrams, limit", [(0, {}), (2000, {limits.BROADCAST_BYTES: "0"})])
+def test_ngrams_that_do_not_fit_in_memory_count_all_the_same(spark, max_ngrams, limit):
+    examples = labelled_urls(spark, range(400))
+    odd = small_table(spark, zip([None, "", "http://é.org/", "http://é.org/"]), "url string")
+    pages = labelled_urls(spark, range(350, 450)).select("url").union(odd)
+    expected = judge_urls(pages, {}, fit_url_model(examples))
+    with settings(spark, limit):
+        judged = judge_urls(pages, {}, fit_url_model(examples, max_ngrams=max_ngrams))
+    assert judged.dtypes == expected.dtypes
+    assert_same_rows(rows(judged), rows(expected))
+
+
 def test_a_rule_overrides_the_model(spark):
     examples = labelled_urls(spark, range(300))
     judged = judge_urls(examples, {"example.org/": "block"}, fit_url_model(examples))
