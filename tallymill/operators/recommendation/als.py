@@ -7,9 +7,9 @@ movies fit the broadcast limit, the ratings stay in `user_blocks`, however many
 catalogue is joined to them instead (`least_squares`).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -36,10 +36,19 @@ from tallymill.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Fits:
-    """Several models of the same ratings, whose factors lie end to end in `joined`."""
+    """Several models of the same ratings, whose factors lie end to end in `factors`.
+
+    Where the ratings lie in blocks, `errors_in_blocks` measures the models without that table.
+    """
 
     candidates: Sequence[AlsSettings]
-    joined: FactorModel
+    factors: DataFrame
+    errors_in_blocks: Callable[[DataFrame], list[float | None]] | None = None
+
+    @cached_property
+    def joined(self) -> FactorModel:
+        """All the models as one, stored when it is first needed."""
+        return FactorModel(stage(self.factors), sum(s.dimensions for s in self.candidates))
 
     def model(self, settings: AlsSettings) -> FactorModel:
         """The model of one candidate."""
@@ -49,6 +58,8 @@ class Fits:
 
     def errors(self, ratings: DataFrame) -> dict[AlsSettings, float | None]:
         """Each model's mean absolute error on the ratings whose user and movie were fitted."""
+        if self.errors_in_blocks is not None:
+            return dict(zip(self.candidates, self.errors_in_blocks(ratings), strict=True))
         entries = self._entries()
         errors = (F.avg(F.abs(F.col("rating") - prediction(own))) for own in entries.values())
         means = self.joined.with_factors(ratings).agg(*errors).first()
@@ -70,19 +81,18 @@ def fit_factors(
     Without a path the model lasts until the application ends. Movies that the model `start` knows
     begin with its factors.
     """
-    model = FactorModel(_joined_factors(ratings, [settings], start), settings.dimensions)
+    model = FactorModel(_fit(ratings, [settings], start).factors, settings.dimensions)
     return model.save(path or temporary_path(ratings.sparkSession, "model"), replace=True)
 
 
 def fit_together(ratings: DataFrame, candidates: Sequence[AlsSettings]) -> Fits:
     """Fit each candidate as `fit_factors` would, on one layout of the ratings."""
-    dimensions = sum(settings.dimensions for settings in candidates)
-    return Fits(candidates, FactorModel(stage(_joined_factors(ratings, candidates)), dimensions))
+    return _fit(ratings, candidates)
 
 
-def _joined_factors(
+def _fit(
     ratings: DataFrame, candidates: Sequence[AlsSettings], start: FactorModel | None = None
-) -> DataFrame:
+) -> Fits:
     spark = ratings.sparkSession
     movie = F.col("movie_id").cast("bigint").alias("id")
     movies = ratings.groupBy(movie).agg(F.count("*").alias("n_ratings"))
@@ -92,7 +102,7 @@ def _joined_factors(
         movies = movies.join(start.side("movie").select("id", "factor"), "id", "left")
     movies = checkpoint(movies)
     if not (n_movies := movies.count()):
-        return small_table(spark, [], FACTORS)
+        return Fits(candidates, small_table(spark, [], FACTORS))
 
     starts = [F.coalesce("factor", _drawn_factor(settings)) for settings in candidates]
     room = broadcast_bytes(spark) // (8 * n_movies)
@@ -102,7 +112,7 @@ def _joined_factors(
         return _fit_in_blocks(ratings, candidates, catalogue, room)
 
     first_factors = [movies.select("id", start.alias("factor")) for start in starts]
-    return reduce(_end_to_end, fit_by_joins(ratings, candidates, first_factors))
+    return Fits(candidates, reduce(_end_to_end, fit_by_joins(ratings, candidates, first_factors)))
 
 
 def _drawn_factor(settings: AlsSettings) -> Column:
@@ -112,7 +122,7 @@ def _drawn_factor(settings: AlsSettings) -> Column:
 
 def _fit_in_blocks(
     ratings: DataFrame, candidates: Sequence[AlsSettings], movies: pa.Table, room: int
-) -> DataFrame:
+) -> Fits:
     """Fit from `movies`: their ids, their numbers of ratings, and each candidate's start."""
     ids, n_ratings, *starts = movies.columns
     blocks = UserBlocks(ratings, Catalogue(ids.to_numpy(), n_ratings.to_numpy()))
@@ -126,7 +136,8 @@ def _fit_in_blocks(
     table = pa.table({"id": ids, "n_ratings": n_ratings, "factor": to_vectors(np.hstack(fitted))})
     users = blocks.user_factors(candidates, fitted).select(F.lit("user").alias("kind"), "*")
     rows = ratings.sparkSession.createDataFrame(table).coalesce(1)
-    return users.union(rows.select(F.lit("movie"), "*"))
+    everybody = users.union(rows.select(F.lit("movie"), "*"))
+    return Fits(candidates, everybody, partial(blocks.errors, candidates, fitted))
 
 
 def _sharing_a_pass(candidates: Sequence[AlsSettings], room: int) -> Iterator[list[AlsSettings]]:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sampling import bucket
@@ -46,22 +46,22 @@ class UserBlocks:
         n_blocks = math.ceil(catalogue.n_ratings.sum() / group_rows(spark))
         self._cores = spark.sparkContext.defaultParallelism
         self._n_tasks = max(math.ceil(n_blocks / _BLOCKS_PER_TASK), min(n_blocks, self._cores))
-        self._catalogue = catalogue
+        self._catalogue, self._n_blocks = catalogue, n_blocks
 
         def pack_block(rows: pa.Table) -> pa.Table:
             pairs = np.rec.fromarrays([rows[name].to_numpy() for name in _PAIR.names], dtype=_PAIR)
             pairs["movie"] = np.searchsorted(movie_ids, pairs["movie"])
             in_order = pairs[np.lexsort([pairs["movie"], pairs["user"]])]
-            return pa.table({"pairs": [in_order.tobytes()]})
+            return pa.table({"block": rows["block"][:1], "pairs": [in_order.tobytes()]})
 
         self._blocks = checkpoint(
-            ratings.groupBy(F.col("user_id").alias("user"), F.col("movie_id").alias("movie"))
+            ratings.groupBy(*_pair_ids())
             .agg(F.count("*").alias("count"), F.sum("rating").cast("double").alias("total"))
             .withColumn("block", bucket("user", n_blocks))
             .withColumn("task", F.col("block") % self._n_tasks)
             .repartitionById(self._n_tasks, "task")
             .groupBy("task", "block")
-            .applyInArrow(pack_block, "pairs binary")
+            .applyInArrow(pack_block, "block int, pairs binary")
         )
 
     def next_movie_factors(
@@ -127,6 +127,45 @@ class UserBlocks:
         schema = "id bigint, n_ratings bigint, factor array<double>"
         return self._in_lanes(1).mapInArrow(solve, schema)
 
+    def errors(
+        self, fits: Sequence[AlsSettings], movie_factors: Sequence[np.ndarray], ratings: DataFrame
+    ) -> list[float | None]:
+        """Each fit's mean absolute error on those `ratings` whose user and movie it knows.
+
+        A rating goes to the block of its user and is predicted there, so no factor is moved.
+        """
+        movie_ids = self._catalogue.ids
+
+        def measure(block: pa.Table, rated: pa.Table) -> pa.Table:
+            errors, n_scored = np.zeros(len(fits)), 0
+            if block.num_rows and rated.num_rows:
+                pairs = np.frombuffer(block["pairs"][0].as_buffer(), _PAIR)
+                users = _Side(pairs["user"], pairs["movie"], pairs)
+                user, movie = rated["user"].to_numpy(), rated["movie"].to_numpy()
+                is_known = np.isin(user, users.ids) & np.isin(movie, movie_ids)
+                user = np.searchsorted(users.ids, user[is_known])
+                movie = np.searchsorted(movie_ids, movie[is_known])
+                stars, counts = (rated[name].to_numpy()[is_known] for name in ("rating", "count"))
+                for fit, (settings, factors) in enumerate(zip(fits, movie_factors, strict=True)):
+                    tastes = users.solve(factors, settings)
+                    predicted = np.einsum("ij,ij->i", tastes[user], factors[movie])
+                    errors[fit] = (np.abs(stars - predicted) * counts).sum()
+                n_scored = counts.sum()
+            return pa.table({"fit": range(len(fits)), "error": errors, "n": [n_scored] * len(fits)})
+
+        rating = F.col("rating").cast("double")
+        whole = ratings.where(rating.isNotNull()).dropna(subset=["user_id", "movie_id"])
+        folded = whole.groupBy(*_pair_ids(), rating.alias("rating")).count()
+        by_block = folded.withColumn("block", bucket("user", self._n_blocks)).groupBy("block")
+        means = (
+            self._blocks.groupBy("block")
+            .cogroup(by_block)
+            .applyInArrow(measure, "fit bigint, error double, n bigint")
+            .groupBy("fit")
+            .agg(F.try_divide(F.sum("error"), F.sum("n")))
+        )
+        return list(map(dict(means.collect()).get, range(len(fits))))
+
     def _in_lanes(self, n_lanes: int) -> DataFrame:
         copies = (self._blocks.withColumn("lane", F.lit(lane)) for lane in range(n_lanes))
         return reduce(DataFrame.union, copies)
@@ -164,6 +203,10 @@ class _Side:
         return best_factors(self.equations(partner_factors), self.n_ratings, settings)
 
 
+def _pair_ids() -> list[Column]:
+    return [F.col(f"{kind}_id").cast("bigint").alias(kind) for kind in ("user", "movie")]
+
+
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Side, _Side]]:
     """The lane, the users and the movies of each block."""
     for batch in batches:
