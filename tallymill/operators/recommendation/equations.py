@@ -12,6 +12,10 @@ from tallymill.operators.recommendation.model import AlsSettings
 
 # How often exchanging all wrong entries at once may fail before only one is exchanged.
 _FULL_EXCHANGES = 3
+# Equations are eliminated side by side, about so many numbers at a time, which fits a CPU cache.
+_NUMBERS_AT_ONCE = 2**18
+# For fewer ids than this, a LAPACK call each costs less.
+_FEW_IDS = 40
 
 
 def pack(equations: np.ndarray) -> np.ndarray:
@@ -39,35 +43,72 @@ def sums_length(dimensions: int) -> int:
 
 def best_factors(equations: np.ndarray, n_ratings: np.ndarray, settings: AlsSettings) -> np.ndarray:
     """For each id, exactly the factor with the least penalised squared error."""
-    left, right = equations[:, :, :-1].copy(), equations[:, :, -1]
-    np.einsum("nii->ni", left)[:] += settings.penalty * n_ratings[:, None]
-    factors = np.linalg.solve(left, right[..., None])[..., 0]
-    return _nonnegative(left, right, factors) if settings.nonnegative else factors
+    n_ids, dimensions, _ = equations.shape
+    factors = np.empty((n_ids, dimensions))
+    step = max(_NUMBERS_AT_ONCE // dimensions**2, 1)
+    for first in range(0, n_ids, step):
+        part = slice(first, first + step)
+        # With the ids on the last axis, each step of the arithmetic serves all of them.
+        systems = equations[part].transpose(1, 2, 0).copy()
+        np.einsum("iin->in", systems[:, :-1])[:] += settings.penalty * n_ratings[part]
+        if settings.nonnegative:
+            factors[part] = _nonnegative(systems).T
+        else:
+            factors[part] = _solve(systems, np.ones(systems[:, -1].shape, bool)).T
+    return factors
 
 
-def _nonnegative(left: np.ndarray, right: np.ndarray, unbound: np.ndarray) -> np.ndarray:
+def _solve(systems: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """The solutions in which all entries but the free ones are held at 0."""
+    if systems.shape[-1] >= _FEW_IDS:
+        with np.errstate(all="ignore"):
+            found = _by_cholesky(systems, is_free)
+        if np.isfinite(found).all():
+            return found
+    left, right = systems[:, :-1] * (is_free[:, None] & is_free), systems[:, -1] * is_free
+    np.einsum("iin->in", left)[:] += ~is_free
+    return np.linalg.solve(left.T, right.T[..., None])[..., 0].T
+
+
+def _by_cholesky(systems: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """A held entry's row is scaled by 0, which takes it out of the elimination."""
+    upper, scales, found = np.empty(systems.shape), np.empty(is_free.shape), np.empty(is_free.shape)
+    for i, free in enumerate(is_free):
+        row = np.einsum("kn,kjn->jn", upper[:i, i], upper[:i, i:], out=upper[i, i:])
+        np.subtract(systems[i, i:], row, out=row)
+        scales[i] = free / np.sqrt(row[0])
+        row *= scales[i]
+    for i in reversed(range(len(found))):
+        known = np.einsum("jn,jn->n", upper[i, i + 1 : -1], found[i + 1 :])
+        found[i] = (upper[i, -1] - known) * scales[i]
+    return np.where(is_free, found, 0.0)
+
+
+def _nonnegative(systems: np.ndarray) -> np.ndarray:
     """The best non-negative factors, by block principal pivoting (Kim and Park, 2011).
 
     Negative entries are held at 0, and held entries that want to grow are freed, until there are
     none of either. Falling back to one exchange at a time rules out cycles.
     """
-    factors, found, entries = unbound.copy(), unbound, np.arange(right.shape[1])
-    ids, is_free = np.arange(len(right)), np.ones(right.shape, bool)
-    fewest, failures = np.full(len(right), len(entries) + 1), np.zeros(len(right), int)
+    is_free = np.ones(systems[:, -1].shape, bool)
+    dimensions, n_ids = is_free.shape
+    factors, ids = np.empty(is_free.shape), np.arange(n_ids)
+    entries = np.arange(dimensions)[:, None]
+    fewest, failures = np.full(n_ids, dimensions + 1), np.zeros(n_ids, int)
     while True:
-        lacking = right - (left @ found[..., None])[..., 0]
-        noise = 1e-10 * np.abs(right).max(axis=1, keepdims=True)
-        is_wrong = np.where(is_free, found < 0, lacking > noise)
-        unsettled = np.flatnonzero(is_wrong.any(axis=1))
+        factors[:, ids] = found = _solve(systems, is_free)
+        is_wrong = found < 0
+        if not is_free.all():
+            lacking = systems[:, -1] - np.einsum("ijn,jn->in", systems[:, :-1], found)
+            noise = 1e-10 * np.abs(systems[:, -1]).max(axis=0)
+            is_wrong |= ~is_free & (lacking > noise)
+        unsettled = np.flatnonzero(is_wrong.any(axis=0))
         if not len(unsettled):
             return factors
-        ids, left, right, is_free, is_wrong, fewest, failures = (
-            each[unsettled] for each in (ids, left, right, is_free, is_wrong, fewest, failures)
+        ids, systems, is_free, is_wrong, fewest, failures = (
+            each.take(unsettled, -1) for each in (ids, systems, is_free, is_wrong, fewest, failures)
         )
-        n_wrong = is_wrong.sum(axis=1)
+        n_wrong = is_wrong.sum(axis=0)
         failures, fewest = np.where(n_wrong < fewest, 0, failures + 1), np.minimum(n_wrong, fewest)
-        is_last = entries == (is_wrong * entries).max(axis=1, keepdims=True)
-        is_free ^= is_wrong & (is_last | (failures <= _FULL_EXCHANGES)[:, None])
-        reduced = left * (is_free[:, :, None] & is_free[:, None, :])
-        np.einsum("nii->ni", reduced)[:] += ~is_free
-        factors[ids] = found = np.linalg.solve(reduced, (right * is_free)[..., None])[..., 0]
+        is_last = entries == (is_wrong * entries).max(axis=0)
+        is_free ^= is_wrong & (is_last | (failures <= _FULL_EXCHANGES))

@@ -28,6 +28,8 @@ from tallymill.sources.scratch import checkpoint
 
 # A task sends one set of sums however many blocks it has, so it is given many.
 _BLOCKS_PER_TASK = 50
+# Factors are gathered for about this many pairs at a time, which fits a CPU cache.
+_PAIRS_AT_ONCE = 4096
 _PAIR = np.dtype([("user", "<i8"), ("movie", "<i8"), ("count", "<f8"), ("total", "<f8")])
 
 
@@ -45,7 +47,9 @@ class UserBlocks:
         spark, movie_ids = ratings.sparkSession, catalogue.ids
         n_blocks = math.ceil(catalogue.n_ratings.sum() / group_rows(spark))
         self._cores = spark.sparkContext.defaultParallelism
-        self._n_tasks = max(math.ceil(n_blocks / _BLOCKS_PER_TASK), min(n_blocks, self._cores))
+        # Every core gets the same number of tasks, so that none idles at the end of a pass.
+        waves = max(round(n_blocks / (_BLOCKS_PER_TASK * self._cores)), 1)
+        self._n_tasks = min(n_blocks, waves * self._cores)
         self._catalogue, self._n_blocks = catalogue, n_blocks
 
         def pack_block(rows: pa.Table) -> pa.Table:
@@ -175,28 +179,47 @@ class _Side:
     """The pairs of a block as its users or its movies see them.
 
     Ids with about as many pairs are padded to the same number, so that one matrix product sums
-    for all of them.
+    for all of them. A pair rated n times enters both sides of that product with the root of n.
     """
 
     def __init__(self, owners: np.ndarray, partners: np.ndarray, pairs: np.ndarray) -> None:
-        self.ids, self.numbers, degrees = np.unique(owners, return_inverse=True, return_counts=True)
-        self.n_ratings = np.bincount(self.numbers, pairs["count"])
-        by_owner, firsts = np.argsort(owners, kind="stable"), np.cumsum(degrees) - degrees
-        widths = 1 << np.frexp(degrees - 1)[1]
+        by_owner = np.argsort(owners, kind="stable")
+        in_order = owners[by_owner]
+        firsts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+        self.ids, self.degrees = in_order[firsts], np.diff(firsts, append=len(owners))
+        counts = pairs["count"][by_owner]
+        self.n_ratings = np.add.reduceat(counts, firsts)
+
+        steps = 1 << np.maximum(np.frexp(self.degrees)[1] - 3, 0)
+        widths = -(-self.degrees // steps) * steps
+        by_width, starts = np.argsort(widths, kind="stable"), np.empty_like(widths)
+        starts[by_width] = np.cumsum(widths[by_width]) - widths[by_width]
+        places = np.repeat(starts - firsts, self.degrees) + np.arange(len(owners))
+        padded, means, weights = (np.full(widths.sum(), filler) for filler in (-1, 0.0, 1.0))
+        padded[places], weights[places] = partners[by_owner], np.sqrt(counts)
+        means[places] = pairs["total"][by_owner] / counts
+
         self._groups = []
-        for width in np.unique(widths):
-            members = np.flatnonzero(widths == width)
-            is_real = np.arange(width) < degrees[members, None]
-            own = by_owner[(firsts[members, None] + np.arange(width)) * is_real]
-            counts, totals = (pairs[name][own] * is_real for name in ("count", "total"))
-            self._groups.append((members, partners[own], counts[..., None], totals[..., None]))
+        for alike in np.split(by_width, np.flatnonzero(np.diff(widths[by_width])) + 1):
+            width = widths[alike[0]]
+            at_once = max(_PAIRS_AT_ONCE // width, 1)
+            for members in np.split(alike, range(at_once, len(alike), at_once)):
+                own = slice(starts[members[0]], starts[members[-1]] + width)
+                repeats = np.flatnonzero(weights[own] > 1)
+                group = members, padded[own], means[own], repeats, weights[own][repeats, None]
+                self._groups.append(group)
 
     def equations(self, partner_factors: np.ndarray) -> np.ndarray:
         dimensions = partner_factors.shape[1]
         equations = np.empty((len(self.ids), dimensions, dimensions + 1))
-        for members, partners, counts, totals in self._groups:
-            factors = partner_factors.take(partners, axis=0)
-            equations[members] = factors.mT @ np.concatenate([factors * counts, totals], axis=2)
+        # A column for the mean rating, and a last row of zeros that the padding points to.
+        table = np.pad(partner_factors, (0, 1))
+        for members, partners, means, repeats, weights in self._groups:
+            rows = table.take(partners, axis=0)
+            rows[:, -1] = means
+            rows[repeats] *= weights
+            rows = rows.reshape(len(members), -1, dimensions + 1)
+            equations[members] = rows[..., :-1].mT @ rows
         return equations
 
     def solve(self, partner_factors: np.ndarray, settings: AlsSettings) -> np.ndarray:
@@ -213,4 +236,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Side, _Si
         for packed, lane in zip(batch["pairs"], batch["lane"].to_pylist(), strict=True):
             pairs = np.frombuffer(packed.as_buffer(), _PAIR)
             users = _Side(pairs["user"], pairs["movie"], pairs)
-            yield lane, users, _Side(pairs["movie"], users.numbers, pairs)
+            # The pairs are in order of user already, and narrow integers sort in linear time.
+            numbers = np.repeat(np.arange(len(users.ids)), users.degrees)
+            movies = pairs["movie"].astype(np.min_scalar_type(pairs["movie"].max()))
+            yield lane, users, _Side(movies, numbers, pairs)
