@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import is_finite
 from tallymill.operators.arrays import to_matrix
 from tallymill.operators.clustering.lloyd import STANDARD_STOP, Centroids, StopRule, Totals, fit
+from tallymill.operators.skew import even_tasks
 from tallymill.sources.scratch import cached
 
 
@@ -93,7 +94,7 @@ def fit_from_first_rows(
 
 def fit_from_spread_start(df: DataFrame, k: int, length: int, seed: int = 0) -> Centroids:
     """Fit exactly `k` centroids of the given length with MLlib, from a k-means|| start."""
-    features = df.select(array_to_vector(df.vector).alias("features"))
+    features = even_tasks(df.select("vector")).select(array_to_vector("vector").alias("features"))
     # MLlib's block solver fails when there are fewer distinct vectors than clusters.
     kmeans = KMeans(k=k, maxIter=STANDARD_STOP.max_rounds, seed=seed, solver="row")
     found = [np.zeros(length)] if df.isEmpty() else kmeans.fit(features).clusterCenters()

@@ -1,10 +1,12 @@
 """Keeping all tasks equally busy when keys or files are uneven."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import unused_name
-from tallymill.limits import broadcast_bytes
+from tallymill.limits import broadcast_bytes, group_rows
 
 MAX_SALTS = 2048
 
@@ -57,6 +59,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def even_tasks(df: DataFrame) -> DataFrame:
+    """Before a loop over cached rows: equal tasks of up to `group_rows`, as many for every core.
+
+    A scan is split by its compressed bytes, which say little of what its rows take in memory.
+    """
+    spark = df.sparkSession
+    needed, cores = df.count() / group_rows(spark), spark.sparkContext.defaultParallelism
+    return df if needed <= 1 else df.repartition(math.ceil(needed / cores) * cores)
+
+
 def salts_per_key(df: DataFrame, key: str) -> Column:
     """Many for a key that may hold more than a partition's share of the rows, and otherwise 1."""
     salts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
