@@ -62,9 +62,13 @@ class FactorModel:
         return lookup_join(ratings, lookup, key, how, 64 + 8 * self.dimensions, self.sizes[kind])
 
     def with_factors(self, pairs: DataFrame) -> DataFrame:
-        """Add `user_factor` and `movie_factor`; null where the model lacks one."""
-        with_movie = self.attach(pairs, "movie", "movie_factor", "left")
-        return self.attach(with_movie, "user", "user_factor", "left")
+        """Add `user_factor` and `movie_factor`; null where the model lacks one.
+
+        The larger side goes first: if only that needs a shuffle, the pairs cross it bare.
+        """
+        for kind in sorted(ID_COLUMNS, key=self.sizes.get, reverse=True):
+            pairs = self.attach(pairs, kind, f"{kind}_factor", "left")
+        return pairs
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the unclipped `prediction`; null where the model lacks the user or the movie."""
