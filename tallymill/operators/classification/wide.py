@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import even_tasks
 from tallymill.sources.tables import collect_small
 
 logger = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def fit_wide_svm(
         VectorAssembler(inputCols=[*numeric, "indicators"], outputCol="features"),
         LinearSVC(labelCol="target", regParam=penalty, maxIter=max_iterations),
     ]
-    model = Pipeline(stages=stages).fit(examples.withMetadata("target", _TWO_CLASSES))
+    model = Pipeline(stages=stages).fit(even_tasks(examples).withMetadata("target", _TWO_CLASSES))
     _warn_if_unsettled(model.stages[-1].summary().objectiveHistory, max_iterations)
     return model
 
@@ -77,7 +78,7 @@ def fit_label_classifier(
         ),
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
     ]
-    model = Pipeline(stages=stages).fit(classes.transform(examples))
+    model = Pipeline(stages=stages).fit(classes.transform(even_tasks(examples)))
     _warn_if_unsettled(model.stages[1].summary.objectiveHistory, max_iterations)
     return model
 

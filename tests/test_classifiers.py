@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
+from tallymill import limits
 from tallymill.operators.classification import wide
 from tallymill.operators.classification.svm import LinearModel, fit_svm
 from tallymill.plans import classifiers, streams
@@ -13,7 +15,7 @@ from tallymill.plans.inputs import LABELLED_CONNECTIONS_SQL, PARSED_TRAFFIC_SQL
 from tallymill.sources.schemas import NUMERIC_FIELDS, TRAFFIC_FEATURES
 from tallymill.sources.tables import small_table
 from tests import awkward_rows, brute_force
-from tests.support import connection, data_folder, frame, rows, run_sql, write_tables
+from tests.support import connection, data_folder, frame, rows, run_sql, settings, write_tables
 
 FEATURES = list(TRAFFIC_FEATURES)
 EXAMPLES = "duration long, src_bytes long, dst_bytes long, target int"
@@ -277,6 +279,22 @@ def test_a_fit_that_uses_up_its_iterations_says_so(spark, caplog):
     assert caplog.text.count("not settled after 1 iterations") == 2
 
 
+def test_every_core_gets_an_equal_share_of_the_training_rows(spark, monkeypatch):
+    fit, sizes, cores = Pipeline.fit, [], spark.sparkContext.defaultParallelism
+
+    def measuring(pipeline, examples):
+        sizes.append(rows(examples.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(pipeline, examples)
+
+    monkeypatch.setattr(Pipeline, "fit", measuring)
+    numbers = spark.range(40 * cores, numPartitions=1)
+    examples = numbers.selectExpr("id AS n", "string(id % 3) AS label", "int(id % 2) AS target")
+    with settings(spark, {limits.GROUP_ROWS: "30"}):
+        wide.fit_label_classifier(examples, ["n"], max_iterations=1)
+        wide.fit_wide_svm(examples, ["n"], ["label"], max_iterations=1)
+    assert sizes == [[(20,)] * 2 * cores] * 2
+
+
 def test_null_empty_and_padded_categories_are_told_apart_after_saving(spark, tmp_path):
     given = [(0, None, 1), (0, "", 0), (0, "null", 0), (0, "a", 1), (0, "a ", 0)]
     examples = small_table(spark, given, "n int, flag string, target int")
