@@ -179,8 +179,8 @@ def _best_items(
     """
     tastes = to_matrix(seekers["seeker_factor"], factors.shape[1])
     bounds = cones.bounds(tastes)
-    is_barred = np.zeros((len(tastes), len(ids)), dtype=bool)
-    if "barred" in seekers.column_names:
+    if has_barred := "barred" in seekers.column_names:
+        is_barred = np.zeros((len(tastes), len(ids)), dtype=bool)
         places = pc.index_in(pc.list_flatten(seekers["barred"]), pa.array(ids))
         owners = pc.list_parent_indices(seekers["barred"]).filter(places.is_valid())
         is_barred[owners.to_numpy(), places.drop_null().to_numpy()] = True
@@ -193,7 +193,8 @@ def _best_items(
         if not active.size:
             continue
         fresh = dot_products(tastes[active], factors[part])
-        fresh[is_barred[np.ix_(active, part)]] = -np.inf
+        if has_barred:
+            fresh[is_barred[np.ix_(active, part)]] = -np.inf
         improves = fresh.max(axis=1) > best_scores[active, 0]
         active, fresh = active[improves], fresh[improves]
         scores = np.hstack([best_scores[active], fresh])
