@@ -17,12 +17,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import simple8b
 from tallymill.llm.task_files import create_file, open_file, part_name
-from tallymill.llm.texts import limit_batches, offsets_of, or_empty
+from tallymill.llm.texts import BATCH_BYTES, limit_batches, offsets_of, or_empty
 from tallymill.llm.tokenizing import (
     BatchEncoder,
     drops_white_space,
@@ -30,6 +31,7 @@ from tallymill.llm.tokenizing import (
     library_encode,
     load_tokenizer,
     read_definition,
+    turn_off_cache,
 )
 from tallymill.operators.ranking import running_totals
 from tallymill.sources.folders import full_uri, output_folder
@@ -40,9 +42,9 @@ MANIFEST = "file string, number int, n_documents bigint, n_tokens bigint, start
 
 _NUMBER = np.dtype("<i8")
 _FOOTER_BYTES = 4 * _NUMBER.itemsize + len(MAGIC)
-_IDS_AT_ONCE = 1 << 20
-# Every batch is looked up in the whole memo of words, so batches are joined up to this size.
-_TEXT_BYTES_AT_ONCE = 6 * 1024 * 1024
+_IDS_AT_ONCE = 1 << 18
+# Encoding a portion of texts takes some tens of times its size, and one pass over the known words.
+_TEXT_BYTES_AT_ONCE = BATCH_BYTES
 # Each document counts as this much more text, so that a file of empty ones is bounded too.
 _DOCUMENT_BYTES = 32
 
@@ -153,9 +155,6 @@ def _write_part(
     """Write one task's rows (doc_id, text) as a file, and give its entry for the manifest."""
     if (first := next(batches, None)) is None:
         return
-    tokenizer = load_tokenizer(definition)
-    by_word, by_stem = drops_white_space(tokenizer), ignores_case_and_marks(tokenizer)
-    encode = BatchEncoder(library_encode(tokenizer), by_word, by_stem)
     name = part_name(".s8b")
     block_words, lengths, doc_ids = [], [], []
 
@@ -167,11 +166,10 @@ def _write_part(
             block_words.append(words_per_block)
 
         waiting = np.empty(0, np.int32)
-        for batch in _larger(chain([first], batches)):
-            encoded = encode(batch["text"])
+        for owners, encoded in _encoded_portions(chain([first], batches), definition):
             offsets = encoded.offsets.to_numpy()
             lengths.append(np.diff(offsets) + 1)
-            doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
+            doc_ids.append(owners.drop_null().to_numpy().copy())
             waiting = np.append(waiting, np.insert(encoded.values.to_numpy(), offsets[1:], end_id))
             if len(waiting) >= _IDS_AT_ONCE:
                 whole = len(waiting) - len(waiting) % simple8b.BLOCK_IDS
@@ -183,16 +181,36 @@ def _write_part(
         tables = [blocks, starts, np.concatenate(doc_ids)]
         footer = [blocks[-1], *map(len, tables)]
         out.write(np.concatenate([*tables, footer]).astype(_NUMBER).tobytes() + MAGIC)
+    pa.default_memory_pool().release_unused()
     entry = {"file": [name], "n_documents": [len(starts) - 1], "n_tokens": starts[-1:]}
     yield pa.record_batch(entry)
 
 
-def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+def _encoded_portions(
+    batches: Iterator[pa.RecordBatch], definition: str
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """The document ids and the token ids of rows (doc_id, text), a bounded portion at a time."""
+    tokenizer = load_tokenizer(definition)
+    turn_off_cache(tokenizer)
+    by_word, by_stem = drops_white_space(tokenizer), ignores_case_and_marks(tokenizer)
+    encode = BatchEncoder(library_encode(tokenizer), by_word, by_stem)
+    for portion in _portions(batches):
+        yield portion["doc_id"], encode(portion["text"])
+        # Arrow keeps freed pages to itself, where neither numpy nor the executor can use them.
+        pa.default_memory_pool().release_unused()
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut or joined so that only a last document passes `_TEXT_BYTES_AT_ONCE`."""
+    held, room = [], _TEXT_BYTES_AT_ONCE
     for batch in batches:
-        held.append(batch)
-        if (size := size + batch.nbytes) >= _TEXT_BYTES_AT_ONCE:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+        borders = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _DOCUMENT_BYTES)
+        start = 0
+        while (stop := int(np.searchsorted(borders, borders[start] + room))) <= len(batch):
+            yield pa.concat_batches([*held, batch[start:stop]])
+            held, room, start = [], _TEXT_BYTES_AT_ONCE, stop
+        if start < len(batch):
+            held.append(batch[start:])
+            room -= borders[-1] - borders[start]
     if held:
         yield pa.concat_batches(held)

@@ -43,6 +43,15 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def turn_off_cache(tokenizer: Tokenizer) -> None:
+    """Keep the tokenizer's model from remembering words, which changes no id.
+
+    Its cache outlives the tokenizer, so a reused Python worker would grow with every task.
+    """
+    if resize := getattr(tokenizer.model, "_resize_cache", None):
+        resize(0)
+
+
 def drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether white space only separates words, so that they can be encoded one by one."""
     whole, *apart = map(library_encode(tokenizer), [_SPACING_PROBE, *_SPACING_PROBE.split()])

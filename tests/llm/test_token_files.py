@@ -1,4 +1,10 @@
-from itertools import accumulate
+import mmap
+import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from itertools import accumulate, pairwise
+from multiprocessing import get_context
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +12,7 @@ import pytest
 
 from tallymill.llm import simple8b, token_files
 from tallymill.llm.token_files import TokenFile, read_token_files, write_token_files
+from tallymill.llm.tokenizing import read_definition
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows
 
@@ -81,3 +88,54 @@ def test_odd_ids_an_empty_table_and_clashing_columns(spark, tmp_path, tokenizer_
         write_token_files(docs, str(tmp_path / "odd"), tokenizer_file, end_id=2)
     write_token_files(docs.limit(0), str(tmp_path / "none"), tokenizer_file, end_id=2)
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []
+
+
+def write_as_task(folder, texts, tokenizer_file, cuts=()):
+    """Write a file in this process, from batches that end at the `cuts`, and give its path."""
+    whole = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+    batches = (whole[start:stop] for start, stop in pairwise([0, *cuts, len(texts)]))
+    with patch.object(token_files, "part_name", return_value="part.s8b"):
+        list(token_files._write_part(batches, folder.as_uri(), read_definition(tokenizer_file), 2))
+    return folder / "part.s8b"
+
+
+def stored_ids(file):
+    with pa.OSFile(str(file)) as source:
+        return pa.Table.from_batches(TokenFile(source).documents())["token_ids"].to_pylist()
+
+
+def resident_bytes_after_tasks(folder, tokenizer_file, n_tasks):
+    texts, sizes = [prose(0, 40_000)], []
+    for _ in range(n_tasks):
+        write_as_task(folder, texts, tokenizer_file)
+        sizes.append(int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE)
+    return sizes
+
+
+def test_a_larger_batch_takes_no_more_working_memory(tmp_path, tokenizer_file, library_ids):
+    texts, peaks = [prose(i, 300) for i in range(100)], []
+    for copies in (20, 80):
+        tracemalloc.start()
+        try:
+            file = write_as_task(tmp_path, texts * copies, tokenizer_file)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+    assert stored_ids(file) == [[*library_ids(text), 2] for text in texts] * copies
+
+
+def test_a_reused_worker_does_not_grow_with_its_tasks(tmp_path, tokenizer_file):
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(resident_bytes_after_tasks, tmp_path, tokenizer_file, 30).result()
+    assert min(sizes[-5:]) - max(sizes[:5]) < 30 * 1024 * 1024
+
+
+@pytest.mark.parametrize("portion_bytes", [1, 64, 5000])
+def test_batches_and_portions_change_no_byte(tmp_path, monkeypatch, tokenizer_file, portion_bytes):
+    texts = [*[""] * 6, *ODD_TEXTS[1:], prose(0, 5000), *(prose(i, 150) for i in range(20))]
+    expected = write_as_task(tmp_path / "whole", texts, tokenizer_file).read_bytes()
+    monkeypatch.setattr(token_files, "_IDS_AT_ONCE", 3000)
+    monkeypatch.setattr(token_files, "_TEXT_BYTES_AT_ONCE", portion_bytes)
+    found = write_as_task(tmp_path / "cut", texts, tokenizer_file, cuts=[1, 4, 4, 9, 30])
+    assert found.read_bytes() == expected
