@@ -54,16 +54,22 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document lies in long repeated strings, and a digest of the rest."""
-    found = with_repeats(_texts(spark, sf_dir), recipe.MIN_REPEAT_BYTES)
-    none = F.lit(0).cast("bigint")
-    removed = F.aggregate("repeats", none, lambda n, span: n + span["end"] - span["start"])
+    """How much of every document lies in long repeated strings, and a digest of the rest.
+
+    The last two columns measure its copied passages. Besides the words of what is removed, those
+    include the repeats of over 50 words that have too few bytes to be removed.
+    """
+    found = with_repeats(
+        _texts(spark, sf_dir), recipe.MIN_REPEAT_BYTES, min_words=recipe.MAX_REPEAT_WORDS + 1
+    )
     return found.select(
         "doc_id",
         F.length(utf8("text")).cast("bigint").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _span_bytes("repeats").alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside("text", "repeats"), 256).alias("kept_sha256"),
+        F.size("passages").cast("bigint").alias("n_passages"),
+        _span_bytes("passages").alias("n_passage_bytes"),
     )
 
 
@@ -184,6 +190,11 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _span_bytes(spans: str) -> Column:
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(spans, none, lambda n, span: n + span["end"] - span["start"])
+
+
 def _ids_sha256(ids: str) -> Column:
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:

@@ -33,7 +33,7 @@ from tallymill.functions.names import unused_name
 from tallymill.functions.sampling import in_sample
 from tallymill.limits import broadcast_bytes
 from tallymill.llm.string_merge import Entry, common_prefix, decode_run, encode_run, merge_runs
-from tallymill.llm.suffixes import SuffixSampler
+from tallymill.llm.suffixes import WORD_BYTES, SuffixSampler
 from tallymill.llm.texts import as_bytes, document_key, limit_batches, utf8
 from tallymill.sources.scratch import checkpoint
 
@@ -46,10 +46,12 @@ _PASSAGE_WINDOWS = 4
 # What Python needs to hold a suffix, beyond its bytes.
 _SUFFIX_OVERHEAD = 250
 _SPANS_AT_ONCE = 1 << 16
-# A document's key, and one position or a span in it.
+# A document's key, and one position or a span in it. A span of repeats that count by their words
+# alone is marked as short.
 _PLACE = "<qqI"
 _PLACE_BYTES = struct.calcsize(_PLACE)
-_SPAN = "<qqqq"
+_SPAN = "<qqqqq"
+_SPAN_FIELDS = ["id", "text", "short", "start", "end"]
 
 
 def with_repeats(
@@ -59,6 +61,7 @@ def with_repeats(
     fan_out: int = 4096,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add `repeats`: the maximal byte spans [start, end) of each text that are repeated.
 
@@ -68,34 +71,43 @@ def with_repeats(
     are null or equal, so a repeated row is one long repeat. An empty table stays empty, and an
     input column `repeats` is replaced. A task holds about `task_bytes` of suffixes at a time,
     however long a text is, and cuts a run into at most `fan_out` parts.
+
+    With `min_words`, the same sort also adds or replaces `passages`: the byte spans of the maximal
+    runs of words that lie in a repeated string of `min_words` words or of `min_bytes` bytes. A word
+    that such a string cuts through counts as one of its words.
     """
     if fan_out < 2:
         raise ValueError("the fan-out must be at least 2")
     limit_batches(docs.sparkSession)
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), utf8(text_column).alias("text"))
-    sampler, splitters = plan_ranges(texts, SuffixSampler(min_bytes), task_bytes)
+    sampler, splitters = plan_ranges(texts, SuffixSampler(min_bytes, words=min_words), task_bytes)
     n_ranges = len(splitters) + 1
     first, *later = (_Level(splitters, width) for width in block_widths(n_ranges, fan_out))
 
     # A fixed order of its texts makes a retried task form the same runs as the lost one.
     runs = texts.sortWithinPartitions("key.id", "key.text")
     sort = partial(_sort_into_runs, sampler=sampler, level=first, run_bytes=task_bytes)
-    for step in [sort, *(partial(_relay, level=level) for level in later)]:
+    for step in [sort, *(partial(_relay, level=level, window=min_bytes) for level in later)]:
         runs = runs.mapInArrow(step, _PARTS).repartitionById(n_ranges, "range")
-    spans = runs.mapInArrow(
-        partial(_merge_range, sampler=sampler), "id bigint, text bigint, start bigint, end bigint"
-    )
-    owner = unused_name("key", docs)
+    schema = ", ".join(f"{name} bigint" for name in _SPAN_FIELDS)
+    spans = runs.mapInArrow(partial(_merge_range, sampler=sampler), schema)
+    owner, span = unused_name("key", docs), F.struct("start", "end")
+    added = {"repeats": F.when(F.col("short") == 0, span)}
+    if min_words:
+        added["passages"] = span
     repeats = spans.groupBy(F.struct("id", "text").alias(owner)).agg(
-        _united(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("repeats")
+        *(_united(F.sort_array(F.collect_set(own))).alias(name) for name, own in added.items())
     )
-    return (
-        docs.drop("repeats")
+    found = (
+        docs.drop(*added)
         .join(repeats, key == F.col(owner), "left")
-        .withColumn("repeats", F.coalesce("repeats", F.array().cast(SPANS)))
+        .withColumns({name: F.coalesce(name, F.array().cast(SPANS)) for name in added})
         .drop(owner)
     )
+    if min_words:
+        return found.withColumn("passages", _whole_words(text_column, "passages"))
+    return found
 
 
 def bytes_outside(text: Column | str, spans: Column | str) -> Column:
@@ -140,8 +152,10 @@ def plan_ranges(
     spacing = sampler.reach / 2 + 1
     n_suffixes = text_bytes / spacing
     wanted = math.ceil(n_suffixes * (sampler.window + spacing + _SUFFIX_OVERHEAD) / task_bytes)
+    # Texts of very short words have up to this many times the suffixes, and so the splitters.
+    excess = math.ceil(spacing / (spacing - (sampler.window - sampler.shortest) / 2))
     n_ranges = max(
-        min(wanted, broadcast_bytes(spark) // sampler.core_lengths[0]),
+        min(wanted, broadcast_bytes(spark) // (excess * sampler.core_lengths[0])),
         spark.sparkContext.defaultParallelism,
     )
     share = _SAMPLES_PER_RANGE * n_ranges / max(n_suffixes, 1)
@@ -181,10 +195,9 @@ def _distinct_suffixes(passages: DataFrame, sampler: SuffixSampler) -> DataFrame
     """One row with its `core` for each suffix; equal ones count once, as they do in a run."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = sampler.core_lengths
         for batch in batches:
             found = {suffix[2:] for suffix in sampler.suffixes(as_bytes(batch["text"]))}
-            if rows := [(key[: lengths[key[0]]], key, context) for key, context in found]:
+            if rows := [(key[: sampler.core_length(key)], key, context) for key, context in found]:
                 columns = [pa.array(column, pa.binary()) for column in zip(*rows, strict=True)]
                 yield pa.record_batch(columns, ["core", "key", "context"])
 
@@ -196,6 +209,7 @@ def _distinct_suffixes(passages: DataFrame, sampler: SuffixSampler) -> DataFrame
 class _Run:
     """Distinct suffixes (key, context) with the place of each, and spans known to be repeats."""
 
+    window: int
     places: dict[tuple[bytes, bytes], bytes] = field(default_factory=dict)
     settled: set[bytes] = field(default_factory=set)
     size: int = 0
@@ -210,7 +224,9 @@ class _Run:
             self.places[key, context] = place
             self.size += len(key) + len(context)
         else:
-            self.settled.update(_span(at, len(context), len(key) - 1) for at in (earlier, place))
+            before, after = len(context), len(key) - 1
+            short = before + after < self.window
+            self.settled.update(_span(at, short, before, after) for at in (earlier, place))
 
 
 @dataclass(frozen=True)
@@ -256,21 +272,23 @@ def _sort_into_runs(
         suffixes = sorted(run.places)
         return level.parts(run, suffixes, lane=zlib.crc32(run.places[suffixes[0]]))
 
-    run = _Run()
+    run = _Run(sampler.window)
     for batch in batches:
         documents = [(key["id"], key["text"]) for key in batch["key"].to_pylist()]
         for number, start, key, context in sampler.suffixes(as_bytes(batch["text"])):
             run.add(key, context, struct.pack(_PLACE, *documents[number], start))
             if run.size >= run_bytes:
                 yield parts(run)
-                run = _Run()
+                run = _Run(sampler.window)
     if run.places:
         yield parts(run)
 
 
-def _relay(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[pa.RecordBatch]:
+def _relay(
+    batches: Iterator[pa.RecordBatch], level: _Level, window: int
+) -> Iterator[pa.RecordBatch]:
     """Merge the parts that one task was sent into a single run, cut for the next level."""
-    run, received = _Run(), []
+    run, received = _Run(window), []
     for batch in batches:
         received += as_bytes(batch["run"])
         run.settled.update(as_bytes(batch["spans"]))
@@ -284,10 +302,10 @@ def _relay(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[pa.Reco
 def _merge_range(
     batches: Iterator[pa.RecordBatch], sampler: SuffixSampler
 ) -> Iterator[pa.RecordBatch]:
-    """Merge the runs of one range, and give its repeats as rows (id, text, start, end)."""
+    """Merge the runs of one range, and give its repeats as rows of `_SPAN_FIELDS`."""
 
     def as_rows(packed: Iterable[bytes]) -> pa.RecordBatch:
-        return pa.record_batch(list(_unpacked(packed).T), ["id", "text", "start", "end"])
+        return pa.record_batch(list(_unpacked(packed).T), _SPAN_FIELDS)
 
     runs = []
     for batch in batches:
@@ -304,20 +322,23 @@ class _Suffix:
 
     place: bytes
     backward: bytes
-    before: int = 0
-    after: int = 0
+    extents: dict[bool, tuple[int, int]] = field(default_factory=dict)
+
+    def extend(self, short: bool, before: int, after: int) -> None:
+        """Note a repeat. Short ones are kept apart, since two of them do not make a long one."""
+        known = self.extents.get(short, (0, 0))
+        self.extents[short] = max(known[0], before), max(known[1], after)
 
 
 def _repeated_spans(merged: Iterable[Entry], sampler: SuffixSampler) -> Iterator[bytes]:
-    """The packed span around each suffix of a sorted stream that its repeated windows cover.
+    """The packed spans around each suffix of a sorted stream that its repeated windows cover.
 
     Stretches of neighbours with one core are united from the longest common prefix down, which
     visits their suffix tree bottom up. The stack holds the open stretches, each with the prefix
     that it shares with the one below.
     """
-    core_lengths = sampler.core_lengths
     stack: list[tuple[int, list[_Suffix]]] = []
-    previous = b""
+    previous_key = previous = b""
 
     def stretch_of(value: bytes) -> list[_Suffix]:
         return [_Suffix(value[:_PLACE_BYTES], value[_PLACE_BYTES:][::-1])]
@@ -325,49 +346,56 @@ def _repeated_spans(merged: Iterable[Entry], sampler: SuffixSampler) -> Iterator
     for shared, key, value in chain(merged, [(0, b"\0", b"")]):
         while len(stack) > 1 and stack[-1][0] >= shared:
             (depth, upper), (lower_depth, lower) = stack.pop(), stack.pop()
-            stack.append((lower_depth, _unite(lower, upper, depth - 1, sampler.window)))
-        if shared >= core_lengths[key[0]]:
+            stack.append((lower_depth, _unite(lower, upper, previous_key[:depth], sampler)))
+        if shared >= sampler.core_length(key):
             stack = stack or [(0, stretch_of(previous))]
             stack.append((shared, stretch_of(value)))
         elif stack:
-            yield from (_span(s.place, s.before, s.after) for s in stack.pop()[1] if s.after)
-        previous = value
+            for suffix in stack.pop()[1]:
+                yield from (_span(suffix.place, short, *to) for short, to in suffix.extents.items())
+        previous_key, previous = key, value
 
 
-def _unite(a: list[_Suffix], b: list[_Suffix], after: int, window: int) -> list[_Suffix]:
-    """Unite two stretches, sorted by `backward`, whose suffixes all share `after` bytes.
+def _unite(
+    a: list[_Suffix], b: list[_Suffix], prefix: bytes, sampler: SuffixSampler
+) -> list[_Suffix]:
+    """Unite two stretches, sorted by `backward`, whose sort keys all start with `prefix`.
 
-    A context has the most in common with its neighbours in that order, and `after` only shrinks
+    A context has the most in common with its neighbours in that order, and `prefix` only shrinks
     from one union to the next. So a repeat can grow only when a suffix gets a new neighbour.
     """
+    min_bytes, min_words = sampler.thresholds(prefix[0])
+    after = len(prefix) - 1
     smaller, larger = sorted([a, b], key=len)
     for suffix in smaller:
         at = bisect_left(larger, suffix.backward, key=attrgetter("backward"))
         for neighbour in larger[max(at - 1, 0) : at + 1]:
             before = common_prefix(suffix.backward, neighbour.backward)
-            if before + after >= window:
+            common = suffix.backward[:before][::-1] + prefix[1:]
+            short = len(common) < min_bytes
+            if not short or (len(common) >= min_words and len(common.split()) >= min_words):
                 for each in (suffix, neighbour):
-                    each.before, each.after = max(each.before, before), max(each.after, after)
+                    each.extend(short, before, after)
         larger.insert(at, suffix)
     return larger
 
 
-def _span(place: bytes, before: int, after: int) -> bytes:
+def _span(place: bytes, short: bool, before: int, after: int) -> bytes:
     *document, start = struct.unpack(_PLACE, place)
-    return struct.pack(_SPAN, *document, start - before, start + after)
+    return struct.pack(_SPAN, *document, short, start - before, start + after)
 
 
 def _unpacked(spans: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(spans), "<i8").reshape(-1, 4)
+    return np.frombuffer(b"".join(spans), "<i8").reshape(-1, len(_SPAN_FIELDS))
 
 
 def _fewest_spans(packed: Iterable[bytes]) -> np.ndarray:
-    """Rows (id, text, start, end) for the same bytes; a periodic text comes with a span a byte."""
+    """Rows of `_SPAN_FIELDS` for the same bytes; a periodic text comes with a span a byte."""
     spans = _unpacked(packed)
     spans = spans[np.lexsort(spans.T[::-1])]
-    owners = np.cumsum((spans[:, :2] != np.roll(spans[:, :2], 1, axis=0)).any(axis=1))
-    firsts, ends = _unions(owners, spans[:, 2], spans[:, 3])
-    spans[firsts, 3] = ends
+    owners = np.cumsum((spans[:, :3] != np.roll(spans[:, :3], 1, axis=0)).any(axis=1))
+    firsts, ends = _unions(owners, spans[:, 3], spans[:, 4])
+    spans[firsts, 4] = ends
     return spans[firsts]
 
 
@@ -395,6 +423,28 @@ def _unions(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np
     return [firsts, np.maximum.reduceat(ends, firsts)]
 
 
+def _whole_words(text: str, spans: str) -> Column:
+    """The spans of the maximal runs of words that the sorted `spans` of a text touch."""
+
+    @F.arrow_udf(SPANS)
+    def widen(contents: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array(map(_word_runs, as_bytes(contents), lists.to_pylist()), lists.type)
+
+    return widen(utf8(F.when(F.size(spans) > 0, F.col(text))), spans)
+
+
+def _word_runs(content: bytes, spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    runs, reached = [], 0
+    for span in spans:
+        if first := WORD_BYTES.search(content, max(span["start"], reached), span["end"]):
+            *untouched, head = content[reached : first.end()].rsplit(maxsplit=1)
+            if untouched or not runs:
+                runs.append({"start": first.end() - len(head)})
+            last = first.start() + len(content[first.start() : span["end"]].rstrip()) - 1
+            runs[-1]["end"] = reached = WORD_BYTES.match(content, last).end()
+    return runs
+
+
 def _pieces(
     contents: pa.Array, cuts: pa.Array, counts: Callable[[bytes], bool] = bool
 ) -> Iterator[list[bytes]]:

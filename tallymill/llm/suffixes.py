@@ -10,46 +10,94 @@ on. So two suffixes have a window in common exactly if their common prefix and t
 their contexts add up to a window. All windows of a suffix contain its first `window - reach`
 bytes, its core, and suffixes with one core must be compared in one task. Where those are too many,
 each is replaced by two of the next level, which has half the reach and so a longer core.
+
+The same suffixes can also reveal shorter repeats that hold a given number of words. A window then
+chooses among the positions of its shortest beginning with that many, so that equal beginnings
+choose alike whatever follows them. Where a core is crowded, those beginnings get levels of their
+own, whose reach and cores are counted in words.
 """
 
+import math
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.texts import offsets_of
+from tallymill.llm.texts import WORD, offsets_of
+
+WORD_BYTES = re.compile(WORD.encode())
 
 _HASHED_BYTES = 8
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+# A hash gives these bits to its position. They never vary, so that all batches rank hashes alike.
+_POSITION_BITS = np.uint64((1 << 32) - 1)
 # Windows are examined this many at a time, which fits a CPU cache.
 _WINDOWS_AT_ONCE = 1 << 15
 
 
+class _Windows(NamedTuple):
+    """Window i is text[begins[i] : ends[i]]."""
+
+    text: bytes
+    begins: Sequence[int]
+    ends: Sequence[int]
+
+
 @dataclass(frozen=True)
 class SuffixSampler:
     """Picks the suffixes for windows of `window` bytes, splitting those with `crowded` cores.
 
-    A suffix's sort key is its level as one byte, followed by its text.
+    With `words`, they serve shorter strings of that many words too. A suffix's sort key is its
+    level as one byte, followed by its text.
     """
 
     window: int
     crowded: frozenset[bytes] = frozenset()
+    words: int | None = None
 
     def __post_init__(self) -> None:
-        if self.window < _HASHED_BYTES:
+        if self.shortest < _HASHED_BYTES:
             raise ValueError(f"a repeat must be at least {_HASHED_BYTES} bytes long")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest bytes that a repeat can have."""
+        return self.window if self.words is None else min(self.window, 2 * self.words - 1)
+
     @property
     def reach(self) -> int:
         """How far into a window its suffix can start, at the first level."""
-        return self.window - max(self.window // 8, _HASHED_BYTES)
+        return self.window - max(min(self.window // 8, self.shortest // 2), _HASHED_BYTES)
 
-    @property
+    @cached_property
     def core_lengths(self) -> list[int]:
-        """For each level, the length of a core together with the level's byte."""
+        """For each level counted in bytes, the length of a core together with the level's byte."""
         levels = range(self.reach.bit_length() + 1)
         return [1 + self.window - (self.reach >> level) for level in levels]
 
+    def core_length(self, key: bytes) -> int:
+        """The length of the core that a sort key starts with."""
+        lengths = self.core_lengths
+        if key[0] < len(lengths):
+            return lengths[key[0]]
+        gaps = self.words - 1
+        reach = gaps >> (key[0] - len(lengths) + 1)
+        return len(key) - len(key[1:].split(maxsplit=gaps - reach)[-1]) + 1
+
+    def thresholds(self, level: int) -> tuple[float, float]:
+        """The bytes, or else the words, that suffixes of a level must share to show a repeat.
+
+        Only the first level serves both. In the others a place can have two suffixes, which then
+        share less than a window of that level's kind, but perhaps one of the other.
+        """
+        if level >= len(self.core_lengths):
+            return math.inf, self.words
+        return self.window, self.words if self.words and level == 0 else math.inf
+
     def suffixes(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, bytes, bytes]]:
         """The chosen suffixes as (number of the text, start in it, sort key, context)."""
         window, crowded, core_length = self.window, self.crowded, self.core_lengths[0]
@@ -57,56 +105,95 @@ class SuffixSampler:
             text = texts[number]
             key = b"\0" + text[start : last + window]
             if key[:core_length] in crowded:
-                yield from ((number, *part) for part in self._split(text, start, first, last, 1))
+                yield from ((number, *part) for part in self._replace(text, start, first, last))
             else:
                 yield number, start, key, text[first:start]
 
+    def _replace(
+        self, text: bytes, start: int, first: int, last: int
+    ) -> Iterator[tuple[int, bytes, bytes]]:
+        """The suffixes of later levels for the windows that begin from `first` to `last`."""
+        full = _Windows(text, range(len(text)), range(self.window, len(text) + 1))
+        yield from self._split(full, start, first, last, self.reach >> 1, 1)
+        if self.words:
+            # The shortest string with these words has one byte of the first and one of the last.
+            words = list(WORD_BYTES.finditer(text, first, last + self.window))
+            begins = [word.end() - 1 for word in words]
+            short = _Windows(text, begins, [word.start() + 1 for word in words[self.words - 1 :]])
+            at, high = bisect_left(begins, start), bisect_right(begins, last) - 1
+            reach, level = (self.words - 1) >> 1, len(self.core_lengths)
+            yield from self._split(short, at, 0, high, reach, level)
+
     def _split(
-        self, text: bytes, start: int, first: int, last: int, level: int
+        self, windows: _Windows, start: int, first: int, last: int, reach: int, level: int
     ) -> Iterator[tuple[int, bytes, bytes]]:
         """Share the windows `first` to `last` between their suffix and one that starts earlier."""
-        earlier = start - (self.reach >> level) - 1
+        text, begins, ends = windows
+        earlier, last = start - reach - 1, min(last, len(ends) - 1)
         halves = [(start, max(first, earlier + 1), last), (earlier, first, min(last, earlier))]
         for at, low, high in halves:
             if low <= high:
-                key = bytes([level]) + text[at : high + self.window]
-                if key[: self.core_lengths[level]] in self.crowded:
-                    yield from self._split(text, at, low, high, level + 1)
+                key = bytes([level]) + text[begins[at] : ends[high]]
+                if key[: self.core_length(key)] in self.crowded:
+                    yield from self._split(windows, at, low, high, reach >> 1, level + 1)
                 else:
-                    yield at, key, text[low:at]
+                    yield begins[at], key, text[begins[low] : begins[at]]
 
     def _choices(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """(number of the text, start of a suffix, first and last window that choose it)."""
-        data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        # Windows that span two texts lie between these borders, and are dropped.
-        borders = np.sort(np.concatenate([offsets, offsets - self.window + 1]))
-        n_windows = len(data) - self.window + 1
-        for begin in range(0, n_windows, _WINDOWS_AT_ONCE):
-            end = min(begin + _WINDOWS_AT_ONCE, n_windows)
-            chosen = _least_hash_positions(data, begin, end, self.reach)
+        data = b"".join([*texts, b" " * self.window])
+        offsets = offsets_of([len(text) for text in texts])
+        begin, n_windows = 0, int(offsets[-1]) - self.shortest + 1
+        while begin < n_windows:
+            end = min(begin + _WINDOWS_AT_ONCE + self.window, n_windows)
+            lengths = self._lengths(data, begin, end)
+            ends = np.arange(begin, end) + lengths
+            chosen = _least_hash_positions(data, begin, end, lengths - self.window + self.reach)
             changes = begin + 1 + np.flatnonzero(chosen[1:] != chosen[:-1])
-            inside = borders[slice(*np.searchsorted(borders, [begin, end]))]
-            cuts = np.unique(np.concatenate([[begin, end], changes, inside]))
+            # Windows that span two texts lie between these borders, and are dropped.
+            near = offsets[slice(*np.searchsorted(offsets, [begin, ends[-1]]))]
+            borders = [near[near < end], begin + np.searchsorted(ends, near, "right")]
+            cuts = np.unique(np.concatenate([[begin, end], changes, *borders]))
+            # More windows may choose the last suffix, which must not be given twice.
+            cuts = cuts if end == n_windows else cuts[:-1]
             first, last = cuts[:-1], cuts[1:] - 1
             number = np.searchsorted(offsets, first, "right") - 1
             places = np.stack([begin + chosen[first - begin], first, last]) - offsets[number]
-            is_whole = last + self.window <= offsets[number + 1]
+            is_whole = ends[last - begin] <= offsets[number + 1]
             yield from zip(number[is_whole].tolist(), *places[:, is_whole].tolist(), strict=True)
+            begin = int(cuts[-1])
+
+    def _lengths(self, data: bytes, begin: int, end: int) -> np.ndarray | int:
+        """For each window in [begin, end), how many of its bytes decide its choice."""
+        if self.words is None:
+            return self.window
+        content = np.frombuffer(data, np.uint8, end - begin + self.window, begin)
+        in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+        opens = np.concatenate(([False], in_word[1:] & ~in_word[:-1]))
+        starts = np.concatenate([np.flatnonzero(opens), np.full(self.words, len(content))])
+        last_words = (np.cumsum(opens) - in_word)[: end - begin] + self.words - 1
+        return np.minimum(starts[last_words] + 1 - np.arange(end - begin), self.window)
 
 
-def _least_hash_positions(data: bytes, begin: int, end: int, reach: int) -> np.ndarray:
+def _least_hash_positions(data: bytes, begin: int, end: int, reach: np.ndarray | int) -> np.ndarray:
     """For each position p in [begin, end), where the first least hash in [p, p + reach] lies.
 
-    The results count from `begin`.
+    The `reach` is one for all positions or one for each. The results count from `begin`.
     """
-    count = end - begin + reach
-    position_bits = np.uint64((1 << count.bit_length()) - 1)
+    narrowest, widest = int(np.min(reach)) + 1, int(np.max(reach)) + 1
+    count = end - begin + widest - 1
     least = np.ndarray(count, "<u8", data, begin, strides=(1,)) * _SCRAMBLE
-    least &= ~position_bits
+    least &= ~_POSITION_BITS
     least |= np.arange(count, dtype=np.uint64)
     covered = 1
-    while covered <= reach:
-        step = min(covered, reach + 1 - covered)
+    while covered < narrowest:
+        step = min(covered, narrowest - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return (least & position_bits).view(np.int64)
+    found = least[: end - begin].copy()
+    while covered < widest:
+        at = np.flatnonzero((covered <= reach) & (reach < 2 * covered))
+        found[at] = np.minimum(least[at], least[at + reach[at] + 1 - covered])
+        least = np.minimum(least[:-covered], least[covered:])
+        covered *= 2
+    return (found & _POSITION_BITS).view(np.int64)

@@ -1,6 +1,7 @@
 """The named queries on the sample tables and on empty ones."""
 
 import hashlib
+import string
 import struct
 import zlib
 from collections import Counter
@@ -13,10 +14,10 @@ from tallymill.llm import queries
 from tallymill.llm.quality import MEASURES
 from tallymill.llm.recipe import URL_RULES
 from tallymill.sources.tables import load_table, small_table, table_path
-from tests.llm.corpora import words_of
+from tests.llm.corpora import documents, words_of
 from tests.llm.test_quality import plain_measures
 from tests.llm.test_simhash import plain_components, plain_fingerprint
-from tests.llm.test_suffix_dedup import plain_repeats
+from tests.llm.test_suffix_dedup import plain_passages, plain_repeats
 from tests.support import assert_matches_sql, frame, rows
 
 SCHEMAS = {
@@ -57,16 +58,28 @@ def test_source_mix(spark, tables, texts):
 
 
 def test_repeat_removal(spark, tables, texts):
-    expected = []
+    expected, passages = [], list(plain_passages(texts, 400, 51))
     for doc_id, (text, spans) in enumerate(zip(texts, plain_repeats(texts, 400))):
         kept = bytearray(content := text.encode())
         for span in reversed(spans):
             del kept[span["start"] : span["end"]]
         sizes = len(content), len(content) - len(kept), len(spans)
-        expected.append((doc_id, *sizes, hashlib.sha256(kept).hexdigest()))
+        copied = len(passages[doc_id]), sum(run["end"] - run["start"] for run in passages[doc_id])
+        expected.append((doc_id, *sizes, hashlib.sha256(kept).hexdigest(), *copied))
     assert rows(queries.repeat_removal(spark, tables)) == expected
 
 
+def test_repeat_removal_reports_over_50_shared_words_however_short(spark, tmp_path):
+    # The texts are made up: two share 51 words of one letter, and two share only 50.
+    over, under = " ".join(string.ascii_letters[:51]), " ".join(string.ascii_letters[:1:-1])
+    texts = [f"0 {over} 1", f"2\n{over}", f"3 {under} 4", f"5 {under} 6", None]
+    table = documents(spark, enumerate(texts)).toArrow()
+    parquet.write_table(table, table_path(tmp_path, "documents"))
+    found = queries.repeat_removal(spark, str(tmp_path))
+    measures = rows(found, "doc_id", "n_removed", "n_passages", "n_passage_bytes")
+    assert [row[1:] for row in measures] == [(0, 1, 101)] * 2 + [(0, 0, 0)] * 3
+
+
 def test_bpe_round_trip(spark, tables, texts, library_ids):
     found = rows(queries.bpe_round_trip(spark, tables), "doc_id", "n_tokens", "ids_sha256")
     encodings = enumerate(map(library_ids, texts))

@@ -32,6 +32,33 @@ def plain_repeats(texts, window):
         yield [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
 
 
+def plain_passages(texts, window, n_words):
+    def shortest_strings(content):
+        words = list(re.finditer(rb"\S+", content))
+        return [(a.end() - 1, b.start() + 1) for a, b in zip(words, words[n_words - 1 :])]
+
+    contents = [(text or "").encode() for text in texts]
+    counts = Counter(c[start:end] for c in contents for start, end in shortest_strings(c))
+    for content, repeats in zip(contents, plain_repeats(texts, window)):
+        marks = bytearray(len(content))
+        spans = [(a, b) for a, b in shortest_strings(content) if counts[content[a:b]] > 1]
+        for start, end in [*spans, *(span.values() for span in repeats)]:
+            marks[start:end] = b"x" * (end - start)
+        words = list(re.finditer(rb"\S+", content))
+        touched = "".join("x" if any(marks[slice(*word.span())]) else "-" for word in words)
+        yield [
+            {"start": words[run.start()].start(), "end": words[run.end() - 1].end()}
+            for run in re.finditer("x+", touched)
+        ]
+
+
+def assert_exact_passages(spark, texts, window, n_words, **options):
+    docs = documents(spark, enumerate(texts), 4)
+    found = with_repeats(docs, window, min_words=n_words, **options)
+    expected = zip(plain_repeats(texts, window), plain_passages(texts, window, n_words))
+    assert [row[1:] for row in rows(found, "doc_id", "repeats", "passages")] == list(expected)
+
+
 def assert_exact(spark, texts, window, **options):
     found = with_repeats(documents(spark, enumerate(texts), 4), window, **options)
     assert rows(found, "doc_id", "repeats") == list(enumerate(plain_repeats(texts, window)))
@@ -153,3 +180,51 @@ def test_odd_ids_an_empty_table_and_clashing_columns(spark):
     assert rows(found.select("doc_id", F.size("repeats"))) == [(None, 1), (1, 0), (1, 1), (1, 1)]
     assert_untouched(found, "_key", "key", "id", "start")
     assert with_repeats(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("fan_out", [3, 4096])
+def test_passages_around_both_lengths_equal_brute_force(spark, tiny_batches, fan_out):
+    rng, source = random.Random(fan_out), prose(0, 2000)
+    starts = [rng.randrange(len(source) - 600) for _ in range(60)]
+    excerpts = [source[start : start + rng.randint(280, 600)] for start in starts]
+    texts = [f"{prose(i, 70 * (i % 2))}{excerpt}" for i, excerpt in enumerate(excerpts, 1)]
+    assert_exact_passages(spark, [*texts, *ODD_TEXTS], 400, 51, task_bytes=20_000, fan_out=fan_out)
+
+
+def test_a_very_long_text_has_no_passage_in_common_with_itself(spark):
+    found = with_repeats(documents(spark, [(1, prose(1, 40_000))]), min_words=51)
+    assert rows(found, "repeats", "passages") == [([], [])]
+
+
+def test_overlapping_short_passages_make_no_long_repeat(spark):
+    words = [f"w{i:04}" for i in range(70)]
+    texts = [" ".join(words), " ".join(words[:65]), " ".join(words[5:])]
+    found = with_repeats(documents(spark, enumerate(texts)), min_words=51).where("doc_id = 0")
+    assert rows(found, "repeats", "passages") == [([], [{"start": 0, "end": 419}])]
+
+
+@pytest.mark.parametrize("shared_words", [9, 14])
+def test_words_in_most_texts_are_split_among_ranges_and_stay_exact(spark, shared_words):
+    texts = [f"{prose(i, 8)} {prose(0, shared_words)} {prose(i + 9000, 8)}" for i in range(1, 4000)]
+    keyed = documents(spark, enumerate(texts)).select(
+        F.col("doc_id").alias("key"), utf8("text").alias("text")
+    )
+
+    def largest_group(sampler):
+        found = {suffix[2:] for suffix in sampler.suffixes([text.encode() for text in texts])}
+        return max(Counter(key[: sampler.core_length(key)] for key, _ in found).values())
+
+    sampler, _ = plan_ranges(keyed, SuffixSampler(100, words=13), task_bytes=200_000)
+    assert largest_group(SuffixSampler(100, words=13)) > 3000
+    assert largest_group(sampler) < 1000
+    assert_exact_passages(spark, texts, 100, 13, task_bytes=200_000)
+
+
+def test_passages_with_odd_ids_an_empty_table_and_clashing_columns(spark):
+    content = [(1, "a b c d e"), (1, "a b c d e"), (1, "b c d e f"), (None, None)]
+    docs = with_clashes(documents(spark, content), "short", "passages")
+    found = with_repeats(docs, min_words=5)
+    assert rows(found.select("doc_id", F.size("passages"))) == [(None, 0), (1, 0), (1, 1), (1, 1)]
+    assert_untouched(found, "short")
+    assert_untouched(with_repeats(docs), "short", "passages")
+    assert with_repeats(docs.limit(0), min_words=5).collect() == []
